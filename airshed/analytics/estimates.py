@@ -16,26 +16,32 @@ from airshed.sources.scratch import materialize
 # HyperLogLog sketches of 2^14 registers: at most 16 KB each, with a standard error of 0.8 percent.
 SKETCH_BITS = 14
 
-# A percentile's position is off by at most one part in this many.
-PERCENTILE_ACCURACY = 1000
+# KLL sketches of this size keep about 6,000 values, and put a percentile within 0.15 percent of
+# its true position with 99 percent confidence.
+QUANTILE_SKETCH_SIZE = 2000
 PERCENTS = (50, 90, 98)
 
 
 def state_percentiles(measurements: DataFrame, network: Network) -> DataFrame:
     """Estimated PM2.5 percentiles per state and month; a null month stands for all time."""
     readings = finite_pm25(measurements).select(*SENSOR_AT_STATION, reading_month(), "value")
-    state, month = F.col("state"), F.col("month_start")
-    shares = [percent / 100 for percent in PERCENTS]
-    groups = (
+    months = materialize_if_large(
         network.place(readings, "state")
-        .groupingSets([[state, month], [state]], state, month)
-        .agg(
-            F.count("*").alias("value_count"),
-            F.percentile_approx("value", shares, PERCENTILE_ACCURACY).alias("found"),
-        )
+        .groupBy("state", "month_start")
+        .agg(F.kll_sketch_agg_double("value", QUANTILE_SKETCH_SIZE).alias("sketch"))
+    )
+    all_time = months.groupBy("state").agg(
+        F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch")
+    )
+    return months.unionByName(all_time, allowMissingColumns=True).select(
+        "state",
+        "month_start",
+        F.kll_sketch_get_n_double("sketch").alias("value_count"),
+        *[
+            F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)).alias(f"p{percent}")
+            for percent in PERCENTS
+        ],
     )
-    percentiles = [F.col("found")[i].alias(f"p{percent}") for i, percent in enumerate(PERCENTS)]
-    return groups.select(state, month, "value_count", *percentiles)
 
 
 def activity_sketches(measurements: DataFrame, locations: DataFrame) -> DataFrame:
@@ -105,7 +111,8 @@ def sample_per_state(readings: DataFrame, network: Network, size: int, seed: int
         .groupBy("state")
         .agg(F.sum("sample_count").alias("state_rows"))
     )
-    stations = salted_join(network.locations.select("location_id", "state"), totals, ["state"])
+    states = network.locations.select("location_id", "state")
+    stations = salted_join(states, totals, ["state"], nulls_match=True)
     needed = readings.select(*READING_KEY, "location_id", "value")
     lot = F.xxhash64(F.lit(seed), *READING_KEY)
     contenders = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airshed.functions.exact import ten_places
@@ -122,37 +122,55 @@ def spikes(measurements: DataFrame, reach_days: int = 7, factor: int = 5) -> Dat
 
     A day needs at least ``reach_days`` such neighbours, which is half of those possible.
     """
-    by_date = Window.partitionBy("sensor_id").orderBy(F.unix_date("day"))
-    span = by_date.rangeBetween(-reach_days, reach_days)
-    # No median is below the minimum, so this cheap test spares most days the exact one.
-    candidates = (
-        daily_values(measurements)
-        .select("sensor_id", "day", "value", F.collect_list("value").over(span).alias("span"))
-        .where(F.array_size("span") > reach_days)
-        .where(F.col("value") + 1e-6 > factor * F.array_min("span"))
-    )
-    ordered = F.col("span")
-    own_position = F.array_position(ordered, F.col("value")) - 1
-    count = F.col("neighbour_count")
-    low, high = [
-        ten_places(F.get("neighbours", (index / 2).cast("int"))) for index in (count - 1, count)
-    ]
+    value, count, index = F.col("value"), F.col("neighbour_count"), F.col("index")
+    sides = [F.slice("span", index + start, reach_days) for start in (1, reach_days + 2)]
+    low, high = (
+        ten_places(F.get("neighbours", (position / 2).cast("int"))) for position in (count - 1, count)
+    )
     return (
-        candidates.withColumn("span", F.sort_array("span"))
-        .withColumn("neighbours", F.filter(ordered, lambda _, index: index != own_position))
+        _day_blocks(measurements, reach_days)
+        .withColumn("lowest", F.array_min("span"))
+        .select("*", F.posexplode("values").alias("index", "value"))
+        # No median is below the minimum, so this cheap test spares most days the exact one.
+        .where(value + 1e-6 > factor * F.col("lowest"))
+        .withColumn("neighbours", F.explode(F.array(F.sort_array(F.array_compact(F.concat(*sides))))))
         .withColumn("neighbour_count", F.array_size("neighbours"))
-        .withColumns({"value": ten_places(F.col("value")), "middle_sum": low + high})
-        .where(2 * F.col("value") > factor * F.col("middle_sum"))
+        .where((count >= reach_days) & (ten_places(value) * 2 > (low + high) * factor))
         .select(
             "sensor_id",
-            "day",
-            F.col("value").cast("double"),
-            (F.col("middle_sum").cast("double") / 2).alias("neighbour_median"),
-            "neighbour_count",
+            F.date_from_unix_date(F.col("start") + index).alias("day"),
+            value,
+            ((low + high).cast("double") / 2).alias("neighbour_median"),
+            count,
         )
     )
 
 
+def _day_blocks(measurements: DataFrame, length: int) -> DataFrame:
+    """Each sensor's daily values in arrays of ``length`` days, beginning at day number ``start``.
+
+    ``span`` is a block's ``values`` with those of the blocks on both sides. Looking around in
+    arrays is many times quicker than a sliding window, and fewer rows are shuffled.
+    """
+    number, offset = F.unix_date("day"), F.col("offset")
+    highest = [F.max(F.when(offset == day, F.col("value"))) for day in range(length)]
+    in_order = Window.partitionBy("sensor_id").orderBy("start")
+    silence = F.array_repeat(F.lit(None).cast("double"), length)
+
+    def adjacent(step: int) -> Column:
+        adjoins = F.lead("start", step).over(in_order) == F.col("start") + step * length
+        return F.when(adjoins, F.lead("values", step).over(in_order)).otherwise(silence)
+
+    return (
+        plausible_pm25(measurements)
+        .select("sensor_id", reading_day(), "value")
+        .withColumn("offset", F.pmod(number, F.lit(length)))
+        .groupBy("sensor_id", (number - offset).alias("start"))
+        .agg(F.array(*highest).alias("values"))
+        .withColumn("span", F.concat(adjacent(-1), "values", adjacent(1)))
+    )
+
+
 def peer_agreement(measurements: DataFrame) -> DataFrame:
     """Compare each sensor with the mean of the others at its station in the same periods.
 

@@ -70,10 +70,12 @@ def calibration_hops(positions: DataFrame, sensors: DataFrame, link_m: int = 5_0
         .select("location_id", F.col("location_id").alias("anchor_id"))
     )
     stations = materialize(positions.join(anchors, "location_id", "left"))
-    spots = stations.groupBy(*COORDINATE).agg(F.min("anchor_id").alias("anchor_id"))
-    reached = hops_to_anchors(spots, link_m)
-    labelled = salted_join(stations.drop("anchor_id"), reached, COORDINATE, "left")
-    return labelled.select("location_id", "hops", "anchor_id")
+    is_anchor = F.col("anchor_id").isNotNull()
+    spots = stations.groupBy(*COORDINATE, is_anchor).agg(F.min("anchor_id").alias("anchor_id"))
+    reached = hops_to_anchors(spots.select(*COORDINATE, "anchor_id"), link_m)
+    others = salted_join(stations.where(~is_anchor).drop("anchor_id"), reached, COORDINATE, "left")
+    themselves = stations.where(is_anchor).withColumn("hops", F.lit(0))
+    return others.unionByName(themselves).select("location_id", "hops", "anchor_id")
 
 
 def core_stations(positions: DataFrame, locations: DataFrame, count: int = 10) -> DataFrame:
@@ -101,7 +103,7 @@ def core_stations(positions: DataFrame, locations: DataFrame, count: int = 10) -
     chosen = candidates.groupBy("state").agg(F.array(pick(F.lit(None).cast("long"))).alias("picks"))
     for _ in range(1, count):
         chosen = (
-            candidates.join(hot.replicate(chosen), hot.salted_keys)
+            candidates.join(hot.replicate(chosen).hint("shuffle_hash"), hot.salted_keys)
             .withColumn("gap", gap)
             .groupBy("state")
             .agg(F.any_value("picks").alias("picks"), pick(F.col("gap")).alias("next"))

@@ -1,6 +1,7 @@
 """Time expressions that give the same answer in every session time zone.
 
-Calendar arithmetic is done on a *clock*: a ``timestamp_ntz`` that shows the time in UTC.
+Calendar arithmetic is done on a *clock*: a ``timestamp_ntz`` that shows the time in UTC. Subtract
+clocks with ``-``, because ``timestamp_diff`` would take them through the session's zone.
 """
 
 from __future__ import annotations
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 # Length of the form in which the service writes times, such as 2024-03-05T08:00:00Z.
 _USUAL_LENGTH = 20
 
+# Spark's cast would also take a bare year, or a time of day without a date.
+_STARTS_WITH_DATE = r"^\d{4}-\d\d-\d\d"
+
 # IANA zone names that Java doesn't list, and the zones they stand for.
 _UNLISTED_ZONES = {
     "EST": "America/Panama",
@@ -22,12 +26,12 @@ _UNLISTED_ZONES = {
 
 def clock_of(instant: Column) -> Column:
     """The UTC clock time of a timestamp."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+    return _epoch() + F.unix_micros(instant) * _microsecond()
 
 
 def instant_of(clock: Column) -> Column:
     """The timestamp at which a UTC clock shows this time."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), clock))
+    return F.timestamp_micros(F.call_function("div", clock - _epoch(), _microsecond()))
 
 
 def parse_clock(text: Column) -> Column:
@@ -41,7 +45,7 @@ def parse_clock(text: Column) -> Column:
     )
     return F.coalesce(
         F.when(usual, text.substr(1, _USUAL_LENGTH - 1).try_cast("timestamp_ntz")),
-        clock_of(instant),
+        F.when(text.rlike(_STARTS_WITH_DATE), clock_of(instant)),
         F.when(text.isNotNull(), F.raise_error(F.concat(F.lit("unreadable time text: "), text))),
     )
 
@@ -65,7 +69,7 @@ def utc_month(text: Column) -> Column:
 
 def months_before(clock: Column, months: int) -> Column:
     """Go back by calendar months, keeping the time of day and clamping to the month's end."""
-    return F.timestamp_add("MONTH", F.lit(-months), clock)
+    return clock - F.make_ym_interval(F.lit(0), F.lit(months))
 
 
 def request_time(clock: Column) -> Column:
@@ -94,3 +98,7 @@ def local_weekday(clock: Column, zone: Column) -> Column:
 
 def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+
+
+def _microsecond() -> Column:
+    return F.expr("INTERVAL '0.000001' SECOND")

@@ -6,9 +6,11 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from airshed.concurrency import run_together
 from airshed.jobs.feeds import Feed
 from airshed.operators.extract import (
     REJECTS,
@@ -23,9 +25,9 @@ from airshed.operators.requests import measurement_plan
 from airshed.operators.skew import materialize_if_large
 from airshed.operators.stations import sensors_to_request
 from airshed.schemas import BRONZE_TABLES, MEASUREMENTS, READING_KEY
-from airshed.sources.loading import LoadMethod
+from airshed.sources.loading import LoadMethod, conform
 from airshed.sources.scratch import scratch_scope
-from airshed.sources.tables import Audit, Layer, conform
+from airshed.sources.tables import Audit, Layer, Table
 
 # The data service's id for the United States.
 DEFAULT_COUNTRY_ID = 155
@@ -101,14 +103,18 @@ class Ingest:
             return self._load("measurements", self._extract_measurements(stations), method)
 
     def has_loaded(self, name: str) -> bool:
-        """Whether the latest load of a bronze table belongs to this run time."""
-        version = self.bronze.table(name).version()
-        return version is not None and version.progress == self._run_mark
+        """Whether the latest loads of a bronze table and its rejects belong to this run time."""
+        versions = [table.version() for table in self._tables(name)]
+        return all(version and version.progress == self._run_mark for version in versions)
 
     @property
     def _run_mark(self) -> int:
         return int(self.run_time.timestamp())
 
+    def _tables(self, name: str) -> tuple[Table, Table]:
+        rejects = self.bronze.sublayer(REJECTED).table(name, REJECTS)
+        return self.bronze.table(name, BRONZE_TABLES[name]), rejects
+
     def _requested(self, stations: DataFrame | None) -> DataFrame:
         stations = self.bronze.read("locations") if stations is None else stations
         return materialize_if_large(sensors_to_request(stations))
@@ -121,8 +127,13 @@ class Ingest:
     def _load(self, name: str, extract: Extract, method: LoadMethod) -> DataFrame:
         if self.strict and (reject := extract.rejects.first()):
             raise IncompleteExtractError(f"{name} is incomplete, for example {reject.asDict()}")
-        self.bronze.sublayer(REJECTED).table(name, REJECTS).overwrite(extract.rejects)
-        table = self.bronze.table(name, BRONZE_TABLES[name])
-        table.load(extract.rows, method, audit=self.audits.get(name), progress=self._run_mark)
+        (table, rejects), mark = self._tables(name), self._run_mark
+        run_together(
+            self.bronze.spark,
+            [
+                partial(table.load, extract.rows, method, audit=self.audits.get(name), progress=mark),
+                partial(rejects.load, extract.rejects, LoadMethod.OVERWRITE, progress=mark),
+            ],
+        )
         log.info("loaded %s by %s", table.folder, method)
         return table.read()

@@ -10,7 +10,7 @@ import re
 import tomllib
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,7 +82,8 @@ class ReportModel:
     Attributes:
         name: Identifies the model in results and logs.
         query: A function of :class:`ReportInputs`, or SQL. SQL names gold tables directly and may
-            use ``:pollutant``, ``:months_back``, ``:run_time`` and ``:cutoff``.
+            use ``:pollutant``, ``:months_back``, ``:run_time`` and ``:cutoff``. The two times are
+            UTC text like the tables' own, so they compare with both text and timestamps.
         mode: A :class:`ReportMode`, in any letter case.
         target_table: The table to write; needed unless the mode is ``query``.
         target_schema: A namespace within the layer for that table.
@@ -112,7 +113,13 @@ class ReportModel:
         """The model's result."""
         if callable(self.query):
             return self.query(inputs)
-        standard = {**vars(inputs.window), "cutoff": inputs.window.cutoff}
+        window = inputs.window
+        standard = {
+            "pollutant": window.pollutant,
+            "months_back": window.months_back,
+            "run_time": _time_text(window.run_time),
+            "cutoff": _time_text(window.cutoff),
+        }
         return run_sql(inputs.tables, self.query, {**standard, **self.parameters})
 
 
@@ -151,6 +158,10 @@ def read_report_models(spark: SparkSession, folder: str) -> list[ReportModel]:
     ]
 
 
+def _time_text(instant: datetime) -> str:
+    return instant.astimezone(UTC).isoformat().replace("+00:00", "Z")
+
+
 def _model_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, str, dict]]:
     path = SharedPath(spark, folder)
     if not path.exists():

@@ -13,7 +13,7 @@ from airshed.functions.times import parse_clock
 from airshed.functions.values import finite_or_null, is_finite, is_plausible
 from airshed.operators.ordered import newest
 from airshed.operators.readings import PM25
-from airshed.operators.skew import salted_join
+from airshed.operators.skew import lookup_join
 from airshed.schemas import ORDERED_STATISTICS
 from airshed.sources.tables import Layer
 
@@ -23,13 +23,14 @@ LONGEST_DAY_SECONDS = 25 * 3600
 
 
 def with_broken_rules(reading_records: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Add ``broken_rules``, the names of the rules that each record breaks."""
+    """Add ``broken_rules``: the names of the rules that a record breaks, joined by commas."""
     stored = sensors.select("sensor_id", F.struct("location_id").alias("_sensor"))
-    names = [F.when(broken, name) for name, broken in _rules(F.col("_sensor")).items()]
+    start, end = (parse_clock(F.col(f"period.datetime_{side}.utc")) for side in ("from", "to"))
+    names = [F.when(broken, name) for name, broken in _rules().items()]
     return (
-        salted_join(reading_records, stored, ["sensor_id"], "left")
-        .withColumn("broken_rules", F.array_compact(F.array(*names)))
-        .drop("_sensor")
+        lookup_join(reading_records, stored, ["sensor_id"], "left")
+        .withColumn("_seconds", (end - start).cast("long"))
+        .select(*reading_records.columns, F.concat_ws(",", *names).alias("broken_rules"))
     )
 
 
@@ -39,7 +40,7 @@ def validate_readings(reading_records: DataFrame, sensors: DataFrame, target: La
     Returns one row per quarantined record and rule that it breaks.
     """
     checked = with_broken_rules(reading_records, sensors)
-    clean = F.array_size("broken_rules") == 0
+    clean = F.col("broken_rules") == ""
 
     def store(name: str, records: DataFrame) -> DataFrame:
         return target.table(name).overwrite(newest(records, ["record_id"], ["fetched_at"]))
@@ -51,16 +52,16 @@ def validate_readings(reading_records: DataFrame, sensors: DataFrame, target: La
             partial(store, "quarantined_readings", checked.where(~clean)),
         ],
     )
-    return quarantined.select("record_id", F.explode("broken_rules").alias("rule"), "sensor_id")
+    rule = F.explode(F.split("broken_rules", ",")).alias("rule")
+    return quarantined.select("record_id", rule, "sensor_id")
 
 
-def _rules(stored_sensor: Column) -> dict[str, Column]:
-    start, end = F.col("period.datetime_from.utc"), F.col("period.datetime_to.utc")
-    seconds = F.timestamp_diff("SECOND", parse_clock(start), parse_clock(end))
+def _rules() -> dict[str, Column]:
+    stored_sensor, seconds = F.col("_sensor"), F.col("_seconds")
     value, parameter = F.col("value"), F.col("parameter.name")
     same_station = stored_sensor["location_id"].eqNullSafe(F.col("location_id"))
     return {
-        "no_period": start.isNull() | end.isNull(),
+        "no_period": seconds.isNull(),
         "bad_length": ~seconds.between(SHORTEST_DAY_SECONDS, LONGEST_DAY_SECONDS),
         "no_parameter": parameter.isNull(),
         "no_value": finite_or_null(value).isNull(),

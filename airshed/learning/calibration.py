@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from airshed.functions.values import without_noise, zero_if_below
 from airshed.operators import quantiles
 from airshed.operators.readings import plausible_pm25, reading_day
-from airshed.operators.skew import salted_join
+from airshed.operators.skew import lookup_join, salted_join
 from airshed.sources.scratch import materialize
 
 MIN_SENSORS = 3
 MIN_PAIRS = 14
 NEGLIGIBLE = 1e-4
 
-_CITY_DAY = ["state", "city", "day"]
+_CITY_DAY = ["city_id", "day"]
 
 
 def calibration_lines(measurements: DataFrame, locations: DataFrame) -> DataFrame:
@@ -24,11 +24,11 @@ def calibration_lines(measurements: DataFrame, locations: DataFrame) -> DataFram
     Only days on which three sensors of the city reported count. A sensor needs two weeks' worth of
     such readings, among which both its values and the medians vary.
     """
-    cities = locations.select("location_id", "state", "city").dropna()
     readings = plausible_pm25(measurements).select(
         "sensor_id", "location_id", reading_day(), without_noise(F.col("value")).alias("value")
     )
-    placed = materialize(salted_join(readings, cities, ["location_id"]).drop("location_id"))
+    placed = lookup_join(readings, _city_ids(locations), ["location_id"])
+    placed = materialize(placed.drop("location_id"))
 
     x, y = F.col("value"), F.col("consensus")
     moments = (
@@ -58,6 +58,13 @@ def calibration_lines(measurements: DataFrame, locations: DataFrame) -> DataFram
     return moments.select("sensor_id", "pair_count", *cleaned)
 
 
+def _city_ids(locations: DataFrame) -> DataFrame:
+    """Number each named city by its lowest station, so that no names are shuffled with readings."""
+    named = locations.select("location_id", "state", "city").dropna()
+    ids = named.groupBy("state", "city").agg(F.min("location_id").alias("city_id"))
+    return salted_join(named, ids, ["state", "city"]).select("location_id", "city_id")
+
+
 def _consensus(placed: DataFrame) -> DataFrame:
     well_covered = (
         placed.groupBy(*_CITY_DAY)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from airshed.operators.components import lowest_connected
 from airshed.operators.readings import plausible_pm25, reading_day
-from airshed.operators.skew import HotKeys, salted_join
+from airshed.operators.skew import HotKeys, lookup_join
 from airshed.sources.scratch import materialize
 
 _EQUATION = "state string, day int, readings double, residual double, overlap array<double>"
@@ -45,7 +45,7 @@ def station_effects(measurements: DataFrame, locations: DataFrame) -> DataFrame:
     count, log_sum = F.sum("readings"), F.sum("log_sum")
     weather = F.sum(F.col("readings") * F.col("effect"))
     return (
-        salted_join(cells, _date_effects(stations), ["state", "day"])
+        lookup_join(cells, _date_effects(stations), ["state", "day"])
         .groupBy("location_id", "state")
         .agg(
             count.alias("reading_count"),
@@ -72,8 +72,9 @@ def _date_effects(stations: DataFrame) -> DataFrame:
         yield system.solution()
 
     hot = HotKeys.of(stations, ["state"], row_weight=len(calendar))
-    shares = hot.salt(stations).groupBy(*hot.salted_keys).applyInArrow(eliminate, _EQUATION)
-    return materialize(shares.groupBy("state").applyInArrow(solve, _DATE_EFFECT))
+    slices = hot.salt(stations, by=["location_id"]).groupBy(*hot.salted_keys)
+    shares = slices.applyInArrow(eliminate, _EQUATION)
+    return shares.groupBy("state").applyInArrow(solve, _DATE_EFFECT)
 
 
 class _DateSystem:

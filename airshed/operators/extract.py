@@ -128,8 +128,6 @@ def _rejects(
 ) -> DataFrame:
     request = [F.col(target).alias("target_id"), "page"]
     record = F.to_json(F.struct(*fields)).alias("record")
-    return unkeyed.select(
-        F.lit(NO_KEY).alias("reason"), *request, "response_id", "position", record
-    ).unionByName(
-        unanswered.select(F.lit(UNANSWERED).alias("reason"), *request), allowMissingColumns=True
-    )
+    records = unkeyed.select(F.lit(NO_KEY).alias("reason"), *request, "response_id", "position", record)
+    requests = unanswered.select(F.lit(UNANSWERED).alias("reason"), *request)
+    return records.distinct().unionByName(requests, allowMissingColumns=True)

@@ -22,9 +22,10 @@ _UNREACHED = 2**31 - 1
 
 
 def hops_to_anchors(spots: DataFrame, reach_m: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Give each reachable spot its ``hops`` and the lowest ``anchor_id`` that many hops away.
+    """For each spot that reaches an anchor, its ``hops`` and the lowest ``anchor_id`` that far away.
 
-    ``spots`` has distinct coordinates and an ``anchor_id``, which is null unless it is an anchor.
+    ``spots`` has coordinates and an ``anchor_id``, which is null unless the spot is an anchor.
+    The anchors themselves are not returned.
     """
     is_anchor = F.col("anchor_id").isNotNull()
     state = in_blocks(with_point(spots), block_size).select(
@@ -49,7 +50,8 @@ def hops_to_anchors(spots: DataFrame, reach_m: int, block_size: int = BLOCK_SIZE
         offers = state.where("changed").select(point, passed_on.alias("label"))
         better = materialize(labels_in_reach(seekers, offers, reach_m, lowest_only=True))
         if better.isEmpty():
-            return state.where(F.col("hops") < _UNREACHED).select(*COORDINATE, "hops", "anchor_id")
+            reached = state.where(F.col("hops").between(1, _UNREACHED - 1))
+            return reached.select(*COORDINATE, "hops", "anchor_id")
         label = F.coalesce("label", own_label)
         state = (
             state.join(better.withColumnRenamed("seeker", "sequence"), "sequence", "left")

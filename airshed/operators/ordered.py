@@ -142,7 +142,7 @@ def with_rank(
     ranks = scan(ties, within, [order], Running(sum_before={"_better": "_tied"})).select(
         *within, "_score", (F.col("_better") + 1).alias(name)
     )
-    return salted_join(scored, ranks, [*within, "_score"]).drop("_score")
+    return salted_join(scored, ranks, [*within, "_score"], nulls_match=True).drop("_score")
 
 
 def sort_nulls_last(rows: DataFrame, *columns: str) -> DataFrame:

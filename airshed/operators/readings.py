@@ -15,7 +15,7 @@ from airshed.functions.times import clock_of, parse_clock, utc_date, utc_month
 from airshed.functions.values import is_finite, is_plausible
 from airshed.operators.flatten import flatten_reading_log
 from airshed.operators.ordered import newest
-from airshed.operators.skew import salted_join
+from airshed.operators.skew import lookup_join, salted_join
 from airshed.schemas import READING_KEY, RECORD_VERSION
 from airshed.sources.dataset import TableSource
 
@@ -143,7 +143,7 @@ class Network:
         """
         stations = self.locations.select("location_id", *columns)
         sensors = salted_join(self.sensors.select(*SENSOR_AT_STATION), stations, ["location_id"])
-        return salted_join(readings, sensors, SENSOR_AT_STATION)
+        return lookup_join(readings, sensors, SENSOR_AT_STATION)
 
     def station_sums(self, readings: DataFrame, *columns: str, by: Sequence[str] = ()) -> DataFrame:
         """Exact sums and ``sensor_count`` of the network's readings per station and ``by``.

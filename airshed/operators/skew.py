@@ -7,15 +7,13 @@ keys first and split those alone; the other keys take the plain route.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.sources.files import SharedPath
+from airshed.sources.files import input_bytes, leaves_cores_idle
 from airshed.sources.scratch import materialize
 
 ROWS_PER_TASK_SETTING = "spark.airshed.rowsPerTask"
@@ -29,8 +27,6 @@ MAX_SLICES = 20_000
 SALT = "_salt"
 _SLICES = "_slices"
 _STORED_BYTES_PER_ROW = 32
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_MAX_FILES_MEASURED = 128
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -40,7 +36,7 @@ def rows_per_task(spark: SparkSession) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether all files behind ``rows`` together are no more than one task's share."""
-    return _input_bytes(rows) <= rows_per_task(rows.sparkSession) * _STORED_BYTES_PER_ROW
+    return input_bytes(rows) <= rows_per_task(rows.sparkSession) * _STORED_BYTES_PER_ROW
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:
@@ -51,7 +47,7 @@ def materialize_if_large(rows: DataFrame) -> DataFrame:
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Spread rows ahead of costly per-row work, if their files are too small to be split."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _input_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
+    return rows.repartition(cores) if leaves_cores_idle(rows) else rows
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -107,11 +103,14 @@ class HotKeys:
         """The columns that identify a slice after :meth:`salt`."""
         return [*self.keys, SALT] if self else list(self.keys)
 
-    def salt(self, rows: DataFrame) -> DataFrame:
-        """Deal the rows of each hot key out to its slices, by a hash that survives task retries."""
+    def salt(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Deal the rows of each hot key out to its slices.
+
+        They go by a hash of some or all columns, so a retried task deals them the same way.
+        """
         if not self:
             return rows
-        salt = F.coalesce(F.pmod(F.xxhash64(*rows.columns), F.col(_SLICES)), F.lit(0))
+        salt = F.coalesce(F.pmod(F.xxhash64(*(by or rows.columns)), F.col(_SLICES)), F.lit(0))
         return join_groups(rows, self.table, self.keys, "left").withColumn(SALT, salt).drop(_SLICES)
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
@@ -124,20 +123,35 @@ class HotKeys:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    nulls_match: bool = False,
 ) -> DataFrame:
-    """Join many ``rows`` to a few ``lookup`` rows per key, splitting hot keys. Null matches null.
+    """Join many ``rows`` to a few ``lookup`` rows per key, splitting the hot keys.
 
     Adaptive execution splits a skewed join only when both sides come straight from a shuffle,
     which rules out joining rows to their own aggregates. This works for any lookup.
     """
     hot = HotKeys.of(rows, keys)
-    return join_groups(hot.salt(rows), hot.replicate(lookup), hot.salted_keys, how).drop(SALT)
+    join = join_groups if nulls_match else DataFrame.join
+    return join(hot.salt(rows), hot.replicate(lookup), hot.salted_keys, how).drop(SALT)
 
 
-def _input_bytes(rows: DataFrame) -> float:
-    """Size of the files that ``rows`` reads; infinite if it reads none, or too many to measure."""
-    files = [] if rows.isStreaming else rows.inputFiles()
-    if not 0 < len(files) <= _MAX_FILES_MEASURED:
-        return math.inf
-    return sum(SharedPath(rows.sparkSession, unquote(file)).size() for file in files)
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like :func:`salted_join`, for a lookup that is far smaller than the rows but still grows.
+
+    The lookup is written out and measured. While it is within the session's broadcast limit, Spark
+    broadcasts it and the rows are neither counted nor shuffled. Beyond that, hot keys are salted.
+    """
+    if is_small(rows):
+        return rows.join(lookup, list(keys), how)
+    lookup = materialize(lookup)
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if input_bytes(lookup) <= limit:
+        return rows.join(lookup, list(keys), how)
+    return salted_join(rows, lookup, keys, how)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 
@@ -28,6 +29,11 @@ class TableSpec:
         if self.key and self.month_column and self.month_column not in self.key:
             raise ValueError(f"month column {self.month_column} is not in the key {self.key}")
 
+    @classmethod
+    def of(cls, rows: DataFrame) -> TableSpec:
+        """A table without a key that has the columns of ``rows``."""
+        return cls(rows.schema.toNullable().toDDL())
+
     @property
     def schema(self) -> StructType:
         """The columns as a Spark schema."""

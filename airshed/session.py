@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh generates far more than the default 100 classes, and repeats many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolation, compiling generated code asks for every unknown class name over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

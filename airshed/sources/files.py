@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import uuid
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Spark splits no file into pieces smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_MAX_FILES_MEASURED = 128
 
 
 class SharedPath:
@@ -34,9 +40,9 @@ class SharedPath:
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
     def size(self) -> int:
-        """Length of the file in bytes."""
+        """Bytes in the file, or in all files under the folder."""
         system, path = self._resolve()
-        return system.getFileStatus(path).getLen()
+        return system.getContentSummary(path).getLength()
 
     def read_text(self) -> str:
         """Content of a small UTF-8 file."""
@@ -85,3 +91,17 @@ class SharedPath:
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
         path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
         return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
+
+
+def input_bytes(rows: DataFrame) -> float:
+    """Size of the files that ``rows`` reads; infinite if it reads none, or too many to measure."""
+    files = [] if rows.isStreaming else rows.inputFiles()
+    if not 0 < len(files) <= _MAX_FILES_MEASURED:
+        return math.inf
+    return sum(SharedPath(rows.sparkSession, unquote(file)).size() for file in files)
+
+
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether the files behind ``rows`` are too small to give every core a piece."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return input_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES

@@ -20,9 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
 from airshed.schemas import TableSpec
-from airshed.sources.loading import Conflict, KeyConflictError, LoadMethod, require_valid_key
+from airshed.sources.loading import (
+    Conflict,
+    KeyConflictError,
+    LoadMethod,
+    conform,
+    require_valid_key,
+    spec_for_load,
+)
 from airshed.sources.scratch import materialize, scratch_scope
-from airshed.sources.tables import conform
 
 # Spark types that PostgreSQL spells differently.
 POSTGRES_TYPES = {
@@ -44,7 +50,8 @@ class Database:
     Attributes:
         spark: The session.
         url: The JDBC address.
-        properties: User, password and other connection properties.
+        properties: User, password and other JDBC options. Set ``pushDownPredicate`` to ``false``
+            if the database ignores case or trailing spaces when it compares text.
         schema: The database schema that holds the tables.
         connections: How many tasks read or write a table at the same time.
         sql_types: The database's names for Spark types.
@@ -78,7 +85,7 @@ class Database:
         with self.transaction() as session:
             key = session.primary_key(self.schema, name)
             rows = self.spark.read.jdbc(self.url, self.qualified(name), properties=self.options)
-        return TableSpec(rows.schema.toNullable().toDDL(), key)
+        return replace(TableSpec.of(rows), key=key)
 
     def read(self, name: str) -> DataFrame:
         """All rows of a table, read in equally large ranges of its primary key, if it has one."""
@@ -196,12 +203,7 @@ class DatabaseTable:
         existed = self.exists()
         keeps_rows = existed and method is not LoadMethod.OVERWRITE
         stored = self.database.spec(self.name) if existed else None
-        if keeps_rows or (stored and stored.key and not self.declared):
-            spec = stored
-        else:
-            spec = self.declared or TableSpec(rows.schema.toDDL())
-        if method is LoadMethod.UPSERT and not spec.key:
-            raise ValueError(f"cannot upsert into {self.name}: the table has no key")
+        spec = spec_for_load(rows, method, self.declared, stored)
 
         with self._uploaded(rows, spec, check_key) as work, self.database.transaction() as session:
             if keeps_rows and spec.key:

@@ -9,6 +9,8 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.schemas import TableSpec
+
 
 class Choice(StrEnum):
     """A configuration value that may be written in any letter case."""
@@ -46,6 +48,29 @@ class KeyConflictError(ValueError):
         self.conflict = conflict
 
 
+def spec_for_load(
+    batch: DataFrame, method: LoadMethod, declared: TableSpec | None, stored: TableSpec | None
+) -> TableSpec:
+    """The columns and key that a table has after a load.
+
+    Only an overwrite can change them: to those declared or, in a table without a key, to those of
+    the batch.
+    """
+    keeps_stored = stored and (method is not LoadMethod.OVERWRITE or (stored.key and not declared))
+    spec = stored if keeps_stored else declared or TableSpec.of(batch)
+    if method is LoadMethod.UPSERT and not spec.key:
+        raise ValueError("cannot upsert into a table that has no key")
+    return spec
+
+
+def conform(batch: DataFrame, spec: TableSpec) -> DataFrame:
+    """The declared columns of a batch, in order. Missing columns and unsafe casts are errors."""
+    missing = set(spec.schema.names) - set(batch.columns)
+    if missing:
+        raise ValueError(f"the batch lacks the columns {sorted(missing)}")
+    return batch.to(spec.schema)
+
+
 def require_valid_key(batch: DataFrame, key: Sequence[str]) -> None:
     """Raise :class:`KeyConflictError` unless the key is filled and unique in ``batch``."""
     unfilled = F.array_contains(F.array(*[F.col(name).isNull() for name in key]), True)

@@ -10,19 +10,34 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.schemas import TableSpec
-from airshed.sources.files import SharedPath
-from airshed.sources.loading import LoadMethod, require_new_keys, require_valid_key
+from airshed.sources.files import SharedPath, leaves_cores_idle
+from airshed.sources.loading import (
+    LoadMethod,
+    conform,
+    require_new_keys,
+    require_valid_key,
+    spec_for_load,
+)
 
 # Looks at a written batch before it takes effect, and raises to stop the load.
 Audit = Callable[[DataFrame], None]
 
+# Folders relative to the table's own, each holding rows of one month.
+Folders = tuple[str, ...]
+
+# Months as numbers like 202407; None stands for the whole table.
+Months = Collection[int | None] | None
+
+# A month is rewritten once its patches reach this share of its size.
+MAX_PATCH_SHARE = 0.2
+
 _VERSIONS = "_versions"
 _MONTH = "partition_month"
 
@@ -34,15 +49,33 @@ class Version:
     Attributes:
         number: Counts the table's loads from 1.
         spec: Columns, key and layout.
-        folders: Where the rows are, relative to the table's folder.
+        folders: Where the bulk of the rows is.
+        patches: Where upserted rows are that stand in for those with the same key in ``folders``.
         progress: How far the writer had got in its own input, published together with the rows.
     """
 
     number: int
     spec: TableSpec
-    folders: tuple[str, ...]
+    folders: Folders = ()
+    patches: Folders = ()
     progress: int | None = None
 
+    def split(self, months: Months) -> tuple[Version, Version]:
+        """The part of the table within some months, and the rest."""
+
+        def part(inside: bool) -> Version:
+            folders, patches = (
+                tuple(f for f in group if (months is None or _month_of(f) in months) == inside)
+                for group in (self.folders, self.patches)
+            )
+            return replace(self, folders=folders, patches=patches)
+
+        return part(True), part(False)
+
+    def plus(self, folders: Folders = (), patches: Folders = ()) -> Version:
+        """This state with more folders."""
+        return replace(self, folders=self.folders + folders, patches=self.patches + patches)
+
 
 class Table:
     """A table in a folder. Without a declared ``spec`` it uses the one it was stored with."""
@@ -69,13 +102,13 @@ class Table:
         """Columns, key and layout of the table."""
         return self._current().spec
 
-    def read(self, months: Collection[int] | None = None) -> DataFrame:
+    def read(self, months: Months = None) -> DataFrame:
         """The rows as of now, which later loads don't disturb; only some months, if given."""
-        current = self._current()
-        return self._scan(current.spec, _in_months(current.folders, months))
+        wanted, _ = self._current().split(months)
+        return self._rows(wanted)
 
-    def months_of(self, rows: DataFrame) -> set[int] | None:
-        """The partitions that ``rows`` belong to, or ``None`` if the table has no partitions."""
+    def months_of(self, rows: DataFrame) -> Months:
+        """The months that ``rows`` belong to, or ``None`` if the table is not split in months."""
         column = self.spec().month_column
         if column is None:
             return None
@@ -85,7 +118,7 @@ class Table:
         """Create the table empty, with its declared columns and key, unless it exists."""
         current = self._current()
         if current.number == 0:
-            self._publish(current, current.spec, ())
+            self._publish(current)
 
     def load(
         self,
@@ -98,9 +131,8 @@ class Table:
     ) -> None:
         """Load a batch, all or nothing, creating the table if needed.
 
-        ``insert`` appends, and refuses keys that are stored already. ``overwrite`` replaces rows
-        and schema. ``upsert`` adds new keys and replaces the whole row of a matched key; it
-        rewrites only the months that the batch touches.
+        ``insert`` appends, and refuses keys that are stored already. ``overwrite`` replaces all
+        rows. ``upsert`` adds new keys and replaces the whole row of a matched key.
 
         Args:
             rows: The batch. Columns are matched by name.
@@ -110,44 +142,37 @@ class Table:
             progress: Published with the rows, see :class:`Version`.
         """
         method = LoadMethod.parse(method)
-        own_spec = self._declared or TableSpec(rows.schema.toDDL())
-        current = self.version() or Version(0, own_spec, ())
-        replaces_spec = method is LoadMethod.OVERWRITE and (self._declared or not current.spec.key)
-        spec = own_spec if replaces_spec else current.spec
-        if method is LoadMethod.UPSERT and not spec.key:
-            raise ValueError(f"cannot upsert into {self.folder}: the table has no key")
-
-        added = self._write(rows, spec)
-        batch = self._scan(spec, added)
-        if spec.key and check_key:
-            require_valid_key(batch, spec.key)
+        stored = self.version()
+        spec = spec_for_load(rows, method, self._declared, stored and stored.spec)
+        if stored is None or method is LoadMethod.OVERWRITE:
+            stored = Version(stored.number if stored else 0, spec)
+
+        added = self._write(rows, spec, regroup=bool(stored.folders) or leaves_cores_idle(rows))
+        if spec.key and check_key and added:
+            require_valid_key(self._scan(spec, added), spec.key)
         if audit:
-            audit(batch)
+            audit(self._scan(spec, added))
 
-        kept = () if method is LoadMethod.OVERWRITE else current.folders
-        touched = _in_months(kept, {_month_of_folder(folder) for folder in added})
-        if touched and method is LoadMethod.UPSERT:
-            survivors = self._scan(spec, touched).join(batch, list(spec.key), "left_anti")
-            kept = _without(kept, touched) + self._write(survivors, spec)
-        elif touched and spec.key:
-            require_new_keys(batch, self._scan(spec, touched), spec.key)
-        self._publish(current, spec, kept + added, progress)
+        touched, _ = stored.split({_month_of(folder) for folder in added})
+        if touched.folders and method is LoadMethod.UPSERT:
+            self._publish(self._upserted(stored, added), progress)
+            return
+        if touched.folders and spec.key:
+            require_new_keys(self._scan(spec, added), self._rows(touched), spec.key)
+        self._publish(stored.plus(added), progress)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the table by ``rows`` and return it as read back."""
         self.load(rows, LoadMethod.OVERWRITE)
         return self.read()
 
-    def rewrite(
-        self, rows: DataFrame, months: Collection[int] | None = None, progress: int | None = None
-    ) -> None:
+    def rewrite(self, rows: DataFrame, months: Months = None, progress: int | None = None) -> None:
         """Replace some months, or all rows, by ``rows``, which may be derived from them.
 
         The caller answers for the key, and for ``rows`` lying within ``months``.
         """
-        current = self._current()
-        kept = _without(current.folders, _in_months(current.folders, months))
-        self._publish(current, current.spec, kept + self._write(rows, current.spec), progress)
+        _, kept = self._current().split(months)
+        self._publish(kept.plus(self._write(rows, kept.spec)), progress)
 
     def delete(self, condition: Column) -> None:
         """Drop the rows for which ``condition`` is true, rewriting only their months."""
@@ -157,44 +182,84 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed loads, for the operator's own retention job."""
-        used = {folder.partition("/")[0] for folder in self._current().folders}
+        current = self._current()
+        used = {*current.folders, *current.patches}
         loads = [name for name in self.folder.names() if name.startswith("load-")]
-        return [str(self.folder / name) for name in loads if name not in used]
+        written = [folder for name in loads for folder in self._month_folders(name) or [name]]
+        return [str(self.folder / folder) for folder in written if folder not in used]
+
+    def _upserted(self, stored: Version, added: Folders) -> Version:
+        """Merge a written batch into the table.
+
+        Late corrections reach nearly every month, so rewriting each touched month would mean
+        rewriting the table. A month that gets few rows keeps them as patches instead.
+        """
+        spec = stored.spec
+
+        def survivors(rows: DataFrame) -> Folders:
+            return self._write(rows.join(self._scan(spec, added), list(spec.key), "left_anti"), spec)
+
+        def is_patch(folder: str) -> bool:
+            month, _ = stored.split({_month_of(folder)})
+            return self._size((*month.patches, folder)) < MAX_PATCH_SHARE * self._size(month.folders)
+
+        patches = tuple(filter(is_patch, added))
+        bulk = tuple(folder for folder in added if folder not in patches)
+        rewritten, others = stored.split({_month_of(folder) for folder in bulk})
+        patched, untouched = others.split({_month_of(folder) for folder in patches})
+        if rewritten.folders:
+            bulk += survivors(self._rows(rewritten))
+        if patched.patches:
+            patches += survivors(self._scan(spec, patched.patches))
+        return untouched.plus(patched.folders + bulk, patches)
 
     def _current(self) -> Version:
         version = self.version()
         if version is None and self._declared is None:
             raise FileNotFoundError(f"there is no table at {self.folder}")
-        return version or Version(0, self._declared, ())
-
-    def _scan(self, spec: TableSpec, folders: Sequence[str]) -> DataFrame:
+        return version or Version(0, self._declared)
+
+    def _rows(self, version: Version) -> DataFrame:
+        spec = version.spec
+        patched, plain = version.split({_month_of(folder) for folder in version.patches})
+        rows = self._scan(spec, plain.folders + patched.patches)
+        if not patched.patches:
+            return rows
+        bulk, patches = self._scan(spec, patched.folders), self._scan(spec, patched.patches)
+        return rows.unionByName(bulk.join(patches, list(spec.key), "left_anti"))
+
+    def _scan(self, spec: TableSpec, folders: Folders) -> DataFrame:
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in spec.schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return self.spark.range(0).limit(0).select().to(spec.schema)
         paths = [str(self.folder / folder) for folder in folders]
         return self.spark.read.schema(spec.columns).parquet(*paths)
 
-    def _write(self, rows: DataFrame, spec: TableSpec) -> tuple[str, ...]:
-        """Write rows to a new folder, and return one folder for each of their months."""
+    def _size(self, folders: Folders) -> int:
+        return sum((self.folder / folder).size() for folder in folders)
+
+    def _write(self, rows: DataFrame, spec: TableSpec, regroup: bool = False) -> Folders:
+        """Write rows to a new folder.
+
+        ``regroup`` shuffles the rows by month first. That is worth it for an increment, of which
+        every task would otherwise leave a sliver in every month, but not for a bulk copy.
+        """
         name = f"load-{uuid.uuid4().hex}"
-        target = self.folder / name
         rows = conform(rows, spec)
-        order = [F.col(column).asc_nulls_last() for column in spec.sort_by]
-        if spec.month_column is None:
-            (rows.sortWithinPartitions(*order) if order else rows).write.parquet(str(target))
-            return (name,)
-        rows = rows.withColumn(_MONTH, _month(spec.month_column))
-        rows.sortWithinPartitions(_MONTH, *order).write.partitionBy(_MONTH).parquet(str(target))
-        return tuple(f"{name}/{entry}" for entry in target.names() if entry.startswith(_MONTH))
-
-    def _publish(
-        self,
-        previous: Version,
-        spec: TableSpec,
-        folders: tuple[str, ...],
-        progress: int | None = None,
-    ) -> None:
-        version = Version(previous.number + 1, spec, folders, progress)
+        months = [_MONTH] if spec.month_column else []
+        if months:
+            rows = rows.withColumn(_MONTH, _month(spec.month_column))
+            rows = rows.hint("rebalance", _MONTH) if regroup else rows
+        if order := [*months, *map(F.asc_nulls_last, spec.sort_by)]:
+            rows = rows.sortWithinPartitions(*order)
+        rows.write.parquet(str(self.folder / name), partitionBy=months or None)
+        return self._month_folders(name) if months else (name,)
+
+    def _month_folders(self, load: str) -> Folders:
+        entries = (self.folder / load).names()
+        return tuple(f"{load}/{entry}" for entry in entries if entry.startswith(_MONTH))
+
+    def _publish(self, state: Version, progress: int | None = None) -> None:
+        version = replace(state, number=state.number + 1, progress=progress)
         path = self.folder / _VERSIONS / f"{version.number:012d}.json"
         path.create_text(json.dumps(asdict(version), indent=1))
 
@@ -233,32 +298,15 @@ class Layer:
         return f"{self.folder}/{name}"
 
 
-def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """The declared columns of ``rows``, in order. Missing columns and unsafe casts are errors."""
-    schema = spec.schema.toNullable()
-    missing = set(schema.names) - set(rows.columns)
-    if missing:
-        raise ValueError(f"the batch lacks the columns {sorted(missing)}")
-    return rows.to(schema)
-
-
 def _month(column: str) -> Column:
     day = F.col(column).try_cast("date")
     return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
 
 
-def _month_of_folder(folder: str) -> int | None:
+def _month_of(folder: str) -> int | None:
     _, _, month = folder.partition(f"/{_MONTH}=")
     return int(month) if month else None
 
 
-def _in_months(folders: Sequence[str], months: Collection[int | None] | None) -> tuple[str, ...]:
-    return tuple(f for f in folders if months is None or _month_of_folder(f) in months)
-
-
-def _without(folders: Sequence[str], dropped: Collection[str]) -> tuple[str, ...]:
-    return tuple(folder for folder in folders if folder not in dropped)
-
-
 def _with_tuples(fields: dict[str, object]) -> dict[str, object]:
     return {name: tuple(v) if isinstance(v, list) else v for name, v in fields.items()}

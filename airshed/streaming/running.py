@@ -67,7 +67,7 @@ class _Inbox:
     """A landing folder, and the deliveries of a log that are waiting to land in it."""
 
     def __init__(self, log: DataFrame, folder: SharedPath) -> None:
-        self._spark, self._spec = log.sparkSession, TableSpec(log.schema.toDDL())
+        self._spark, self._spec = log.sparkSession, TableSpec.of(log)
         self._waiting, self._landed = folder / "waiting", folder / "landed"
         self._landed.create_folder()
         delivery = F.pmod(F.xxhash64(log.columns[0]), F.lit(sum(DELIVERIES_PER_RUN)))
