@@ -1,21 +1,27 @@
-"""Audits of an extraction: how its requests, paging and geocoding went."""
+"""Audits of an extraction: how its requests, paging and geocoding went, and how late data came."""
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.functions.times import clock_of
+from airshed.functions.times import clock_of, parse_timestamp
+from airshed.functions.values import finite_or_null
+from airshed.operators.flatten import flatten_reading_log
 from airshed.operators.geocoding import COORDINATE, with_coordinate_key
+from airshed.operators.readings import has_period
 from airshed.operators.responses import follow_pages, is_answer, paging_summary, parse_responses
 from airshed.operators.skew import salted_join
+from airshed.schemas import READING_KEY
 from airshed.sources.http import DEFAULT_WAIT_SECONDS, OK, RATE_LIMITED, WAIT_PATTERN
 from airshed.sources.scratch import materialize
 
 REQUEST = ["source", "target_id", "page"]
 
+_SECONDS_PER_DAY = 24 * 3600
+
 
 def all_responses(
     location_pages: DataFrame, sensor_responses: DataFrame, measurement_pages: DataFrame
@@ -79,9 +85,8 @@ def request_outcomes(responses: DataFrame) -> DataFrame:
 
 def paging_audit(measurement_pages: DataFrame) -> DataFrame:
     """Per sensor: where paging stopped, whether that was the real end, and what was left behind."""
-    parsed = materialize(
-        parse_responses(measurement_pages).select("sensor_id", "page", "response_id", "result_count")
-    )
+    parsed = parse_responses(measurement_pages)
+    parsed = materialize(parsed.select("sensor_id", "page", "response_id", "result_count"))
     return paging_summary(parsed, follow_pages(parsed, "sensor_id"), "sensor_id")
 
 
@@ -101,3 +106,29 @@ def geocode_stats(location_records: DataFrame) -> DataFrame:
             F.sum(F.when(keyed, size - 1).otherwise(0)).alias("cache_hits"),
         )
     )
+
+
+def arrival_delays(reading_records: DataFrame) -> DataFrame:
+    """How many readings first arrived, and how many settled, so many whole days after they began.
+
+    A reading has settled when the last of its distinct values has first been seen. The settled
+    counts show how far back a run must ask in order not to miss corrections.
+    """
+    logged = flatten_reading_log(reading_records).where(has_period())
+    versions = logged.groupBy(*READING_KEY, finite_or_null(F.col("value"))).agg(
+        F.min("fetched_at").alias("seen")
+    )
+
+    def delay(moment: Column) -> Column:
+        start = parse_timestamp(F.col("period_datetime_from"))
+        return F.floor((F.unix_seconds(moment) - F.unix_seconds(start)) / _SECONDS_PER_DAY)
+
+    readings = versions.groupBy(*READING_KEY).agg(
+        delay(F.min("seen")).alias("arrived"), delay(F.max("seen")).alias("settled")
+    )
+    events = ["arrived", "settled"]
+    return (
+        readings.unpivot([], events, "event", "delay_days")
+        .groupBy("delay_days")
+        .agg(*[F.count_if(F.col("event") == event).alias(event) for event in events])
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions import exact
 from airshed.functions.aqi import aqi_category, aqi_category_order
+from airshed.functions.values import is_plausible
 from airshed.operators.ordered import sort_nulls_last, with_rank
 from airshed.operators.readings import Network, ReportWindow, sum_readings
 
@@ -68,6 +69,33 @@ def aqi_bands(sums: DataFrame, place: str) -> DataFrame:
     return with_rank(banded, "pollution_rank", mean)
 
 
+def screened_city_rank(readings: DataFrame, network: Network) -> DataFrame:
+    """The city ranking without error codes and other implausible values, beside the published one.
+
+    A single -999 or 9999 can carry a small city across the whole ranking. ``screened_count`` is the
+    number of values left out, and a city that has no others comes last.
+    """
+    plausible = F.col("plausible")
+    judged = readings.withColumn("plausible", is_plausible(F.col("value")))
+    stations = network.station_sums(judged, "city", by=["plausible"])
+    kept = [F.sum(F.when(plausible, F.col(name))).alias(f"kept_{name}") for name in exact.SUMS]
+    cities = stations.groupBy("city").agg(*exact.merge_sums(), *kept)
+    means = cities.select(
+        "city",
+        exact.mean(lambda name: F.col(f"kept_{name}")).alias("screened"),
+        exact.mean_of_rounded().alias("published"),
+        (F.col("value_count") - F.coalesce("kept_value_count", F.lit(0))).alias("screened_count"),
+    )
+    ranked = with_rank(means, "published_rank", F.col("published"))
+    return with_rank(ranked, "screened_rank", F.col("screened"), nulls_first=False).select(
+        "city",
+        exact.rounded(F.col("screened")).alias("screened_pm25"),
+        "screened_count",
+        "screened_rank",
+        "published_rank",
+    )
+
+
 def city_period_sums(readings: DataFrame, network: Network) -> DataFrame:
     """Exact sums per pollutant, city and period end, from which any window can be reported."""
     needed = readings.select(

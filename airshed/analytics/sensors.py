@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.exact import ten_places
 from airshed.functions.times import parse_timestamp, utc_date
-from airshed.functions.values import zero_if_below
+from airshed.functions.values import computed_once, zero_if_below
 from airshed.operators.readings import daily_values, plausible_pm25, reading_day
 from airshed.operators.runs import day_runs
 from airshed.operators.skew import salted_join
@@ -60,9 +60,10 @@ def completeness(
     sensors: DataFrame, measurements: DataFrame, first_day: date, last_day: date
 ) -> DataFrame:
     """The share of days with a reading, per month in which each of ``sensors`` was expected."""
+    start = F.greatest(utc_date(F.col("first_updated_utc")), F.lit(first_day))
     months = F.sequence(F.trunc("start", "month"), F.lit(last_day), F.expr("INTERVAL 1 MONTH"))
     expected = (
-        sensors.withColumn("start", F.greatest(utc_date(F.col("first_updated_utc")), F.lit(first_day)))
+        sensors.withColumn("start", start)
         .where(F.col("start") <= last_day)
         .select("sensor_id", "start", F.explode(months).alias("month_start"))
         .withColumn("start", F.greatest("start", "month_start"))
@@ -125,7 +126,7 @@ def spikes(measurements: DataFrame, reach_days: int = 7, factor: int = 5) -> Dat
     value, count, index = F.col("value"), F.col("neighbour_count"), F.col("index")
     sides = [F.slice("span", index + start, reach_days) for start in (1, reach_days + 2)]
     low, high = (
-        ten_places(F.get("neighbours", (position / 2).cast("int"))) for position in (count - 1, count)
+        ten_places(F.get("neighbours", (twice / 2).cast("int"))) for twice in (count - 1, count)
     )
     return (
         _day_blocks(measurements, reach_days)
@@ -133,7 +134,7 @@ def spikes(measurements: DataFrame, reach_days: int = 7, factor: int = 5) -> Dat
         .select("*", F.posexplode("values").alias("index", "value"))
         # No median is below the minimum, so this cheap test spares most days the exact one.
         .where(value + 1e-6 > factor * F.col("lowest"))
-        .withColumn("neighbours", F.explode(F.array(F.sort_array(F.array_compact(F.concat(*sides))))))
+        .withColumn("neighbours", computed_once(F.sort_array(F.array_compact(F.concat(*sides)))))
         .withColumn("neighbour_count", F.array_size("neighbours"))
         .where((count >= reach_days) & (ten_places(value) * 2 > (low + high) * factor))
         .select(

@@ -1,4 +1,4 @@
-"""Tests on measured values."""
+"""Tests and small adjustments of measured values."""
 
 from __future__ import annotations
 
@@ -35,3 +35,12 @@ def zero_if_below(value: Column, tolerance: float) -> Column:
 def without_noise(value: Column) -> Column:
     """A plausible value rounded to ten places, so that float noise makes no difference."""
     return F.rint(value * 1e10) / 1e10
+
+
+def computed_once(value: Column) -> Column:
+    """A costly expression as a column that later filters read instead of computing it again.
+
+    The optimizer copies an ordinary column's expression into every filter on it, but it moves no
+    filter below the generator that the column comes from.
+    """
+    return F.explode(F.array(value))

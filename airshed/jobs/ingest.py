@@ -127,13 +127,12 @@ class Ingest:
     def _load(self, name: str, extract: Extract, method: LoadMethod) -> DataFrame:
         if self.strict and (reject := extract.rejects.first()):
             raise IncompleteExtractError(f"{name} is incomplete, for example {reject.asDict()}")
-        (table, rejects), mark = self._tables(name), self._run_mark
-        run_together(
-            self.bronze.spark,
-            [
-                partial(table.load, extract.rows, method, audit=self.audits.get(name), progress=mark),
-                partial(rejects.load, extract.rejects, LoadMethod.OVERWRITE, progress=mark),
-            ],
-        )
+        table, rejects = self._tables(name)
+        audit, mark = self.audits.get(name), self._run_mark
+        loads = [
+            partial(table.load, extract.rows, method, audit=audit, progress=mark),
+            partial(rejects.load, extract.rejects, LoadMethod.OVERWRITE, progress=mark),
+        ]
+        run_together(self.bronze.spark, loads)
         log.info("loaded %s by %s", table.folder, method)
         return table.read()

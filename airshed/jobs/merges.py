@@ -11,7 +11,7 @@ from airshed.operators.ordered import newest
 from airshed.operators.readings import ReportWindow, has_period, logged_pm25, newest_readings
 from airshed.operators.skew import materialize_if_large
 from airshed.schemas import MEASUREMENTS, READING_KEY, RECORD_VERSION, TableSpec
-from airshed.sources.loading import LoadMethod
+from airshed.sources.loading import LoadMethod, require_valid_key
 from airshed.sources.scratch import scratch_scope
 from airshed.sources.tables import Table
 
@@ -44,7 +44,10 @@ def merge_readings(reading_records: DataFrame, measurements: Table, unkeyed: Tab
 
 def insert_readings(reading_records: DataFrame, measurements: Table) -> DataFrame:
     """Append all PM2.5 records as they are. Any null, repeated or stored key refuses them all."""
-    measurements.load(logged_pm25(reading_records), LoadMethod.INSERT)
+    batch = logged_pm25(reading_records)
+    # Raw logs often break the key, so it is checked before any row is written.
+    require_valid_key(batch, READING_KEY)
+    measurements.load(batch, LoadMethod.INSERT, check_key=False)
     return measurements.read()
 
 

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
-from operator import or_
+import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.concurrency import run_together
 from airshed.functions.times import parse_clock
-from airshed.functions.values import finite_or_null, is_finite, is_plausible
+from airshed.functions.values import computed_once, finite_or_null, is_finite, is_plausible
 from airshed.operators.ordered import newest
 from airshed.operators.readings import PM25
 from airshed.operators.skew import lookup_join
@@ -29,8 +29,9 @@ def with_broken_rules(reading_records: DataFrame, sensors: DataFrame) -> DataFra
     names = [F.when(broken, name) for name, broken in _rules().items()]
     return (
         lookup_join(reading_records, stored, ["sensor_id"], "left")
-        .withColumn("_seconds", (end - start).cast("long"))
-        .select(*reading_records.columns, F.concat_ws(",", *names).alias("broken_rules"))
+        .withColumn("_seconds", computed_once((end - start).cast("long")))
+        .withColumn("broken_rules", computed_once(F.concat_ws(",", *names)))
+        .select(*reading_records.columns, "broken_rules")
     )
 
 
@@ -75,4 +76,5 @@ def _rules() -> dict[str, Column]:
 def _summary_decreases() -> Column:
     """Whether a finite statistic is below one that should not exceed it."""
     values = [finite_or_null(F.col(f"summary.{name}")) for name in ORDERED_STATISTICS]
-    return reduce(or_, [values[i] < F.greatest(*values[: i + 1]) for i in range(1, len(values))])
+    finite = F.array_remove(F.array(*[F.coalesce(v, F.lit(math.inf)) for v in values]), math.inf)
+    return finite != F.sort_array(finite)

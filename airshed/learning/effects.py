@@ -71,7 +71,7 @@ def _date_effects(stations: DataFrame) -> DataFrame:
             system.add_equations(batch)
         yield system.solution()
 
-    hot = HotKeys.of(stations, ["state"], row_weight=len(calendar))
+    hot = HotKeys.of(stations, ["state"], row_weight=max(len(calendar), 1))
     slices = hot.salt(stations, by=["location_id"]).groupBy(*hot.salted_keys)
     shares = slices.applyInArrow(eliminate, _EQUATION)
     return shares.groupBy("state").applyInArrow(solve, _DATE_EFFECT)

@@ -33,13 +33,14 @@ def value_of(level: Column) -> Column:
 def with_areas(rows: DataFrame, locations: DataFrame) -> DataFrame:
     """Replace ``location_id`` by compact codes for its ``state`` and ``city``.
 
-    A station without a city is an area by itself, and those without a state share one.
+    A station without a city is an area by itself, and those without a state share one, as do all
+    unknown stations. Both sides come straight from a shuffle, so Spark splits a hot station itself.
     """
     city = F.coalesce("city", F.col("location_id").cast("string"))
     areas = locations.select(
         "location_id", F.xxhash64("state").alias("state"), F.xxhash64("state", city).alias("city")
     )
-    return rows.join(areas, "location_id", "left").drop("location_id")
+    return rows.join(areas, "location_id", "left").drop("location_id").fillna(0, ["state", "city"])
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from airshed.operators import flatten
 from airshed.operators.ordered import newest
-from airshed.operators.readings import PM25, has_period
+from airshed.operators.readings import PM25, has_period, of_pollutant
 from airshed.operators.responses import (
     follow_pages,
     is_first_row,
@@ -23,7 +23,7 @@ from airshed.operators.responses import (
     paging_summary,
     unnest_results,
 )
-from airshed.operators.skew import materialize_if_large
+from airshed.operators.skew import lookup_join, materialize_if_large
 from airshed.schemas import LOCATION_RECORD, READING_KEY, READING_RECORD, SENSOR_RECORD, TableSpec
 from airshed.sources.scratch import materialize
 
@@ -96,10 +96,8 @@ def extract_measurements(
     """The readings of the ``requested`` sensors. Of a day sent twice, the later record wins."""
     parsed = materialize(parse_readings(measurement_pages, pollutant))
     pages = materialize_if_large(follow_pages(parsed.where(is_first_row()), "sensor_id"))
-    counted = pages.where("reached").join(requested, "sensor_id")
-    records = parsed.where(F.col("parameter_name") == pollutant).join(
-        counted.select("response_id", "location_id"), "response_id"
-    )
+    read = pages.where("reached").join(requested, "sensor_id").select("response_id", "location_id")
+    records = lookup_join(of_pollutant(parsed, pollutant), read, ["response_id"])
     return Extract(
         newest(records.where(has_period()), READING_KEY, ["page", "position"]),
         _rejects(
@@ -128,6 +126,7 @@ def _rejects(
 ) -> DataFrame:
     request = [F.col(target).alias("target_id"), "page"]
     record = F.to_json(F.struct(*fields)).alias("record")
-    records = unkeyed.select(F.lit(NO_KEY).alias("reason"), *request, "response_id", "position", record)
+    origin = [*request, "response_id", "position"]
+    records = unkeyed.select(F.lit(NO_KEY).alias("reason"), *origin, record)
     requests = unanswered.select(F.lit(UNANSWERED).alias("reason"), *request)
     return records.distinct().unionByName(requests, allowMissingColumns=True)

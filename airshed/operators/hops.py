@@ -22,7 +22,7 @@ _UNREACHED = 2**31 - 1
 
 
 def hops_to_anchors(spots: DataFrame, reach_m: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """For each spot that reaches an anchor, its ``hops`` and the lowest ``anchor_id`` that far away.
+    """Each spot's ``hops`` to an anchor, if it reaches one, and the lowest ``anchor_id`` that far.
 
     ``spots`` has coordinates and an ``anchor_id``, which is null unless the spot is an anchor.
     The anchors themselves are not returned.

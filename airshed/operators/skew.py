@@ -28,6 +28,9 @@ SALT = "_salt"
 _SLICES = "_slices"
 _STORED_BYTES_PER_ROW = 32
 
+# Counting this many rows of a slice tells its size to within a few percent.
+_COUNTED_PER_SLICE = 1_000
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """How many rows of one key a task may get before the key is split."""
@@ -74,16 +77,20 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], row_weight: int = 1) -> HotKeys:
-        """Count the rows per key, reading the key columns only.
+        """Estimate the rows per key, from a thin sample of the key columns.
 
-        ``row_weight`` is the number of ordinary rows that one of these rows is worth.
+        The estimate only steers how work is divided. Every row is processed either way, so no
+        result depends on it. ``row_weight`` is how many ordinary rows one of these is worth.
         """
         if is_small(rows):
             return cls(tuple(keys))
         spark = rows.sparkSession
-        needed = F.ceil(F.count("*") * row_weight / rows_per_task(spark))
+        rows_per_slice = rows_per_task(spark) / row_weight
+        share = min(1.0, _COUNTED_PER_SLICE / rows_per_slice)
+        needed = F.ceil(F.count("*") / (share * rows_per_slice))
         found = (
-            rows.groupBy(*keys)
+            rows.sample(share, seed=0)
+            .groupBy(*keys)
             .agg(F.least(needed, F.lit(MAX_SLICES)).alias(_SLICES))
             .where(F.col(_SLICES) > 1)
             .orderBy(F.desc(_SLICES))
@@ -145,13 +152,13 @@ def lookup_join(
 ) -> DataFrame:
     """Like :func:`salted_join`, for a lookup that is far smaller than the rows but still grows.
 
-    The lookup is written out and measured. While it is within the session's broadcast limit, Spark
-    broadcasts it and the rows are neither counted nor shuffled. Beyond that, hot keys are salted.
+    The lookup is broadcast only while its measured size is within the session's broadcast limit;
+    beyond that, hot keys are salted. It must be no larger than the files it is made from, which
+    are measured first. If they exceed the limit, the lookup itself is written out and measured.
     """
-    if is_small(rows):
-        return rows.join(lookup, list(keys), how)
-    lookup = materialize(lookup)
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if input_bytes(lookup) <= limit:
-        return rows.join(lookup, list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    if input_bytes(lookup) > limit:
+        lookup = materialize(lookup)
+    if input_bytes(lookup) > limit:
+        return salted_join(rows, lookup, keys, how)
+    return rows.join(F.broadcast(lookup), list(keys), how)

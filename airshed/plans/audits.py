@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.analytics import consistency, extraction, history
+from airshed.analytics import consistency, extraction, history, reports
 from airshed.jobs import validation
 from airshed.operators.readings import Network
-from airshed.plans.setting import WINDOW, new_layer
+from airshed.plans import bronze
+from airshed.plans.setting import WINDOW, new_layer, recent_pm25
 from airshed.schemas import SERVICE_RESPONSES
 from airshed.sources.dataset import Dataset
 
@@ -64,3 +65,25 @@ def readings_at_station_position(spark: SparkSession, data_dir: str) -> DataFram
     data = Dataset(spark, data_dir)
     readings, records = data.read("measurements"), data.read("location_records")
     return history.positions_at_reading_time(readings, records)
+
+
+def station_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations that this run's listing adds, lacks or describes differently."""
+    stored = Dataset(spark, data_dir).read("locations")
+    return consistency.listing_changes(bronze.ingest_locations(spark, data_dir), stored)
+
+
+def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings under which one city appears several times in the reports."""
+    return consistency.city_spellings(Dataset(spark, data_dir).read("locations"))
+
+
+def reading_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days late readings arrive, and get their last correction."""
+    return extraction.arrival_delays(Dataset(spark, data_dir).read("reading_records"))
+
+
+def screened_city_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the city ranking would change without implausible values."""
+    data = Dataset(spark, data_dir)
+    return reports.screened_city_rank(recent_pm25(data), Network.of(data))

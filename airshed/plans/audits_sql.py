@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from airshed.plans import shared_sql as sql
+from airshed.plans.bronze_sql import LOCATION_BATCH
 
 ALL_RESPONSES = """(
     SELECT DISTINCT 'locations' AS source, crawl_id AS target_id, * EXCLUDE (crawl_id, country_id)
@@ -19,7 +20,8 @@ WITH marked AS (
     SELECT *, {sql.ANSWERED} AS good,
            count(*) FILTER (status IS DISTINCT FROM 429) OVER (
                request ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) = 0 AS used
-    FROM {ALL_RESPONSES} WINDOW request AS (PARTITION BY source, target_id, page ORDER BY response_id)
+    FROM {ALL_RESPONSES}
+    WINDOW request AS (PARTITION BY source, target_id, page ORDER BY response_id)
 ), requests AS (
     SELECT source, target_id, page, count(*) FILTER (used) AS attempts,
            CAST(coalesce(sum(
@@ -160,3 +162,52 @@ SELECT sensor_id, period_datetime_from, m.location_id, known_at, latitude, longi
 FROM measurements m ASOF LEFT JOIN positions p
     ON m.location_id = p.location_id AND CAST(period_datetime_from AS TIMESTAMP) >= known_at
 """
+
+STATION_LISTING_CHANGES = f"""
+WITH listed AS {LOCATION_BATCH}
+SELECT location_id, 'new' AS change, NULL AS changed_columns
+FROM listed ANTI JOIN locations USING (location_id)
+UNION ALL
+SELECT location_id, 'gone', NULL FROM locations ANTI JOIN listed USING (location_id)
+WHERE country_code IN (SELECT country_code FROM listed)
+UNION ALL
+SELECT location_id, 'changed', concat_ws(',',
+           if(a.name IS DISTINCT FROM b.name, 'name', NULL),
+           if(a.locality IS DISTINCT FROM b.locality, 'locality', NULL),
+           if(a.city IS DISTINCT FROM b.city, 'city', NULL),
+           if(a.state IS DISTINCT FROM b.state, 'state', NULL),
+           if(a.timezone IS DISTINCT FROM b.timezone, 'timezone', NULL),
+           if(a.is_mobile IS DISTINCT FROM b.is_mobile, 'is_mobile', NULL)) AS differing
+FROM listed a JOIN locations b USING (location_id) WHERE differing <> ''
+"""
+
+CITY_SPELLING_VARIANTS = """
+SELECT *, first(city ORDER BY station_count DESC, city) OVER same_name AS usual_spelling
+FROM (SELECT state, city, count(*) AS station_count FROM locations GROUP BY ALL)
+WHERE city IS NOT NULL
+WINDOW same_name AS (PARTITION BY state, lower(nfc_normalize(trim(city, ' '))))
+QUALIFY count(*) OVER same_name > 1
+"""
+
+READING_ARRIVAL_DELAYS = f"""
+WITH versions AS (
+    SELECT sensor_id, period_datetime_from, {sql.FINITE_VALUE} AS version,
+           CAST(floor(epoch(min({sql.FETCHED} - CAST(period_datetime_from AS TIMESTAMP))) / 86400)
+                AS BIGINT) AS delay
+    FROM {sql.LOGGED} WHERE period_datetime_from IS NOT NULL GROUP BY ALL)
+SELECT delay_days, count(*) FILTER (is_first) AS arrived, count(*) FILTER (NOT is_first) AS settled
+FROM (SELECT unnest([min(delay), max(delay)]) AS delay_days, unnest([true, false]) AS is_first
+      FROM versions GROUP BY sensor_id, period_datetime_from)
+GROUP BY delay_days
+"""
+
+_SCREENED_MEAN = "avg(amount) FILTER (value BETWEEN 0 AND 1000)"
+
+SCREENED_CITY_RANK = f"""
+SELECT city, {sql.published(_SCREENED_MEAN)} AS screened_pm25,
+       count(amount) FILTER (value NOT BETWEEN 0 AND 1000) AS screened_count,
+       rank() OVER (ORDER BY {sql.precise(_SCREENED_MEAN)} DESC NULLS LAST) AS screened_rank,
+       rank() OVER (ORDER BY {sql.precise("avg(round(amount, 2))")} DESC NULLS FIRST)
+           AS published_rank
+FROM {sql.network_readings()} GROUP BY city
+"""

@@ -20,7 +20,8 @@ SENSOR_FIELDS = """
     CAST(r ->> '$.parameter.id' AS BIGINT) AS parameter_id,
     r ->> '$.parameter.name' AS parameter_name, r ->> '$.parameter.units' AS units,
     r ->> '$.parameter.displayName' AS parameter_display_name,
-    r ->> '$.datetimeFirst.utc' AS first_updated_utc, r ->> '$.datetimeLast.utc' AS last_updated_utc,
+    r ->> '$.datetimeFirst.utc' AS first_updated_utc,
+    r ->> '$.datetimeLast.utc' AS last_updated_utc,
     CAST(r ->> '$.coverage.expectedCount' AS INTEGER) AS coverage_expected_count,
     CAST(r ->> '$.coverage.observedCount' AS INTEGER) AS coverage_observed_count,
     CAST(r ->> '$.coverage.percentComplete' AS DOUBLE) AS coverage_percent_complete,
@@ -172,7 +173,8 @@ WHERE coalesce(parameter_name, 'pm25') = 'pm25'
 GEOCODE_LOOKUP_REFRESH = f"""
 WITH seen AS (
     SELECT {sql.coordinate_key()}, count(DISTINCT location_id) AS station_count
-    FROM location_records WHERE abs(coordinates.latitude) <= 90 AND abs(coordinates.longitude) <= 180
+    FROM location_records
+    WHERE abs(coordinates.latitude) <= 90 AND abs(coordinates.longitude) <= 180
     GROUP BY ALL
 ), asked AS (
     SELECT latitude, longitude, count(*) FILTER (status = 200) AS successes

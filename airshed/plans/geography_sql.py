@@ -23,7 +23,8 @@ def _links(reach_m: int) -> str:
     return f"""
         positions AS ({_POSITIONS}), links AS (
             SELECT a.location_id, b.location_id AS neighbour_id, {_DISTANCE} AS distance_m
-            FROM positions a JOIN positions b ON b.lat BETWEEN a.lat - {degrees} AND a.lat + {degrees}
+            FROM positions a
+            JOIN positions b ON b.lat BETWEEN a.lat - {degrees} AND a.lat + {degrees}
             WHERE a.location_id <> b.location_id AND distance_m <= {reach_m})"""
 
 
@@ -96,7 +97,8 @@ WITH RECURSIVE marks AS (
     WHERE value > 55.4 AND abs(latest_lat) <= 90 AND abs(latest_lon) <= 180
 ), nodes AS (SELECT DISTINCT node, day, y, x FROM marks
 ), touching AS (
-    SELECT a.node, b.node AS other FROM nodes a JOIN nodes b ON b.day BETWEEN a.day - 1 AND a.day + 1
+    SELECT a.node, b.node AS other
+    FROM nodes a JOIN nodes b ON b.day BETWEEN a.day - 1 AND a.day + 1
     WHERE abs(a.y - b.y) <= 1 AND abs(a.x - b.x) IN (0, 1, 719)
 ), reached AS (
     SELECT node, node AS origin FROM touching GROUP BY node HAVING min(other) = node

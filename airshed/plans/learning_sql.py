@@ -1,4 +1,8 @@
-"""A DuckDB statement of the one result of :mod:`airshed.plans.learning` that has a closed form."""
+"""DuckDB statements of the results of :mod:`airshed.plans.learning`.
+
+Only the calibration has a closed form. For the other models, ``PLAN_CASES`` gives the rows that the
+result must have and those of its columns that are not learnt.
+"""
 
 from __future__ import annotations
 
@@ -22,3 +26,41 @@ FROM (SELECT sensor_id, count(*) AS pair_count, slope, intercept,
              sqrt(avg(pow(slope * x + intercept - y, 2))) AS rmse_after
       FROM pairs JOIN lines USING (sensor_id) GROUP BY sensor_id, slope, intercept)
 """
+
+_CASES = f"""
+FROM {sql.DAILY_VALUES} today JOIN {sql.DAILY_VALUES} before USING (sensor_id)
+WHERE today.day = before.day + 1 AND today.day >= DATE '2024-06-01'
+"""
+
+FORECAST_NEXT_DAY_CASES = f"""
+SELECT sensor_id, today.day, before.value AS previous_value, today.value AS actual {_CASES}
+"""
+
+PREDICT_EXCEEDANCE_CASES = f"""
+SELECT sensor_id, today.day, before.value > 35.4 AS exceeded_before, today.value > 35.4 AS exceeded
+{_CASES}
+"""
+
+IMPUTE_MISSING_READINGS_CASES = f"""
+SELECT sensor_id, day, value AS held_out
+FROM (SELECT sensor_id, min(day) + CAST(unnest(range(max(day) - min(day) + 1)) AS INTEGER) AS day
+      FROM {sql.DAILY_VALUES} GROUP BY sensor_id)
+LEFT JOIN {sql.DAILY_VALUES} USING (sensor_id, day)
+WHERE value IS NULL OR right(CAST(sensor_id AS VARCHAR), 1) = right(CAST(day AS VARCHAR), 1)
+"""
+
+STATION_EFFECTS_CASES = f"""
+SELECT location_id, state, count(*) AS reading_count, exp(avg(ln(value))) AS raw_level
+FROM {sql.PLAUSIBLE} JOIN locations USING (location_id)
+WHERE value > 0 AND state IS NOT NULL GROUP BY ALL
+"""
+
+CLUSTER_CITY_PROFILES_CASES = f"""
+SELECT state, city FROM {sql.PLAUSIBLE} JOIN locations USING (location_id)
+WHERE state IS NOT NULL AND city IS NOT NULL AND day BETWEEN DATE '2024-01-01' AND DATE '2024-06-30'
+GROUP BY ALL HAVING count(DISTINCT month(day)) = 6 AND sum(value) > 0
+"""
+
+SCORE_SENSOR_FAULTS_CASES = f"""
+SELECT sensor_id, count(*) AS day_count FROM {sql.DAILY_VALUES} GROUP BY ALL HAVING count(*) >= 14
+"""

@@ -103,10 +103,12 @@ POLLUTANT_CORRELATION = f"""
 WITH means AS (
     SELECT location_id, period_datetime_from, parameter_name, {sql.precise("avg(value)")} AS mean
     FROM {_USABLE} GROUP BY ALL)
-SELECT state, b.parameter_name, count(*) AS pair_count, count(DISTINCT location_id) AS station_count,
+SELECT state, b.parameter_name, count(*) AS pair_count,
+       count(DISTINCT location_id) AS station_count,
        CASE WHEN count(*) >= 3 AND count(DISTINCT a.mean) > 1 AND count(DISTINCT b.mean) > 1
             THEN CAST(corr(a.mean, b.mean) AS DECIMAL(5, 4)) END AS correlation
-FROM means a JOIN means b USING (location_id, period_datetime_from) JOIN locations USING (location_id)
+FROM means a JOIN means b USING (location_id, period_datetime_from)
+JOIN locations USING (location_id)
 WHERE a.parameter_name = 'pm25' AND b.parameter_name IN ('pm10', 'o3', 'no2', 'so2', 'co')
 GROUP BY state, b.parameter_name
 """

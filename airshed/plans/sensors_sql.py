@@ -40,11 +40,13 @@ WHERE day_count >= 3
 
 STUCK_SENSOR_RUNS = f"""
 WITH marked AS (
-    SELECT *, (lag(day) OVER sensor = day - 1 AND lag(value) OVER sensor = value) IS NOT TRUE AS opens
+    SELECT *,
+           (lag(day) OVER sensor = day - 1 AND lag(value) OVER sensor = value) IS NOT TRUE AS opens
     FROM {sql.DAILY_VALUES} WINDOW sensor AS (PARTITION BY sensor_id ORDER BY day))
 SELECT sensor_id, min(day) AS first_day, max(day) AS last_day,
        CAST(count(*) AS INTEGER) AS day_count, max(value) AS stuck_value
-FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY sensor_id ORDER BY day) AS run FROM marked)
+FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY sensor_id ORDER BY day) AS run
+      FROM marked)
 GROUP BY sensor_id, run HAVING count(*) >= 4
 """
 

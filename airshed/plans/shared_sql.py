@@ -92,13 +92,15 @@ def list_entries(raw: str) -> str:
 def listed(locations: str = "locations") -> str:
     """One row per station and entry of its sensor list."""
     return f"""(
-        SELECT location_id, CAST(entry ->> '$.id' AS BIGINT) AS sensor_id, entry ->> '$.name' AS name
+        SELECT location_id, CAST(entry ->> '$.id' AS BIGINT) AS sensor_id,
+               entry ->> '$.name' AS name
         FROM (SELECT location_id, unnest({list_entries("sensors")}) AS entry FROM {locations}))"""
 
 
 def requested(locations: str = "locations") -> str:
     """Each listed sensor with its highest station."""
-    return f"(SELECT sensor_id, max(location_id) AS location_id FROM {listed(locations)} GROUP BY 1)"
+    return f"""(
+        SELECT sensor_id, max(location_id) AS location_id FROM {listed(locations)} GROUP BY ALL)"""
 
 
 def coordinate_key(prefix: str = "coordinates.") -> str:

@@ -39,6 +39,12 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among the folder's entries that match a glob pattern."""
+        system, path = (self / pattern)._resolve()
+        matches = system.globStatus(path)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def size(self) -> int:
         """Bytes in the file, or in all files under the folder."""
         system, path = self._resolve()
@@ -78,16 +84,6 @@ class SharedPath:
         if system.exists(destination) or not system.rename(path, destination):
             raise FileExistsError(f"cannot move {self} to {target}")
 
-    def remove(self) -> None:
-        """Delete a folder. Only for folders that the caller itself has just created."""
-        system, path = self._resolve()
-        system.delete(path, True)
-
-    def remove_on_exit(self) -> None:
-        """Like :meth:`remove`, but when the application ends."""
-        system, path = self._resolve()
-        system.deleteOnExit(path)
-
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
         path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
         return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
@@ -95,7 +91,8 @@ class SharedPath:
 
 def input_bytes(rows: DataFrame) -> float:
     """Size of the files that ``rows`` reads; infinite if it reads none, or too many to measure."""
-    files = [] if rows.isStreaming else rows.inputFiles()
+    # The list stays in the JVM, since copying a long one to Python would take minutes.
+    files = [] if rows.isStreaming else rows._jdf.inputFiles()
     if not 0 < len(files) <= _MAX_FILES_MEASURED:
         return math.inf
     return sum(SharedPath(rows.sparkSession, unquote(file)).size() for file in files)

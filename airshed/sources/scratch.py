@@ -12,7 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.sources.files import SharedPath
 
-_scope: ContextVar[list[SharedPath] | None] = ContextVar("scratch_scope", default=None)
+
+class _ScratchFolder(SharedPath):
+    """A folder under a fresh random name. These are the only paths that the library removes."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark, new_folder(spark, "scratch"))
+
+    def remove(self) -> None:
+        system, path = self._resolve()
+        system.delete(path, True)
+
+    def remove_on_exit(self) -> None:
+        system, path = self._resolve()
+        system.deleteOnExit(path)
+
+
+_scope: ContextVar[list[_ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -43,7 +59,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     at the end of the enclosing :func:`scratch_scope`, or else when the application ends.
     """
     spark = spark or rows.sparkSession
-    folder = SharedPath(spark, new_folder(spark, "scratch"))
+    folder = _ScratchFolder(spark)
     rows.write.parquet(str(folder))
     made_in_scope = _scope.get()
     if made_in_scope is None:
@@ -56,7 +72,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables that are made inside this block when it ends."""
-    made: list[SharedPath] = []
+    made: list[_ScratchFolder] = []
     token = _scope.set(made)
     try:
         yield

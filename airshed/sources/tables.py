@@ -87,10 +87,10 @@ class Table:
 
     def version(self) -> Version | None:
         """The latest published state, or ``None`` if the table doesn't exist."""
-        names = [name for name in (self.folder / _VERSIONS).names() if name.endswith(".json")]
-        if not names:
+        latest = (self.folder / _VERSIONS).last_name("[0-9]*.json")
+        if latest is None:
             return None
-        text = (self.folder / _VERSIONS / names[-1]).read_text()
+        text = (self.folder / _VERSIONS / latest).read_text()
         fields = json.loads(text, object_hook=_with_tuples)
         return Version(**{**fields, "spec": TableSpec(**fields["spec"])})
 
@@ -197,11 +197,13 @@ class Table:
         spec = stored.spec
 
         def survivors(rows: DataFrame) -> Folders:
-            return self._write(rows.join(self._scan(spec, added), list(spec.key), "left_anti"), spec)
+            unmatched = rows.join(self._scan(spec, added), list(spec.key), "left_anti")
+            return self._write(unmatched, spec)
 
         def is_patch(folder: str) -> bool:
             month, _ = stored.split({_month_of(folder)})
-            return self._size((*month.patches, folder)) < MAX_PATCH_SHARE * self._size(month.folders)
+            patch_bytes = self._size((*month.patches, folder))
+            return patch_bytes < MAX_PATCH_SHARE * self._size(month.folders)
 
         patches = tuple(filter(is_patch, added))
         bulk = tuple(folder for folder in added if folder not in patches)

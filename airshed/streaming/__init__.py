@@ -2,5 +2,6 @@
 
 Each job takes streaming DataFrames and returns a ``DataStreamWriter``; the caller adds the
 checkpoint location and the trigger. Readings arrive months late, so no job sets a watermark, and
-no result depends on the order of arrival or on where batches are cut.
+no result depends on the order of arrival or on where batches are cut. A checkpoint and the tables
+that its job writes belong together: to start over, take new folders for both.
 """

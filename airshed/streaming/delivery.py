@@ -10,9 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from airshed.schemas import TableSpec
 from airshed.sources.http import OK, RATE_LIMITED
-from airshed.sources.loading import LoadMethod
 from airshed.sources.tables import Layer
-from airshed.streaming.running import for_each_batch
+from airshed.streaming.running import first_arrivals, for_each_batch
 
 SESSIONS = TableSpec(
     "sensor_id bigint, session_start timestamp, session_end timestamp, record_count bigint",
@@ -53,8 +52,8 @@ def sensor_sessions(
         merged = _merge_spells(table.read().unionByName(spells.drop("slot")), gap_micros)
         table.rewrite(merged, progress=batch_id)
 
-    arrivals = records.select("record_id", "sensor_id", "fetched_at").dropDuplicates(["record_id"])
-    return for_each_batch(arrivals, extend)
+    arrivals = first_arrivals(records.select("record_id", "sensor_id", "fetched_at"))
+    return for_each_batch(arrivals, extend, "update")
 
 
 def request_health(
@@ -64,23 +63,27 @@ def request_health(
     table = target.table("request_health", REQUEST_HEALTH)
     table.create()
     ok, limited = (F.col("status").eqNullSafe(status) for status in (OK, RATE_LIMITED))
-    counts = (
-        responses.select("source", "response_id", "fetched_at", "status")
-        .dropDuplicates(["source", "response_id"])
-        .groupBy("source", F.window("fetched_at", length, slide))
-        .agg(
-            F.count("*").alias("response_count"),
-            F.count_if(ok).alias("ok_count"),
-            F.count_if(limited).alias("limited_count"),
-            F.count_if(~ok & ~limited).alias("failed_count"),
+    counted = {
+        "response_count": F.lit(True),
+        "ok_count": ok,
+        "limited_count": limited,
+        "failed_count": ~ok & ~limited,
+    }
+
+    def add(arrivals: DataFrame, batch_id: int) -> None:
+        if table.version().progress == batch_id:
+            return
+        additions = arrivals.select(
+            "source",
+            F.window("fetched_at", length, slide)["start"].alias("window_start"),
+            *[applies.cast("long").alias(name) for name, applies in counted.items()],
         )
-        .withColumn("window_start", F.col("window.start"))
-    )
-
-    def store(changed: DataFrame, _: int) -> None:
-        table.load(changed, LoadMethod.UPSERT, check_key=False)
+        windows = table.read().unionByName(additions).groupBy(*REQUEST_HEALTH.key)
+        totals = windows.agg(*[F.sum(name).alias(name) for name in counted])
+        table.rewrite(totals, progress=batch_id)
 
-    return for_each_batch(counts, store, "update")
+    arrivals = first_arrivals(responses.select("source", "response_id", "fetched_at", "status"))
+    return for_each_batch(arrivals, add, "update")
 
 
 def _merge_spells(spells: DataFrame, gap_micros: int) -> DataFrame:

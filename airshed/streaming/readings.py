@@ -16,7 +16,7 @@ from airshed.operators.responses import unreadable_responses
 from airshed.schemas import READING_KEY, RECORD_VERSION, UNREADABLE_RESPONSES, TableSpec
 from airshed.sources.loading import LoadMethod
 from airshed.sources.tables import Layer, Table
-from airshed.streaming.running import for_each_batch
+from airshed.streaming.running import first_arrivals, for_each_batch
 
 PAGE_READINGS = TableSpec(
     """sensor_id bigint, period_datetime_from string, period_datetime_to string, value double,
@@ -74,13 +74,21 @@ def upsert_measurements(
     return for_each_batch(winners, merge, "update")
 
 
-def distinct_readings(records: DataFrame, folder: str) -> DataStreamWriter:
-    """Append each distinct version of a reading to a Parquet folder, exactly once.
+def distinct_readings(records: DataFrame, target: Layer) -> DataStreamWriter:
+    """Append each distinct version of a reading to ``distinct_readings``, exactly once.
 
     Redeliveries and unchanged re-fetches add nothing; a corrected value or another station does.
+    Files that are in the table's folder are never rewritten.
     """
+    table = target.table("distinct_readings", DISTINCT_READINGS)
+    table.create()
+
+    def append(versions: DataFrame, batch_id: int) -> None:
+        if table.version().progress != batch_id:
+            table.load(versions, LoadMethod.INSERT, progress=batch_id)
+
     # Adding zero turns a negative zero into a positive one.
     value = finite_or_null(F.col("value")) + 0.0
-    versions = flatten_reading_log(records).where(has_period()).withColumn("value", value)
-    distinct = versions.select(*DISTINCT_READINGS.schema.names).dropDuplicates()
-    return distinct.writeStream.format("parquet").option("path", folder)
+    logged = flatten_reading_log(records).where(has_period()).withColumn("value", value)
+    versions = first_arrivals(logged.select(*DISTINCT_READINGS.schema.names))
+    return for_each_batch(versions, append, "update")

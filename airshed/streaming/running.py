@@ -44,6 +44,21 @@ def for_each_batch(
     return stream.writeStream.outputMode(output_mode).foreachBatch(process)
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first comes. Use output mode update.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregation merges them before
+    the shuffle, and a row is new if the first batch that brought it is also the latest.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new"))
+        .where("_new")
+        .drop("_new")
+    )
+
+
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process all that has landed since the checkpoint's last run, then stop."""
     writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()

@@ -44,7 +44,12 @@ def reading(sensor: int, number: float, value: float | None, **fields: object) -
 
 
 def record(
-    record_id: int, sensor: int, number: float | None, value: float | None, hour: float = 0, **fields
+    record_id: int,
+    sensor: int,
+    number: float | None,
+    value: float | None,
+    hour: float = 0,
+    **fields: object,
 ) -> dict:
     """A PM2.5 record of the reading log, fetched some hours after the run time."""
     start, end = (None, None) if number is None else (day(number), day(number + 1))
@@ -63,7 +68,8 @@ def sent_reading(number: float | None, value: float | None, name: str = "pm25")
     """A daily reading as the service sends it."""
     sent = {"value": value, "parameter": {"id": 2, "name": name, "units": "µg/m³"}}
     if number is not None:
-        sent["period"] = {"datetimeFrom": {"utc": day(number)}, "datetimeTo": {"utc": day(number + 1)}}
+        start, end = {"utc": day(number)}, {"utc": day(number + 1)}
+        sent["period"] = {"datetimeFrom": start, "datetimeTo": end}
     return sent
 
 

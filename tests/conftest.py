@@ -51,5 +51,6 @@ def layer(spark: SparkSession, tmp_path) -> Layer:
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[None]:
     """Make a few dozen rows count as a hot key, and rule out automatic broadcasts."""
-    with settings(spark, {ROWS_PER_TASK_SETTING: "40", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    changed = {ROWS_PER_TASK_SETTING: "40", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, changed):
         yield

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from airshed.schemas import BRONZE_TABLES, TABLES
 from tests.building import INF, NAN
 
-NEVER_NULL = {"response_id", "record_id", "fetched_at", "crawl_id", "country_id", "page", "sensor_id"}
+NEVER_NULL = {"response_id", "record_id", "fetched_at", "crawl_id", "country_id", "page"}
 
 # Values that replace a column's own now and then.
 ODD_VALUES = {
@@ -47,7 +47,7 @@ def spoiled_tables(data_dir: str, share: float = 0.06, seed: int = 1) -> dict[st
         rows = pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
         identity = spec.key or [next(iter(rows[0]))]
         rows = list({tuple(row[column] for column in identity): row for row in rows}.values())
-        required = NEVER_NULL | {*spec.key, "latitude", "longitude"}
+        required = NEVER_NULL | {*spec.key, "sensor_id", "latitude", "longitude"}
         if name == "reading_records":
             required.add("location_id")
         for row in rows:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from airshed.analytics import extraction, history, places, pollutants, sensors
+from airshed.analytics import consistency, extraction, history, places, pollutants, sensors
 from airshed.operators.readings import Network
 from airshed.schemas import SERVICE_RESPONSES
 from tests.building import FIRST_DAY, NAN, body, day, reading, record, response
@@ -38,7 +38,8 @@ def test_outages_span_months_and_may_be_open(make):
 
 def test_completeness_starts_with_the_sensor_and_counts_a_date_once(make):
     starts = {1: day(29.5), 2: None, 3: day(200)}
-    fleet = make.table("sensors", [{"sensor_id": n, "first_updated_utc": t} for n, t in starts.items()])
+    given = [{"sensor_id": n, "first_updated_utc": start} for n, start in starts.items()]
+    fleet = make.table("sensors", given)
     readings = make.table("measurements", [reading(1, n, 1.0) for n in (28, 30, 30.5, 45)])
     found = sensors.completeness(fleet, readings, march(1), date(2024, 4, 10))
     assert rows(found, "sensor_id", "month_start", "expected_days", "observed_days") == [
@@ -123,7 +124,8 @@ def test_a_request_ends_at_its_first_reply_that_is_no_rate_limit(make):
         for n, (status, wait, text) in enumerate(attempts)
     ]
     data = make.dataset(sensor_responses=given + given)
-    found = extraction.request_outcomes(extraction.all_responses(*map(data.read, SERVICE_RESPONSES)))
+    responses = extraction.all_responses(*map(data.read, SERVICE_RESPONSES))
+    found = extraction.request_outcomes(responses)
     assert rows(found.drop("source", "page")) == [
         (1, 3, 40, 200, "ok", False),
         (2, 1, 0, None, "failed", True),
@@ -151,3 +153,30 @@ def test_a_reading_gets_the_last_valid_position_known_at_its_start(make):
     )
     ordered = rows(found, "sensor_id", "period_datetime_from", "latitude")
     assert [latitude for *_, latitude in ordered] == [None, 11.0, 11.0, 11.0, 12.0, None]
+
+
+def test_spellings_differ_only_in_case_spaces_and_unicode_form(make):
+    names = ["Åre", "Åre", "A\u030are", "ÅRE ", "Are"]
+    stations = {n: (name, "North") for n, name in enumerate(names)} | {9: ("åre", "South")}
+    found = consistency.city_spellings(make.network(stations).locations)
+    expected = [("A\u030are", 1, "Åre"), ("ÅRE ", 1, "Åre"), ("Åre", 2, "Åre")]
+    assert rows(found.drop("state")) == expected
+
+
+def test_only_stations_of_the_listed_country_can_be_gone(make):
+    def stations(*given):
+        columns = ("location_id", "country_code", "name", "city")
+        return make.table("locations", [dict(zip(columns, row, strict=True)) for row in given])
+
+    same = (1, "US", "Pier", None)
+    stored = stations(same, (2, "US", "Hill", "A"), (3, "US", "Park", "A"), (4, "SE", "Torg", "B"))
+    listed = stations(same, (2, "US", "Top", None), (5, "US", "Dock", "A"))
+    expected = [(2, "changed", "name,city"), (3, "gone", None), (5, "new", None)]
+    assert rows(consistency.listing_changes(listed, stored)) == expected
+
+
+def test_an_unchanged_refetch_does_not_delay_settling(make):
+    # The reading starts one day before the run time, from which the hours count.
+    log = [record(n, 1, 135, value, hour=24 * n) for n, value in enumerate([NAN, None, 5.0, 5.0])]
+    found = extraction.arrival_delays(make.table("reading_records", log))
+    assert rows(found) == [(1, 1, 0), (3, 0, 1)]

@@ -28,7 +28,8 @@ def duck(data_dir):
 
 def by_state_and_month(duck, aggregates: str, readings: str) -> dict:
     found = duck.sql(f"""
-        SELECT state, month_start, {aggregates} FROM (SELECT *, {sql.MONTH} AS month_start {readings})
+        SELECT state, month_start, {aggregates}
+        FROM (SELECT *, {sql.MONTH} AS month_start {readings})
         GROUP BY GROUPING SETS ((state, month_start), (state))""")
     return {(state, month): rest for state, month, *rest in found.fetchall()}
 
@@ -42,7 +43,8 @@ def test_percentiles_are_values_near_their_true_position(spark, data_dir, duck):
         (values,) = exact[state, month]
         assert count == len(values)
         for share, value in zip((0.5, 0.9, 0.98), percentiles, strict=True):
-            first, last, slack = bisect_left(values, value) + 1, bisect_right(values, value), count / 200
+            first, last = bisect_left(values, value) + 1, bisect_right(values, value)
+            slack = count / 200
             assert first <= last
             assert first - slack - 1 <= share * count <= last + slack + 1
 
@@ -65,7 +67,8 @@ def test_sketches_of_odd_rows(make):
     readings = make.table("measurements", [*given, reading(0, 0, 1.0, location_id=None)])
     network = make.network({1: ("A", "S")})
     counts = estimates.active_counts(estimates.activity_sketches(readings, network.locations))
-    assert rows(counts.where("month_start IS NULL")) == [("S", None, 2, 1, 1), (None, None, 1, 1, 0)]
+    all_time = counts.where("month_start IS NULL")
+    assert rows(all_time) == [("S", None, 2, 1, 1), (None, None, 1, 1, 0)]
     percentiles = estimates.state_percentiles(readings, network).where("month_start IS NULL")
     assert rows(percentiles) == [("S", None, 2, -5.0, 3.0, 3.0)]
 
@@ -80,7 +83,8 @@ def test_the_sample_is_fair_and_of_the_right_size(spark, data_dir, duck):
         FROM (SELECT *, cume_dist() OVER (PARTITION BY state ORDER BY value, sensor_id) AS by_value,
                      cume_dist() OVER (PARTITION BY state ORDER BY period_datetime_from) AS by_time
               FROM {sql.network_readings()}) everything
-        LEFT JOIN drawn USING (sensor_id, period_datetime_from) GROUP BY everything.state""").fetchall()
+        LEFT JOIN drawn USING (sensor_id, period_datetime_from)
+        GROUP BY everything.state""").fetchall()
     assert sample.num_rows == sum(min(size, 200) for size, *_ in states)
     for size, reported_size, *orders in states:
         assert reported_size == size

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions import aqi, exact, geo, payloads, times
 from airshed.operators.readings import ReportWindow, sum_readings
+from airshed.schemas import ADDRESS
 from tests.building import INF, NAN, Make
 
 
@@ -43,7 +44,8 @@ READINGS = st.one_of(
 @given(st.lists(READINGS, min_size=100, max_size=200))
 def test_split_value_equals_decimal_arithmetic(spark, values):
     parts = F.struct(*[column.alias(name) for name, column in exact.split_value(x()).items()])
-    for value, part in zip(values, evaluate(Make(spark, None), "double", values, parts), strict=True):
+    found = evaluate(Make(spark, None), "double", values, parts)
+    for value, part in zip(values, found, strict=True):
         decimal = to_places(Decimal(repr(value)), 10)
         assert Decimal(part["cents"]).scaleb(-2) == to_places(decimal, 2)
         assert Decimal(part["cents"]).scaleb(-2) + Decimal(part["rest"]).scaleb(-10) == decimal
@@ -121,7 +123,8 @@ def test_only_one_whole_json_value_is_a_document(make):
     broken = ["", "<html>", '{"a":1', '{"a":1} x', '{"a":1}}', '{"a":1}{"a":2}', "{'a':1}"]
     broken += ['{"a":NaN}', '{"b":[oops],"a":1}', '[{"a":1}]', "null", None]
     whole = [' {"a":1}\n', '{"a":1,"new":[{}]}', '{"a":"text"}', "{}"]
-    parsed = evaluate(make, "string", broken + whole, payloads.parse_document(x(), "struct<a: int>"))
+    document = payloads.parse_document(x(), "struct<a: int>")
+    parsed = evaluate(make, "string", broken + whole, document)
     assert parsed == [None] * len(broken) + [{"a": 1}, {"a": 1}, {"a": None}, {"a": None}]
 
 
@@ -144,8 +147,8 @@ def test_stored_lists_skip_null_ids_and_unreadable_text(make):
 def test_the_city_is_the_first_settlement_that_is_not_empty(make):
     addresses = [{"city": "", "town": "T", "county": "C"}, {"county": "C"}, {"county": ""}]
     addresses += [{"city": " ", "village": "V"}, {"state": "S"}, None]
-    kind = "struct<city: string, town: string, village: string, municipality: string, county: string>"
-    assert evaluate(make, kind, addresses, geo.resolve_city(x())) == ["T", "C", "", " ", None, None]
+    cities = evaluate(make, ADDRESS, addresses, geo.resolve_city(x()))
+    assert cities == ["T", "C", "", " ", None, None]
 
 
 def test_coordinate_keys_round_halves_away_from_zero(make):

@@ -51,7 +51,8 @@ def run(model: ReportModel, tables, target, run_time=RUN_TIME):
 
 def test_staging_upserts_by_default_and_an_empty_source_changes_nothing(make, bronze, layer):
     assert gold.stage_table(make.dataset(), layer, StagingModel("sensors")).isEmpty()
-    assert (layer.spec("sensors").key, layer.read("sensors").schema) == (SENSORS.key, SENSORS.schema)
+    assert layer.spec("sensors").key == SENSORS.key
+    assert layer.read("sensors").schema == SENSORS.schema
 
     gold.stage_table(bronze, layer, StagingModel("sensors"))
     gold.stage_table(make.dataset(sensors=[{"sensor_id": 2}]), layer, StagingModel("sensors"))
@@ -85,7 +86,9 @@ def test_insert_mode_appends_and_overwrite_mode_replaces_rows_and_columns(bronze
     assert rows(layer.sublayer("audit").read("sizes"), "city") == [("O'Fallon",)]
 
 
-@pytest.mark.parametrize("value", ["O'Fallon", "x' OR '1'='1", "back\\slash\\", "{braces}", ":other"])
+@pytest.mark.parametrize(
+    "value", ["O'Fallon", "x' OR '1'='1", "back\\slash\\", "{braces}", ":other"]
+)
 def test_parameters_are_only_ever_values(bronze, value):
     found = run_sql(bronze, "SELECT :v, count_if(city = :v) FROM locations", {"v": value})
     assert rows(found) == [(value, int(value == "O'Fallon"))]
@@ -98,7 +101,9 @@ def test_the_run_time_reaches_sql_unchanged_in_an_ambiguous_local_hour(bronze, l
         assert rows(run(model, bronze, layer, run_time).rows) == [(run_time.timestamp(),)]
 
 
-@pytest.mark.parametrize("ending", ["", ";", " ;\n\n", "; -- done", " -- done", ";\n-- that's all\n"])
+@pytest.mark.parametrize(
+    "ending", ["", ";", " ;\n\n", "; -- done", " -- done", ";\n-- that's all\n"]
+)
 def test_a_model_may_end_in_a_semicolon_or_a_comment(bronze, ending):
     assert rows(run_sql(bronze, "SELECT '{a};' FROM sensors" + ending)) == [("{a};",)]
 
@@ -121,7 +126,8 @@ def test_models_are_read_from_folders_and_run_in_order(spark, bronze, layer, tmp
     files = {
         "staging/m.sql": '--: source_table = "measurements"\n'
         "SELECT * FROM measurements WHERE value > 5;",
-        "reports/1.sql": '--: mode = "overwrite"\n--: target_table = "top"\nTABLE city_pollution_rank',
+        "reports/1.sql": '--: mode = "overwrite"\n--: target_table = "top"\n'
+        "TABLE city_pollution_rank",
         "reports/2.sql": '--: mode = "insert"\n--: target_table = "scaled"\n'
         "--: parameters = { factor = 2 }\nSELECT avg_pm25 * :factor AS mean FROM top",
     }
@@ -129,7 +135,8 @@ def test_models_are_read_from_folders_and_run_in_order(spark, bronze, layer, tmp
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(text)
     staging = [*gold.STANDARD_STAGING[:2], *read_staging_models(spark, tmp_path / "staging")]
-    gold.build_gold(bronze, layer, RUN_TIME, staging, read_report_models(spark, tmp_path / "reports"))
+    own_reports = read_report_models(spark, tmp_path / "reports")
+    gold.build_gold(bronze, layer, RUN_TIME, staging, own_reports)
     assert rows(layer.read("scaled")) == [(16,)]
 
 

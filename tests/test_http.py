@@ -144,7 +144,8 @@ def test_the_http_session_sends_the_key_and_survives_timeouts(monkeypatch):
 
     monkeypatch.setattr(requests.Session, "send", intercept)
     with open_connection(data_service("https://air.example/v3/", "secret-key")) as send:
-        assert [send("sensors/1", {"page": "2"}) for _ in "12"] == [Reply(429, "µ", "7"), Reply(None)]
+        assert send("sensors/1", {"page": "2"}) == Reply(429, "µ", "7")
+        assert send("sensors/1", {"page": "2"}) == Reply(None)
     assert sent[0] == ("https://air.example/v3/sensors/1?page=2", "secret-key", 30.0)
 
 

@@ -17,7 +17,8 @@ SEATTLE = {"latitude": 47.606204, "longitude": -122.3321}
 
 
 def geocode(response_id: int, status: int, **address: str) -> dict:
-    return response(response_id, None, status, latitude=47.6062, longitude=-122.3321, address=address)
+    asked = {"latitude": 47.6062, "longitude": -122.3321}
+    return response(response_id, None, status, address=address, **asked)
 
 
 def page(response_id: int, number: int, *results: object, sensor: int = 7) -> dict:
@@ -53,7 +54,7 @@ def test_stations_are_flattened_cleaned_and_geocoded(ingest, layer):
         "datetimeLast": {"utc": day(1)},
     }
     pages = [
-        page(1, 1, {"id": 10, "name": "earlier"}, {"id": 11, "coordinates": SEATTLE}, {"name": "?"}),
+        page(1, 1, {"id": 10, "name": "early"}, {"id": 11, "coordinates": SEATTLE}, {"name": "?"}),
         page(2, 2, {"id": 10, "name": "first on its page"}, full, {"id": 0}),
         page(3, 3),
         page(4, 4, {"id": 98, "name": "after the end"}),

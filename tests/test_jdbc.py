@@ -107,7 +107,8 @@ def test_gold_is_built_from_one_database_into_another(new_database, make):
         measurements=[reading(1, 0, 10.0), reading(1, 1, 11.0), reading(1, 2, None)],
     )
     promote(exported, bronze)
-    sizes = ReportModel("sizes", "SELECT count(*) AS n FROM measurements", "insert", "sizes", "audit")
+    query = "SELECT count(*) AS n FROM measurements"
+    sizes = ReportModel("sizes", query, "insert", "sizes", "audit")
     published = build_gold(bronze, gold, RUN_TIME, own_reports=[sizes])
 
     bands = published["city_pm25_aqi_category"].toArrow().to_pylist()

@@ -63,13 +63,15 @@ def test_station_effects_equal_a_direct_least_squares_fit(make, tiny_tasks):
     readings += [reading(900, 0, 0.0, location_id=0), reading(31, 0, 7.0), reading(32, 0, 7.0)]
 
     states = {n: (None, "S") for n in expected} | {31: (None, "Other"), 32: (None, None)}
-    found = effects.station_effects(make.table("measurements", readings), make.network(states).locations)
+    locations = make.network(states).locations
+    found = effects.station_effects(make.table("measurements", readings), locations)
     assert dict(rows(found, "location_id", "adjusted_level")) == pytest.approx(expected | {31: 7.0})
 
 
 def test_the_forecast_beats_yesterdays_value(exported, layer, tmp_path):
     model = tmp_path / "model"
-    found = forecasting.forecast_next_day(*exported, plans.SCORED_FROM, str(model), layer).toPandas()
+    forecast = forecasting.forecast_next_day(*exported, plans.SCORED_FROM, str(model), layer)
+    found = forecast.toPandas()
     error = level_error(found.predicted, found.actual)
     assert len(found) > 2000 and (found.predicted >= 0).all()
     assert error < level_error(found.previous_value, found.actual)
@@ -80,7 +82,7 @@ def test_the_forecast_beats_yesterdays_value(exported, layer, tmp_path):
 def test_exceedance_probabilities_rank_well_and_beat_yesterdays_outcome(exported, layer, tmp_path):
     model = str(tmp_path / "model")
     found = forecasting.predict_exceedance(*exported, plans.SCORED_FROM, model, layer).toPandas()
-    high, low = (found.probability[found.exceeded == outcome].to_numpy() for outcome in (True, False))
+    high, low = (found.probability[found.exceeded == side].to_numpy() for side in (True, False))
     area = (high[:, None] > low).mean()
     assert area >= 0.9 and found.probability.between(0, 1).all()
     baseline = (found.exceeded != found.exceeded_before).mean()
@@ -99,7 +101,8 @@ def test_a_forecast_ignores_its_own_day_and_all_later_ones(make, layer, tmp_path
     )
     forecasts = []
     for name, given in {"a": readings, "b": changed}.items():
-        forecast = forecasting.forecast_next_day(given, locations, SPLIT, str(tmp_path / name), layer)
+        model = str(tmp_path / name)
+        forecast = forecasting.forecast_next_day(given, locations, SPLIT, model, layer)
         early = rows(forecast.where("day <= DATE '2024-04-15'"), "sensor_id", "day", "predicted")
         forecasts.append([predicted for *_, predicted in early])
     assert len(forecasts[0]) == 12 * 6
@@ -107,7 +110,8 @@ def test_a_forecast_ignores_its_own_day_and_all_later_ones(make, layer, tmp_path
 
 
 def test_without_training_the_models_fall_back_on_yesterday(make, layer, tmp_path):
-    tables = (*as_tables(make, np.array([[50.0, 10.0, 20.0]])), date(2024, 1, 1), str(tmp_path / "m"))
+    readings, locations = as_tables(make, np.array([[50.0, 10.0, 20.0]]))
+    tables = (readings, locations, date(2024, 1, 1), str(tmp_path / "model"))
     assert rows(forecasting.forecast_next_day(*tables, layer), "predicted") == [(10.0,), (50.0,)]
     assert rows(forecasting.predict_exceedance(*tables, layer), "probability") == [(0.0,), (1.0,)]
 

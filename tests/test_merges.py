@@ -92,7 +92,8 @@ def test_validation_splits_the_records_and_names_every_broken_rule(make, layer):
 def test_landed_files_replay_once_and_broken_bodies_are_quarantined(make, layer, tmp_path):
     # The second body is deliberately cut off.
     whole = body(sent_reading(0, 1.0), None, sent_reading(0, 2.0, "o3"))
-    pages = [response(1, whole), response(2, whole[:-9]), response(3, "Busy", 503), response(4, None)]
+    pages = [response(1, whole), response(2, whole[:-9])]
+    pages += [response(3, "Busy", 503), response(4, None)]
     folder = str(tmp_path / "landed")
     for _ in range(2):
         landing.land_responses(make.table("measurement_pages", pages), folder)
@@ -118,7 +119,7 @@ def test_the_incremental_ranking_shows_how_cities_moved(make, layer, network):
     ]
 
 
-def test_the_incremental_ranking_survives_repeats_and_a_stop(make, layer, network, stored, monkeypatch):
+def test_the_ranking_survives_repeats_and_a_stop(make, layer, network, stored, monkeypatch):
     chance = random.Random(2)
     history = [reading(n, number, chance.uniform(0, 50)) for n in (1, 2, 3) for number in range(4)]
     log = [

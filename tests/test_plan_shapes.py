@@ -18,7 +18,10 @@ from tests.building import settings
 @pytest.fixture
 def data(spark, data_root):
     """The tables, planned as if none of them were small enough to broadcast."""
-    changed = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    changed = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "999",
+    }
     with settings(spark, changed):
         yield Dataset(spark, f"{data_root}/sf0.001")
 

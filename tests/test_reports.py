@@ -43,7 +43,8 @@ def test_means_that_look_equal_tie_only_in_the_band_report(sums):
 
 
 def test_a_city_without_values_ranks_first_and_counts_as_hazardous(sums):
-    banded = reports.aqi_bands(sums({"A": [10.0, None, NAN], "Silent": [None], None: [-3.0]}), "city")
+    given = sums({"A": [10.0, None, NAN], "Silent": [None], None: [-3.0]})
+    banded = reports.aqi_bands(given, "city")
     assert rows(banded) == [
         ("A", 10, 3, "Moderate", 2, 2),
         ("Silent", None, 1, "Hazardous", 6, 1),
@@ -52,7 +53,8 @@ def test_a_city_without_values_ranks_first_and_counts_as_hazardous(sums):
 
 
 def test_equal_spreads_tie_and_missing_ones_come_last(sums):
-    given = {"A": [0.1, 0.2, 0.3], "B": [900.3, 900.1, 900.2], "C": [7.0, 7.0], "D": [1.0], "E": [NAN]}
+    given = {"A": [0.1, 0.2, 0.3], "B": [900.3, 900.1, 900.2], "C": [7.0, 7.0]}
+    given |= {"D": [1.0], "E": [NAN]}
     ranked = reports.variability_rank(sums(given), "city")
     assert rows(ranked, "city", "pm25_stddev", "variability_rank") == [
         ("A", Decimal("0.10"), 1),
@@ -83,3 +85,11 @@ def test_the_window_starts_at_the_cutoff_and_has_no_end(make):
     readings += [reading(1, 9, 9.0, parameter_name="PM25")]
     selected = ReportWindow(RUN_TIME).select(make.table("measurements", readings))
     assert rows(selected, "value") == [(1.0,), (2.0,)]
+
+
+def test_screening_shows_what_error_codes_do_to_the_ranking(make):
+    network = make.network({1: ("A", "S"), 2: ("B", "S"), 3: ("C", "S")})
+    readings = [reading(1, 0, 50.0), reading(1, 1, -999.0), reading(1, 2, NAN)]
+    readings += [reading(2, 0, 10.0), reading(3, 0, 9999.0)]
+    found = reports.screened_city_rank(make.table("measurements", readings), network)
+    assert rows(found) == [("A", 50, 1, 1, 3), ("B", 10, 0, 2, 2), ("C", None, 1, 3, 1)]

@@ -90,7 +90,7 @@ def test_hops_cross_block_borders(make, points):
     labels, frontier, hops = {n: (0, n) for n in anchors}, anchors, 0
     while frontier:
         hops += 1
-        reached = {n for n in range(len(points)) if n not in labels and linked[n, list(frontier)].any()}
+        reached = {*np.flatnonzero(linked[list(frontier)].any(axis=0)).tolist()} - {*labels}
         labels |= {n: (hops, min(labels[f][1] for f in frontier if linked[n, f])) for n in reached}
         frontier = reached
     assert hops > 10
@@ -118,7 +118,7 @@ def test_core_stations(make, positions, points, tiny_tasks):
         picks = [(stations[0], None)]
         while len(picks) < min(10, len(stations)):
             taken = [station for station, _ in picks]
-            gaps = [(station, apart[station, taken].min()) for station in stations if station not in taken]
+            gaps = [(other, apart[other, taken].min()) for other in stations if other not in taken]
             picks.append(max(gaps, key=lambda option: option[1]))
         expected += [(state, order, *pick) for order, pick in enumerate(picks, 1)]
     network = make.network({n: (None, state) for state in members for n in members[state]})
@@ -127,7 +127,8 @@ def test_core_stations(make, positions, points, tiny_tasks):
 
 def test_components_of_chains_and_stars_that_span_many_blocks(make, tiny_tasks):
     order = np.random.default_rng(1).permutation(400)
-    edges = [*zip(order[:199], order[1:200], strict=True), *[(order[200], n) for n in order[201:330]]]
+    edges = [*zip(order[:199], order[1:200], strict=True)]
+    edges += [(order[200], leaf) for leaf in order[201:330]]
     edges += [(order[n], order[n + 1]) for n in range(330, 390, 2)] + [(order[395], order[395])]
     linked = np.eye(400, dtype=bool)
     for a, b in edges:

@@ -52,7 +52,8 @@ def test_a_replay_delivers_every_row_once_in_three_batches(spark, tmp_path: Path
 def test_a_late_old_version_never_replaces_a_newer_one(make, layer):
     table, unkeyed = layer.table("stored", MEASUREMENTS), layer.table("unkeyed", UNKEYED_READINGS)
     table.load(make.table("measurements", [reading(1, 0, 1.0), reading(1, 1, 2.0)]))
-    stream = Stream(make, partial(readings.upsert_measurements, measurements=table, unkeyed=unkeyed))
+    job = partial(readings.upsert_measurements, measurements=table, unkeyed=unkeyed)
+    stream = Stream(make, job)
     stream.deliver(record(1, 1, 0, None, hour=5), record(2, 1, None, 7.0))
     stream.deliver(record(3, 1, 0, 9.0, hour=4), record(4, 1, 2, 3.0), record(5, 1, None, 8.0))
     stream.repeat_last_batch()
@@ -61,7 +62,8 @@ def test_a_late_old_version_never_replaces_a_newer_one(make, layer):
 
 
 def test_pages_are_merged_by_response_and_broken_ones_quarantined(make, layer):
-    job = partial(readings.ingest_pages, sensors=make.network({7: ("A", "S")}).sensors, target=layer)
+    sensors = make.network({7: ("A", "S")}).sensors
+    job = partial(readings.ingest_pages, sensors=sensors, target=layer)
     stream = Stream(make, job, "measurement_pages")
     stream.deliver(response(5, body(sent_reading(0, 1.0), sent_reading(0, 2.0)), sensor_id=7))
     stream.deliver(
@@ -76,15 +78,15 @@ def test_pages_are_merged_by_response_and_broken_ones_quarantined(make, layer):
     assert rows(layer.read("unreadable_responses")) == [(7, "<html>")]
 
 
-def test_each_distinct_version_is_appended_once(make, spark, tmp_path):
-    folder = str(tmp_path / "distinct")
-    stream = Stream(make, partial(readings.distinct_readings, folder=folder))
+def test_each_distinct_version_is_appended_once(make, layer):
+    stream = Stream(make, partial(readings.distinct_readings, target=layer))
     stream.deliver(record(1, 1, 0, -0.0), record(2, 1, 1, NAN), record(3, 1, None, 1.0))
-    first_files = set(spark.read.parquet(folder).inputFiles())
-    stream.deliver(record(4, 1, 0, 0.0), record(5, 1, 1, None), record(6, 1, 0, 2.0))
+    first_files = set(layer.read("distinct_readings").inputFiles())
+    stream.deliver(record(4, 1, 0, 0.0), record(5, 1, 1, None), *[record(6, 1, 0, 2.0)] * 20)
     stream.repeat_last_batch()
-    assert rows(spark.read.parquet(folder), "value") == [(0.0,), (2.0,), (None,)]
-    assert first_files < set(spark.read.parquet(folder).inputFiles())
+    stream.deliver(record(7, 1, 0, 2.0))
+    assert rows(layer.read("distinct_readings"), "value") == [(0.0,), (2.0,), (None,)]
+    assert first_files < set(layer.read("distinct_readings").inputFiles())
 
 
 def test_a_backfill_does_not_displace_current_conditions(make, layer):

@@ -69,7 +69,8 @@ def test_a_few_corrections_do_not_rewrite_a_large_month(spark, layer, batch):
 def test_any_series_of_loads_equals_a_dictionary(layer, batch):
     chance, table, expected = random.Random(3), layer.table("notes", SPEC), {}
     for size in (6000, 3, 5, 900, 2, 0, 4):
-        keys = {(chance.randrange(3000), chance.choice([MARCH, APRIL, "junk"])) for _ in range(size)}
+        starts = chance.choices([MARCH, APRIL, "junk"], k=size)
+        keys = {(chance.randrange(3000), start) for start in starts}
         changes = {key: f"{chance.random()}" for key in keys}
         table.load(batch(*[(*key, note) for key, note in changes.items()]))
         expected |= changes
