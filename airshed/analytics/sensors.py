@@ -49,11 +49,9 @@ def reporting_calendar(measurements: DataFrame, last_day: date) -> DataFrame:
     shuffle, and two readings on one date count once without a distinct.
     """
     days = plausible_pm25(measurements).select("sensor_id", reading_day())
-    return (
-        days.where(F.col("day") <= last_day)
-        .groupBy("sensor_id", F.trunc("day", "month").alias("month_start"))
-        .agg(F.expr("bit_or(shiftleft(1L, dayofmonth(day) - 1)) AS reported"))
-    )
+    bit = F.when(F.col("day") <= last_day, F.expr("shiftleft(1L, dayofmonth(day) - 1)"))
+    months = days.groupBy("sensor_id", F.trunc("day", "month").alias("month_start"))
+    return months.agg(F.bit_or(bit.otherwise(0)).alias("reported"))
 
 
 def completeness(

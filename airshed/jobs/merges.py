@@ -9,10 +9,9 @@ from airshed.operators.flatten import flatten_location_log
 from airshed.operators.geocoding import enrich_city_state, known_places
 from airshed.operators.ordered import newest
 from airshed.operators.readings import ReportWindow, has_period, logged_pm25, newest_readings
-from airshed.operators.skew import materialize_if_large
 from airshed.schemas import MEASUREMENTS, READING_KEY, RECORD_VERSION, TableSpec
 from airshed.sources.loading import LoadMethod, require_valid_key
-from airshed.sources.scratch import scratch_scope
+from airshed.sources.scratch import materialize, scratch_scope
 from airshed.sources.tables import Table
 
 # Log records that cannot be loaded because they have no period start.
@@ -54,9 +53,9 @@ def insert_readings(reading_records: DataFrame, measurements: Table) -> DataFram
 def insert_unseen_readings(reading_records: DataFrame, measurements: Table) -> DataFrame:
     """Append the newest PM2.5 record of each day that isn't stored; stored rows never change."""
     with scratch_scope():
-        latest = materialize_if_large(newest_readings(logged_pm25(reading_records)))
-        stored = measurements.read(measurements.months_of(latest))
-        measurements.load(latest.join(stored, list(READING_KEY), "left_anti"), LoadMethod.INSERT)
+        latest = materialize(newest_readings(logged_pm25(reading_records)))
+        unseen = latest.join(measurements.matching(latest), list(READING_KEY), "left_anti")
+        measurements.load(unseen, LoadMethod.INSERT)
     return measurements.read()
 
 
@@ -66,6 +65,6 @@ def expire_readings(live: Table, archive: Table, window: ReportWindow) -> None:
     The archive is written first, and by upsert. A job that stops between the two writes can
     therefore just be run again: nothing is lost, and nothing is archived twice.
     """
-    expired = ~window.is_recent()
+    expired = window.is_expired()
     archive.load(live.read().where(expired), LoadMethod.UPSERT, check_key=False)
     live.delete(expired)

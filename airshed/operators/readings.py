@@ -5,7 +5,7 @@ from __future__ import annotations
 import calendar
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ DEFAULT_MONTHS_BACK = 6
 
 SENSOR_AT_STATION = ["sensor_id", "location_id"]
 
+_EARLIEST_YEAR = "1970"
+
 
 @dataclass(frozen=True)
 class ReportWindow:
@@ -48,13 +50,27 @@ class ReportWindow:
         return run.replace(year=year, month=month + 1, day=min(run.day, month_length))
 
     def is_recent(self) -> Column:
-        """Whether a reading's period ends at or after the cutoff; null if it has no end."""
-        return parse_clock(F.col("period_datetime_to")) >= clock_of(F.lit(self.cutoff))
+        """Whether a reading's period ends at or after the cutoff; null if it has no end.
+
+        A coarse test on the text follows the exact one. It lets Parquet skip the stretches of a
+        file that hold nothing but old dates, and only there can unreadable text go unnoticed.
+        """
+        end = F.col("period_datetime_to")
+        not_plainly_old = (end >= self._date_text(-1)) | (end < _EARLIEST_YEAR)
+        return (parse_clock(end) >= clock_of(F.lit(self.cutoff))) & not_plainly_old
+
+    def is_expired(self) -> Column:
+        """The opposite of :meth:`is_recent`, in a form that lets Parquet skip recent dates."""
+        end = F.col("period_datetime_to")
+        return (parse_clock(end) < clock_of(F.lit(self.cutoff))) & (end < self._date_text(2))
 
     def select(self, readings: DataFrame) -> DataFrame:
         """The recent readings of the pollutant. There is no upper bound in time."""
         return of_pollutant(readings, self.pollutant).where(self.is_recent())
 
+    def _date_text(self, days_after_cutoff: int) -> str:
+        return f"{self.cutoff + timedelta(days=days_after_cutoff):%Y-%m-%d}"
+
 
 def reading_day() -> Column:
     """``day``: the UTC date on which a reading's period starts."""

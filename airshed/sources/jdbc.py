@@ -1,8 +1,8 @@
 """A relational database as a source or target layer, read and written in parallel over JDBC.
 
 Executors write each batch to a work table of its own. One transaction inside the database then
-moves it into the target, so readers see the old rows or the new ones, and a failed load changes
-nothing. The SQL is standard; the database must allow DDL in a transaction, as PostgreSQL does.
+merges it into the target or swaps it in, so readers see the old rows or the new ones, and a failed
+load changes nothing. The database must allow DDL in a transaction, as PostgreSQL does.
 """
 
 from __future__ import annotations
@@ -30,15 +30,55 @@ from airshed.sources.loading import (
 )
 from airshed.sources.scratch import materialize, scratch_scope
 
-# Spark types that PostgreSQL spells differently.
-POSTGRES_TYPES = {
-    "string": "TEXT",
-    "double": "DOUBLE PRECISION",
-    "float": "REAL",
-    "timestamp": "TIMESTAMP WITH TIME ZONE",
-    "timestamp_ntz": "TIMESTAMP",
+
+@dataclass(frozen=True)
+class Dialect:
+    """Where databases differ.
+
+    Attributes:
+        types: Names for the Spark types that the database spells differently.
+        key_types: Other names for those among them that cannot be part of a key.
+        rename: The statement that gives table ``old`` the name ``new``.
+        options: JDBC options that Spark needs for this database.
+    """
+
+    types: Mapping[str, str]
+    key_types: Mapping[str, str] = field(default_factory=dict)
+    rename: str = "ALTER TABLE {old} RENAME TO {new}"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def columns(self, spec: TableSpec) -> str:
+        """The column list of a ``CREATE TABLE`` statement."""
+
+        def define(column: StructField) -> str:
+            kind, in_key = column.dataType.simpleString(), column.name in spec.key
+            names = {**self.types, **self.key_types} if in_key else self.types
+            return f"{_quoted(column.name)} {names.get(kind, kind)}{' NOT NULL' if in_key else ''}"
+
+        return ", ".join(map(define, spec.schema))
+
+
+DIALECTS = {
+    "postgresql": Dialect(
+        types={
+            "string": "TEXT",
+            "double": "DOUBLE PRECISION",
+            "float": "REAL",
+            "binary": "BYTEA",
+            "timestamp": "TIMESTAMP WITH TIME ZONE",
+            "timestamp_ntz": "TIMESTAMP",
+        }
+    ),
+    "derby": Dialect(
+        types={"string": "CLOB"},
+        key_types={"string": "VARCHAR(1000)"},
+        rename="RENAME TABLE {old} TO {new}",
+        # Derby cannot compare long text, and ignores trailing spaces in short text.
+        options={"pushDownPredicate": "false"},
+    ),
 }
 
+_TABLES = ("TABLE", "PARTITIONED TABLE")
 _ROWS_PER_CALL = "10000"
 _UPLOAD_ATTEMPTS = 3
 
@@ -49,13 +89,10 @@ class Database:
 
     Attributes:
         spark: The session.
-        url: The JDBC address.
-        properties: User, password and other JDBC options. Set ``pushDownPredicate`` to ``false``
-            if the database ignores case or trailing spaces when it compares text.
+        url: The JDBC address, of one of the :data:`DIALECTS`.
+        properties: User, password and other JDBC options.
         schema: The database schema that holds the tables.
         connections: How many tasks read or write a table at the same time.
-        sql_types: The database's names for Spark types.
-        column_types: Database types for single columns, by column name.
     """
 
     spark: SparkSession
@@ -63,8 +100,6 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     schema: str = "public"
     connections: int = 8
-    sql_types: Mapping[str, str] = field(default_factory=POSTGRES_TYPES.copy)
-    column_types: Mapping[str, str] = field(default_factory=dict)
     _one_at_a_time: threading.RLock = field(default_factory=threading.RLock, repr=False)
 
     def table(self, name: str, spec: TableSpec | None = None) -> DatabaseTable:
@@ -99,20 +134,24 @@ class Database:
         """The result of a query that the database runs itself, over one connection."""
         return self.spark.read.format("jdbc").load(url=self.url, query=text, **self.options)
 
+    @property
+    def dialect(self) -> Dialect:
+        """The dialect that the address names."""
+        _, kind, _ = self.url.split(":", 2)
+        if kind not in DIALECTS:
+            raise ValueError(f"unknown kind of database {kind!r}; use {', '.join(DIALECTS)}")
+        return DIALECTS[kind]
+
     @property
     def options(self) -> dict[str, str]:
         """Options for Spark's JDBC reader and writer."""
-        return {"fetchsize": _ROWS_PER_CALL, "batchsize": _ROWS_PER_CALL, **self.properties}
+        sizes = {"fetchsize": _ROWS_PER_CALL, "batchsize": _ROWS_PER_CALL}
+        return {**sizes, **self.dialect.options, **self.properties}
 
     def qualified(self, name: str) -> str:
         """A table's quoted name, with its schema."""
         return f"{_quoted(self.schema)}.{_quoted(name)}"
 
-    def sql_type(self, column: StructField) -> str:
-        """The database type for a column."""
-        spark_type = column.dataType.simpleString()
-        return self.column_types.get(column.name) or self.sql_types.get(spark_type, spark_type)
-
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Statements that take effect together when the block ends without an error.
@@ -159,7 +198,7 @@ class Transaction:
         """Names of a schema's tables."""
         cursor = self.connection.getMetaData().getTables(None, schema, "%", None)
         entries = _rows(cursor, "TABLE_SCHEM", "TABLE_TYPE", "TABLE_NAME")
-        return sorted(name for owner, kind, name in entries if owner == schema and "TABLE" in kind)
+        return sorted(name for owner, kind, name in entries if owner == schema and kind in _TABLES)
 
     def primary_key(self, schema: str, table: str) -> tuple[str, ...]:
         """The columns of a table's primary key, in order."""
@@ -187,93 +226,82 @@ class DatabaseTable:
         """Create the table empty, with its declared columns and key, unless it exists."""
         if not self.exists():
             with self.database.transaction() as session:
-                session.execute(self._definition(self.declared))
-
-    def drop(self) -> None:
-        """Drop the table, if it exists."""
-        if self.exists():
-            with self.database.transaction() as session:
-                session.execute(f"DROP TABLE {self._sql_name}")
+                self._define(session, self.declared)
+                self._add_key(session, self.declared.key)
 
     def load(
         self, rows: DataFrame, method: str = LoadMethod.UPSERT, *, check_key: bool = True
     ) -> None:
         """Insert, overwrite or upsert a batch in one transaction, creating the table if needed."""
         method = LoadMethod.parse(method)
-        existed = self.exists()
-        keeps_rows = existed and method is not LoadMethod.OVERWRITE
-        stored = self.database.spec(self.name) if existed else None
+        stored = self.database.spec(self.name) if self.exists() else None
         spec = spec_for_load(rows, method, self.declared, stored)
-
-        with self._uploaded(rows, spec, check_key) as work, self.database.transaction() as session:
-            if keeps_rows and spec.key:
-                self._make_room(session, work, spec.key, method)
-            elif not keeps_rows:
-                if existed:
+        work = self.database.table(f"airshed_work_{uuid.uuid4().hex}")
+        try:
+            with scratch_scope():
+                batch = materialize(conform(rows, spec))
+                if spec.key and check_key:
+                    require_valid_key(batch, spec.key)
+                work._upload(batch, spec)
+            with self.database.transaction() as session:
+                if stored and method is not LoadMethod.OVERWRITE:
+                    self._merge(session, work, spec.key, method)
+                    return
+                if stored:
                     session.execute(f"DROP TABLE {self._sql_name}")
-                session.execute(self._definition(spec))
-            values = ", ".join(
-                f"CAST({_quoted(column.name)} AS {self.database.sql_type(column)})"
-                for column in spec.schema
-            )
-            session.execute(f"INSERT INTO {self._sql_name} SELECT {values} FROM {work}")
+                rename = self.database.dialect.rename
+                session.execute(rename.format(old=work._sql_name, new=_quoted(self.name)))
+        finally:
+            work._drop()
 
     @property
     def _sql_name(self) -> str:
         return self.database.qualified(self.name)
 
-    def _definition(self, spec: TableSpec) -> str:
-        parts = [f"{_quoted(c.name)} {self.database.sql_type(c)}" for c in spec.schema]
-        if spec.key:
-            parts.append(f"PRIMARY KEY ({', '.join(map(_quoted, spec.key))})")
-        return f"CREATE TABLE {self._sql_name} ({', '.join(parts)})"
+    def _define(self, session: Transaction, spec: TableSpec) -> None:
+        session.execute(f"CREATE TABLE {self._sql_name} ({self.database.dialect.columns(spec)})")
+
+    def _add_key(self, session: Transaction, key: Sequence[str]) -> None:
+        if key:
+            columns = ", ".join(map(_quoted, key))
+            session.execute(f"ALTER TABLE {self._sql_name} ADD PRIMARY KEY ({columns})")
+
+    def _drop(self) -> None:
+        if self.exists():
+            with self.database.transaction() as session:
+                session.execute(f"DROP TABLE {self._sql_name}")
+
+    def _upload(self, batch: DataFrame, spec: TableSpec) -> None:
+        """Create this work table with each row of the batch exactly once.
 
-    def _make_room(
-        self, session: Transaction, work: str, key: Sequence[str], method: LoadMethod
+        A task that is lost after its commit runs again and doubles its rows, so they are counted.
+        """
+        database, expected = self.database, batch.count()
+        tasks = min(database.connections, expected // int(_ROWS_PER_CALL) + 1)
+        for _ in range(_UPLOAD_ATTEMPTS):
+            with database.transaction() as session:
+                self._define(session, spec)
+            writer = batch.repartition(tasks).write
+            writer.jdbc(database.url, self._sql_name, "append", database.options)
+            with database.transaction() as session:
+                if session.first(f"SELECT COUNT(*) FROM {self._sql_name}") == (expected,):
+                    self._add_key(session, spec.key)
+                    return
+            self._drop()
+        raise RuntimeError(f"the batch did not arrive exactly once in {_UPLOAD_ATTEMPTS} uploads")
+
+    def _merge(
+        self, session: Transaction, work: DatabaseTable, key: Sequence[str], method: LoadMethod
     ) -> None:
-        """Clear the keys of the batch for an upsert, or refuse them for an insert."""
-        columns = [_quoted(name) for name in key]
-        same = " AND ".join(f"w.{name} = {self._sql_name}.{name}" for name in columns)
-        matched = f"FROM {self._sql_name} WHERE EXISTS (SELECT 1 FROM {work} w WHERE {same})"
+        """Add the rows of a work table. An upsert clears their keys, an insert checks them."""
+        own, columns = self._sql_name, [_quoted(name) for name in key]
+        same = " AND ".join(f"w.{name} = {own}.{name}" for name in columns)
+        matched = f"FROM {own} WHERE EXISTS (SELECT 1 FROM {work._sql_name} w WHERE {same})"
         if method is LoadMethod.UPSERT:
             session.execute(f"DELETE {matched}")
-        elif clash := session.first(f"SELECT {', '.join(columns)} {matched}"):
+        elif key and (clash := session.first(f"SELECT {', '.join(columns)} {matched}")):
             raise KeyConflictError(Conflict.STORED_KEY, dict(zip(key, clash, strict=True)))
-
-    @contextmanager
-    def _uploaded(self, rows: DataFrame, spec: TableSpec, check_key: bool) -> Iterator[str]:
-        """A work table that holds each row of the batch exactly once."""
-        database = self.database
-        work = database.table(f"airshed_work_{uuid.uuid4().hex}")
-        key_types = [f"`{c.name}` {_key_type(c)}" for c in spec.schema if c.name in spec.key]
-        options = {"createTableColumnTypes": ", ".join(key_types)} if key_types else {}
-        with scratch_scope():
-            batch = materialize(conform(rows, spec))
-            if spec.key and check_key:
-                require_valid_key(batch, spec.key)
-            try:
-                # A task that is lost after its commit is run again and doubles its rows.
-                for _ in range(_UPLOAD_ATTEMPTS):
-                    with database.transaction():
-                        empty = batch.limit(0).write.options(**options)
-                        empty.jdbc(database.url, work._sql_name, "overwrite", database.options)
-                    writer = batch.repartition(database.connections).write
-                    writer.jdbc(database.url, work._sql_name, "append", database.options)
-                    with database.transaction() as session:
-                        (arrived,) = session.first(f"SELECT COUNT(*) FROM {work._sql_name}")
-                    if arrived == batch.count():
-                        break
-                else:
-                    raise RuntimeError(f"could not upload the batch for {self.name} exactly once")
-                yield work._sql_name
-            finally:
-                work.drop()
-
-
-def _key_type(column: StructField) -> str:
-    """Key columns are compared, which not every database allows for its longest text type."""
-    spark_type = column.dataType.simpleString()
-    return "varchar(1000)" if spark_type == "string" else spark_type
+        session.execute(f"INSERT INTO {own} SELECT * FROM {work._sql_name}")
 
 
 def _key_ranges(session: Transaction, table: str, key: Sequence[str], count: int) -> list[str]:

@@ -114,6 +114,13 @@ class Table:
             return None
         return {month for (month,) in rows.select(_month(column)).distinct().collect()}
 
+    def matching(self, batch: DataFrame) -> DataFrame:
+        """The stored rows that share their key with a row of ``batch``.
+
+        Only the batch's months are read, and they are not shuffled if the batch is small.
+        """
+        return self.read(self.months_of(batch)).join(batch, list(self.spec().key), "left_semi")
+
     def create(self) -> None:
         """Create the table empty, with its declared columns and key, unless it exists."""
         current = self._current()

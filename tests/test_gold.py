@@ -140,10 +140,12 @@ def test_models_are_read_from_folders_and_run_in_order(spark, bronze, layer, tmp
     assert rows(layer.read("scaled")) == [(16,)]
 
 
-def test_a_report_that_meets_unreadable_time_text_keeps_its_old_table(make, bronze, layer):
+@pytest.mark.parametrize("text", ["", "1/2/24", "2023-02-30T00:00:00Z", "yesterday"])
+def test_a_report_that_meets_unreadable_time_text_keeps_its_old_table(make, bronze, layer, text):
     name, window = "city_pollution_rank", ReportWindow(RUN_TIME)
     before = rows(gold.publish_report(name, ReportInputs(bronze, window), layer))
-    broken = make.dataset(**NETWORK, measurements=[reading(1, 0, 1.0, period_datetime_to="1/2/24")])
+    readings = [reading(1, 0, 1.0), reading(1, 1, 1.0, period_datetime_to=text)]
+    broken = make.dataset(**NETWORK, measurements=readings)
     with pytest.raises(Exception, match="unreadable time text"):
         gold.publish_report(name, ReportInputs(broken, window), layer)
     assert rows(layer.read(name)) == before

@@ -11,7 +11,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 from airshed.jobs.gold import build_gold, promote
 from airshed.jobs.models import ReportModel
 from airshed.schemas import READING_KEY, TableSpec
-from airshed.sources.jdbc import Database
+from airshed.sources.jdbc import Database, Transaction
 from airshed.sources.loading import Conflict, KeyConflictError
 from tests.building import RUN_TIME, reading
 from tests.comparing import rows
@@ -23,12 +23,8 @@ STORED = [(1, "a", "one"), (1, "b", "two"), (2**40, "a", None)]
 @pytest.fixture
 def new_database(spark, tmp_path):
     spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return lambda: Database(
-        spark,
-        f"jdbc:derby:memory:{uuid.uuid4().hex};create=true",
-        connections=4,
-        sql_types={"string": "VARCHAR(1000)"},
-    )
+    address = "jdbc:derby:memory:{};create=true"
+    return lambda: Database(spark, address.format(uuid.uuid4().hex), connections=4)
 
 
 @pytest.fixture
@@ -64,14 +60,41 @@ def test_a_conflicting_insert_is_refused_whole(database, batch, offered, conflic
     assert rows(database.read("notes")) == STORED
 
 
-def test_a_replacement_that_fails_inside_the_database_is_rolled_back(database, batch):
-    doubled = batch((5, "a", "x"), (5, "a", "y"))
-    with pytest.raises(Exception, match="duplicate key"):
-        database.table("notes").load(doubled, "overwrite", check_key=False)
+@pytest.mark.parametrize(("method", "last_step"), [("overwrite", "RENAME"), ("upsert", "INSERT")])
+def test_a_load_that_fails_half_way_is_rolled_back(database, batch, monkeypatch, method, last_step):
+    execute = Transaction.execute
+
+    def fail_last_step(session, statement: str) -> None:
+        if statement.startswith(last_step):
+            raise ConnectionError
+        execute(session, statement)
+
+    monkeypatch.setattr(Transaction, "execute", fail_last_step)
+    with pytest.raises(ConnectionError):
+        database.table("notes").load(batch((1, "a", "new")), method)
     assert rows(database.read("notes")) == STORED
     assert database.table_names() == ["notes"]
 
 
+def test_overwrite_keeps_the_key_and_create_makes_an_empty_table(database, batch):
+    database.table("notes").load(batch((9, "z", "only")), "overwrite")
+    database.table("copy", database.spec("notes")).create()
+    assert rows(database.read("notes")) == [(9, "z", "only")]
+    assert (database.spec("copy").key, rows(database.read("copy"))) == (SPEC.key, [])
+
+
+def test_filters_tell_trailing_spaces_apart(database, batch):
+    database.table("notes").load(batch((7, "b ", None)))
+    assert rows(database.read("notes").where("code = 'b'"), "id") == [(1,)]
+
+
+def test_columns_are_defined_in_the_databases_own_types(spark):
+    spec = TableSpec("id bigint, city string, mean decimal(18,2), value double", key=("id",))
+    assert Database(spark, "jdbc:postgresql://db.example/gold").dialect.columns(spec) == (
+        '"id" bigint NOT NULL, "city" TEXT, "mean" decimal(18,2), "value" DOUBLE PRECISION'
+    )
+
+
 def test_rows_that_a_retried_task_wrote_twice_are_loaded_once(new_database, batch, monkeypatch):
     write, repeats = DataFrameWriter.jdbc, [True]
 
