@@ -86,7 +86,7 @@ def core_stations(positions: DataFrame, locations: DataFrame, count: int = 10) -
     """
     states = locations.where(F.col("state").isNotNull()).select("location_id", "state")
     candidates = materialize(positions.join(states, "location_id"))
-    hot = HotKeys.of(candidates, ["state"])
+    hot = HotKeys.of(candidates, ["state"], row_weight=count)
     candidates = hot.salt(candidates)
 
     def pick(gap: Column) -> Column:

@@ -77,8 +77,8 @@ def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _ingest_of(spark: SparkSession, options: argparse.Namespace) -> Ingest:
-    bronze = Layer(spark, options.bronze)
-    return Ingest(_feed(spark, options), bronze, options.run_time, options.strict)
+    feed, bronze = _feed(spark, options), Layer(spark, options.bronze)
+    return Ingest(feed, bronze, options.run_time, options.strict, options.only_new_days)
 
 
 def _feed(spark: SparkSession, options: argparse.Namespace) -> Feed:
@@ -93,8 +93,8 @@ def _feed(spark: SparkSession, options: argparse.Namespace) -> Feed:
         connections=options.connections,
     )
     geocoder = geocoding_service(options.geocoder_url, f"airshed/{__version__}")
-    run = f"run_{options.run_time.astimezone(UTC):%Y%m%dT%H%M%S}_country_{options.country}"
-    return LiveFeed(service, geocoder, Layer(spark, options.landing).sublayer(run))
+    runs = Layer(spark, options.landing)
+    return LiveFeed.for_run(service, geocoder, runs, options.country, options.run_time)
 
 
 def _layer(spark: SparkSession, address: str, role: str) -> Gold:
@@ -130,6 +130,8 @@ def _instant(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
+    load_method = {"type": str.lower, "choices": [method.value for method in LoadMethod]}
+
     run = argparse.ArgumentParser(add_help=False)
     run.add_argument("--bronze", required=True, help="folder of the bronze layer")
     run.add_argument(
@@ -148,8 +150,9 @@ def _parser() -> argparse.ArgumentParser:
     extraction.add_argument("--requests-per-second", type=float, default=1.0)
     extraction.add_argument("--connections", type=int, default=8)
     extraction.add_argument("--country", type=int, default=DEFAULT_COUNTRY_ID)
-    extraction.add_argument("--load-method", type=LoadMethod.parse, default=LoadMethod.UPSERT)
+    extraction.add_argument("--load-method", default=LoadMethod.UPSERT, **load_method)
     extraction.add_argument("--strict", action="store_true", help="fail instead of setting aside")
+    extraction.add_argument("--only-new-days", action="store_true", help="skip stored readings")
 
     publishing = argparse.ArgumentParser(add_help=False)
     publishing.add_argument("--gold", required=True, help="folder or JDBC address of gold")
@@ -161,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
 
     whole = commands.add_parser("refresh", parents=[run, extraction, publishing], help="all stages")
     for name in BRONZE_TABLES:
-        whole.add_argument(f"--{name}", type=LoadMethod.parse, help="this table's own load method")
+        whole.add_argument(f"--{name}", help="this table's own load method", **load_method)
     whole.add_argument("--resume", action="store_true", help="skip what this run time has loaded")
     whole.set_defaults(run=_refresh)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from airshed.functions.payloads import parse_document
 from airshed.operators import requests
 from airshed.operators.geocoding import COORDINATE
+from airshed.operators.ordered import newest
 from airshed.schemas import ADDRESS, TABLES
 from airshed.sources.dataset import TableSource
 from airshed.sources.http import OK, Service, fetch
@@ -70,6 +72,18 @@ class LiveFeed(Feed):
     landing: Layer
     earlier_geocodes: DataFrame | None = None
 
+    @classmethod
+    def for_run(
+        cls, service: Service, geocoder: Service, runs: Layer, country_id: int, run_time: datetime
+    ) -> LiveFeed:
+        """A feed that lands in a namespace of ``runs``, and reuses the last run's geocodes."""
+        prefix = f"country_{country_id}_at_"
+        own = f"{prefix}{run_time.astimezone(UTC):%Y%m%dT%H%M%S}"
+        before = [name for name in runs.entries() if name.startswith(prefix) and name < own]
+        tables = (runs.sublayer(name).table("geocode_responses") for name in reversed(before))
+        earlier = next((table.read() for table in tables if table.exists()), None)
+        return cls(service, geocoder, runs.sublayer(own), earlier)
+
     def location_pages(self, country_id: int) -> DataFrame:
         lanes = self.service.connections
         first_pages = requests.location_requests(self.landing.spark, country_id, lanes)
@@ -85,9 +99,14 @@ class LiveFeed(Feed):
 
     def geocode_responses(self, coordinates: DataFrame) -> DataFrame:
         if self.earlier_geocodes is None:
-            return self._geocode(coordinates)
-        known = self.earlier_geocodes.where(F.col("status") == OK)
-        return known.unionByName(self._geocode(coordinates.join(known, COORDINATE, "left_anti")))
+            return self._land("geocode_responses", self._geocode(coordinates))
+        successes = self.earlier_geocodes.where(F.col("status") == OK)
+        known = newest(successes, COORDINATE, ["response_id"]).join(coordinates, COORDINATE)
+        fresh = self._geocode(coordinates.join(successes, COORDINATE, "left_anti"))
+        # Known answers are landed again, so that this run can be replayed by itself.
+        both = known.unionByName(fresh.select(*known.columns))
+        renumbered = both.withColumn("response_id", F.monotonically_increasing_id())
+        return self._land("geocode_responses", renumbered)
 
     def sensor_responses(self, sensors: DataFrame) -> DataFrame:
         attempts = fetch(requests.sensor_requests(sensors), self.service)
@@ -100,7 +119,7 @@ class LiveFeed(Feed):
     def _geocode(self, coordinates: DataFrame) -> DataFrame:
         attempts = fetch(requests.geocode_requests(coordinates), self.geocoder)
         address = parse_document(F.col("body"), f"struct<address: {ADDRESS}>")["address"]
-        return self._land("geocode_responses", attempts.withColumn("address", address))
+        return attempts.withColumn("address", address)
 
     def _land(self, name: str, attempts: DataFrame) -> DataFrame:
         table = self.landing.table(name, TABLES[name])

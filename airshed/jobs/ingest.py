@@ -21,12 +21,12 @@ from airshed.operators.extract import (
     preview,
 )
 from airshed.operators.geocoding import distinct_coordinates, enrich_city_state, known_places
-from airshed.operators.requests import measurement_plan
+from airshed.operators.requests import incremental_measurement_plan, measurement_plan
 from airshed.operators.skew import materialize_if_large
 from airshed.operators.stations import sensors_to_request
 from airshed.schemas import BRONZE_TABLES, MEASUREMENTS, READING_KEY
 from airshed.sources.loading import LoadMethod, conform
-from airshed.sources.scratch import scratch_scope
+from airshed.sources.scratch import materialize, scratch_scope
 from airshed.sources.tables import Audit, Layer, Table
 
 # The data service's id for the United States.
@@ -51,6 +51,8 @@ class Ingest:
         bronze: Where the tables are.
         run_time: The instant that the run stands for.
         strict: Fail on rejects, instead of setting them aside in ``rejected/TABLE``.
+        only_new_days: Spare the request quota by asking only possible PM2.5 sensors, and only for
+            the days after those stored. Corrections to stored days are then missed.
         audits: Further checks by table name, which can stop a load before it takes effect.
     """
 
@@ -58,6 +60,7 @@ class Ingest:
     bronze: Layer
     run_time: datetime
     strict: bool = False
+    only_new_days: bool = False
     audits: Mapping[str, Audit] = field(default_factory=dict)
 
     def locations(
@@ -95,6 +98,8 @@ class Ingest:
         returns its size and first rows.
         """
         method = LoadMethod.parse(load_method)
+        if self.only_new_days and method is LoadMethod.OVERWRITE:
+            raise ValueError("overwriting with only the new days would drop the stored readings")
         if dry_run:
             batch = conform(self._extract_measurements(stations).rows, MEASUREMENTS)
             log.info("dry run, nothing is loaded; the batch has the columns %s", batch.dtypes)
@@ -121,8 +126,12 @@ class Ingest:
 
     def _extract_measurements(self, stations: DataFrame | None) -> Extract:
         requested = self._requested(stations)
-        pages = self.feed.measurement_pages(measurement_plan(requested, self.run_time))
-        return extract_measurements(requested, pages)
+        plan = measurement_plan(requested, self.run_time)
+        if self.only_new_days:
+            stored = [self._tables(name)[0].read() for name in ("sensors", "measurements")]
+            plan = materialize(incremental_measurement_plan(requested, *stored, self.run_time))
+        asked = plan.select(*requested.columns)
+        return extract_measurements(asked, self.feed.measurement_pages(plan))
 
     def _load(self, name: str, extract: Extract, method: LoadMethod) -> DataFrame:
         if self.strict and (reject := extract.rejects.first()):

@@ -23,6 +23,9 @@ from airshed.sources.scratch import materialize
 _EQUATION = "state string, day int, readings double, residual double, overlap array<double>"
 _DATE_EFFECT = "state string, day int, effect double"
 
+# A station's row holds all of its days, and takes about this many times the usual work.
+_STATION_WEIGHT = 20
+
 
 def station_effects(measurements: DataFrame, locations: DataFrame) -> DataFrame:
     """Each station's geometric mean as measured (``raw_level``) and on an average day.
@@ -71,7 +74,7 @@ def _date_effects(stations: DataFrame) -> DataFrame:
             system.add_equations(batch)
         yield system.solution()
 
-    hot = HotKeys.of(stations, ["state"], row_weight=max(len(calendar), 1))
+    hot = HotKeys.of(stations, ["state"], row_weight=_STATION_WEIGHT)
     slices = hot.salt(stations, by=["location_id"]).groupBy(*hot.salted_keys)
     shares = slices.applyInArrow(eliminate, _EQUATION)
     return shares.groupBy("state").applyInArrow(solve, _DATE_EFFECT)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from airshed.functions.times import clock_of, months_before, parse_clock, request_time
 from airshed.operators.readings import DEFAULT_MONTHS_BACK, PM25
-from airshed.operators.stations import sensors_to_request
 
 # The services' endpoints, page sizes and the geocoder's level of detail (a town).
 LOCATIONS_ENDPOINT = "locations"
@@ -81,13 +80,13 @@ def measurement_plan(
 
 
 def incremental_measurement_plan(
-    locations: DataFrame,
+    requested: DataFrame,
     sensors: DataFrame,
     measurements: DataFrame,
     run_time: datetime,
     months_back: int = DEFAULT_MONTHS_BACK,
 ) -> DataFrame:
-    """A plan that spares the request quota.
+    """A plan for the ``requested`` sensors that spares the request quota.
 
     It leaves out sensors known to measure something other than PM2.5, and asks the others only
     for the time after their latest stored period. Periods that end after the run are ignored.
@@ -99,11 +98,8 @@ def incremental_measurement_plan(
         .groupBy("sensor_id")
         .agg(F.max(past_end).alias("stored_until"))
     )
-    wanted = (
-        sensors_to_request(locations)
-        .join(sensors.where(F.col("parameter_name") != PM25), "sensor_id", "left_anti")
-        .join(stored, "sensor_id", "left")
-    )
+    others = sensors.where(F.col("parameter_name") != PM25)
+    wanted = requested.join(others, "sensor_id", "left_anti").join(stored, "sensor_id", "left")
     return measurement_plan(wanted, run_time, months_back, F.col("stored_until"))
 
 

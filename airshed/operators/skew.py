@@ -37,9 +37,10 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
-def is_small(rows: DataFrame) -> bool:
+def is_small(rows: DataFrame, row_weight: int = 1) -> bool:
     """Whether all files behind ``rows`` together are no more than one task's share."""
-    return input_bytes(rows) <= rows_per_task(rows.sparkSession) * _STORED_BYTES_PER_ROW
+    share = rows_per_task(rows.sparkSession) * _STORED_BYTES_PER_ROW
+    return input_bytes(rows) * row_weight <= share
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:
@@ -82,7 +83,7 @@ class HotKeys:
         The estimate only steers how work is divided. Every row is processed either way, so no
         result depends on it. ``row_weight`` is how many ordinary rows one of these is worth.
         """
-        if is_small(rows):
+        if is_small(rows, row_weight):
             return cls(tuple(keys))
         spark = rows.sparkSession
         rows_per_slice = rows_per_task(spark) / row_weight

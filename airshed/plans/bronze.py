@@ -13,6 +13,7 @@ from airshed.jobs.feeds import RecordedFeed
 from airshed.jobs.geocode_lookup import refresh_lookup
 from airshed.jobs.ingest import DEFAULT_COUNTRY_ID, REJECTED, Ingest
 from airshed.operators.requests import incremental_measurement_plan
+from airshed.operators.stations import sensors_to_request
 from airshed.plans.setting import RUN_TIME, WINDOW, bronze_copy, new_layer
 from airshed.schemas import MEASUREMENTS
 from airshed.sources.dataset import Dataset
@@ -99,9 +100,8 @@ def read_landed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def plan_measurement_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the next run's requests: possible PM2.5 sensors only, and only their unseen days."""
     data = Dataset(spark, data_dir)
-    return incremental_measurement_plan(
-        data.read("locations"), data.read("sensors"), data.read("measurements"), RUN_TIME
-    )
+    listed, stored = sensors_to_request(data.read("locations")), data.read("measurements")
+    return incremental_measurement_plan(listed, data.read("sensors"), stored, RUN_TIME)
 
 
 def geocode_lookup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

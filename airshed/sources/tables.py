@@ -288,10 +288,13 @@ class Layer:
         """A namespace within this layer."""
         return Layer(self.spark, self._child(name))
 
+    def entries(self) -> list[str]:
+        """Sorted names of the folders here that can be tables or namespaces."""
+        return [name for name in SharedPath(self.spark, self.folder).names() if name.isidentifier()]
+
     def table_names(self) -> list[str]:
         """Names of the tables that exist."""
-        entries = SharedPath(self.spark, self.folder).names()
-        return [name for name in entries if name.isidentifier() and self.table(name).exists()]
+        return [name for name in self.entries() if self.table(name).exists()]
 
     def spec(self, name: str) -> TableSpec:
         """Columns and key of a stored table."""
@@ -304,7 +307,7 @@ class Layer:
     def _child(self, name: str) -> str:
         if not name.isidentifier():
             raise ValueError(f"{name!r} is not a valid table or schema name")
-        return f"{self.folder}/{name}"
+        return str(SharedPath(self.spark, self.folder) / name)
 
 
 def _month(column: str) -> Column:

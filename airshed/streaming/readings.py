@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from airshed.concurrency import run_together
 from airshed.functions.values import finite_or_null
 from airshed.jobs.incremental import newer_than_stored
 from airshed.operators.extract import parse_readings
@@ -42,8 +45,11 @@ def ingest_pages(pages: DataFrame, sensors: DataFrame, target: Layer) -> DataStr
     readings.create()
     quarantine.create()
 
-    def merge(parsed: DataFrame, _: int) -> None:
-        quarantine.load(unreadable_responses(parsed), LoadMethod.UPSERT, check_key=False)
+    def handle(parsed: DataFrame, _: int) -> None:
+        set_aside = partial(quarantine.load, unreadable_responses(parsed), check_key=False)
+        run_together(target.spark, [set_aside, partial(merge, parsed)])
+
+    def merge(parsed: DataFrame) -> None:
         records = of_pollutant(parsed).where(has_period())
         latest = newest(records, READING_KEY, ["response_id", "position"])
         placed = latest.join(sensors.select("sensor_id", "location_id"), "sensor_id", "left")
@@ -52,7 +58,7 @@ def ingest_pages(pages: DataFrame, sensors: DataFrame, target: Layer) -> DataStr
 
     parsed = parse_readings(pages)
     unused = [name for name in parsed.columns if name.startswith("summary_")]
-    return for_each_batch(parsed.drop(*unused), merge)
+    return for_each_batch(parsed.drop(*unused), handle)
 
 
 def upsert_measurements(
@@ -66,8 +72,11 @@ def upsert_measurements(
     """
 
     def merge(winners: DataFrame, _: int) -> None:
-        unkeyed.load(winners.where(~has_period()), LoadMethod.UPSERT, check_key=False)
-        measurements.load(winners.where(has_period()), LoadMethod.UPSERT, check_key=False)
+        upserts = [
+            partial(unkeyed.load, winners.where(~has_period()), check_key=False),
+            partial(measurements.load, winners.where(has_period()), check_key=False),
+        ]
+        run_together(measurements.spark, upserts)
 
     logged = logged_pm25(records).withColumn("own_key", F.when(~has_period(), F.col("record_id")))
     winners = newest(logged, [*READING_KEY, "own_key"], RECORD_VERSION)

@@ -3,19 +3,27 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from airshed.concurrency import run_together
 from airshed.schemas import TableSpec
-from airshed.sources.files import SharedPath
+from airshed.sources.files import SharedPath, input_bytes
 from airshed.sources.scratch import materialize, scratch_scope
 
 # How many deliveries a replayed job takes before it is stopped, and after it is resumed.
 DELIVERIES_PER_RUN = (2, 1)
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_LOG_BYTES_PER_PARTITION = 16 * 2**20
+_settings_lock = threading.Lock()
+
 
 def read_inbox(
     spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int | None = None
@@ -61,7 +69,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process all that has landed since the checkpoint's last run, then stop."""
-    writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
+    _start_once(writer, checkpoint).awaitTermination()
 
 
 def replay(job: Callable[..., DataStreamWriter], folder: str, *logs: DataFrame) -> None:
@@ -71,11 +79,36 @@ def replay(job: Callable[..., DataStreamWriter], folder: str, *logs: DataFrame)
     arrive out of order. The job takes the first two in two batches and stops. Then the third
     lands, and the job resumes from its checkpoint. All of this is kept in the new ``folder``.
     """
-    root = SharedPath(logs[0].sparkSession, folder)
-    inboxes = [_Inbox(log, root / f"log-{number}") for number, log in enumerate(logs)]
+    spark = logs[0].sparkSession
+    root = SharedPath(spark, folder)
+    dealing = [partial(_Inbox, log, root / f"log-{number}") for number, log in enumerate(logs)]
+    inboxes = run_together(spark, dealing)
     for deliveries in DELIVERIES_PER_RUN:
-        streams = [inbox.land(deliveries) for inbox in inboxes]
-        drain(job(*streams), str(root / "checkpoint"))
+        writer = job(*[inbox.land(deliveries) for inbox in inboxes])
+        with _partitions_for(spark, sum(map(input_bytes, logs))):
+            query = _start_once(writer, str(root / "checkpoint"))
+        query.awaitTermination()
+
+
+def _start_once(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    return writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
+
+
+@contextmanager
+def _partitions_for(spark: SparkSession, log_bytes: float) -> Iterator[None]:
+    """Give queries that start in this block no more shuffle partitions than their input needs.
+
+    Spark cannot merge the partitions of a stateful stream, and each one writes files with every
+    batch. A query copies the settings when it starts, so they can be put back right away.
+    """
+    needed = max(spark.sparkContext.defaultParallelism, log_bytes / _LOG_BYTES_PER_PARTITION)
+    with _settings_lock:
+        configured = spark.conf.get(_PARTITIONS_SETTING)
+        spark.conf.set(_PARTITIONS_SETTING, math.ceil(min(int(configured), needed)))
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS_SETTING, configured)
 
 
 class _Inbox:

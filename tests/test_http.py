@@ -10,12 +10,14 @@ import sys
 import time
 from contextlib import nullcontext
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from airshed.jobs.feeds import LiveFeed, RecordedFeed
+from airshed.jobs.gold import promote
 from airshed.jobs.ingest import Ingest
 from airshed.jobs.refresh import refresh
 from airshed.operators.requests import sensor_requests
@@ -28,7 +30,7 @@ from airshed.sources.http import (
     open_connection,
 )
 from tests import building
-from tests.building import RUN_TIME, body, sent_reading
+from tests.building import RUN_TIME, body, listing_of, reading, sent_reading
 from tests.comparing import rows
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -72,11 +74,14 @@ def small_world(endpoint: str, parameters: dict) -> Reply:
     return Reply(200, body(sent_reading(page, sensor + page)) if page <= 2 else '{"meta":{}}')
 
 
-def live_feed(landing, send=small_world, **more) -> LiveFeed:
+def services(send=small_world) -> tuple[Service, Service]:
     settings = {"connect": lambda _: nullcontext(send), "sleep": lambda _: None}
     service = data_service("https://air.example", "secret-key", connections=3, **settings)
-    geocoder = geocoding_service("https://places.example", "tests", **settings)
-    return LiveFeed(service, geocoder, landing, **more)
+    return service, geocoding_service("https://places.example", "tests", **settings)
+
+
+def live_feed(landing, send=small_world) -> LiveFeed:
+    return LiveFeed(*services(send), landing)
 
 
 def test_what_is_retried_and_what_is_not(make):
@@ -173,7 +178,33 @@ def test_coordinates_known_from_earlier_runs_are_not_asked_again(make, layer):
         given = make.frame("latitude double", [(latitude,) for latitude in latitudes])
         return given.withColumn("longitude", F.lit(0.0))
 
-    earlier = live_feed(layer.sublayer("first")).geocode_responses(at(1, 2))
-    feed = live_feed(layer.sublayer("second"), earlier_geocodes=earlier)
-    assert rows(feed.geocode_responses(at(1, 2, 3)), "latitude") == [(1,), (2,), (3,)]
-    assert rows(feed.landing.read("geocode_responses"), "latitude") == [(1,), (3,)]
+    def renamed(endpoint, parameters):
+        return Reply(200, json.dumps({"address": {"city": "Asked again"}}))
+
+    LiveFeed.for_run(*services(), layer, 155, RUN_TIME).geocode_responses(at(1, 2, 4))
+    feed = LiveFeed.for_run(*services(renamed), layer, 155, RUN_TIME + timedelta(days=1))
+    feed.geocode_responses(at(1, 2, 3))
+    landed = rows(feed.landing.read("geocode_responses"), "latitude", "address.city")
+    assert landed == [(1, "Asked again"), (2, "City 2"), (3, "Asked again")]
+
+
+def test_asking_for_new_days_only_starts_after_the_stored_ones(make, layer):
+    def echo_start(endpoint, parameters):
+        first = sent_reading(50, 1.0)
+        first["parameter"]["units"] = parameters["datetime_from"]
+        return Reply(200, body(first) if parameters["page"] == "1" else body())
+
+    stored = make.dataset(
+        locations=[listing_of(1, 1, 2, 3)],
+        sensors=[{"sensor_id": 2, "parameter_name": "o3"}],
+        measurements=[reading(1, 0, 5.0), reading(1, 400, 5.0)],
+    )
+    promote(stored, layer)
+    feed = live_feed(layer.sublayer("landing"), echo_start)
+    ingest = Ingest(feed, layer, RUN_TIME, strict=True, only_new_days=True)
+    assert rows(ingest.measurements().where("value = 1"), "sensor_id", "units") == [
+        (1, "2024-03-02T00:00:00+00:00"),
+        (3, "2024-01-15T00:00:00+00:00"),
+    ]
+    with pytest.raises(ValueError, match="would drop"):
+        ingest.measurements("overwrite")

@@ -103,7 +103,7 @@ def test_sensors_take_the_station_of_their_request(ingest, layer, stations):
 
 
 def test_paging_passes_short_pages_and_stops_at_an_unanswered_one(ingest, layer, stations):
-    # The third page is deliberately cut off.
+    # The third page is cut off; the damage is made up for the test.
     cut_off = body(sent_reading(3, 3.0), sent_reading(4, 4.0))[:-40]
     pages = [
         page(1, 1, sent_reading(0, 9.0, "pm10")),

@@ -90,7 +90,7 @@ def test_validation_splits_the_records_and_names_every_broken_rule(make, layer):
 
 
 def test_landed_files_replay_once_and_broken_bodies_are_quarantined(make, layer, tmp_path):
-    # The second body is deliberately cut off.
+    # The second body is cut off; the damage is made up for the test.
     whole = body(sent_reading(0, 1.0), None, sent_reading(0, 2.0, "o3"))
     pages = [response(1, whole), response(2, whole[:-9])]
     pages += [response(3, "Busy", 503), response(4, None)]

@@ -9,8 +9,19 @@ from pathlib import Path
 from airshed.jobs.merges import UNKEYED_READINGS
 from airshed.schemas import MEASUREMENTS, TABLES
 from airshed.streaming import conditions, delivery, readings
-from airshed.streaming.running import drain, for_each_batch, read_inbox, replay
-from tests.building import NAN, RUN_TIME, Make, body, day, reading, record, response, sent_reading
+from airshed.streaming.running import drain, first_arrivals, for_each_batch, read_inbox, replay
+from tests.building import (
+    NAN,
+    RUN_TIME,
+    Make,
+    body,
+    day,
+    reading,
+    record,
+    response,
+    sent_reading,
+    settings,
+)
 from tests.comparing import rows
 
 
@@ -49,6 +60,18 @@ def test_a_replay_delivers_every_row_once_in_three_batches(spark, tmp_path: Path
     assert sorted(row for batch in batches.values() for row in batch) == [(n,) for n in range(90)]
 
 
+def test_a_replay_of_a_small_log_keeps_few_state_partitions(make, spark, tmp_path: Path):
+    def job(stream):
+        return for_each_batch(first_arrivals(stream.select("record_id")), lambda *_: None, "update")
+
+    log = make.dataset(reading_records=[record(1, 1, 0, 1.0)]).read("reading_records")
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        replay(job, str(tmp_path / "replay"), log)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    stores = list((tmp_path / "replay/checkpoint/state/0").glob("[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
+
+
 def test_a_late_old_version_never_replaces_a_newer_one(make, layer):
     table, unkeyed = layer.table("stored", MEASUREMENTS), layer.table("unkeyed", UNKEYED_READINGS)
     table.load(make.table("measurements", [reading(1, 0, 1.0), reading(1, 1, 2.0)]))
@@ -69,6 +92,7 @@ def test_pages_are_merged_by_response_and_broken_ones_quarantined(make, layer):
     stream.deliver(
         response(4, body(sent_reading(0, 3.0), sent_reading(1, 4.0)), sensor_id=7),
         response(6, body(sent_reading(0, 5.0)), sensor_id=8, page=9),
+        # Broken bodies, made up for the test.
         response(7, "<html>", sensor_id=7),
         response(8, "<html>", 502, sensor_id=7),
     )
