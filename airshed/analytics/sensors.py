@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from airshed.functions.exact import ten_places
 from airshed.functions.times import parse_timestamp, utc_date
 from airshed.functions.values import computed_once, zero_if_below
-from airshed.operators.readings import daily_values, plausible_pm25, reading_day
+from airshed.operators.readings import daily_values, day_blocks, plausible_pm25, reading_day
 from airshed.operators.runs import day_runs
 from airshed.operators.skew import salted_join
 
@@ -127,7 +127,8 @@ def spikes(measurements: DataFrame, reach_days: int = 7, factor: int = 5) -> Dat
         ten_places(F.get("neighbours", (twice / 2).cast("int"))) for twice in (count - 1, count)
     )
     return (
-        _day_blocks(measurements, reach_days)
+        day_blocks(measurements, reach_days)
+        .withColumn("span", _with_adjacent_blocks(reach_days))
         .withColumn("lowest", F.array_min("span"))
         .select("*", F.posexplode("values").alias("index", "value"))
         # No median is below the minimum, so this cheap test spares most days the exact one.
@@ -145,14 +146,11 @@ def spikes(measurements: DataFrame, reach_days: int = 7, factor: int = 5) -> Dat
     )
 
 
-def _day_blocks(measurements: DataFrame, length: int) -> DataFrame:
-    """Each sensor's daily values in arrays of ``length`` days, beginning at day number ``start``.
+def _with_adjacent_blocks(length: int) -> Column:
+    """A block's ``values`` between those of the blocks before and after it.
 
-    ``span`` is a block's ``values`` with those of the blocks on both sides. Looking around in
-    arrays is many times quicker than a sliding window, and fewer rows are shuffled.
+    Looking around in such an array is many times quicker than a sliding window.
     """
-    number, offset = F.unix_date("day"), F.col("offset")
-    highest = [F.max(F.when(offset == day, F.col("value"))) for day in range(length)]
     in_order = Window.partitionBy("sensor_id").orderBy("start")
     silence = F.array_repeat(F.lit(None).cast("double"), length)
 
@@ -160,14 +158,7 @@ def _day_blocks(measurements: DataFrame, length: int) -> DataFrame:
         adjoins = F.lead("start", step).over(in_order) == F.col("start") + step * length
         return F.when(adjoins, F.lead("values", step).over(in_order)).otherwise(silence)
 
-    return (
-        plausible_pm25(measurements)
-        .select("sensor_id", reading_day(), "value")
-        .withColumn("offset", F.pmod(number, F.lit(length)))
-        .groupBy("sensor_id", (number - offset).alias("start"))
-        .agg(F.array(*highest).alias("values"))
-        .withColumn("span", F.concat(adjacent(-1), "values", adjacent(1)))
-    )
+    return F.concat(adjacent(-1), "values", adjacent(1))
 
 
 def peer_agreement(measurements: DataFrame) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -16,6 +19,8 @@ from airshed.operators.ordered import newest
 from airshed.schemas import ADDRESS, TABLES
 from airshed.sources.dataset import TableSource
 from airshed.sources.http import OK, Service, fetch
+from airshed.sources.loading import LoadMethod
+from airshed.sources.scratch import materialize
 from airshed.sources.tables import Layer
 
 
@@ -65,12 +70,14 @@ class LiveFeed(Feed):
             for again, so a restarted run spends no quota twice. A :class:`RecordedFeed` can
             replay it.
         earlier_geocodes: Geocoder responses of earlier runs; their coordinates are not asked again.
+        requests_per_wave: How much is landed at a time, and so the most that a failure can cost.
     """
 
     service: Service
     geocoder: Service
     landing: Layer
     earlier_geocodes: DataFrame | None = None
+    requests_per_wave: int = 200_000
 
     @classmethod
     def for_run(
@@ -86,41 +93,57 @@ class LiveFeed(Feed):
 
     def location_pages(self, country_id: int) -> DataFrame:
         lanes = self.service.connections
-        first_pages = requests.location_requests(self.landing.spark, country_id, lanes)
         # Lanes interleave, so number the responses as if one reader had turned the pages.
         in_page_order = F.col("page").cast("long") * self.service.max_attempts + F.col("attempt")
-        pages = fetch(first_pages, self.service, page_step=lanes).withColumns(
-            {"crawl_id": F.col("country_id"), "response_id": in_page_order}
-        )
-        landed = self._land("location_pages", pages)
+
+        def ask(first_pages: DataFrame) -> DataFrame:
+            return fetch(first_pages, self.service, page_step=lanes).withColumns(
+                {"crawl_id": F.col("country_id"), "response_id": in_page_order}
+            )
+
+        wanted = requests.location_requests(self.landing.spark, country_id, lanes)
+        landed = self._land("location_pages", wanted, ["page"], ask)
         if not landed.where(F.col("country_id") != country_id).isEmpty():
             raise ValueError(f"{self.landing.folder} holds the responses for another country")
         return landed
 
     def geocode_responses(self, coordinates: DataFrame) -> DataFrame:
-        if self.earlier_geocodes is None:
-            return self._land("geocode_responses", self._geocode(coordinates))
-        successes = self.earlier_geocodes.where(F.col("status") == OK)
-        known = newest(successes, COORDINATE, ["response_id"]).join(coordinates, COORDINATE)
-        fresh = self._geocode(coordinates.join(successes, COORDINATE, "left_anti"))
-        # Known answers are landed again, so that this run can be replayed by itself.
-        both = known.unionByName(fresh.select(*known.columns))
-        renumbered = both.withColumn("response_id", F.monotonically_increasing_id())
-        return self._land("geocode_responses", renumbered)
+        ask = self._geocode if self.earlier_geocodes is None else self._geocode_unknown
+        return self._land("geocode_responses", coordinates, COORDINATE, ask)
 
     def sensor_responses(self, sensors: DataFrame) -> DataFrame:
-        attempts = fetch(requests.sensor_requests(sensors), self.service)
-        return self._land("sensor_responses", attempts)
+        wanted, ask = requests.sensor_requests(sensors), partial(fetch, service=self.service)
+        return self._land("sensor_responses", wanted, ["sensor_id"], ask)
 
     def measurement_pages(self, plan: DataFrame) -> DataFrame:
-        attempts = fetch(requests.measurement_requests(plan), self.service)
-        return self._land("measurement_pages", attempts)
+        wanted, ask = requests.measurement_requests(plan), partial(fetch, service=self.service)
+        return self._land("measurement_pages", wanted, ["sensor_id"], ask)
 
     def _geocode(self, coordinates: DataFrame) -> DataFrame:
         attempts = fetch(requests.geocode_requests(coordinates), self.geocoder)
         address = parse_document(F.col("body"), f"struct<address: {ADDRESS}>")["address"]
         return attempts.withColumn("address", address)
 
-    def _land(self, name: str, attempts: DataFrame) -> DataFrame:
+    def _geocode_unknown(self, coordinates: DataFrame) -> DataFrame:
+        """Fresh responses, and copies of the known ones so that the run can be replayed alone."""
+        successes = self.earlier_geocodes.where(F.col("status") == OK)
+        known = newest(successes, COORDINATE, ["response_id"]).join(coordinates, COORDINATE)
+        fresh = self._geocode(coordinates.join(successes, COORDINATE, "left_anti"))
+        both = known.unionByName(fresh.select(*known.columns))
+        return both.withColumn("response_id", F.monotonically_increasing_id())
+
+    def _land(
+        self, name: str, wanted: DataFrame, key: list[str], ask: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Ask in waves and land each by itself. The table's progress counts the waves left."""
         table = self.landing.table(name, TABLES[name])
-        return table.read() if table.exists() else table.overwrite(attempts)
+        landed = table.version()
+        if landed is None or landed.progress:
+            wanted = materialize(wanted)
+            waves = max(1, math.ceil(wanted.count() / self.requests_per_wave))
+            wave_of = F.pmod(F.xxhash64(*key), F.lit(waves))
+            for wave in reversed(range(landed.progress if landed else waves)):
+                attempts = ask(wanted.where(wave_of == wave) if waves > 1 else wanted)
+                unique = attempts.withColumn("response_id", F.col("response_id") * waves + wave)
+                table.load(unique, LoadMethod.INSERT, progress=wave)
+        return table.read()

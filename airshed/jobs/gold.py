@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial, reduce
@@ -79,12 +79,8 @@ def stage_table(bronze: TableSource, gold: Gold, model: StagingModel) -> DataFra
         rows = bronze.read(model.source_table)
     else:
         rows = run_sql(bronze, model.query, model.parameters)
-    if rows.isEmpty():
-        table.create()
-        log.warning("no rows to stage for %s; gold is left as it was", model.source_table)
-    else:
-        # A whole copy inherits a valid key from its source, which saves a shuffle of all keys.
-        table.load(rows, model.load_method, check_key=not whole_copy)
+    # A whole copy inherits a valid key from its source, which saves a shuffle of all keys.
+    table.load(rows, model.load_method, check_key=not whole_copy, skip_empty=True)
     return table.read()
 
 
@@ -155,10 +151,10 @@ def build_gold(
     return published
 
 
-def stack_reports(published: Mapping[str, DataFrame]) -> DataFrame:
-    """The five standard reports in one table, with null for the columns that a report lacks."""
+def stack_reports(gold: TableSource) -> DataFrame:
+    """The five stored reports in one table, with null for the columns that a report lacks."""
     aligned = [
-        published[name]
+        gold.read(name)
         .withColumnsRenamed({report.place: "place", report.rank: "report_rank"})
         .withColumn("report", F.lit(name))
         for name, report in STANDARD_REPORTS.items()

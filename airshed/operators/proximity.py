@@ -27,6 +27,9 @@ CROWDED_CELL = 128
 _AXES = ("x", "y", "z")
 _PARTS_PER_AXIS = 4
 
+# The diagonal of such a cube is under half a metre, which rounds to a distance of zero.
+_HUDDLE_SIDE_M = 0.25
+
 
 def with_point(rows: DataFrame) -> DataFrame:
     """Add ``point``, the Cartesian form of ``latitude`` and ``longitude``."""
@@ -53,12 +56,18 @@ def nearest_neighbours(points: DataFrame, count: int, reach_m: int) -> DataFrame
     """
     points = materialize_if_large(points)
     targets = in_blocks(with_point(first_rows(points, COORDINATE, ["id"], count + 1)))
-    closest = first_rows(
-        _candidates(_search_radii(targets, count, reach_m), targets, reach_m),
-        COORDINATE,
-        ["distance_m", "neighbour_id"],
-        count + 1,
+    spots = materialize(_search_radii(targets, count, reach_m))
+    huddled = F.col("radius_m") == 0
+    candidates = _candidates(spots.where(~huddled), targets, reach_m).unionByName(
+        _huddle_candidates(spots.where(huddled), targets, count)
     )
+    distance = distance_m(*map(F.col, [*COORDINATE, "target.latitude", "target.longitude"]))
+    in_radius = (
+        candidates.withColumn("distance_m", distance)
+        .where(F.col("distance_m") <= F.col("radius_m"))
+        .select(*COORDINATE, F.col("target.id").alias("neighbour_id"), "distance_m")
+    )
+    closest = first_rows(in_radius, COORDINATE, ["distance_m", "neighbour_id"], count + 1)
     per_spot = closest.groupBy(*COORDINATE).agg(
         F.sort_array(F.collect_list(F.struct("distance_m", "neighbour_id"))).alias("closest")
     )
@@ -89,7 +98,7 @@ def _search_radii(targets: DataFrame, count: int, reach_m: int) -> DataFrame:
 
 
 def _candidates(spots: DataFrame, targets: DataFrame, reach_m: int) -> DataFrame:
-    """All targets within each spot's radius, looked up in cells about as wide as its search."""
+    """The targets to consider for each spot, looked up in cells about as wide as its search."""
     radius = F.col("radius_m") + 0.5
     side = F.pow(F.lit(2.0), F.col("level"))
     probes = (
@@ -102,13 +111,29 @@ def _candidates(spots: DataFrame, targets: DataFrame, reach_m: int) -> DataFrame
     indexed = targets.withColumn("level", F.explode(levels)).select(
         "level", _cell(side).alias("cell"), F.struct("id", *COORDINATE).alias("target")
     )
-    distance = distance_m(*map(F.col, [*COORDINATE, "target.latitude", "target.longitude"]))
-    return (
-        _join_cells(probes, indexed, "level")
-        .withColumn("distance_m", distance)
-        .where(F.col("distance_m") <= F.col("radius_m"))
-        .select(*COORDINATE, F.col("target.id").alias("neighbour_id"), "distance_m")
+    return _join_cells(probes, indexed, "level").select(*spots.columns, "target")
+
+
+def _huddle_candidates(spots: DataFrame, targets: DataFrame, count: int) -> DataFrame:
+    """The targets to consider for spots that have enough neighbours at a distance of zero.
+
+    Only ids decide among those. All points in a tiny cube are at zero from each other, so no id
+    above the cube's own lowest few can win, and the cube's spots share one short list.
+    """
+    cube = F.struct(*[F.floor(F.col("point")[axis] / _HUDDLE_SIDE_M).alias(axis) for axis in _AXES])
+    side = F.lit(1.0)
+    ceilings = (
+        first_rows(targets.withColumn("cube", cube), ["cube"], ["id"], count + 1)
+        .groupBy("cube")
+        .agg(F.when(F.count("*") > count, F.max("id")).alias("ceiling"))
+    )
+    members = with_point(spots).withColumn("cube", cube)
+    probes = members.select("cube", F.explode(_cells_around(side / 2, side)).alias("cell"))
+    indexed = targets.select(_cell(side).alias("cell"), F.struct("id", *COORDINATE).alias("target"))
+    short_lists = _join_cells(probes.distinct().join(ceilings, "cube"), indexed).where(
+        F.col("ceiling").isNull() | (F.col("target.id") <= F.col("ceiling"))
     )
+    return members.join(short_lists, "cube").select(*spots.columns, "target")
 
 
 def labels_in_reach(

@@ -102,13 +102,43 @@ def plausible_pm25(readings: DataFrame) -> DataFrame:
     return of_pollutant(readings).where(is_plausible(F.col("value")))
 
 
+def day_blocks(measurements: DataFrame, length: int = 7) -> DataFrame:
+    """Each sensor's :func:`daily_values` in blocks of ``length`` days from day number ``start``.
+
+    ``values`` and ``stations`` are arrays with an entry per day, null where there is no reading.
+    """
+    number, offset = F.unix_date("day"), F.col("offset")
+
+    def highest(column: str) -> Column:
+        return F.array(*[F.max(F.when(offset == day, F.col(column))) for day in range(length)])
+
+    return (
+        plausible_pm25(measurements)
+        .select(*SENSOR_AT_STATION, reading_day(), "value")
+        .withColumn("offset", F.pmod(number, F.lit(length)))
+        .groupBy("sensor_id", (number - offset).alias("start"))
+        .agg(highest("value").alias("values"), highest("location_id").alias("stations"))
+    )
+
+
 def daily_values(measurements: DataFrame) -> DataFrame:
     """Each sensor's highest plausible PM2.5 ``value`` and highest ``location_id`` per ``day``.
 
-    The calendar bounds the rows of a sensor here, which makes windows per sensor safe.
+    The calendar bounds the rows of a sensor here, which makes windows per sensor safe. The days
+    travel a week to a row, and arrive partitioned by sensor for those windows.
     """
-    days = plausible_pm25(measurements).groupBy("sensor_id", reading_day())
-    return days.agg(F.max("value").alias("value"), F.max("location_id").alias("location_id"))
+    return (
+        day_blocks(measurements)
+        .repartition("sensor_id")
+        .select("*", F.posexplode("values").alias("index", "value"))
+        .where(F.col("value").isNotNull())
+        .select(
+            "sensor_id",
+            F.date_from_unix_date(F.col("start") + F.col("index")).alias("day"),
+            "value",
+            F.get("stations", "index").alias("location_id"),
+        )
+    )
 
 
 def logged_pm25(reading_records: DataFrame) -> DataFrame:
@@ -132,8 +162,8 @@ class Network:
     """The stored sensors and stations.
 
     A reading belongs to the network if its sensor is stored under the reading's own station, and
-    that station is stored too. Both tables grow with the readings, so neither is ever forced into
-    a broadcast.
+    that station is stored too. Both tables grow with the readings, so neither is broadcast
+    without being measured.
     """
 
     sensors: DataFrame

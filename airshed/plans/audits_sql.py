@@ -201,13 +201,12 @@ FROM (SELECT unnest([min(delay), max(delay)]) AS delay_days, unnest([true, false
 GROUP BY delay_days
 """
 
-_SCREENED_MEAN = "avg(amount) FILTER (value BETWEEN 0 AND 1000)"
+_SCREENED_MEAN = sql.mean("CASE WHEN value BETWEEN 0 AND 1000 THEN amount END")
 
 SCREENED_CITY_RANK = f"""
 SELECT city, {sql.published(_SCREENED_MEAN)} AS screened_pm25,
        count(amount) FILTER (value NOT BETWEEN 0 AND 1000) AS screened_count,
-       rank() OVER (ORDER BY {sql.precise(_SCREENED_MEAN)} DESC NULLS LAST) AS screened_rank,
-       rank() OVER (ORDER BY {sql.precise("avg(round(amount, 2))")} DESC NULLS FIRST)
-           AS published_rank
+       rank() OVER (ORDER BY {_SCREENED_MEAN} DESC NULLS LAST) AS screened_rank,
+       rank() OVER (ORDER BY {sql.mean("round(amount, 2)")} DESC NULLS FIRST) AS published_rank
 FROM {sql.network_readings()} GROUP BY city
 """

@@ -7,7 +7,7 @@ from airshed.plans.bronze_sql import UPSERT_MEASUREMENTS
 
 REPORTED = sql.network_readings()
 
-_MEAN = "avg(round(amount, 2))"
+_MEAN = sql.mean("round(amount, 2)")
 _DEVIATION = "stddev_samp(round(amount, 2))"
 
 
@@ -15,7 +15,7 @@ def mean_ranking(place: str, readings: str = REPORTED) -> str:
     """Places ranked by the mean of their two-place readings."""
     return f"""
         SELECT {place}, {sql.published(_MEAN)} AS avg_pm25, count(*) AS sample_count,
-               rank() OVER (ORDER BY {sql.precise(_MEAN)} DESC NULLS FIRST) AS pollution_rank
+               rank() OVER (ORDER BY {_MEAN} DESC NULLS FIRST) AS pollution_rank
         FROM {readings} GROUP BY {place}"""
 
 

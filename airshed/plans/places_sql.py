@@ -15,9 +15,11 @@ def _city_days(readings: str) -> str:
         FROM {readings} WHERE amount IS NOT NULL GROUP BY ALL)"""
 
 
+_WEEKLY_MEAN = sql.quotient("sum(total) OVER span", "sum(sample_count) OVER span")
+
 CITY_DAILY_AQI = f"""
 SELECT city, day, sample_count, avg_pm25, {sql.band("avg_pm25")} AS aqi_category,
-       {sql.published("sum(total) OVER span / sum(sample_count) OVER span")} AS avg_7d
+       {sql.published(_WEEKLY_MEAN)} AS avg_7d
 FROM {_city_days(_ALL_TIME)}
 WINDOW span AS (PARTITION BY city ORDER BY day RANGE INTERVAL 6 DAYS PRECEDING)
 """

@@ -114,13 +114,25 @@ def coordinate_key(prefix: str = "coordinates.") -> str:
 
 
 def precise(aggregate: str) -> str:
-    """An aggregate to ten places, which hides the noise of DuckDB's floating-point division."""
+    """An aggregate to ten places, which hides floating-point noise."""
     return f"CAST({aggregate} AS DECIMAL(28, 10))"
 
 
-def published(aggregate: str = "avg(amount)", places: int = 2) -> str:
-    """An aggregate as reports show it."""
-    return f"CAST(round({precise(aggregate)}, {places}) AS DECIMAL(18, {places}))"
+def quotient(total: str, count: str) -> str:
+    """A decimal total over a count, to ten places. DuckDB's own division would give a double."""
+    ticks = f"CAST(({total}) * 10000000000 AS HUGEINT)"
+    nearest = f"(2 * {ticks} + sign({ticks}) * ({count})) // (2 * nullif({count}, 0))"
+    return f"(CAST({nearest} AS DECIMAL(27, 0)) * 0.0000000001)"
+
+
+def mean(amount: str = "amount") -> str:
+    """The exact mean of a decimal column, to ten places."""
+    return quotient(f"sum({amount})", f"count({amount})")
+
+
+def published(aggregate: str | None = None, places: int = 2) -> str:
+    """An aggregate as reports show it; by default the mean ``amount``."""
+    return f"CAST(round({precise(aggregate or mean())}, {places}) AS DECIMAL(18, {places}))"
 
 
 def band_order(value: str) -> str:

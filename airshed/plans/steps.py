@@ -21,6 +21,7 @@ from airshed.operators.readings import (
     newest_readings,
     of_pollutant,
 )
+from airshed.operators.skew import lookup_join
 from airshed.plans.setting import RUN_TIME, WINDOW
 from airshed.schemas import LOCATION_RECORD, READING_KEY, READING_RECORD, SENSOR_RECORD
 from airshed.sources.dataset import Dataset
@@ -66,13 +67,14 @@ def parse_sensor_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listed sensor once, with the station that it is requested under."""
-    return stations.sensors_to_request(_table(spark, data_dir, "locations"))
+    """A station id and a sensor id for each entry in the stored sensor lists."""
+    return stations.listed_sensors(_table(spark, data_dir, "locations"))
 
 
 def build_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six-month reading request of every listed sensor."""
-    return requests.measurement_plan(explode_sensors(spark, data_dir), RUN_TIME)
+    listed = stations.sensors_to_request(_table(spark, data_dir, "locations"))
+    return requests.measurement_plan(listed, RUN_TIME)
 
 
 def coordinate_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,10 +142,10 @@ def join_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings whose sensor and station are both stored, with city and state."""
-    data = Dataset(spark, data_dir)
-    placed = Network.of(data).place(data.read("measurements").select(*_READING), "city", "state")
-    return placed.select(*_READING, "city", "state")
+    """The readings whose station is stored, with its city and state."""
+    places = _table(spark, data_dir, "locations").select("location_id", "city", "state")
+    readings = _table(spark, data_dir, "measurements").select(*_READING)
+    return lookup_join(readings, places, ["location_id"]).select(*_READING, "city", "state")
 
 
 def round_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,9 +161,9 @@ def aqi_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aqi_category_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many finite PM2.5 readings fall in each numbered band."""
+    """The number of each finite PM2.5 reading's band, from 1 for the cleanest."""
     band = aqi.aqi_category_order(F.col("value")).alias("aqi_category_order")
-    return _finite_readings(spark, data_dir).groupBy(band).agg(F.count("*").alias("readings"))
+    return _finite_readings(spark, data_dir).select(*READING_KEY, band)
 
 
 def sort_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,19 +173,19 @@ def sort_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agg_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean that each station brings to the reports."""
-    return reports.place_means(_station_sums(spark, data_dir), "location_id").drop("sample_count")
+    """The mean of each city's reported readings."""
+    return reports.place_means(_station_sums(spark, data_dir), "city").drop("sample_count")
 
 
 def agg_sample_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that each station brings to the reports, and how many of them have a value."""
-    return _station_sums(spark, data_dir).select("location_id", "sample_count", "value_count")
+    """The number of each city's reported readings, those without a value included."""
+    return reports.place_means(_station_sums(spark, data_dir), "city").drop("avg_pm25")
 
 
 def agg_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sample standard deviation of each station's reported readings."""
-    spreads = reports.place_spreads(_station_sums(spark, data_dir), "location_id")
-    return spreads.select("location_id", exact.rounded(F.col("deviation")).alias("pm25_stddev"))
+    """The sample standard deviation of each city's reported readings."""
+    spreads = reports.place_spreads(_station_sums(spark, data_dir), "city")
+    return spreads.select("city", exact.rounded(F.col("deviation")).alias("pm25_stddev"))
 
 
 def rank_by_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +209,7 @@ def sort_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stamp_run_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station means, all stamped with the one run time."""
+    """The city means, all stamped with the one run time."""
     return reports.stamp(agg_mean(spark, data_dir), RUN_TIME)
 
 

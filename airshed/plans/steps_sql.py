@@ -34,7 +34,7 @@ SELECT record_id, {bronze_sql.cleaned_list("sensors")} AS sensors FROM location_
 
 PARSE_SENSOR_LIST = f"SELECT location_id, sensor_id AS id, name FROM {sql.listed()}"
 
-EXPLODE_SENSORS = f"SELECT * FROM {sql.requested()}"
+EXPLODE_SENSORS = f"SELECT location_id, sensor_id FROM {sql.listed()}"
 
 BUILD_REQUESTS = f"""
 SELECT *, 'sensors/' || sensor_id || '/measurements/daily' AS endpoint,
@@ -82,7 +82,9 @@ FILTER_RECENT_MONTHS = f"SELECT {_READING} FROM measurements WHERE {sql.RECENT}"
 
 JOIN_SENSORS = f"SELECT {_READING} FROM measurements JOIN sensors USING (sensor_id, location_id)"
 
-JOIN_LOCATIONS = f"SELECT {_READING}, city, state FROM {sql.network_readings('true')}"
+JOIN_LOCATIONS = f"""
+SELECT {_READING}, city, state FROM measurements JOIN locations USING (location_id)
+"""
 
 ROUND_DECIMAL = f"""
 SELECT {READING_KEY}, {sql.published(sql.FINITE_VALUE)} AS rounded_value FROM measurements
@@ -91,20 +93,16 @@ SELECT {READING_KEY}, {sql.published(sql.FINITE_VALUE)} AS rounded_value FROM me
 AQI_CATEGORY = f"SELECT {READING_KEY}, {sql.band('value')} AS aqi_category {_FINITE_PM25}"
 
 AQI_CATEGORY_ORDER = f"""
-SELECT {sql.band_order("value")} AS aqi_category_order, count(*) AS readings
-{_FINITE_PM25} GROUP BY ALL
+SELECT {READING_KEY}, {sql.band_order("value")} AS aqi_category_order {_FINITE_PM25}
 """
 
 SORT_BY_KEYS = f"SELECT {_READING} FROM measurements ORDER BY location_id, sensor_id, value"
 
-AGG_MEAN = f"SELECT location_id, {sql.published()} AS avg_pm25 FROM {REPORTED} GROUP BY ALL"
+AGG_MEAN = f"SELECT city, {sql.published()} AS avg_pm25 FROM {REPORTED} GROUP BY ALL"
 
-AGG_SAMPLE_COUNT = f"""
-SELECT location_id, count(*) AS sample_count, count(amount) AS value_count
-FROM {REPORTED} GROUP BY ALL
-"""
+AGG_SAMPLE_COUNT = f"SELECT city, count(*) AS sample_count FROM {REPORTED} GROUP BY ALL"
 
-AGG_STDDEV = f"SELECT location_id, pm25_stddev FROM ({gold_sql.spread_ranking('location_id')})"
+AGG_STDDEV = f"SELECT city, pm25_stddev FROM ({gold_sql.CITY_PM25_VARIABILITY_RANK})"
 
 RANK_BY_MEAN = gold_sql.mean_ranking("location_id")
 

@@ -8,6 +8,7 @@ load changes nothing. The database must allow DDL in a transaction, as PostgreSQ
 from __future__ import annotations
 
 import itertools
+import logging
 import math
 import threading
 import uuid
@@ -79,9 +80,11 @@ DIALECTS = {
 }
 
 _TABLES = ("TABLE", "PARTITIONED TABLE")
-_ROWS_PER_CALL = "10000"
+_ROWS_PER_CALL = 10_000
 _UPLOAD_ATTEMPTS = 3
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Database:
@@ -145,7 +148,7 @@ class Database:
     @property
     def options(self) -> dict[str, str]:
         """Options for Spark's JDBC reader and writer."""
-        sizes = {"fetchsize": _ROWS_PER_CALL, "batchsize": _ROWS_PER_CALL}
+        sizes = dict.fromkeys(["fetchsize", "batchsize"], str(_ROWS_PER_CALL))
         return {**sizes, **self.dialect.options, **self.properties}
 
     def qualified(self, name: str) -> str:
@@ -230,7 +233,12 @@ class DatabaseTable:
                 self._add_key(session, self.declared.key)
 
     def load(
-        self, rows: DataFrame, method: str = LoadMethod.UPSERT, *, check_key: bool = True
+        self,
+        rows: DataFrame,
+        method: str = LoadMethod.UPSERT,
+        *,
+        check_key: bool = True,
+        skip_empty: bool = False,
     ) -> None:
         """Insert, overwrite or upsert a batch in one transaction, creating the table if needed."""
         method = LoadMethod.parse(method)
@@ -240,6 +248,9 @@ class DatabaseTable:
         try:
             with scratch_scope():
                 batch = materialize(conform(rows, spec))
+                if skip_empty and stored and batch.isEmpty():
+                    log.warning("the batch for %s is empty, so it is left as it was", self.name)
+                    return
                 if spec.key and check_key:
                     require_valid_key(batch, spec.key)
                 work._upload(batch, spec)
@@ -277,7 +288,7 @@ class DatabaseTable:
         A task that is lost after its commit runs again and doubles its rows, so they are counted.
         """
         database, expected = self.database, batch.count()
-        tasks = min(database.connections, expected // int(_ROWS_PER_CALL) + 1)
+        tasks = min(database.connections, expected // _ROWS_PER_CALL + 1)
         for _ in range(_UPLOAD_ATTEMPTS):
             with database.transaction() as session:
                 self._define(session, spec)

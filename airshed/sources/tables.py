@@ -9,6 +9,7 @@ in place, and one writer at a time is assumed.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, replace
@@ -41,6 +42,8 @@ MAX_PATCH_SHARE = 0.2
 _VERSIONS = "_versions"
 _MONTH = "partition_month"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -133,6 +136,7 @@ class Table:
         method: str = LoadMethod.UPSERT,
         *,
         check_key: bool = True,
+        skip_empty: bool = False,
         audit: Audit | None = None,
         progress: int | None = None,
     ) -> None:
@@ -145,27 +149,32 @@ class Table:
             rows: The batch. Columns are matched by name.
             method: A :class:`LoadMethod`, in any letter case.
             check_key: Turn off only when the batch's key is already known to be valid.
+            skip_empty: Leave an existing table as it is if the batch has no rows.
             audit: A further check of the written batch.
             progress: Published with the rows, see :class:`Version`.
         """
         method = LoadMethod.parse(method)
         stored = self.version()
-        spec = spec_for_load(rows, method, self._declared, stored and stored.spec)
+        spec = spec_for_load(rows, method, self._declared, stored.spec if stored else None)
         if stored is None or method is LoadMethod.OVERWRITE:
             stored = Version(stored.number if stored else 0, spec)
 
         added = self._write(rows, spec, regroup=bool(stored.folders) or leaves_cores_idle(rows))
-        if spec.key and check_key and added:
-            require_valid_key(self._scan(spec, added), spec.key)
+        batch = self._scan(spec, added)
+        if skip_empty and stored.number > 0 and batch.isEmpty():
+            log.warning("the batch for %s is empty, so the table is left as it was", self.folder)
+            return
+        if spec.key and check_key:
+            require_valid_key(batch, spec.key)
         if audit:
-            audit(self._scan(spec, added))
+            audit(batch)
 
         touched, _ = stored.split({_month_of(folder) for folder in added})
         if touched.folders and method is LoadMethod.UPSERT:
             self._publish(self._upserted(stored, added), progress)
             return
         if touched.folders and spec.key:
-            require_new_keys(self._scan(spec, added), self._rows(touched), spec.key)
+            require_new_keys(batch, self._rows(touched), spec.key)
         self._publish(stored.plus(added), progress)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:

@@ -173,6 +173,24 @@ def test_a_live_refresh_lands_each_response_once_and_can_be_replayed(layer):
         restarted.locations(country_id=1)
 
 
+def test_a_fetch_that_breaks_off_goes_on_after_its_last_wave(make, layer):
+    sensors = make.frame("sensor_id bigint", [(n,) for n in range(30)])
+
+    def fetch_all(scripts):
+        feed = LiveFeed(scripted(scripts), None, layer, requests_per_wave=10)
+        return feed.sensor_responses(sensors)
+
+    (last,) = sensors.where("pmod(xxhash64(sensor_id), 3) = 0").first()
+    with pytest.raises(Exception, match="status 401"):
+        fetch_all({n: [Reply(401) if n == last else GOOD] for n in range(30)})
+    landed = layer.read("sensor_responses").count()
+
+    finished = fetch_all({n: [Reply(404)] for n in range(30)})
+    assert rows(finished, "sensor_id") == rows(sensors)
+    assert 0 < landed == finished.where("status = 200").count()
+    assert finished.select("response_id").distinct().count() == 30
+
+
 def test_coordinates_known_from_earlier_runs_are_not_asked_again(make, layer):
     def at(*latitudes: float):
         given = make.frame("latitude double", [(latitude,) for latitude in latitudes])

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import random
+from contextlib import suppress
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -91,3 +93,18 @@ def test_newest_keeps_one_row_of_many_copies(make):
     given = [(1, 5, "old")] + [(1, 7, "new")] * 200 + [(None, 1, "only")]
     versions = make.frame("key int, version int, note string", given)
     assert rows(newest(versions, ["key"], ["version"]), "note") == [("new",), ("only",)]
+
+
+def test_results_survive_the_loss_of_some_shuffle_output(spark, make, skewed):
+    lookup = make.frame("key string, label int", [("hot", 1), ("k1", 2)])
+    joined = salted_join(skewed.repartition(5), lookup, ["key"], "left")
+    result = scan(joined, ["key"], ["n"], Running(sum_before={"before": "label"}))
+    first = rows(result)
+
+    # Forget the first task's output of every shuffle, as if its executor had been lost.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, holder = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+    for shuffle in tracker.shuffleStatuses().keys().mkString(" ").split():
+        with suppress(Py4JJavaError):
+            tracker.unregisterMapOutput(int(shuffle), 0, holder)
+    assert rows(result) == first

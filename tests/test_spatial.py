@@ -22,6 +22,7 @@ def awkward_points() -> np.ndarray:
         [
             chance.normal((40, -90), 0.03, (500, 2)),
             chance.normal((40.1, -90), 0.000004, (60, 2)),
+            chance.normal((40.1, -90), 0.0000015, (150, 2)),
             np.tile((40.0, -90.05), (50, 1)),
             np.column_stack([np.zeros(80), np.linspace(179.85, 180.15, 80)]),
             np.column_stack([chance.uniform(89.95, 90, 30), chance.uniform(-180, 180, 30)]),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -180,3 +181,11 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
         assert file.is_relative_to(urlparse(shared_root(spark)).path)
     assert not file.exists()
     assert outside.count() == 3
+
+
+def test_a_cluster_never_falls_back_on_a_local_scratch_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(conf={}, sparkContext=context))
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)
+    assert shared_root(named) == "hdfs:///shared"
