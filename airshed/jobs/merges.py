@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.concurrency import run_together
 from airshed.operators.flatten import flatten_location_log
 from airshed.operators.geocoding import enrich_city_state, known_places
 from airshed.operators.ordered import newest
@@ -36,8 +39,11 @@ def merge_readings(reading_records: DataFrame, measurements: Table, unkeyed: Tab
     Records without a period start are set aside in ``unkeyed``.
     """
     logged = logged_pm25(reading_records)
-    unkeyed.load(logged.where(~has_period()).distinct(), LoadMethod.UPSERT)
-    measurements.load(newest_readings(logged), LoadMethod.UPSERT)
+    upserts = [
+        partial(unkeyed.load, logged.where(~has_period()).distinct(), LoadMethod.UPSERT),
+        partial(measurements.load, newest_readings(logged), LoadMethod.UPSERT),
+    ]
+    run_together(measurements.spark, upserts)
     return measurements.read()
 
 

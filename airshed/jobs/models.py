@@ -20,7 +20,9 @@ from airshed.sources.files import SharedPath
 from airshed.sources.loading import Choice, LoadMethod
 
 _SETTING = re.compile(r"^--:(.*)$", re.MULTILINE)
-_FINAL_SEMICOLON = re.compile(r";(?:[\s;]|--[^\n'\"]*$|^--.*$)*\Z", re.MULTILINE)
+
+# A semicolon with nothing but blank space and line comments after it.
+_FINAL_SEMICOLON = re.compile(r";(?:[\s;]|--[^\n'\"]*$|^--.*$)*+\Z", re.MULTILINE)
 
 
 class ReportMode(Choice):

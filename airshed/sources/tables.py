@@ -197,7 +197,10 @@ class Table:
             self.rewrite(self.read(months).where(~condition.eqNullSafe(True)), months)
 
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or failed loads, for the operator's own retention job."""
+        """Folders of replaced or failed loads, for the operator's own retention job.
+
+        A load that is still running is listed too, and a running query may still read these.
+        """
         current = self._current()
         used = {*current.folders, *current.patches}
         loads = [name for name in self.folder.names() if name.startswith("load-")]

@@ -108,6 +108,11 @@ def test_a_model_may_end_in_a_semicolon_or_a_comment(bronze, ending):
     assert rows(run_sql(bronze, "SELECT '{a};' FROM sensors" + ending)) == [("{a};",)]
 
 
+def test_a_semicolon_in_a_long_header_comment_is_left_alone(bronze):
+    header = "-- first; \n" + "-- more\n" * 60
+    assert rows(run_sql(bronze, header + "SELECT name FROM sensors")) == [("first",)]
+
+
 def test_a_model_can_only_be_a_query(bronze):
     with pytest.raises(Exception, match="PARSE_SYNTAX_ERROR"):
         run_sql(bronze, "DROP TABLE sensors")
