@@ -6,7 +6,6 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from airshed.schemas import TABLES
@@ -16,7 +15,7 @@ def open_duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection in which every exported table is there under its name."""
     connection = duckdb.connect()
     for name in TABLES:
-        connection.from_arrow(pq.read_table(f"{data_dir}/{name}.parquet")).create(name)
+        connection.read_parquet(f"{data_dir}/{name}.parquet").create(name)
     return connection
 
 
