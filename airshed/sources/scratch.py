@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,14 +69,34 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(str(folder))
 
 
+class ScratchScope:
+    """A block of work whose scratch tables are removed when it ends."""
+
+    def __init__(self) -> None:
+        self._enclosing = _scope.get()
+
+    def outside(self) -> AbstractContextManager[None]:
+        """Let the tables made in this inner block outlive the scope, as its results must."""
+        return _collecting(self._enclosing)
+
+
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[ScratchScope]:
     """Remove the scratch tables that are made inside this block when it ends."""
+    scope = ScratchScope()
     made: list[_ScratchFolder] = []
+    try:
+        with _collecting(made):
+            yield scope
+    finally:
+        for folder in made:
+            folder.remove()
+
+
+@contextmanager
+def _collecting(made: list[_ScratchFolder] | None) -> Iterator[None]:
     token = _scope.set(made)
     try:
         yield
     finally:
         _scope.reset(token)
-        for folder in made:
-            folder.remove()

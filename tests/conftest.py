@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from airshed.operators.skew import ROWS_PER_TASK_SETTING
-from airshed.session import build_session
+from airshed.session import build_session, settings
 from airshed.sources.tables import Layer
-from tests.building import Make, settings
+from tests.building import Make
 
 
 @pytest.fixture(scope="session")

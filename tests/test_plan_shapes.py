@@ -12,7 +12,7 @@ from airshed.operators.readings import logged_pm25, newest_readings
 from airshed.plans import audits, geography, places, sensors
 from airshed.plans.setting import WINDOW
 from airshed.sources.dataset import Dataset
-from tests.building import settings
+from airshed.session import settings
 
 
 @pytest.fixture

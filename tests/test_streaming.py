@@ -8,6 +8,7 @@ from pathlib import Path
 
 from airshed.jobs.merges import UNKEYED_READINGS
 from airshed.schemas import MEASUREMENTS, TABLES
+from airshed.session import settings
 from airshed.streaming import conditions, delivery, readings
 from airshed.streaming.running import drain, first_arrivals, for_each_batch, read_inbox, replay
 from tests.building import (
@@ -20,7 +21,6 @@ from tests.building import (
     record,
     response,
     sent_reading,
-    settings,
 )
 from tests.comparing import rows
 
