@@ -179,8 +179,8 @@ def collect_spans(found: Iterable[DataFrame]) -> DataFrame:
 def unpack_spans(packed: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, start and stop of the maximal runs that each row's collected spans cover."""
     values, offsets = arrays.flat_lists(packed)
-    rows = arrays.owners_of(offsets) << 32
-    starts, stops = arrays.merge_spans(rows + (values >> 32), rows + values % 2**32)
+    starts = (arrays.owners_of(offsets) << 32) + (values >> 32)
+    starts, stops = arrays.merge_spans(starts, starts + values % 2**32)
     return starts >> 32, starts % 2**32, stops % 2**32
 
 
@@ -200,7 +200,8 @@ def without_bytes(
 
 
 def _spans_by_document(spans: DataFrame) -> DataFrame:
-    packed = F.shiftleft(F.col("start").cast("long"), 32) + F.col("stop")
+    # With the stop in place of the length, the JVM would hash most spans of a text alike.
+    packed = F.shiftleft(F.col("start").cast("long"), 32) + (F.col("stop") - F.col("start"))
     return spans.groupBy(*DOCUMENT).agg(F.collect_set(packed).alias("spans"))
 
 
