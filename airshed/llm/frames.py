@@ -18,7 +18,11 @@ from airshed.sources.scratch import materialize, scratch_scope
 # The hash of the text tells documents apart whose ids are equal or null.
 DOCUMENT = ["doc_id", "version"]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Splitters are long here and their sample is gathered in one place, so it is kept thin.
+    "spark.sql.execution.rangeExchange.sampleSizePerPartition": "20",
+}
 
 T = TypeVar("T")
 
@@ -74,7 +78,7 @@ def settle(rows: DataFrame) -> DataFrame:
     Spark would otherwise keep those files, each as large as the corpus, until the next garbage
     collection.
     """
-    with settings(rows.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
+    with settings(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows)
 
 

@@ -7,9 +7,9 @@ agree up to the windows' end and the bytes before them agree back to their start
 prefixes of neighbours in both orders tell.
 
 A frequent passage is spread over as many buckets as it needs. A window can have an equal in another
-bucket only if its suffix agrees with the bucket's first or last one. Such windows are sorted again
-with denser anchors, and at last with one at every byte, where it is enough to compare the two
-strings at each boundary.
+bucket only if its suffix agrees with the bucket's first or last one. Such windows mostly differ in
+what comes before the passage, so they are sorted again, backwards. The few that remain are sorted
+with an anchor at every byte, where it is enough to compare the two strings at each boundary.
 """
 
 from __future__ import annotations
@@ -69,29 +69,36 @@ def remove_repeated_bytes(
 
 
 def _repeated_spans(docs: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
-    leads = sorted({max(length // 4, 1), length - length // 16, length})
-    rounds = [Winnowing(Bytes, length, lead) for lead in leads]
-    pieces = frames.settle_result(lambda: suspect_pieces(docs, rounds[0]))
-    spans = []
-    for winnowing in rounds:
-        size = passage_bytes(pieces, winnowing)
-        suffix = F.substr("piece", (F.col("anchor") - F.col("start") + 1).cast("int"))
-        buckets = (
-            passages(pieces, winnowing)
-            .drop("seed")
-            .withColumn("origin", F.spark_partition_id())
-            .repartitionByRange(
-                frames.task_count(docs.sparkSession, size, bucket_bytes),
-                *[suffix, *frames.DOCUMENT, "start", "origin"],
-            )
-        )
-        found = frames.settle(buckets.mapInArrow(partial(_sort_bucket, length), FINDINGS))
-        spans.append(found.where(F.col("piece").isNull()))
-        pieces = found.where(F.col("piece").isNotNull())
+    lead, is_span = max(length // 4, 1), F.col("piece").isNull()
+    sparse, denser, full = (Winnowing(Bytes, length, n) for n in (lead, length - lead + 1, length))
+    pieces = frames.settle_result(lambda: suspect_pieces(docs, sparse))
+    forwards = _sort_suffixes(pieces, sparse, bucket_bytes)
+    backwards = _mirrored(_sort_suffixes(_mirrored(forwards.where(~is_span)), denser, bucket_bytes))
+    rest = _sort_suffixes(backwards.where(~is_span), full, bucket_bytes)
 
     # What is left are the first and the last window of each bucket.
-    boundaries = pieces.withColumn("sides", F.count("*").over(Window.partitionBy("piece")))
-    return collect_spans([*spans, boundaries.where(F.col("sides") > 1)])
+    sides = F.count("*").over(Window.partitionBy("piece"))
+    across = rest.where(~is_span).withColumn("sides", sides).where(F.col("sides") > 1)
+    return collect_spans([across, *(found.where(is_span) for found in (forwards, backwards, rest))])
+
+
+def _sort_suffixes(pieces: DataFrame, winnowing: Winnowing, bucket_bytes: int) -> DataFrame:
+    """The findings of one distributed sort of the pieces' anchored suffixes."""
+    count = frames.task_count(pieces.sparkSession, passage_bytes(pieces, winnowing), bucket_bytes)
+    suffix = F.substr("piece", (F.col("anchor") - F.col("start") + 1).cast("int"))
+    return frames.settle(
+        passages(pieces, winnowing)
+        .drop("seed")
+        .withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(count, suffix, *frames.DOCUMENT, "start", "origin")
+        .mapInArrow(partial(_sort_bucket, winnowing.window), FINDINGS)
+    )
+
+
+def _mirrored(found: DataFrame) -> DataFrame:
+    """Findings read backwards, at negative positions. Doing this twice changes nothing."""
+    piece = F.encode(F.reverse(F.decode("piece", "ISO-8859-1")), "ISO-8859-1")
+    return found.withColumns({"start": -F.col("stop"), "stop": -F.col("start"), "piece": piece})
 
 
 def _sort_bucket(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
