@@ -83,19 +83,12 @@ def decode(rows: DataFrame, table: PieceTable) -> DataFrame:
     ids give the empty text. Null, control and out-of-range ids add nothing, and bytes that are no
     valid UTF-8 become U+FFFD.
     """
-    surfaces = Shared(rows.sparkSession, pa.array([b"", *table.surfaces, b""], pa.binary()))
+    pieces = Shared(rows.sparkSession, table)
 
     @F.arrow_udf("binary")
     def spell(lists: pa.Array) -> pa.Array:
-        spelled, lengths = [], pc.list_value_length(lists).fill_null(0).to_numpy()
-        for part in arrays.portions(lengths, _CHUNK_BYTES):
-            ids = lists[part].flatten().fill_null(-1).to_numpy()
-            chosen = surfaces.value.take(np.clip(ids, -1, len(surfaces.value) - 2) + 1)
-            data, offsets = arrays.flat_bytes(chosen)
-            spelled.append(arrays.binaries(data, offsets[arrays.offsets_of(lengths[part])]))
-        texts = pa.concat_arrays(spelled)
-        unspaced = pc.binary_replace_slice(texts, 0, 1, b"")
-        return pc.if_else(pc.starts_with(texts, " "), unspaced, texts)
+        parts = arrays.portions(pc.list_value_length(lists).fill_null(0).to_numpy(), _CHUNK_BYTES)
+        return pa.concat_arrays([pieces.value.spell(lists[part]) for part in parts])
 
     text = F.make_valid_utf8(spell(F.col("row.ids").cast("array<int>")).cast("string"))
     return frames.unboxed(rows.select(frames.boxed(rows.columns)), {"text": text})
