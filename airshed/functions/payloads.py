@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,24 +12,30 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
-_VERDICT = "complete boolean, error string"
+
+# No text can contain this name, so none can imitate the envelope that is built from it.
+_MARK = f"document_{uuid.uuid4().hex}"
 
 
 def parse_document(text: Column, data_type: str) -> Column:
-    """Parse text that is exactly one well-formed JSON value; anything else gives null.
+    """Parse text that is exactly one well-formed JSON value, as a struct or a variant.
 
-    Spark's parser ignores whatever follows the first value and may return the beginning of a
-    broken one. The text is therefore put in an envelope whose last field is only reached if
-    nothing is missing or left over. A field of another type than declared just becomes null; only
-    such documents are read a second time, to tell them from broken ones.
+    Anything else gives null. Spark's parser ignores whatever follows the first value and may return
+    the beginning of a broken one. The text is therefore put in a list before a closing mark, which
+    is the list's second entry only if nothing is missing or left over. A field of another type than
+    declared just becomes null; only such documents are read again, to tell them from broken ones.
     """
-    envelope = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"document {data_type}, {_VERDICT}", _STRICT)
-    well_formed = F.from_json(envelope, _VERDICT, _STRICT)["error"].isNull()
+    is_variant = data_type == "variant"
+    entry_type = data_type.replace("struct<", f"struct<{_MARK}: boolean, ", 1)
+    envelope = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
+    parsed = F.from_json(envelope, f"{_MARK} array<{entry_type}>, error string", _STRICT)
+    well_formed = F.from_json(envelope, "unread boolean, error string", _STRICT)["error"].isNull()
 
     def document(result: Column) -> Column:
-        sound = result["complete"] & (result["error"].isNull() | well_formed)
-        return F.when(sound, result["document"])
+        first, second = F.get(result[_MARK], 0), F.get(result[_MARK], 1)
+        closed = F.try_variant_get(second, f"$.{_MARK}", "boolean") if is_variant else second[_MARK]
+        sound = closed & (result["error"].isNull() | well_formed)
+        return F.when(sound, first if is_variant else first.dropFields(_MARK))
 
     return F.transform(F.array(parsed), document)[0]
 

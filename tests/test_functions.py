@@ -128,6 +128,26 @@ def test_only_one_whole_json_value_is_a_document(make):
     assert parsed == [None] * len(broken) + [{"a": 1}, {"a": 1}, {"a": None}, {"a": None}]
 
 
+@pytest.mark.parametrize("data_type", ["struct<a: int, b: array<struct<c: string>>>", "variant"])
+def test_cut_off_documents_and_tails_are_judged_as_by_pythons_parser(make, data_type):
+    # The damage is made up for the test.
+    chance = random.Random(8)
+    sound = ['{"a":1,"b":[{"c":"x]},"},{}]}', '{"a":"text","b":7,"d":[[1],{"e":null}]}', "{}"]
+    scraps = [*',:[]{}" 1', ',"meta":{}', ',"complete":true}', '],"x":[', ",null", "<html>", *sound]
+    texts = [text[:cut] for text in sound for cut in range(len(text) + 1)]
+    for text in chance.choices(texts + sound * 20, k=3000):
+        texts.append(text + "".join(chance.choices(scraps, k=chance.randint(1, 3))))
+
+    def is_accepted(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), object if data_type == "variant" else dict)
+        except ValueError:
+            return False
+
+    accepted = evaluate(make, "string", texts, payloads.parse_document(x(), data_type).isNotNull())
+    assert dict(zip(texts, accepted, strict=True)) == {text: is_accepted(text) for text in texts}
+
+
 def test_sensor_lists_are_cleaned_entry_by_entry(make):
     entries = [{"id": 7, "name": "µ\n", "more": 1}, {"name": "x"}, "spare", {"id": None}, [3]]
     entries += [{"id": 0}, None, {"id": 7, "name": "again"}, {"id": 2**62}]
