@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import math
 import random
-from contextlib import suppress
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -96,15 +94,24 @@ def test_newest_keeps_one_row_of_many_copies(make):
 
 
 def test_results_survive_the_loss_of_some_shuffle_output(spark, make, skewed):
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, holder = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+
+    def outputs_by_shuffle() -> dict[int, int]:
+        shuffles = map(int, tracker.shuffleStatuses().keys().mkString(" ").split())
+        return {shuffle: tracker.getNumAvailableOutputs(shuffle) for shuffle in shuffles}
+
     lookup = make.frame("key string, label int", [("hot", 1), ("k1", 2)])
     joined = salted_join(skewed.repartition(5), lookup, ["key"], "left")
     result = scan(joined, ["key"], ["n"], Running(sum_before={"before": "label"}))
+    earlier = outputs_by_shuffle()
     first = rows(result)
+    own = {n: count for n, count in outputs_by_shuffle().items() if count and n not in earlier}
+    assert own
 
-    # Forget the first task's output of every shuffle, as if its executor had been lost.
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    tracker, holder = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
-    for shuffle in tracker.shuffleStatuses().keys().mkString(" ").split():
-        with suppress(Py4JJavaError):
-            tracker.unregisterMapOutput(int(shuffle), 0, holder)
+    # Forget the first task's output of each, as if its executor had been lost.
+    for shuffle, count in own.items():
+        tracker.unregisterMapOutput(shuffle, 0, holder)
+        assert tracker.getNumAvailableOutputs(shuffle) == count - 1
     assert rows(result) == first
+    assert any(tracker.getNumAvailableOutputs(shuffle) == count for shuffle, count in own.items())
