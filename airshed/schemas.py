@@ -15,9 +15,9 @@ class TableSpec:
     Attributes:
         columns: Column names and types, as Spark DDL.
         key: Columns that must be filled and unique together. Empty for a table without a key.
-        month_column: A date or time-text column whose month partitions the table. In a keyed
-            table it is part of the key, so that a row never changes partition.
-        sort_by: Order of the rows within each file, nulls last.
+        month_column: A date, timestamp or time-text column whose month partitions the table. In a
+            keyed table it is part of the key, so that a row never changes partition.
+        sort_by: Order of the rows within each file, nulls last; by default the first key column.
     """
 
     columns: str

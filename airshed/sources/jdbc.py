@@ -8,6 +8,7 @@ load changes nothing. The database must allow DDL in a transaction, as PostgreSQ
 from __future__ import annotations
 
 import itertools
+import json
 import logging
 import math
 import threading
@@ -22,10 +23,13 @@ from pyspark.sql.types import StructField
 
 from airshed.schemas import TableSpec
 from airshed.sources.loading import (
+    Audit,
     Conflict,
     KeyConflictError,
     LoadMethod,
+    Progress,
     conform,
+    last_per_key,
     require_valid_key,
     spec_for_load,
 )
@@ -80,6 +84,8 @@ DIALECTS = {
 }
 
 _TABLES = ("TABLE", "PARTITIONED TABLE")
+_LOADS = "airshed_loads"
+_LOADS_SPEC = TableSpec("name string, progress string", key=("name", "progress"))
 _ROWS_PER_CALL = 10_000
 _UPLOAD_ATTEMPTS = 3
 
@@ -116,7 +122,7 @@ class Database:
     def table_names(self) -> list[str]:
         """Names of the schema's tables."""
         with self.transaction() as session:
-            return session.table_names(self.schema)
+            return [name for name in session.table_names(self.schema) if name != _LOADS]
 
     def spec(self, name: str) -> TableSpec:
         """Columns and primary key of a table, reflected from the database."""
@@ -203,6 +209,11 @@ class Transaction:
         entries = _rows(cursor, "TABLE_SCHEM", "TABLE_TYPE", "TABLE_NAME")
         return sorted(name for owner, kind, name in entries if owner == schema and kind in _TABLES)
 
+    def create_schema(self, schema: str) -> None:
+        """Create a schema, unless it exists."""
+        if (schema,) not in _rows(self.connection.getMetaData().getSchemas(), "TABLE_SCHEM"):
+            self.execute(f"CREATE SCHEMA {_quoted(schema)}")
+
     def primary_key(self, schema: str, table: str) -> tuple[str, ...]:
         """The columns of a table's primary key, in order."""
         cursor = self.connection.getMetaData().getPrimaryKeys(None, schema, table)
@@ -222,9 +233,19 @@ class DatabaseTable:
         return self.name in self.database.table_names()
 
     def read(self) -> DataFrame:
-        """All rows."""
+        """All rows; none if the table is declared but not created yet."""
+        if self.declared and not self.exists():
+            return self.database.spark.range(0).select().to(self.declared.schema)
         return self.database.read(self.name)
 
+    def progress(self) -> Progress:
+        """What the latest load noted, if there was one."""
+        with self.database.transaction() as session:
+            if _LOADS not in session.table_names(self.database.schema):
+                return None
+            noted = session.first(f'SELECT "progress" {self._own_progress}')
+        return json.loads(noted[0]) if noted else None
+
     def create(self) -> None:
         """Create the table empty, with its declared columns and key, unless it exists."""
         if not self.exists():
@@ -232,29 +253,46 @@ class DatabaseTable:
                 self._define(session, self.declared)
                 self._add_key(session, self.declared.key)
 
+    def drop(self) -> None:
+        """Drop the table, if it exists."""
+        if self.exists():
+            with self.database.transaction() as session:
+                session.execute(f"DROP TABLE {self._sql_name}")
+                self._note(session, None)
+
     def load(
         self,
         rows: DataFrame,
         method: str = LoadMethod.UPSERT,
         *,
+        order_by: Sequence[str] = (),
         check_key: bool = True,
         skip_empty: bool = False,
+        audit: Audit | None = None,
+        progress: Progress = None,
     ) -> None:
-        """Insert, overwrite or upsert a batch in one transaction, creating the table if needed."""
+        """Insert, overwrite or upsert a batch in one transaction, creating the table if needed.
+
+        The options are those of a Parquet table. The same transaction notes any ``progress`` in
+        the schema's table ``airshed_loads``.
+        """
         method = LoadMethod.parse(method)
         stored = self.database.spec(self.name) if self.exists() else None
         spec = spec_for_load(rows, method, self.declared, stored)
         work = self.database.table(f"airshed_work_{uuid.uuid4().hex}")
         try:
             with scratch_scope():
-                batch = materialize(conform(rows, spec))
+                batch = materialize(conform(last_per_key(rows, spec, order_by), spec))
                 if skip_empty and stored and batch.isEmpty():
                     log.warning("the batch for %s is empty, so it is left as it was", self.name)
                     return
                 if spec.key and check_key:
                     require_valid_key(batch, spec.key)
+                if audit:
+                    audit(batch)
                 work._upload(batch, spec)
             with self.database.transaction() as session:
+                self._note(session, progress)
                 if stored and method is not LoadMethod.OVERWRITE:
                     self._merge(session, work, spec.key, method)
                     return
@@ -263,13 +301,28 @@ class DatabaseTable:
                 rename = self.database.dialect.rename
                 session.execute(rename.format(old=work._sql_name, new=_quoted(self.name)))
         finally:
-            work._drop()
+            work.drop()
 
     @property
     def _sql_name(self) -> str:
         return self.database.qualified(self.name)
 
+    @property
+    def _own_progress(self) -> str:
+        return f'FROM {self.database.qualified(_LOADS)} WHERE "name" = {_literal(self.name)}'
+
+    def _note(self, session: Transaction, progress: Progress) -> None:
+        loads = self.database.table(_LOADS)
+        if _LOADS in session.table_names(self.database.schema):
+            session.execute(f"DELETE {self._own_progress}")
+        elif progress is not None:
+            loads._define(session, _LOADS_SPEC)
+        if progress is not None:
+            values = ", ".join(map(_literal, [self.name, json.dumps(progress)]))
+            session.execute(f"INSERT INTO {loads._sql_name} VALUES ({values})")
+
     def _define(self, session: Transaction, spec: TableSpec) -> None:
+        session.create_schema(self.database.schema)
         session.execute(f"CREATE TABLE {self._sql_name} ({self.database.dialect.columns(spec)})")
 
     def _add_key(self, session: Transaction, key: Sequence[str]) -> None:
@@ -277,11 +330,6 @@ class DatabaseTable:
             columns = ", ".join(map(_quoted, key))
             session.execute(f"ALTER TABLE {self._sql_name} ADD PRIMARY KEY ({columns})")
 
-    def _drop(self) -> None:
-        if self.exists():
-            with self.database.transaction() as session:
-                session.execute(f"DROP TABLE {self._sql_name}")
-
     def _upload(self, batch: DataFrame, spec: TableSpec) -> None:
         """Create this work table with each row of the batch exactly once.
 
@@ -298,7 +346,7 @@ class DatabaseTable:
                 if session.first(f"SELECT COUNT(*) FROM {self._sql_name}") == (expected,):
                     self._add_key(session, spec.key)
                     return
-            self._drop()
+            self.drop()
         raise RuntimeError(f"the batch did not arrive exactly once in {_UPLOAD_ATTEMPTS} uploads")
 
     def _merge(

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from enum import StrEnum
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.operators.ordered import newest
 from airshed.schemas import TableSpec
 
+# Looks at a written batch before it takes effect, and raises to stop the load.
+Audit = Callable[[DataFrame], None]
+
+# What a writer notes together with a load, to know after a restart how far it had got.
+Progress = int | str | None
+
 
 class Choice(StrEnum):
     """A configuration value that may be written in any letter case."""
@@ -71,6 +78,13 @@ def conform(batch: DataFrame, spec: TableSpec) -> DataFrame:
     return batch.to(spec.schema)
 
 
+def last_per_key(batch: DataFrame, spec: TableSpec, order_by: Sequence[str]) -> DataFrame:
+    """Of the rows that share a key, the last in the order of some columns; all, without any."""
+    if order_by and not spec.key:
+        raise ValueError("a row order needs a table that has a key")
+    return newest(batch, spec.key, order_by) if order_by else batch
+
+
 def require_valid_key(batch: DataFrame, key: Sequence[str]) -> None:
     """Raise :class:`KeyConflictError` unless the key is filled and unique in ``batch``."""
     unfilled = F.array_contains(F.array(*[F.col(name).isNull() for name in key]), True)

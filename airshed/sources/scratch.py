@@ -13,22 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.sources.files import SharedPath
 
 
-class _ScratchFolder(SharedPath):
+class OwnFolder(SharedPath):
     """A folder under a fresh random name. These are the only paths that the library removes."""
 
-    def __init__(self, spark: SparkSession) -> None:
-        super().__init__(spark, new_folder(spark, "scratch"))
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
 
     def remove(self) -> None:
+        """Remove the folder and all that was written to it."""
         system, path = self._resolve()
         system.delete(path, True)
 
     def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends."""
         system, path = self._resolve()
         system.deleteOnExit(path)
 
 
-_scope: ContextVar[list[_ScratchFolder] | None] = ContextVar("scratch_scope", default=None)
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -59,7 +62,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     at the end of the enclosing :func:`scratch_scope`, or else when the application ends.
     """
     spark = spark or rows.sparkSession
-    folder = _ScratchFolder(spark)
+    folder = OwnFolder(spark, shared_root(spark), "airshed-scratch-")
     rows.write.parquet(str(folder))
     made_in_scope = _scope.get()
     if made_in_scope is None:
@@ -84,7 +87,7 @@ class ScratchScope:
 def scratch_scope() -> Iterator[ScratchScope]:
     """Remove the scratch tables that are made inside this block when it ends."""
     scope = ScratchScope()
-    made: list[_ScratchFolder] = []
+    made: list[OwnFolder] = []
     try:
         with _collecting(made):
             yield scope
@@ -94,7 +97,7 @@ def scratch_scope() -> Iterator[ScratchScope]:
 
 
 @contextmanager
-def _collecting(made: list[_ScratchFolder] | None) -> Iterator[None]:
+def _collecting(made: list[OwnFolder] | None) -> Iterator[None]:
     token = _scope.set(made)
     try:
         yield

@@ -1,45 +1,47 @@
 """Keyed Parquet tables that are loaded by write, audit, publish.
 
 Spark writes every load to a new folder. The written rows are checked, and only then does a small
-numbered JSON file name the folders that make up the table. A load that fails or is killed at any
-point therefore leaves the table as it was, and readers never see half a load. Nothing is changed
-in place, and one writer at a time is assumed.
+numbered JSON file name the folders and files that make up the table. A load that fails or is killed
+at any point therefore leaves the table as it was, and readers never see half a load. Changing a row
+means writing its file anew, so a read is always a plain scan. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-import uuid
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, replace
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
+from airshed.functions.times import clock_of
 from airshed.schemas import TableSpec
 from airshed.sources.files import SharedPath, leaves_cores_idle
 from airshed.sources.loading import (
+    Audit,
     LoadMethod,
+    Progress,
     conform,
+    last_per_key,
     require_new_keys,
     require_valid_key,
     spec_for_load,
 )
+from airshed.sources.scratch import OwnFolder
 
-# Looks at a written batch before it takes effect, and raises to stop the load.
-Audit = Callable[[DataFrame], None]
-
-# Folders relative to the table's own, each holding rows of one month.
-Folders = tuple[str, ...]
+# Folders or single files, relative to the table's own folder. Each holds rows of one month.
+Parts = tuple[str, ...]
 
 # Months as numbers like 202407; None stands for the whole table.
 Months = Collection[int | None] | None
 
-# A month is rewritten once its patches reach this share of its size.
-MAX_PATCH_SHARE = 0.2
-
 _VERSIONS = "_versions"
+_LOAD = "load-"
 _MONTH = "partition_month"
 
 log = logging.getLogger(__name__)
@@ -52,70 +54,108 @@ class Version:
     Attributes:
         number: Counts the table's loads from 1.
         spec: Columns, key and layout.
-        folders: Where the bulk of the rows is.
-        patches: Where upserted rows are that stand in for those with the same key in ``folders``.
+        parts: Where the rows are.
         progress: How far the writer had got in its own input, published together with the rows.
+        dropped: Whether this marks the table's end.
     """
 
     number: int
     spec: TableSpec
-    folders: Folders = ()
-    patches: Folders = ()
-    progress: int | None = None
+    parts: Parts = ()
+    progress: Progress = None
+    dropped: bool = False
+
+    def split(self, months: Months) -> tuple[Parts, Version]:
+        """The parts within some months, and this state without them."""
+        rest = () if months is None else tuple(p for p in self.parts if _month_of(p) not in months)
+        inside = tuple(p for p in self.parts if months is None or _month_of(p) in months)
+        return inside, replace(self, parts=rest)
 
-    def split(self, months: Months) -> tuple[Version, Version]:
-        """The part of the table within some months, and the rest."""
+    def plus(self, parts: Parts) -> Version:
+        """This state with more parts."""
+        return replace(self, parts=self.parts + parts)
 
-        def part(inside: bool) -> Version:
-            folders, patches = (
-                tuple(f for f in group if (months is None or _month_of(f) in months) == inside)
-                for group in (self.folders, self.patches)
-            )
-            return replace(self, folders=folders, patches=patches)
 
-        return part(True), part(False)
+@dataclass
+class Retention:
+    """Lets a long-running job, such as a stream, remove the loads that it has itself replaced.
+
+    Only folders that were written under this very object are removed, and only once the last
+    ``versions`` states of their table have done without them. Queries must end within that time.
+    """
 
-    def plus(self, folders: Folders = (), patches: Folders = ()) -> Version:
-        """This state with more folders."""
-        return replace(self, folders=self.folders + folders, patches=self.patches + patches)
+    versions: int = 10
+    _written: dict[str, dict[str, tuple[OwnFolder, int]]] = field(default_factory=dict, repr=False)
+
+    def __post_init__(self) -> None:
+        if self.versions < 1:
+            raise ValueError("at least the current version must be kept")
+
+    def note(self, table: SharedPath, folder: OwnFolder, number: int) -> None:
+        """Take charge of a folder that was written for version ``number``."""
+        self._written.setdefault(str(table), {})[folder.name] = (folder, number)
+
+    def apply(self, table: SharedPath, published: Version) -> None:
+        """Remove what has been unused for long enough, now that there is a new version."""
+        used = {part.partition("/")[0] for part in published.parts}
+        written = self._written.get(str(table), {})
+        for name, (folder, last_used) in list(written.items()):
+            if name in used:
+                written[name] = (folder, published.number)
+            elif published.number - last_used >= self.versions:
+                folder.remove()
+                del written[name]
 
 
 class Table:
     """A table in a folder. Without a declared ``spec`` it uses the one it was stored with."""
 
-    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        spec: TableSpec | None = None,
+        retention: Retention | None = None,
+    ) -> None:
         self.spark = spark
         self.folder = SharedPath(spark, folder)
         self._declared = spec
+        self._retention = retention
+        self._seen: Version | None = None
 
     def version(self) -> Version | None:
         """The latest published state, or ``None`` if the table doesn't exist."""
-        latest = (self.folder / _VERSIONS).last_name("[0-9]*.json")
-        if latest is None:
-            return None
-        text = (self.folder / _VERSIONS / latest).read_text()
-        fields = json.loads(text, object_hook=_with_tuples)
-        return Version(**{**fields, "spec": TableSpec(**fields["spec"])})
+        latest = self._latest()
+        return None if latest is None or latest.dropped else latest
 
     def exists(self) -> bool:
         """Whether the table has been created or loaded."""
         return self.version() is not None
 
+    def progress(self) -> Progress:
+        """What the latest load noted, if there was one."""
+        version = self.version()
+        return version.progress if version else None
+
     def spec(self) -> TableSpec:
         """Columns, key and layout of the table."""
         return self._current().spec
 
     def read(self, months: Months = None) -> DataFrame:
         """The rows as of now, which later loads don't disturb; only some months, if given."""
-        wanted, _ = self._current().split(months)
-        return self._rows(wanted)
+        current = self._current()
+        return self._scan(current.spec, current.split(months)[0])
+
+    def months(self) -> list[int | None]:
+        """The months that the table has files for, in order."""
+        return sorted({_month_of(part) for part in self._current().parts})
 
     def months_of(self, rows: DataFrame) -> Months:
         """The months that ``rows`` belong to, or ``None`` if the table is not split in months."""
-        column = self.spec().month_column
-        if column is None:
+        spec = self.spec()
+        if spec.month_column is None:
             return None
-        return {month for (month,) in rows.select(_month(column)).distinct().collect()}
+        return {month for (month,) in rows.select(_month(spec)).distinct().collect()}
 
     def matching(self, batch: DataFrame) -> DataFrame:
         """The stored rows that share their key with a row of ``batch``.
@@ -126,19 +166,24 @@ class Table:
 
     def create(self) -> None:
         """Create the table empty, with its declared columns and key, unless it exists."""
-        current = self._current()
-        if current.number == 0:
-            self._publish(current)
+        if not self.exists():
+            self._publish(self._current())
+
+    def drop(self) -> None:
+        """End the table, if it exists. Its files join the :meth:`unused_folders`."""
+        if version := self.version():
+            self._publish(replace(version, parts=(), dropped=True))
 
     def load(
         self,
         rows: DataFrame,
         method: str = LoadMethod.UPSERT,
         *,
+        order_by: Sequence[str] = (),
         check_key: bool = True,
         skip_empty: bool = False,
         audit: Audit | None = None,
-        progress: int | None = None,
+        progress: Progress = None,
     ) -> None:
         """Load a batch, all or nothing, creating the table if needed.
 
@@ -148,6 +193,8 @@ class Table:
         Args:
             rows: The batch. Columns are matched by name.
             method: A :class:`LoadMethod`, in any letter case.
+            order_by: Columns of the batch by which a repeated key's last row wins. Without them,
+                a repeated key refuses the load.
             check_key: Turn off only when the batch's key is already known to be valid.
             skip_empty: Leave an existing table as it is if the batch has no rows.
             audit: A further check of the written batch.
@@ -156,12 +203,12 @@ class Table:
         method = LoadMethod.parse(method)
         stored = self.version()
         spec = spec_for_load(rows, method, self._declared, stored.spec if stored else None)
-        if stored is None or method is LoadMethod.OVERWRITE:
-            stored = Version(stored.number if stored else 0, spec)
+        state = stored if stored and method is not LoadMethod.OVERWRITE else self._emptied(spec)
 
-        added = self._write(rows, spec, regroup=bool(stored.folders) or leaves_cores_idle(rows))
+        rows = last_per_key(rows, spec, order_by)
+        added = self._write(rows, state, regroup=bool(state.parts) or leaves_cores_idle(rows))
         batch = self._scan(spec, added)
-        if skip_empty and stored.number > 0 and batch.isEmpty():
+        if skip_empty and stored and batch.isEmpty():
             log.warning("the batch for %s is empty, so the table is left as it was", self.folder)
             return
         if spec.key and check_key:
@@ -169,136 +216,156 @@ class Table:
         if audit:
             audit(batch)
 
-        touched, _ = stored.split({_month_of(folder) for folder in added})
-        if touched.folders and method is LoadMethod.UPSERT:
-            self._publish(self._upserted(stored, added), progress)
-            return
-        if touched.folders and spec.key:
-            require_new_keys(batch, self._rows(touched), spec.key)
-        self._publish(stored.plus(added), progress)
+        months = {_month_of(part) for part in added}
+        if method is LoadMethod.UPSERT:
+            state = self._without_keys(state, months, batch)
+        elif spec.key and (touched := state.split(months)[0]):
+            require_new_keys(batch, self._scan(spec, touched), spec.key)
+        self._publish(state.plus(added), progress)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the table by ``rows`` and return it as read back."""
         self.load(rows, LoadMethod.OVERWRITE)
         return self.read()
 
-    def rewrite(self, rows: DataFrame, months: Months = None, progress: int | None = None) -> None:
+    def rewrite(self, rows: DataFrame, months: Months = None, progress: Progress = None) -> None:
         """Replace some months, or all rows, by ``rows``, which may be derived from them.
 
         The caller answers for the key, and for ``rows`` lying within ``months``.
         """
         _, kept = self._current().split(months)
-        self._publish(kept.plus(self._write(rows, kept.spec)), progress)
+        self._publish(kept.plus(self._write(rows, kept)), progress)
+
+    def swap(self, old_keys: DataFrame, new_rows: DataFrame, progress: Progress = None) -> None:
+        """Drop the rows with some keys and add others, in one step. The caller checks the key."""
+        state = self._without_keys(self._current(), self.months_of(old_keys), old_keys)
+        self._publish(state.plus(self._write(new_rows, state, regroup=True)), progress)
 
     def delete(self, condition: Column) -> None:
-        """Drop the rows for which ``condition`` is true, rewriting only their months."""
-        months = self.months_of(self.read().where(condition))
-        if months is None or months:
-            self.rewrite(self.read(months).where(~condition.eqNullSafe(True)), months)
+        """Drop the rows for which ``condition`` is true, rewriting only their files."""
+
+        def select(rows: DataFrame, doomed: bool) -> DataFrame:
+            return rows.where(condition if doomed else ~condition.eqNullSafe(True))
+
+        self._publish(self._without(self._current(), None, select))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed loads, for the operator's own retention job.
 
         A load that is still running is listed too, and a running query may still read these.
         """
-        current = self._current()
-        used = {*current.folders, *current.patches}
-        loads = [name for name in self.folder.names() if name.startswith("load-")]
+        version = self.version()
+        used = {_folder_of(part) for part in (version.parts if version else ())}
+        loads = [name for name in self.folder.names() if name.startswith(_LOAD)]
         written = [folder for name in loads for folder in self._month_folders(name) or [name]]
         return [str(self.folder / folder) for folder in written if folder not in used]
 
-    def _upserted(self, stored: Version, added: Folders) -> Version:
-        """Merge a written batch into the table.
-
-        Late corrections reach nearly every month, so rewriting each touched month would mean
-        rewriting the table. A month that gets few rows keeps them as patches instead.
-        """
-        spec = stored.spec
-
-        def survivors(rows: DataFrame) -> Folders:
-            unmatched = rows.join(self._scan(spec, added), list(spec.key), "left_anti")
-            return self._write(unmatched, spec)
-
-        def is_patch(folder: str) -> bool:
-            month, _ = stored.split({_month_of(folder)})
-            patch_bytes = self._size((*month.patches, folder))
-            return patch_bytes < MAX_PATCH_SHARE * self._size(month.folders)
-
-        patches = tuple(filter(is_patch, added))
-        bulk = tuple(folder for folder in added if folder not in patches)
-        rewritten, others = stored.split({_month_of(folder) for folder in bulk})
-        patched, untouched = others.split({_month_of(folder) for folder in patches})
-        if rewritten.folders:
-            bulk += survivors(self._rows(rewritten))
-        if patched.patches:
-            patches += survivors(self._scan(spec, patched.patches))
-        return untouched.plus(patched.folders + bulk, patches)
+    def _without_keys(self, state: Version, months: Months, keys: DataFrame) -> Version:
+        def select(rows: DataFrame, doomed: bool) -> DataFrame:
+            return rows.join(keys, list(state.spec.key), "left_semi" if doomed else "left_anti")
+
+        return self._without(state, months, select)
+
+    def _without(
+        self, state: Version, months: Months, select: Callable[[DataFrame, bool], DataFrame]
+    ) -> Version:
+        """Copy on write: files that hold a doomed row give way to copies of their other rows."""
+        touched, rest = state.split(months)
+        if not touched:
+            return state
+        located = self._scan(state.spec, touched).withColumn("_file", F.col("_metadata.file_path"))
+        paths = select(located, True).select("_file").distinct().collect()
+        hit = {unquote(path[path.rindex(f"/{_LOAD}") + 1 :]) for (path,) in paths}
+        if not hit:
+            return state
+        opened = {_folder_of(file) for file in hit}
+        listed = (self._files_in(part) if part in opened else [part] for part in touched)
+        spared = tuple(part for parts in listed for part in parts if part not in hit)
+        survivors = select(self._scan(state.spec, tuple(sorted(hit))), False)
+        return rest.plus(spared + self._write(survivors, state))
+
+    def _latest(self) -> Version | None:
+        """Find the newest version by its number, without listing all those before it."""
+        known = self._seen.number if self._seen else 0
+        step = 1
+        while self._version_file(known + step).exists():
+            step *= 2
+        if step > 1:
+            unsure = range(known + step // 2 + 1, known + step)
+            present = bisect_left(unsure, True, key=lambda n: not self._version_file(n).exists())
+            text = self._version_file(unsure.start + present - 1).read_text()
+            fields = json.loads(text, object_hook=_with_tuples)
+            self._seen = Version(**{**fields, "spec": TableSpec(**fields["spec"])})
+        return self._seen
 
     def _current(self) -> Version:
         version = self.version()
         if version is None and self._declared is None:
             raise FileNotFoundError(f"there is no table at {self.folder}")
-        return version or Version(0, self._declared)
-
-    def _rows(self, version: Version) -> DataFrame:
-        spec = version.spec
-        patched, plain = version.split({_month_of(folder) for folder in version.patches})
-        rows = self._scan(spec, plain.folders + patched.patches)
-        if not patched.patches:
-            return rows
-        bulk, patches = self._scan(spec, patched.folders), self._scan(spec, patched.patches)
-        return rows.unionByName(bulk.join(patches, list(spec.key), "left_anti"))
-
-    def _scan(self, spec: TableSpec, folders: Folders) -> DataFrame:
-        if not folders:
+        return version or self._emptied(self._declared)
+
+    def _emptied(self, spec: TableSpec) -> Version:
+        return Version(self._seen.number if self._seen else 0, spec)
+
+    def _scan(self, spec: TableSpec, parts: Parts) -> DataFrame:
+        if not parts:
             return self.spark.range(0).limit(0).select().to(spec.schema)
-        paths = [str(self.folder / folder) for folder in folders]
+        paths = [str(self.folder / part) for part in parts]
         return self.spark.read.schema(spec.columns).parquet(*paths)
 
-    def _size(self, folders: Folders) -> int:
-        return sum((self.folder / folder).size() for folder in folders)
-
-    def _write(self, rows: DataFrame, spec: TableSpec, regroup: bool = False) -> Folders:
-        """Write rows to a new folder.
+    def _write(self, rows: DataFrame, state: Version, regroup: bool = False) -> Parts:
+        """Write rows to a new folder, each file in the declared order or else in key order.
 
         ``regroup`` shuffles the rows by month first. That is worth it for an increment, of which
         every task would otherwise leave a sliver in every month, but not for a bulk copy.
         """
-        name = f"load-{uuid.uuid4().hex}"
+        spec, folder = state.spec, OwnFolder(self.spark, str(self.folder), _LOAD)
         rows = conform(rows, spec)
         months = [_MONTH] if spec.month_column else []
         if months:
-            rows = rows.withColumn(_MONTH, _month(spec.month_column))
+            rows = rows.withColumn(_MONTH, _month(spec))
             rows = rows.hint("rebalance", _MONTH) if regroup else rows
-        if order := [*months, *map(F.asc_nulls_last, spec.sort_by)]:
+        if order := [*months, *map(F.asc_nulls_last, spec.sort_by or spec.key[:1])]:
             rows = rows.sortWithinPartitions(*order)
-        rows.write.parquet(str(self.folder / name), partitionBy=months or None)
-        return self._month_folders(name) if months else (name,)
+        rows.write.parquet(str(folder), partitionBy=months or None)
+        if self._retention:
+            self._retention.note(self.folder, folder, state.number + 1)
+        return self._month_folders(folder.name) if months else (folder.name,)
 
-    def _month_folders(self, load: str) -> Folders:
+    def _month_folders(self, load: str) -> Parts:
         entries = (self.folder / load).names()
         return tuple(f"{load}/{entry}" for entry in entries if entry.startswith(_MONTH))
 
-    def _publish(self, state: Version, progress: int | None = None) -> None:
+    def _files_in(self, folder: str) -> Parts:
+        entries = (self.folder / folder).names()
+        return tuple(f"{folder}/{entry}" for entry in entries if _is_file(entry))
+
+    def _version_file(self, number: int) -> SharedPath:
+        return self.folder / _VERSIONS / f"{number:012d}.json"
+
+    def _publish(self, state: Version, progress: Progress = None) -> None:
         version = replace(state, number=state.number + 1, progress=progress)
-        path = self.folder / _VERSIONS / f"{version.number:012d}.json"
-        path.create_text(json.dumps(asdict(version), indent=1))
+        self._version_file(version.number).create_text(json.dumps(asdict(version), indent=1))
+        self._seen = version
+        if self._retention:
+            self._retention.apply(self.folder, version)
 
 
 @dataclass(frozen=True)
 class Layer:
-    """A folder of tables, such as bronze or gold."""
+    """A folder of tables, such as bronze or gold. Without a ``retention`` nothing is removed."""
 
     spark: SparkSession
     folder: str
+    retention: Retention | None = None
 
     def table(self, name: str, spec: TableSpec | None = None) -> Table:
         """A handle on a table, which need not exist yet."""
-        return Table(self.spark, self._child(name), spec)
+        return Table(self.spark, self._child(name), spec, self.retention)
 
     def sublayer(self, name: str) -> Layer:
         """A namespace within this layer."""
-        return Layer(self.spark, self._child(name))
+        return replace(self, folder=self._child(name))
 
     def entries(self) -> list[str]:
         """Sorted names of the folders here that can be tables or namespaces."""
@@ -322,15 +389,26 @@ class Layer:
         return str(SharedPath(self.spark, self.folder) / name)
 
 
-def _month(column: str) -> Column:
-    day = F.col(column).try_cast("date")
+def _month(spec: TableSpec) -> Column:
+    moment = F.col(spec.month_column)
+    if spec.schema[spec.month_column].dataType == TimestampType():
+        moment = clock_of(moment)
+    day = moment.try_cast("date")
     return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
 
 
-def _month_of(folder: str) -> int | None:
-    _, _, month = folder.partition(f"/{_MONTH}=")
+def _month_of(part: str) -> int | None:
+    _, _, month = _folder_of(part).partition(f"/{_MONTH}=")
     return int(month) if month else None
 
 
+def _folder_of(part: str) -> str:
+    return part.rpartition("/")[0] if _is_file(part) else part
+
+
+def _is_file(part: str) -> bool:
+    return part.endswith(".parquet")
+
+
 def _with_tuples(fields: dict[str, object]) -> dict[str, object]:
     return {name: tuple(v) if isinstance(v, list) else v for name, v in fields.items()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from airshed.schemas import TableSpec
 from airshed.sources.loading import Conflict, KeyConflictError
 from airshed.sources.scratch import materialize, scratch_scope, shared_root
-from airshed.sources.tables import Table
+from airshed.sources.tables import Retention, Table
 from tests.building import day
 from tests.comparing import rows
 
@@ -47,24 +48,56 @@ def test_upsert_leaves_other_months_files_alone(table, batch):
     assert table.read({202403}).inputFiles() == march
 
 
-def test_a_few_corrections_do_not_rewrite_a_large_month(spark, layer, batch):
+def test_an_upsert_rewrites_only_the_files_of_matched_keys(spark, layer, batch, tiny_tasks, capsys):
     table = layer.table("notes", SPEC)
-    table.load(spark.range(20_000).withColumns({"start": F.lit(MARCH), "note": F.expr("uuid()")}))
+    ids = spark.range(20_000, numPartitions=4)
+    table.load(ids.withColumns({"start": F.lit(MARCH), "note": F.expr("uuid()")}))
     bulk = set(table.read().inputFiles())
 
     table.load(batch((1, MARCH, "first"), (2, MARCH, "kept"), (-1, MARCH, "new")))
     table.load(batch((1, MARCH, "second")))
-    assert bulk < set(table.read().inputFiles())
-    assert table.read().count() == 20_001
+    assert len(bulk & set(table.read().inputFiles())) == 3
+    table.load(batch((19_999, MARCH, "last")))
+    assert len(bulk & set(table.read().inputFiles())) == 2
+    assert table.read().schema == SPEC.schema and table.read().count() == 20_001
     changed = table.read().where("length(note) < 10")
-    assert rows(changed, "id", "note") == [(-1, "new"), (1, "second"), (2, "kept")]
+    assert rows(changed, "note") == [("kept",), ("last",), ("new",), ("second",)]
     with pytest.raises(KeyConflictError):
         table.load(batch((-1, MARCH, "again")), "insert")
 
-    table.load(table.read().where("id >= 10000"))
-    assert not table.version().patches
-    assert table.read().count() == 20_001
-    assert rows(table.read().where("id = 1"), "note") == [("second",)]
+    table.read().explain()
+    assert not re.search("Join|Exchange|Union", capsys.readouterr().out)
+    in_use = {urlparse(file).path.rpartition("/")[0] for file in table.read().inputFiles()}
+    assert table.unused_folders() and in_use.isdisjoint(table.unused_folders())
+
+
+def test_with_an_order_the_last_row_of_a_repeated_key_wins(table, make):
+    given = [(1, MARCH, "late", 2), (1, MARCH, "early", 1), (1, MARCH, "unordered", None)]
+    table.load(make.frame(f"{SPEC.columns}, turn int", given), order_by=["turn"])
+    assert rows(table.read()) == [(1, MARCH, "late"), *STORED[1:]]
+
+
+def test_a_dropped_table_is_gone_and_can_start_anew(layer, table, spark):
+    table.drop()
+    layer.table("never_there").drop()
+    assert layer.table_names() == [] and len(table.unused_folders()) == 2
+    assert rows(layer.table("notes").overwrite(spark.range(1))) == [(0,)]
+
+
+def test_the_newest_of_many_versions_is_found(layer):
+    for number in range(1, 24, 2):
+        layer.table("notes", SPEC).create()
+        assert layer.table("notes").version().number == number
+        layer.table("notes").drop()
+
+
+def test_retention_removes_only_its_own_long_replaced_loads(layer, table, batch):
+    earlier = {*Path(str(table.folder)).glob("load-*")}
+    tidy = replace(layer, retention=Retention(versions=2))
+    readers = [tidy.table("notes").overwrite(batch((n, MAY, "z"))) for n in range(4)]
+    left = {*Path(str(table.folder)).glob("load-*")}
+    assert earlier < left and len(left - earlier) == 2
+    assert [rows(reader, "id") for reader in readers[2:]] == [[(2,)], [(3,)]]
 
 
 def test_any_series_of_loads_equals_a_dictionary(layer, batch):
