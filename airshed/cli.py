@@ -17,6 +17,7 @@ from airshed.jobs.gold import STANDARD_STAGING, Gold, build_gold
 from airshed.jobs.ingest import DEFAULT_COUNTRY_ID, Ingest
 from airshed.jobs.models import read_report_models, read_staging_models
 from airshed.jobs.refresh import refresh
+from airshed.operators.requests import GEOCODE_ZOOM, LOCATIONS_PAGE_SIZE, MEASUREMENTS_PAGE_SIZE
 from airshed.plans.catalog import plans
 from airshed.schemas import BRONZE_TABLES
 from airshed.session import build_session
@@ -63,6 +64,10 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     rows.show(5)
 
 
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    _ingest_of(spark, options).backfill(options.start, options.end, options.load_method).show(5)
+
+
 def _gold(spark: SparkSession, options: argparse.Namespace) -> None:
     bronze, gold = _source(spark, options.bronze, "bronze"), _layer(spark, options.gold, "gold")
     build_gold(bronze, gold, options.run_time, **_models(spark, options))
@@ -77,8 +82,9 @@ def _plan(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _ingest_of(spark: SparkSession, options: argparse.Namespace) -> Ingest:
-    feed, bronze = _feed(spark, options), Layer(spark, options.bronze)
-    return Ingest(feed, bronze, options.run_time, options.strict, options.only_new_days)
+    feed, bronze = _feed(spark, options), _layer(spark, options.bronze, "bronze")
+    rules = options.strict, options.only_new_days
+    return Ingest(feed, bronze, options.run_time, *rules, page_size=options.readings_per_page)
 
 
 def _feed(spark: SparkSession, options: argparse.Namespace) -> Feed:
@@ -94,7 +100,8 @@ def _feed(spark: SparkSession, options: argparse.Namespace) -> Feed:
     )
     geocoder = geocoding_service(options.geocoder_url, f"airshed/{__version__}")
     runs = Layer(spark, options.landing)
-    return LiveFeed.for_run(service, geocoder, runs, options.country, options.run_time)
+    detail = {"page_size": options.stations_per_page, "zoom": options.zoom}
+    return LiveFeed.for_run(service, geocoder, runs, options.country, options.run_time, **detail)
 
 
 def _layer(spark: SparkSession, address: str, role: str) -> Gold:
@@ -133,7 +140,7 @@ def _parser() -> argparse.ArgumentParser:
     load_method = {"type": str.lower, "choices": [method.value for method in LoadMethod]}
 
     run = argparse.ArgumentParser(add_help=False)
-    run.add_argument("--bronze", required=True, help="folder of the bronze layer")
+    run.add_argument("--bronze", required=True, help="folder or JDBC address of bronze")
     run.add_argument(
         "--run-time",
         type=_instant,
@@ -149,6 +156,9 @@ def _parser() -> argparse.ArgumentParser:
     extraction.add_argument("--landing", help="folder in which live responses are kept")
     extraction.add_argument("--requests-per-second", type=float, default=1.0)
     extraction.add_argument("--connections", type=int, default=8)
+    extraction.add_argument("--stations-per-page", type=int, default=LOCATIONS_PAGE_SIZE)
+    extraction.add_argument("--readings-per-page", type=int, default=MEASUREMENTS_PAGE_SIZE)
+    extraction.add_argument("--zoom", type=int, default=GEOCODE_ZOOM, help="geocoding detail")
     extraction.add_argument("--country", type=int, default=DEFAULT_COUNTRY_ID)
     extraction.add_argument("--load-method", default=LoadMethod.UPSERT, **load_method)
     extraction.add_argument("--strict", action="store_true", help="fail instead of setting aside")
@@ -173,6 +183,11 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--dry-run", action="store_true", help="show the batch, load nothing")
     ingest.set_defaults(run=_ingest)
 
+    backfill = commands.add_parser("backfill", parents=[run, extraction], help="load any span")
+    backfill.add_argument("start", type=_instant, help="the first period start to load")
+    backfill.add_argument("end", type=_instant, help="the first period start to leave out")
+    backfill.set_defaults(run=_backfill)
+
     gold = commands.add_parser("gold", parents=[run, publishing], help="stage and publish")
     gold.set_defaults(run=_gold)
 

@@ -3,25 +3,36 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.payloads import parse_document
 from airshed.operators import requests
 from airshed.operators.geocoding import COORDINATE
 from airshed.operators.ordered import newest
+from airshed.operators.responses import is_answer, parse_responses
 from airshed.schemas import ADDRESS, TABLES
 from airshed.sources.dataset import TableSource
-from airshed.sources.http import OK, Service, fetch
+from airshed.sources.http import (
+    FIRST_SERVER_ERROR,
+    OK,
+    RATE_LIMITED,
+    RateLimitError,
+    Service,
+    fetch,
+)
 from airshed.sources.loading import LoadMethod
 from airshed.sources.scratch import materialize
-from airshed.sources.tables import Layer
+from airshed.sources.tables import Layer, Table
+
+# Unless told otherwise, a wave holds the requests of about this long.
+WAVE_SECONDS = 900
 
 
 class Feed(Protocol):
@@ -39,6 +50,10 @@ class Feed(Protocol):
     def measurement_pages(self, plan: DataFrame) -> DataFrame:
         """Responses to a plan of reading requests."""
 
+    def apart(self, name: str) -> Feed:
+        """A feed for other questions about the same sensors, whose answers must not mix."""
+        return self
+
 
 @dataclass(frozen=True)
 class RecordedFeed(Feed):
@@ -66,61 +81,83 @@ class LiveFeed(Feed):
     Attributes:
         service: The air-quality service.
         geocoder: The reverse geocoder.
-        landing: A layer for this one run and country. What is landed there already is not asked
-            for again, so a restarted run spends no quota twice. A :class:`RecordedFeed` can
-            replay it.
+        landing: A layer for this one run. A restarted run asks only for what has no final reply
+            there, so it spends no quota twice. A :class:`RecordedFeed` can replay it.
         earlier_geocodes: Geocoder responses of earlier runs; their coordinates are not asked again.
         requests_per_wave: How much is landed at a time, and so the most that a failure can cost.
+        page_size: Stations per page of the listing.
+        zoom: The geocoder's level of detail.
     """
 
     service: Service
     geocoder: Service
     landing: Layer
     earlier_geocodes: DataFrame | None = None
-    requests_per_wave: int = 200_000
+    requests_per_wave: int | None = None
+    page_size: int = requests.LOCATIONS_PAGE_SIZE
+    zoom: int = requests.GEOCODE_ZOOM
 
     @classmethod
     def for_run(
-        cls, service: Service, geocoder: Service, runs: Layer, country_id: int, run_time: datetime
+        cls,
+        service: Service,
+        geocoder: Service,
+        runs: Layer,
+        country_id: int,
+        run_time: datetime,
+        **settings: int,
     ) -> LiveFeed:
-        """A feed that lands in a namespace of ``runs``, and reuses the last run's geocodes."""
+        """A feed that lands in a namespace of ``runs``, and reuses earlier geocodes of its zoom."""
         prefix = f"country_{country_id}_at_"
         own = f"{prefix}{run_time.astimezone(UTC):%Y%m%dT%H%M%S}"
+        feed = cls(service, geocoder, runs.sublayer(own), **settings)
         before = [name for name in runs.entries() if name.startswith(prefix) and name < own]
         tables = (runs.sublayer(name).table("geocode_responses") for name in reversed(before))
-        earlier = next((table.read() for table in tables if table.exists()), None)
-        return cls(service, geocoder, runs.sublayer(own), earlier)
+        earlier = next((table.read() for table in tables if table.progress() == feed.zoom), None)
+        return replace(feed, earlier_geocodes=earlier)
+
+    def apart(self, name: str) -> LiveFeed:
+        return replace(self, landing=self.landing.sublayer(name))
 
     def location_pages(self, country_id: int) -> DataFrame:
+        country = self.landing.spark.range(country_id, country_id + 1).toDF("country_id")
+        return self.listings(country).where(F.col("country_id") == country_id)
+
+    def listings(self, countries: DataFrame) -> DataFrame:
+        """Responses to the station listings of any number of distinct ``country_id``."""
         lanes = self.service.connections
-        # Lanes interleave, so number the responses as if one reader had turned the pages.
-        in_page_order = F.col("page").cast("long") * self.service.max_attempts + F.col("attempt")
 
         def ask(first_pages: DataFrame) -> DataFrame:
-            return fetch(first_pages, self.service, page_step=lanes).withColumns(
-                {"crawl_id": F.col("country_id"), "response_id": in_page_order}
+            attempts = materialize(fetch(first_pages, self.service, page_step=lanes))
+            # Lanes interleave, so number the responses as if one reader had turned the pages.
+            return attempts.orderBy("country_id", "page", "attempt").withColumns(
+                {"crawl_id": F.col("country_id"), "response_id": F.monotonically_increasing_id()}
             )
 
-        wanted = requests.location_requests(self.landing.spark, country_id, lanes)
-        landed = self._land("location_pages", wanted, ["page"], ask)
-        if not landed.where(F.col("country_id") != country_id).isEmpty():
-            raise ValueError(f"{self.landing.folder} holds the responses for another country")
-        return landed
+        wanted = requests.location_requests(countries, lanes, self.page_size)
+        return self._fetch("location_pages", wanted, "country_id", self.page_size, ask, lanes)
 
     def geocode_responses(self, coordinates: DataFrame) -> DataFrame:
+        table = self._table("geocode_responses", self.zoom)
+        if table.exists():
+            final = table.read().where((F.col("status") == OK) | _is_refusal())
+            coordinates = coordinates.join(final, COORDINATE, "left_anti")
         ask = self._geocode if self.earlier_geocodes is None else self._geocode_unknown
-        return self._land("geocode_responses", coordinates, COORDINATE, ask)
+        for wave in self._waves(coordinates, COORDINATE, self.geocoder):
+            _land(table, ask(wave), self.zoom)
+        return table.read()
 
     def sensor_responses(self, sensors: DataFrame) -> DataFrame:
         wanted, ask = requests.sensor_requests(sensors), partial(fetch, service=self.service)
-        return self._land("sensor_responses", wanted, ["sensor_id"], ask)
+        return self._fetch("sensor_responses", wanted, "sensor_id", None, ask)
 
     def measurement_pages(self, plan: DataFrame) -> DataFrame:
         wanted, ask = requests.measurement_requests(plan), partial(fetch, service=self.service)
-        return self._land("measurement_pages", wanted, ["sensor_id"], ask)
+        (page_size,) = plan.agg(F.max("page_limit")).first()
+        return self._fetch("measurement_pages", wanted, "sensor_id", page_size, ask)
 
     def _geocode(self, coordinates: DataFrame) -> DataFrame:
-        attempts = fetch(requests.geocode_requests(coordinates), self.geocoder)
+        attempts = fetch(requests.geocode_requests(coordinates, self.zoom), self.geocoder)
         address = parse_document(F.col("body"), f"struct<address: {ADDRESS}>")["address"]
         return attempts.withColumn("address", address)
 
@@ -132,18 +169,63 @@ class LiveFeed(Feed):
         both = known.unionByName(fresh.select(*known.columns))
         return both.withColumn("response_id", F.monotonically_increasing_id())
 
-    def _land(
-        self, name: str, wanted: DataFrame, key: list[str], ask: Callable[[DataFrame], DataFrame]
+    def _fetch(
+        self,
+        name: str,
+        wanted: DataFrame,
+        target: str,
+        page_size: int | None,
+        ask: Callable[[DataFrame], DataFrame],
+        lanes: int = 1,
     ) -> DataFrame:
-        """Ask in waves and land each by itself. The table's progress counts the waves left."""
-        table = self.landing.table(name, TABLES[name])
-        landed = table.version()
-        if landed is None or landed.progress:
-            wanted = materialize(wanted)
-            waves = max(1, math.ceil(wanted.count() / self.requests_per_wave))
-            wave_of = F.pmod(F.xxhash64(*key), F.lit(waves))
-            for wave in reversed(range(landed.progress if landed else waves)):
-                attempts = ask(wanted.where(wave_of == wave) if waves > 1 else wanted)
-                unique = attempts.withColumn("response_id", F.col("response_id") * waves + wave)
-                table.load(unique, LoadMethod.INSERT, progress=wave)
+        """Ask the data service for what is still open. Running out of tries on 429 is a failure."""
+        table = self._table(name, page_size)
+        request = [target, "page"] if "page" in wanted.columns else [target]
+        if table.exists():
+            wanted = _still_open(wanted, table.read(), request, lanes)
+        for wave in self._waves(wanted, [target], self.service):
+            landed = _land(table, ask(wave), page_size)
+            last = landed.groupBy(*request).agg(F.max_by("status", "response_id").alias("status"))
+            if limited := last.where(F.col("status") == RATE_LIMITED).drop("status").first():
+                raise RateLimitError(f"{name} is still rate-limited at {limited.asDict()}")
         return table.read()
+
+    def _table(self, name: str, setting: int | None) -> Table:
+        """A landing table. It notes its page size or zoom, which a restart must not change."""
+        table = self.landing.table(name, TABLES[name])
+        if setting is not None and table.progress() not in (None, setting):
+            raise ValueError(f"{table.folder} was asked with {table.progress()}, not {setting}")
+        return table
+
+    def _waves(self, wanted: DataFrame, key: list[str], service: Service) -> Iterator[DataFrame]:
+        wanted = materialize(wanted)
+        size = self.requests_per_wave or service.requests_per_second * WAVE_SECONDS
+        waves = max(1, math.ceil(wanted.count() / size))
+        for wave in range(waves):
+            yield wanted.where(F.pmod(F.xxhash64(*key), F.lit(waves)) == wave)
+
+
+def _land(table: Table, attempts: DataFrame, setting: int | None) -> DataFrame:
+    """Add attempts to a table, numbered after those before them, and return them as read back."""
+    (first_id,) = table.read().agg(F.coalesce(F.max("response_id") + 1, F.lit(0))).first()
+    numbered = attempts.withColumn("response_id", F.col("response_id") + first_id)
+    table.load(numbered, LoadMethod.INSERT, progress=setting)
+    return table.read().where(F.col("response_id") >= first_id)
+
+
+def _still_open(wanted: DataFrame, landed: DataFrame, request: list[str], lanes: int) -> DataFrame:
+    """The requests without a final reply. A paged one goes on at the first page that lacks it."""
+    replies = parse_responses(landed).where(is_answer() | _is_refusal())
+    final = materialize(replies.select(*request, "result_count"))
+    if "page" not in request:
+        return wanted.join(final, request, "left_anti")
+    target, lane = request[0], (F.col("page") % lanes).alias("lane")
+    following = final.where(F.col("result_count") > 0).select(target, F.col("page") + lanes)
+    reachable = wanted.select(*request).union(following).join(final, request, "left_anti")
+    next_pages = reachable.groupBy(target, lane).agg(F.min("page").alias("page"))
+    return wanted.select("*", lane).drop("page").join(next_pages, [target, "lane"]).drop("lane")
+
+
+def _is_refusal() -> Column:
+    """Whether a response's status says that asking again is useless."""
+    return (F.col("status") < FIRST_SERVER_ERROR) & ~F.col("status").isin(OK, RATE_LIMITED)

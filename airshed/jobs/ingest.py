@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from concurrent.futures import Future
 from dataclasses import dataclass, field, replace
-from datetime import datetime
-from functools import partial
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airshed.concurrency import run_together
+from airshed.functions.times import clock_of, parse_clock
 from airshed.jobs.feeds import Feed
+from airshed.operators import requests
 from airshed.operators.extract import (
     REJECTS,
     Extract,
@@ -21,13 +24,13 @@ from airshed.operators.extract import (
     preview,
 )
 from airshed.operators.geocoding import distinct_coordinates, enrich_city_state, known_places
-from airshed.operators.requests import incremental_measurement_plan, measurement_plan
 from airshed.operators.skew import materialize_if_large
 from airshed.operators.stations import sensors_to_request
 from airshed.schemas import BRONZE_TABLES, MEASUREMENTS, READING_KEY
-from airshed.sources.loading import LoadMethod, conform
+from airshed.sources.jdbc import Database, DatabaseTable
+from airshed.sources.loading import Audit, LoadMethod, conform
 from airshed.sources.scratch import materialize, scratch_scope
-from airshed.sources.tables import Audit, Layer, Table
+from airshed.sources.tables import Layer, Table
 
 # The data service's id for the United States.
 DEFAULT_COUNTRY_ID = 155
@@ -48,20 +51,22 @@ class Ingest:
 
     Attributes:
         feed: Where responses come from.
-        bronze: Where the tables are.
+        bronze: Where the tables are, in Parquet or in a relational database.
         run_time: The instant that the run stands for.
         strict: Fail on rejects, instead of setting them aside in ``rejected/TABLE``.
         only_new_days: Spare the request quota by asking only possible PM2.5 sensors, and only for
             the days after those stored. Corrections to stored days are then missed.
         audits: Further checks by table name, which can stop a load before it takes effect.
+        page_size: Readings per page of a request.
     """
 
     feed: Feed
-    bronze: Layer
+    bronze: Layer | Database
     run_time: datetime
     strict: bool = False
     only_new_days: bool = False
     audits: Mapping[str, Audit] = field(default_factory=dict)
+    page_size: int = requests.MEASUREMENTS_PAGE_SIZE
 
     def locations(
         self, country_id: int = DEFAULT_COUNTRY_ID, load_method: str = LoadMethod.UPSERT
@@ -73,7 +78,7 @@ class Ingest:
             stations = materialize_if_large(extract.rows)
             places = known_places(self.feed.geocode_responses(distinct_coordinates(stations)))
             placed = replace(extract, rows=enrich_city_state(stations, places))
-            return self._load("locations", placed, method)
+            return self._load("locations", placed, method, f"country {country_id}")
 
     def sensors(
         self, load_method: str = LoadMethod.UPSERT, stations: DataFrame | None = None
@@ -83,7 +88,7 @@ class Ingest:
         with scratch_scope():
             requested = self._requested(stations)
             extract = extract_sensors(requested, self.feed.sensor_responses(requested))
-            return self._load("sensors", extract, method)
+            return self._load("sensors", extract, method, self._origin_of(stations))
 
     def measurements(
         self,
@@ -105,18 +110,51 @@ class Ingest:
             log.info("dry run, nothing is loaded; the batch has the columns %s", batch.dtypes)
             return preview(batch.select(*READING_KEY, "value", "location_id"), READING_KEY)
         with scratch_scope():
-            return self._load("measurements", self._extract_measurements(stations), method)
+            extract = self._extract_measurements(stations)
+            return self._load("measurements", extract, method, self._origin_of(stations))
 
-    def has_loaded(self, name: str) -> bool:
-        """Whether the latest loads of a bronze table and its rejects belong to this run time."""
-        versions = [table.version() for table in self._tables(name)]
-        return all(version and version.progress == self._run_mark for version in versions)
-
-    @property
-    def _run_mark(self) -> int:
-        return int(self.run_time.timestamp())
+    def backfill(
+        self,
+        start: datetime,
+        end: datetime,
+        load_method: str = LoadMethod.UPSERT,
+        stations: DataFrame | None = None,
+    ) -> DataFrame:
+        """Load the PM2.5 readings whose period starts from ``start`` on and before ``end``.
 
-    def _tables(self, name: str) -> tuple[Table, Table]:
+        The span may be of any length. Readings outside it that come with the answers are left out.
+        """
+        method = LoadMethod.parse(load_method)
+        if start.tzinfo is None or end.tzinfo is None or start > end:
+            raise ValueError("the span needs a start that is not after its end, both with a zone")
+        span = "span_{:%Y%m%dT%H%M%S}_{:%Y%m%dT%H%M%S}".format(
+            start.astimezone(UTC), end.astimezone(UTC)
+        )
+        first, beyond = clock_of(F.lit(start)), clock_of(F.lit(end))
+        with scratch_scope():
+            requested = self._requested(stations)
+            plan = requests.span_plan(requested, first, beyond, self.page_size)
+            extract = extract_measurements(requested, self.feed.apart(span).measurement_pages(plan))
+            began = parse_clock(F.col("period_datetime_from"))
+            inside = replace(extract, rows=extract.rows.where((began >= first) & (began < beyond)))
+            return self._load("measurements", inside, method, span)
+
+    def has_loaded(
+        self, name: str, country_id: int = DEFAULT_COUNTRY_ID, load_method: str = LoadMethod.UPSERT
+    ) -> bool:
+        """Whether a table and its rejects were last loaded for this run time, country and method."""
+        mark = self._mark(LoadMethod.parse(load_method), f"country {country_id}")
+        return all(table.progress() == mark for table in self._tables(name))
+
+    def _mark(self, method: LoadMethod, origin: str) -> str:
+        return f"{method} at {self.run_time.astimezone(UTC).isoformat()} for {origin}"
+
+    def _origin_of(self, stations: DataFrame | None) -> str:
+        """What the stations were loaded for, which their sensors and readings inherit."""
+        mark = self.bronze.table("locations").progress() if stations is None else None
+        return mark.partition(" for ")[2] if isinstance(mark, str) else "given stations"
+
+    def _tables(self, name: str) -> tuple[Table, Table] | tuple[DatabaseTable, DatabaseTable]:
         rejects = self.bronze.sublayer(REJECTED).table(name, REJECTS)
         return self.bronze.table(name, BRONZE_TABLES[name]), rejects
 
@@ -125,23 +163,35 @@ class Ingest:
         return materialize_if_large(sensors_to_request(stations))
 
     def _extract_measurements(self, stations: DataFrame | None) -> Extract:
-        requested = self._requested(stations)
-        plan = measurement_plan(requested, self.run_time)
+        requested, size = self._requested(stations), self.page_size
+        plan = requests.measurement_plan(requested, self.run_time, page_size=size)
         if self.only_new_days:
-            stored = [self._tables(name)[0].read() for name in ("sensors", "measurements")]
-            plan = materialize(incremental_measurement_plan(requested, *stored, self.run_time))
+            known = [requested, *(self._tables(n)[0].read() for n in ("sensors", "measurements"))]
+            plan = requests.incremental_measurement_plan(*known, self.run_time, page_size=size)
+            plan = materialize(plan)
         asked = plan.select(*requested.columns)
         return extract_measurements(asked, self.feed.measurement_pages(plan))
 
-    def _load(self, name: str, extract: Extract, method: LoadMethod) -> DataFrame:
+    def _load(self, name: str, extract: Extract, method: LoadMethod, origin: str) -> DataFrame:
+        """Write the rows and the rejects side by side; the rejects show only after the rows."""
         if self.strict and (reject := extract.rejects.first()):
             raise IncompleteExtractError(f"{name} is incomplete, for example {reject.asDict()}")
-        table, rejects = self._tables(name)
-        audit, mark = self.audits.get(name), self._run_mark
-        loads = [
-            partial(table.load, extract.rows, method, audit=audit, progress=mark),
-            partial(rejects.load, extract.rejects, LoadMethod.OVERWRITE, progress=mark),
-        ]
-        run_together(self.bronze.spark, loads)
-        log.info("loaded %s by %s", table.folder, method)
+        (table, rejects), mark = self._tables(name), self._mark(method, origin)
+        published: Future[None] = Future()
+
+        def load_rows() -> None:
+            try:
+                table.load(extract.rows, method, audit=self.audits.get(name), progress=mark)
+                published.set_result(None)
+            finally:
+                published.cancel()
+
+        def await_rows(_: DataFrame) -> None:
+            published.result()
+
+        def load_rejects() -> None:
+            rejects.load(extract.rejects, LoadMethod.OVERWRITE, audit=await_rows, progress=mark)
+
+        run_together(self.bronze.spark, [load_rows, load_rejects])
+        log.info("loaded %s by %s", name, method)
         return table.read()

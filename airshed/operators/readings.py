@@ -24,8 +24,6 @@ DEFAULT_MONTHS_BACK = 6
 
 SENSOR_AT_STATION = ["sensor_id", "location_id"]
 
-_EARLIEST_YEAR = "1970"
-
 
 @dataclass(frozen=True)
 class ReportWindow:
@@ -52,25 +50,18 @@ class ReportWindow:
     def is_recent(self) -> Column:
         """Whether a reading's period ends at or after the cutoff; null if it has no end.
 
-        A coarse test on the text follows the exact one. It lets Parquet skip the stretches of a
-        file that hold nothing but old dates, and only there can unreadable text go unnoticed.
+        Every end is parsed, so unreadable text fails the query wherever it is stored.
         """
-        end = F.col("period_datetime_to")
-        not_plainly_old = (end >= self._date_text(-1)) | (end < _EARLIEST_YEAR)
-        return (parse_clock(end) >= clock_of(F.lit(self.cutoff))) & not_plainly_old
+        return parse_clock(F.col("period_datetime_to")) >= clock_of(F.lit(self.cutoff))
 
     def is_expired(self) -> Column:
-        """The opposite of :meth:`is_recent`, in a form that lets Parquet skip recent dates."""
-        end = F.col("period_datetime_to")
-        return (parse_clock(end) < clock_of(F.lit(self.cutoff))) & (end < self._date_text(2))
+        """The opposite of :meth:`is_recent`."""
+        return ~self.is_recent()
 
     def select(self, readings: DataFrame) -> DataFrame:
         """The recent readings of the pollutant. There is no upper bound in time."""
         return of_pollutant(readings, self.pollutant).where(self.is_recent())
 
-    def _date_text(self, days_after_cutoff: int) -> str:
-        return f"{self.cutoff + timedelta(days=days_after_cutoff):%Y-%m-%d}"
-
 
 def reading_day() -> Column:
     """``day``: the UTC date on which a reading's period starts."""
@@ -175,8 +166,9 @@ class Network:
         return cls(tables.read("sensors"), tables.read("locations"))
 
     def with_known_sensor(self, rows: DataFrame) -> DataFrame:
-        """Rows whose sensor is stored under their station."""
-        return rows.join(self.sensors, SENSOR_AT_STATION, "left_semi")
+        """Rows whose sensor is stored under their station, however many a sensor has."""
+        known = self.sensors.select(*SENSOR_AT_STATION)
+        return lookup_join(rows, known, SENSOR_AT_STATION, "left_semi")
 
     def with_station(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add station columns to rows that were aggregated per station, and drop the orphans."""
@@ -200,7 +192,7 @@ class Network:
         per_sensor = sum_readings(readings, [*SENSOR_AT_STATION, *by], exact.sum_squares())
         sums = exact.merge_sums([*exact.SUMS, exact.SQUARES])
         per_station = (
-            self.with_known_sensor(per_sensor)
+            per_sensor.join(self.sensors, SENSOR_AT_STATION, "left_semi")
             .groupBy("location_id", *by)
             .agg(*sums, F.count("*").alias("sensor_count"))
         )

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.times import clock_of, months_before, parse_clock, request_time
 from airshed.operators.readings import DEFAULT_MONTHS_BACK, PM25
 
-# The services' endpoints, page sizes and the geocoder's level of detail (a town).
+# The services' endpoints, and the default page sizes and level of geocoding detail (a town).
 LOCATIONS_ENDPOINT = "locations"
 SENSOR_ENDPOINT = "sensors/%d"
 MEASUREMENTS_ENDPOINT = "sensors/%d/measurements/daily"
@@ -20,14 +20,16 @@ MEASUREMENTS_PAGE_SIZE = 1000
 GEOCODE_ZOOM = 10
 
 
-def location_requests(spark: SparkSession, country_id: int, lanes: int) -> DataFrame:
-    """A country's listing split in ``lanes``, each to be read in steps of that many pages."""
-    return spark.range(1, lanes + 1).select(
-        F.lit(country_id).cast("long").alias("country_id"),
-        F.col("id").cast("int").alias("page"),
+def location_requests(
+    countries: DataFrame, lanes: int, page_size: int = LOCATIONS_PAGE_SIZE
+) -> DataFrame:
+    """Each ``country_id``'s listing split in ``lanes``, to be read in steps of that many pages."""
+    return countries.select(
+        "country_id",
+        F.explode(F.sequence(F.lit(1), F.lit(lanes))).alias("page"),
         F.lit(LOCATIONS_ENDPOINT).alias("endpoint"),
         _parameters(
-            countries_id=country_id, limit=LOCATIONS_PAGE_SIZE, order_by="id", sort_order="desc"
+            countries_id=F.col("country_id"), limit=page_size, order_by="id", sort_order="desc"
         ),
     )
 
@@ -38,8 +40,8 @@ def sensor_requests(sensors: DataFrame) -> DataFrame:
     return sensors.select("sensor_id", endpoint.alias("endpoint"), _parameters())
 
 
-def geocode_requests(coordinates: DataFrame) -> DataFrame:
-    """The request for each coordinate's address."""
+def geocode_requests(coordinates: DataFrame, zoom: int = GEOCODE_ZOOM) -> DataFrame:
+    """The request for each coordinate's address, at the level of detail ``zoom``."""
     return coordinates.select(
         "latitude",
         "longitude",
@@ -48,7 +50,7 @@ def geocode_requests(coordinates: DataFrame) -> DataFrame:
             format="jsonv2",
             lat=F.format_string("%.5f", "latitude"),
             lon=F.format_string("%.5f", "longitude"),
-            zoom=GEOCODE_ZOOM,
+            zoom=zoom,
             addressdetails=1,
         ),
     )
@@ -58,6 +60,7 @@ def measurement_plan(
     sensors: DataFrame,
     run_time: datetime,
     months_back: int = DEFAULT_MONTHS_BACK,
+    page_size: int = MEASUREMENTS_PAGE_SIZE,
     stored_until: Column | None = None,
 ) -> DataFrame:
     """For each sensor, the span of readings to ask for: the last months before the run.
@@ -68,13 +71,18 @@ def measurement_plan(
     start = months_before(end, months_back)
     if stored_until is not None:
         start = F.greatest(start, stored_until)
+    return span_plan(sensors, start, end, page_size)
+
+
+def span_plan(sensors: DataFrame, start: Column, end: Column, page_size: int) -> DataFrame:
+    """For each sensor, the request for its readings between two UTC clock times."""
     return sensors.select(
         "sensor_id",
         "location_id",
         F.format_string(MEASUREMENTS_ENDPOINT, "sensor_id").alias("endpoint"),
         request_time(start).alias("datetime_from"),
         request_time(end).alias("datetime_to"),
-        F.lit(MEASUREMENTS_PAGE_SIZE).alias("page_limit"),
+        F.lit(page_size).alias("page_limit"),
         F.lit(1).alias("page"),
     )
 
@@ -85,6 +93,7 @@ def incremental_measurement_plan(
     measurements: DataFrame,
     run_time: datetime,
     months_back: int = DEFAULT_MONTHS_BACK,
+    page_size: int = MEASUREMENTS_PAGE_SIZE,
 ) -> DataFrame:
     """A plan for the ``requested`` sensors that spares the request quota.
 
@@ -100,7 +109,7 @@ def incremental_measurement_plan(
     )
     others = sensors.where(F.col("parameter_name") != PM25)
     wanted = requested.join(others, "sensor_id", "left_anti").join(stored, "sensor_id", "left")
-    return measurement_plan(wanted, run_time, months_back, F.col("stored_until"))
+    return measurement_plan(wanted, run_time, months_back, page_size, F.col("stored_until"))
 
 
 def measurement_requests(plan: DataFrame) -> DataFrame:

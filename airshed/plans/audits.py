@@ -8,7 +8,7 @@ from airshed.analytics import consistency, extraction, history, reports
 from airshed.jobs import validation
 from airshed.operators.readings import Network
 from airshed.plans import bronze
-from airshed.plans.setting import WINDOW, new_layer, recent_pm25
+from airshed.plans.setting import COUNTRY_CODE, WINDOW, new_layer, recent_pm25
 from airshed.schemas import SERVICE_RESPONSES
 from airshed.sources.dataset import Dataset
 
@@ -70,7 +70,8 @@ def readings_at_station_position(spark: SparkSession, data_dir: str) -> DataFram
 def station_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stations that this run's listing adds, lacks or describes differently."""
     stored = Dataset(spark, data_dir).read("locations")
-    return consistency.listing_changes(bronze.ingest_locations(spark, data_dir), stored)
+    listed = bronze.ingest_locations(spark, data_dir)
+    return consistency.listing_changes(listed, stored, COUNTRY_CODE)
 
 
 def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

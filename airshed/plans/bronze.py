@@ -14,7 +14,7 @@ from airshed.jobs.geocode_lookup import refresh_lookup
 from airshed.jobs.ingest import DEFAULT_COUNTRY_ID, REJECTED, Ingest
 from airshed.operators.requests import incremental_measurement_plan
 from airshed.operators.stations import sensors_to_request
-from airshed.plans.setting import RUN_TIME, WINDOW, bronze_copy, new_layer
+from airshed.plans.setting import BACKFILL_SPAN, RUN_TIME, WINDOW, bronze_copy, new_layer
 from airshed.schemas import MEASUREMENTS
 from airshed.sources.dataset import Dataset
 from airshed.sources.loading import KeyConflictError, LoadMethod
@@ -46,6 +46,12 @@ def ingest_measurements_dry_run(spark: SparkSession, data_dir: str) -> DataFrame
     return _ingest(data).measurements(stations=data.read("locations"), dry_run=True)
 
 
+def backfill_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the readings from 1 March to 7 July again, and merge them into the stored ones."""
+    data = Dataset(spark, data_dir)
+    return _ingest(data, "measurements").backfill(*BACKFILL_SPAN, stations=data.read("locations"))
+
+
 def upsert_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest logged record of each station into the stored stations."""
     data = Dataset(spark, data_dir)

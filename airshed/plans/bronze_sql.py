@@ -123,6 +123,12 @@ SELECT {READING_KEY}, value, location_id, count(*) OVER () AS batch_rows
 FROM {measurement_batch()} ORDER BY {READING_KEY} LIMIT 5
 """
 
+_BACKFILLED = f"""(
+    FROM {measurement_batch()}
+    WHERE CAST(period_datetime_from AS DATE) BETWEEN '2024-03-01' AND '2024-07-07')"""
+
+BACKFILL_MEASUREMENTS = f"SELECT * FROM {sql.upserted('measurements', _BACKFILLED, READING_KEY)}"
+
 _LOGGED_STATIONS = f"""(
     SELECT location_id, name, locality, country.code AS country_code, country.name AS country_name,
            coordinates.latitude, coordinates.longitude, {cleaned_list("sensors")} AS sensors,

@@ -16,6 +16,10 @@ from airshed.sources.tables import Layer
 
 RUN_TIME = datetime(2024, 7, 15, tzinfo=UTC)
 WINDOW = ReportWindow(RUN_TIME)
+BACKFILL_SPAN = (datetime(2024, 3, 1, tzinfo=UTC), datetime(2024, 7, 8, tzinfo=UTC))
+
+# The code under which the exported tables store the stations of the default country.
+COUNTRY_CODE = "XA"
 
 # The exported bronze tables are those of the load before, so they are complete up to its eve.
 LAST_LOAD = datetime(2024, 7, 1, tzinfo=UTC)

@@ -33,6 +33,10 @@ _ATTEMPT_COLUMNS = "attempt int, fetched_at timestamp, status int, retry_after s
 _ATTEMPTS_PER_BATCH = 64
 
 
+class RateLimitError(RuntimeError):
+    """The service keeps refusing requests. Running the job again later goes on from there."""
+
+
 @dataclass(frozen=True)
 class Reply:
     """What one attempt brought back. The status is ``None`` if the service was not reached."""
@@ -89,7 +93,9 @@ class Service:
         requests_per_second: The limit for the whole job, shared equally by the connections.
         connections: How many tasks ask at the same time.
         timeout_seconds: How long to wait for one reply.
-        max_attempts: Tries per request, after which it is left unanswered.
+        max_attempts: Tries per request and run, after which it is left for the next attempt.
+        max_wait_seconds: A rate limit that asks for a longer pause fails the job.
+        optional: Leave the request unanswered instead.
         fatal_statuses: Statuses that fail the job, because every other request would get them too.
         connect: Opens a task's connection.
         sleep: Waits for some seconds.
@@ -101,6 +107,8 @@ class Service:
     connections: int = 8
     timeout_seconds: float = 30.0
     max_attempts: int = 10
+    max_wait_seconds: float = 3600.0
+    optional: bool = False
     fatal_statuses: Collection[int] = ACCESS_DENIED
     connect: Callable[[Service], AbstractContextManager[Send]] = open_connection
     sleep: Callable[[float], None] = time.sleep
@@ -120,7 +128,7 @@ def data_service(base_url: str, api_key: str, **settings: object) -> Service:
 def geocoding_service(base_url: str, user_agent: str, **settings: object) -> Service:
     """A reverse geocoder. It is asked gently, and its failures never fail a job."""
     gentle = {"connections": 1, "timeout_seconds": 20.0, "max_attempts": 3, "fatal_statuses": ()}
-    return Service(base_url, {"User-Agent": user_agent}, **(gentle | settings))
+    return Service(base_url, {"User-Agent": user_agent}, optional=True, **(gentle | settings))
 
 
 def fetch(requests: DataFrame, service: Service, page_step: int = 1) -> DataFrame:
@@ -183,6 +191,10 @@ class _Caller:
             pause = _pause_before_retry(reply, attempt)
             if document is not None or pause is None:
                 return document
+            if pause > self._service.max_wait_seconds:
+                if self._service.optional:
+                    return None
+                raise RateLimitError(f"{request['endpoint']} asks for a pause of {pause} seconds")
             self._ready_at = max(self._ready_at, time.monotonic() + pause)
         return None
 

@@ -10,7 +10,7 @@ import pytest
 from airshed.cli import main
 from airshed.jobs import gold
 from airshed.jobs.feeds import RecordedFeed
-from airshed.jobs.ingest import Ingest
+from airshed.jobs.ingest import REJECTED, Ingest
 from airshed.jobs.models import (
     ReportInputs,
     ReportModel,
@@ -19,7 +19,7 @@ from airshed.jobs.models import (
     read_staging_models,
     run_sql,
 )
-from airshed.jobs.refresh import StageFailedError, refresh
+from airshed.jobs.refresh import StageFailedError, load_bronze, refresh
 from airshed.operators.readings import ReportWindow
 from airshed.schemas import BRONZE_TABLES, SENSORS
 from tests.building import RUN_TIME, body, reading, response, sent_reading
@@ -156,6 +156,15 @@ def test_a_report_that_meets_unreadable_time_text_keeps_its_old_table(make, bron
     assert rows(layer.read(name)) == before
 
 
+@pytest.mark.parametrize("name", gold.STANDARD_REPORTS)
+def test_unreadable_time_text_fails_a_report_even_among_old_dates(make, layer, name):
+    ends = ["2023-11-02T00:00:00Z", "2023-13-45T99:00:00Z"]
+    readings = [reading(1, n, 1.0, period_datetime_to=end) for n, end in enumerate(ends)]
+    inputs = ReportInputs(make.dataset(**NETWORK, measurements=readings), ReportWindow(RUN_TIME))
+    with pytest.raises(Exception, match="unreadable time text"):
+        gold.publish_report(name, inputs, layer)
+
+
 def test_a_refresh_stops_at_the_failed_stage_and_resumes_from_there(recorded, layer):
     def fail(_):
         raise OSError("disk full")
@@ -166,6 +175,7 @@ def test_a_refresh_stops_at_the_failed_stage_and_resumes_from_there(recorded, la
     with pytest.raises(StageFailedError, match="stage sensors: disk full"):
         refresh(replace(ingest, audits={"sensors": fail}), target, load_methods=inserts)
     assert (bronze.table_names(), target.table_names()) == (["locations"], [])
+    assert bronze.sublayer(REJECTED).table_names() == ["locations"]
     assert not replace(ingest, run_time=RUN_TIME + timedelta(days=1)).has_loaded("locations")
 
     # Inserting the stations again would be refused, so success shows that they were skipped.
@@ -174,6 +184,21 @@ def test_a_refresh_stops_at_the_failed_stage_and_resumes_from_there(recorded, la
     assert len(target.table_names()) == 8
 
 
+def test_resuming_loads_a_second_country_at_the_same_run_time(make, layer):
+    def listing(country: int) -> dict:
+        station = {"id": country, "sensors": [{"id": country}]}
+        return response(country, body(station), crawl_id=country, country_id=country)
+
+    details = [response(n, body({"id": n}), sensor_id=n) for n in (155, 7)]
+    recorded = make.dataset(location_pages=map(listing, (155, 7)), sensor_responses=details)
+    ingest = Ingest(RecordedFeed(recorded), layer, RUN_TIME)
+    load_bronze(ingest, 155)
+    ingest.locations(7)
+    assert ingest.has_loaded("locations", 7) and not ingest.has_loaded("locations", 7, "insert")
+    load_bronze(ingest, 7, resume=True)
+    assert rows(layer.read("sensors"), "location_id") == [(7,), (155,)]
+
+
 def test_load_methods_are_checked_before_the_first_stage(recorded, layer):
     ingest = Ingest(RecordedFeed(recorded), layer, RUN_TIME)
     for methods in ({"measurements": "merge"}, {"readings": "upsert"}):

@@ -11,6 +11,7 @@ import time
 from contextlib import nullcontext
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark import cloudpickle
@@ -22,6 +23,7 @@ from airshed.jobs.ingest import Ingest
 from airshed.jobs.refresh import refresh
 from airshed.operators.requests import sensor_requests
 from airshed.sources.http import (
+    RateLimitError,
     Reply,
     Service,
     data_service,
@@ -169,26 +171,84 @@ def test_a_live_refresh_lands_each_response_once_and_can_be_replayed(layer):
     restarted = replace(ingest, feed=live_feed(landing, send=None))
     replayed = replace(ingest, feed=RecordedFeed(landing))
     assert restarted.sensors().count() == replayed.sensors().count() == 5
-    with pytest.raises(ValueError, match="another country"):
-        restarted.locations(country_id=1)
+    with pytest.raises(ValueError, match="was asked with 100, not 50"):
+        replace(restarted.feed, page_size=50).location_pages(155)
+    abroad = live_feed(landing, lambda *_: Reply(200, body())).location_pages(1)
+    assert rows(abroad, "country_id", "page") == [(1, 1), (1, 2), (1, 3)]
 
 
-def test_a_fetch_that_breaks_off_goes_on_after_its_last_wave(make, layer):
+def test_a_resumed_fetch_lands_each_request_once_even_if_the_list_has_grown(make, layer):
     sensors = make.frame("sensor_id bigint", [(n,) for n in range(30)])
 
     def fetch_all(scripts):
         feed = LiveFeed(scripted(scripts), None, layer, requests_per_wave=10)
         return feed.sensor_responses(sensors)
 
-    (last,) = sensors.where("pmod(xxhash64(sensor_id), 3) = 0").first()
+    (last,) = sensors.where("pmod(xxhash64(sensor_id), 3) = 2").first()
     with pytest.raises(Exception, match="status 401"):
         fetch_all({n: [Reply(401) if n == last else GOOD] for n in range(30)})
     landed = layer.read("sensor_responses").count()
 
-    finished = fetch_all({n: [Reply(404)] for n in range(30)})
+    sensors = make.frame("sensor_id bigint", [(n,) for n in range(41)])
+    finished = fetch_all({n: [Reply(404)] for n in range(41)})
     assert rows(finished, "sensor_id") == rows(sensors)
     assert 0 < landed == finished.where("status = 200").count()
-    assert finished.select("response_id").distinct().count() == 30
+    assert finished.select("response_id").distinct().count() == 41
+    assert fetch_all({}).count() == 41
+
+
+def test_a_rate_limited_listing_fails_the_load_and_a_rerun_completes_it(make, layer):
+    def three_pages(limited: str | None, _, parameters):
+        page = parameters["page"]
+        readings = [sent_reading(int(page), float(page))] if page != "4" else []
+        return Reply(429) if page == limited else Reply(200, body(*readings))
+
+    def load(limited: str | None):
+        feed = live_feed(layer.sublayer("landing"), partial(three_pages, limited))
+        stations = make.table("locations", [listing_of(1, 7)])
+        return Ingest(feed, layer, RUN_TIME, strict=not limited).measurements("overwrite", stations)
+
+    with pytest.raises(RateLimitError, match="'page': 2"):
+        load(limited="2")
+    assert layer.table_names() == []
+    assert rows(load(limited=None), "value") == [(1.0,), (2.0,), (3.0,)]
+    answers = layer.sublayer("landing").read("measurement_pages").where("status = 200")
+    assert rows(answers, "page") == [(1,), (2,), (3,), (4,)]
+
+
+def test_each_lane_of_a_station_listing_goes_on_where_it_broke_off(layer):
+    def failing(endpoint, parameters):
+        return Reply(503) if parameters["page"] in ("2", "4") else small_world(endpoint, parameters)
+
+    live_feed(layer, failing).location_pages(155)
+    answers = live_feed(layer).location_pages(155).where("status = 200")
+    assert rows(answers, "page") == [(n,) for n in range(1, 9)]
+
+
+def test_an_absurd_pause_fails_instead_of_sleeping(make):
+    service = scripted({1: [Reply(429, retry_after="999999999"), GOOD]})
+    with pytest.raises(Exception, match="asks for a pause of 999999999 seconds"):
+        ask(make, service, [1]).collect()
+    assert rows(ask(make, replace(service, optional=True), [1]), "status") == [(429,)]
+
+
+def test_page_sizes_zoom_and_a_chosen_range_reach_the_requests(make, layer):
+    def echo(_, parameters):
+        return Reply(200, json.dumps({"address": {"city": parameters.get("zoom")}} | parameters))
+
+    feed = replace(live_feed(layer.sublayer("landing"), echo), page_size=7, zoom=14)
+    assert json.loads(feed.location_pages(155).first().body)["limit"] == "7"
+    spot = make.frame("latitude double, longitude double", [(1, 1)])
+    assert rows(feed.geocode_responses(spot), "address.city") == [("14",)]
+
+    ingest = Ingest(feed, layer, RUN_TIME, page_size=9)
+    stations = make.table("locations", [listing_of(1, 7)])
+    for days in (800, 7):
+        ingest.backfill(RUN_TIME - timedelta(days=days), RUN_TIME, stations=stations)
+    spans = [feed.landing.sublayer(name) for name in feed.landing.entries() if "span" in name]
+    asked = [json.loads(span.read("measurement_pages").first().body) for span in spans]
+    found = [(request["datetime_from"][:10], request["limit"]) for request in asked]
+    assert found == [("2022-05-07", "9"), ("2024-07-08", "9")]
 
 
 def test_coordinates_known_from_earlier_runs_are_not_asked_again(make, layer):

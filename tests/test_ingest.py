@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import json
 import logging
+from datetime import timedelta
 
 import pytest
 
 from airshed.jobs.feeds import RecordedFeed
 from airshed.jobs.ingest import REJECTED, IncompleteExtractError, Ingest
 from airshed.schemas import MEASUREMENTS
-from tests.building import RUN_TIME, body, day, listing_of, response, sent_reading
+from tests.building import FIRST_DAY, RUN_TIME, body, day, listing_of, response, sent_reading
 from tests.comparing import rows
 
-SEATTLE = {"latitude": 47.606204, "longitude": -122.3321}
+HARBOUR = {"latitude": 12.345604, "longitude": -65.4321}
 
 
 def geocode(response_id: int, status: int, **address: str) -> dict:
-    asked = {"latitude": 47.6062, "longitude": -122.3321}
+    asked = {"latitude": 12.3456, "longitude": -65.4321}
     return response(response_id, None, status, address=address, **asked)
 
 
@@ -42,34 +43,34 @@ def stations(make):
 
 def test_stations_are_flattened_cleaned_and_geocoded(ingest, layer):
     full = {
-        "id": 10,
+        "id": 4,
         "name": " Pier ",
         "locality": "Docks",
-        "timezone": "America/Los_Angeles",
-        "country": {"code": "US", "name": "United States"},
+        "timezone": "America/Caracas",
+        "country": {"code": "XA", "name": "Exampland"},
         "isMobile": False,
-        "coordinates": SEATTLE,
+        "coordinates": HARBOUR,
         "sensors": [{"id": 1, "name": "pm25", "extra": 1}, "spare"],
         "datetimeFirst": {"utc": day(0)},
         "datetimeLast": {"utc": day(1)},
     }
     pages = [
-        page(1, 1, {"id": 10, "name": "early"}, {"id": 11, "coordinates": SEATTLE}, {"name": "?"}),
-        page(2, 2, {"id": 10, "name": "first on its page"}, full, {"id": 0}),
+        page(1, 1, {"id": 4, "name": "early"}, {"id": 11, "coordinates": HARBOUR}, {"name": "?"}),
+        page(2, 2, {"id": 4, "name": "first on its page"}, full, {"id": 0}),
         page(3, 3),
         page(4, 4, {"id": 98, "name": "after the end"}),
         response(5, body({"id": 99, "name": "abroad"}), crawl_id=2, country_id=1),
     ]
-    answers = [geocode(1, 200, city="Old"), geocode(2, 200, town="Seattle", state="WA")]
+    answers = [geocode(1, 200, city="Old"), geocode(2, 200, town="Wrenmouth", state="Isles")]
     loaded = ingest(location_pages=pages, geocode_responses=[*answers, geocode(3, 500)]).locations()
 
     assert rows(loaded, "location_id", "city", "sensors") == [
         (0, None, "[]"),
-        (10, "Seattle", '[{"id":1,"name":"pm25"}]'),
-        (11, "Seattle", "[]"),
+        (4, "Wrenmouth", '[{"id":1,"name":"pm25"}]'),
+        (11, "Wrenmouth", "[]"),
     ]
-    assert rows(loaded.where("location_id = 10").drop("location_id", "city", "sensors")) == [
-        (" Pier ", "Docks", "WA", "US", "United States", full["timezone"], "false", day(0), day(1))
+    assert rows(loaded.where("location_id = 4").drop("location_id", "city", "sensors")) == [
+        (" Pier ", "Docks", "Isles", "US", "United States", full["timezone"], "false", day(0), day(1))
     ]
     ((reason, position, kept),) = rows(
         layer.sublayer(REJECTED).read("locations"), "reason", "position", "record"
@@ -82,7 +83,7 @@ def test_sensors_take_the_station_of_their_request(ingest, layer, stations):
         "id": 7,
         "parameter": {"name": "pm25", "units": "µg/m³", "displayName": "PM 2.5"},
         "coverage": {"expectedCount": 24, "datetimeTo": {"utc": day(1)}},
-        "latest": {"coordinates": SEATTLE},
+        "latest": {"coordinates": HARBOUR},
         "summary": None,
     }
     responses = [
@@ -95,7 +96,7 @@ def test_sensors_take_the_station_of_their_request(ingest, layer, stations):
     loaded = ingest(sensor_responses=responses).sensors(stations=stations)
     columns = ["sensor_id", "location_id", "name", "units", "coverage_to_utc", "latest_lon"]
     assert rows(loaded, *columns) == [
-        (7, 2, None, "µg/m³", day(1), -122.3321),
+        (7, 2, None, "µg/m³", day(1), -65.4321),
         (8, 2, None, None, None, None),
     ]
     rejects = layer.sublayer(REJECTED).read("sensors")
@@ -130,6 +131,19 @@ def test_the_last_page_and_position_win_whatever_was_fetched_last(ingest, statio
     assert rows(loaded, "value") == [(-3.0,)]
 
 
+def test_a_backfill_merges_the_periods_that_start_within_its_span(ingest, stations):
+    def backfill(value: float, first: int, beyond: int):
+        pages = [page(n + 1, n + 1, sent_reading(n, value)) for n in range(5)]
+        span = (FIRST_DAY + timedelta(days=days) for days in (first, beyond))
+        return ingest(measurement_pages=pages).backfill(*span, stations=stations)
+
+    backfill(1.0, 1, 3)
+    found = rows(backfill(2.0, 2, 4), "period_datetime_from", "value")
+    assert found == [(day(1), 1.0), (day(2), 2.0), (day(3), 2.0)]
+    with pytest.raises(ValueError, match="not after its end"):
+        backfill(3.0, 2, 1)
+
+
 def test_no_records_give_an_empty_table_with_its_columns(ingest, stations):
     loaded = ingest().measurements("overwrite", stations)
     assert loaded.schema == MEASUREMENTS.schema

@@ -8,12 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
+from airshed.analytics.consistency import station_inventory
+from airshed.jobs.feeds import RecordedFeed
 from airshed.jobs.gold import build_gold, promote
+from airshed.jobs.ingest import REJECTED, Ingest
 from airshed.jobs.models import ReportModel
-from airshed.schemas import READING_KEY, TableSpec
+from airshed.jobs.refresh import StageFailedError, load_bronze
+from airshed.schemas import BRONZE_TABLES, READING_KEY, TableSpec
 from airshed.sources.jdbc import Database, Transaction
 from airshed.sources.loading import Conflict, KeyConflictError
-from tests.building import RUN_TIME, reading
+from tests.building import RUN_TIME, body, day, reading, response, sent_reading
 from tests.comparing import rows
 
 SPEC = TableSpec("id bigint, code string, note string", key=("id", "code"))
@@ -47,6 +51,43 @@ def test_upsert_uses_the_reflected_key(database, batch):
     assert database.table_names() == ["notes"]
 
 
+def test_with_an_order_the_last_row_of_a_repeated_key_wins(database, make):
+    given = make.frame(f"{SPEC.columns}, turn int", [(1, "a", "late", 2), (1, "a", "early", 1)])
+    database.table("notes").load(given, order_by=["turn"])
+    assert rows(database.read("notes")) == [(1, "a", "late"), *STORED[1:]]
+
+
+def test_progress_is_noted_with_a_load_and_ends_with_its_table(database, batch):
+    table = database.table("notes")
+    table.load(batch(), progress="it's done")
+    with pytest.raises(KeyConflictError):
+        table.load(batch(*STORED), "insert", progress=2)
+    assert (table.progress(), database.table_names()) == ("it's done", ["notes"])
+    table.drop()
+    table.drop()
+    assert (table.progress(), database.table_names()) == (None, [])
+
+
+def test_responses_are_ingested_straight_into_a_database(new_database, make):
+    station = {"id": 2**60, "name": "Ö'Pier ", "sensors": [{"id": 7}, {"id": 8}]}
+    recorded = make.dataset(
+        location_pages=[response(1, body(station)), response(2, body(), page=2)],
+        sensor_responses=[response(1, body({"id": 7}), sensor_id=7)],
+        measurement_pages=[response(1, body(sent_reading(0, 0.1)), sensor_id=7)],
+    )
+    bronze = new_database()
+    ingest = Ingest(RecordedFeed(recorded), bronze, RUN_TIME)
+    inserts = dict.fromkeys(BRONZE_TABLES, "insert")
+    load_bronze(ingest, load_methods=inserts)
+    load_bronze(ingest, load_methods=inserts, resume=True)
+    with pytest.raises(StageFailedError, match="key already stored"):
+        load_bronze(ingest, load_methods=inserts)
+    found = rows(station_inventory(bronze).drop("city", "state", "sensors"))
+    assert found == [(2**60, "Ö'Pier ", 1, 1, 1, 0.1, day(0))]
+    assert bronze.spec("measurements").key == READING_KEY
+    assert rows(bronze.sublayer(REJECTED).read("sensors"), "target_id") == [(8,)]
+
+
 @pytest.mark.parametrize(
     ("offered", "conflict"),
     [

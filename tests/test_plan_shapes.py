@@ -11,8 +11,8 @@ from airshed.operators.extract import parse_readings
 from airshed.operators.readings import logged_pm25, newest_readings
 from airshed.plans import audits, geography, places, sensors
 from airshed.plans.setting import WINDOW
-from airshed.sources.dataset import Dataset
 from airshed.session import settings
+from airshed.sources.dataset import Dataset
 
 
 @pytest.fixture
@@ -39,7 +39,7 @@ def test_reports_read_five_columns_and_sum_them_before_the_first_shuffle(data, p
     lines = plan_of(ReportInputs(data, WINDOW).station_sums()).splitlines()
     at = next(number for number, line in enumerate(lines) if "measurements.parquet" in line)
     assert "EqualTo(parameter_name,pm25)" in lines[at]
-    assert "GreaterThanOrEqual(period_datetime_to,2024-01-14)" in lines[at]
+    assert "(period_datetime_to," not in lines[at].partition("PushedFilters")[2]
     assert re.search(r"ReadSchema: struct<([^>]*)>", lines[at])[1].count(":") == 5
     above = [re.search(r"[A-Z]\w+", line)[0] for line in reversed(lines[1:at])]
     assert [step for step in above if step not in ("Filter", "Project")][0] == "HashAggregate"
