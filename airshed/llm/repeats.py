@@ -30,8 +30,11 @@ from airshed.operators.skew import join_groups
 
 Units = Bytes | Words
 
+# Gives a binary key for each passage, from the units and the passages' starts, anchors and stops.
+Keys = Callable[[Units, np.ndarray, np.ndarray, np.ndarray], pa.Array]
+
 PIECES = "doc_id long, version long, start long, piece binary"
-PASSAGES = f"{PIECES}, anchor long, stop long, seed long, copied_to long"
+PASSAGES = f"{PIECES}, anchor long, stop long, copied_to long"
 # A round's findings are repeated spans, without a piece, and pieces left for the next round.
 FINDINGS = f"{PIECES}, stop long"
 
@@ -107,13 +110,14 @@ def suspect_pieces(docs: DataFrame, winnowing: Winnowing) -> DataFrame:
     return joined.mapInArrow(partial(_cut_pieces, winnowing), PIECES)
 
 
-def passages(pieces: DataFrame, winnowing: Winnowing) -> DataFrame:
-    """Cut pieces into rows of :data:`PASSAGES`, whose ``seed`` is a hash of their lead.
+def passages(pieces: DataFrame, winnowing: Winnowing, keys: Keys | None = None) -> DataFrame:
+    """Cut pieces into rows of :data:`PASSAGES`, with a ``key`` if a function for it is given.
 
     Periodic text gives the same passage over and over. Only the first of such a run is returned,
     and its ``copied_to`` is the end of the run instead of its own ``stop``.
     """
-    return pieces.mapInArrow(partial(_cut_passages, winnowing), PASSAGES)
+    schema = f"{PASSAGES}, key binary" if keys else PASSAGES
+    return pieces.mapInArrow(partial(_cut_passages, winnowing, keys), schema)
 
 
 def passage_bytes(pieces: DataFrame, winnowing: Winnowing) -> float:
@@ -245,7 +249,7 @@ def _cut_pieces(
 
 
 def _cut_passages(
-    winnowing: Winnowing, batches: Iterable[pa.RecordBatch]
+    winnowing: Winnowing, keys: Keys | None, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for chunk in arrays.chunks(batches, "piece"):
         units = winnowing.units(chunk["piece"])
@@ -262,7 +266,8 @@ def _cut_passages(
                 "piece": content,
                 "anchor": anchors + shift,
                 "stop": stops + shift,
-                "seed": units.fingerprints(anchors, winnowing.lead).view(np.int64),
                 "copied_to": run_stops + shift,
             }
+            if keys:
+                columns["key"] = keys(units, starts, anchors, stops)
             yield pa.record_batch(_documents(chunk, text) | columns).filter(pa.array(heads))

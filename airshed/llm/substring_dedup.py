@@ -6,19 +6,21 @@ a factor as long as a window. Each block is indexed, and each passage is factore
 all that precedes it there. A greedy parse misses matches that straddle the end of a factor, so the
 parse resumes with the first window that crosses it. Long factors are the duplicate spans.
 
-A frequent lead fills several blocks. What those leave as literals is parsed again window by window,
-and the windows at the blocks' boundaries are then compared directly.
+A frequent lead fills several blocks, divided by the words that follow it. Literals that might have a
+match across such a division are parsed again, in blocks divided by the words before the lead. The
+few that remain are parsed window by window, and those at the last boundaries are compared directly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.llm import arrays, frames
@@ -41,6 +43,7 @@ from airshed.llm.units import Words
 
 BLOCK_BYTES = 6 * 2**20
 
+_SEED_PARTS = 4
 _FIELDS = f"n_words long, n_removed long, spans {SPANS}, kept_words binary, kept_text binary"
 
 
@@ -111,40 +114,77 @@ class ReferenceBlock:
         return lengths
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """How passages are laid out over blocks: by their lead, and then by the words on one side."""
+
+    winnowing: Winnowing
+    by_following: bool = True
+
+    def keys(
+        self, words: Words, starts: np.ndarray, anchors: np.ndarray, stops: np.ndarray
+    ) -> pa.Array:
+        """A hash of the lead, and a short one of each word on that side, nearest first."""
+        lead, steps = self.winnowing.lead, np.arange(self.winnowing.window - self.winnowing.lead)
+        beside = anchors[:, None] + (lead + steps if self.by_following else -1 - steps)
+        present = (starts[:, None] <= beside) & (beside < stops[:, None])
+        context = words.hashes.take(beside, mode="clip").astype(np.uint16) * present
+        seeds = words.fingerprints(anchors, lead).view(np.uint16).reshape(-1, _SEED_PARTS)
+        keys = np.hstack([seeds, context]).view(np.uint8)
+        return arrays.binaries(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1])
+
+    def at_boundary(self, keys: pa.Array, passage: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """Whether windows that start ``before`` their anchors may have an equal in another block.
+
+        For that, all of the key that a window covers must agree with the block's first or last.
+        """
+        parts = arrays.flat_bytes(keys)[0].view(np.uint16).reshape(len(keys), -1)
+        ends = (np.frombuffer(key, np.uint16) for key in pc.min_max(keys).as_py().values())
+        agreeing = np.maximum(*(np.minimum.accumulate(parts == end, 1).sum(1) for end in ends))
+        covered = parts.shape[1] - before if self.by_following else _SEED_PARTS + before
+        return agreeing[passage] >= covered
+
+
+def _corpus_order() -> list[Column | str]:
+    return [F.asc_nulls_last("doc_id"), "version", "start"]
+
+
 def _duplicate_spans(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
-    leads = sorted({max(window // 3, 1), window})
-    rounds = [Winnowing(Words, window, lead) for lead in leads]
-    corpus_order = [F.asc_nulls_last("doc_id"), "version", "start"]
-    pieces = frames.settle_result(lambda: suspect_pieces(docs, rounds[0]).distinct())
+    lead, is_span = max(window // 3, 1), F.col("piece").isNull()
+    sparse, denser, full = (Winnowing(Words, window, n) for n in (lead, window - lead + 1, window))
+    pieces = frames.settle_result(lambda: suspect_pieces(docs, sparse).distinct())
     spans = []
-    for winnowing in rounds:
-        size = passage_bytes(pieces, winnowing)
-        count = frames.task_count(docs.sparkSession, size, block_bytes)
-        found = frames.settle(
-            passages(pieces, winnowing)
-            .repartitionByRange(count, "seed", *corpus_order)
-            .sortWithinPartitions(*corpus_order)
-            .mapInArrow(partial(_parse_block, window), FINDINGS)
-        )
-        spans.append(found.where(F.col("piece").isNull()))
-        pieces = found.where(F.col("piece").isNotNull())
+    for layout in (_Layout(sparse), _Layout(denser, by_following=False), _Layout(full)):
+        found = _parse_blocks(pieces, layout, block_bytes)
+        spans.append(found.where(is_span))
+        pieces = found.where(~is_span)
 
     # What is left are the earliest copies of the first and the last window of each block.
-    windows = passages(pieces, rounds[-1])
     words = F.split(F.col("piece").cast("string"), r"[ \x09-\x0D]+")
-    place = F.row_number().over(Window.partitionBy(words).orderBy(*corpus_order))
-    later = windows.withColumn("place", place).where(F.col("place") > 1)
-    return collect_spans([*spans, later])
+    place = F.row_number().over(Window.partitionBy(words).orderBy(*_corpus_order()))
+    return collect_spans([*spans, pieces.withColumn("place", place).where(F.col("place") > 1)])
+
+
+def _parse_blocks(pieces: DataFrame, layout: _Layout, block_bytes: int) -> DataFrame:
+    """The findings of dealing the pieces' passages to blocks and parsing each."""
+    size = passage_bytes(pieces, layout.winnowing)
+    count = frames.task_count(pieces.sparkSession, size, block_bytes)
+    return frames.settle(
+        passages(pieces, layout.winnowing, layout.keys)
+        .repartitionByRange(count, "key", *_corpus_order())
+        .sortWithinPartitions(*_corpus_order())
+        .mapInArrow(partial(_parse_block, layout), FINDINGS)
+    )
 
 
-def _parse_block(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A block's duplicate spans, and its literals whose lead other blocks may hold too."""
+def _parse_block(layout: _Layout, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A block's duplicate spans, and its literals that other blocks may hold too."""
     if not (batches := list(batches)):
         return
     rows = pa.concat_batches(batches)
     batches.clear()
     words = Words(rows["piece"])
-    offsets = words.offsets
+    offsets, window = words.offsets, layout.winnowing.window
     block = ReferenceBlock(arrays.dense_codes(words.strings()), offsets, window)
     passage_at = arrays.owners_of(offsets)
 
@@ -157,9 +197,10 @@ def _parse_block(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
     passage = np.flatnonzero(reach > sizes)
     yield findings(rows, passage, sizes[passage] - window + 1, reach[passage])
 
-    seeds, literals = rows["seed"].to_numpy(), block.literals()
-    undecided = np.zeros(offsets[-1], bool)
-    undecided[literals] = ((seeds == seeds.min()) | (seeds == seeds.max()))[passage_at[literals]]
+    literals, undecided = block.literals(), np.zeros(offsets[-1], bool)
+    passage = passage_at[literals]
+    anchors = offsets[:-1] + rows["anchor"].to_numpy() - rows["start"].to_numpy()
+    undecided[literals] = layout.at_boundary(rows["key"], passage, anchors[passage] - literals)
     passage, first, stop = window_runs(undecided, offsets, window)
     pieces = words.cut(offsets[passage] + first, offsets[passage] + stop)
     yield findings(rows, passage, first, stop, pieces)

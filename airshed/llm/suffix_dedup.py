@@ -88,7 +88,6 @@ def _sort_suffixes(pieces: DataFrame, winnowing: Winnowing, bucket_bytes: int) -
     suffix = F.substr("piece", (F.col("anchor") - F.col("start") + 1).cast("int"))
     return frames.settle(
         passages(pieces, winnowing)
-        .drop("seed")
         .withColumn("origin", F.spark_partition_id())
         .repartitionByRange(count, suffix, *frames.DOCUMENT, "start", "origin")
         .mapInArrow(partial(_sort_bucket, winnowing.window), FINDINGS)
