@@ -91,8 +91,8 @@ def settle_result(build: Callable[[], DataFrame]) -> DataFrame:
 
 
 def task_count(spark: SparkSession, amount: float, per_task: float) -> int:
-    """Enough tasks to keep each within its share of some amount, and to use every core."""
-    return max(math.ceil(amount / per_task), spark.sparkContext.defaultParallelism)
+    """Enough tasks to keep each within its share of some amount, and two for every core."""
+    return max(math.ceil(amount / per_task), 2 * spark.sparkContext.defaultParallelism)
 
 
 def most_frequent(counted: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:

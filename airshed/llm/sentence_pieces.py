@@ -2,7 +2,8 @@
 
 Each distinct word of the corpus is exploded into its substrings, up to the longest piece's length.
 Those that join the piece table are the edges of the word's lattice, and a Viterbi fold over the
-edges finds its best path.
+edges finds its best path. Words are folded in alphabetical *families*, so that each takes over the
+paths through the prefix that it shares with the word before it, and needs edges only beyond that.
 
 Summed scores would not give a BPE model's own segmentation. So the cost of an edge is the set of
 merges that build its piece, each as a rank and a position, and of two paths the better one holds
@@ -18,22 +19,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed.llm import arrays, frames
 from airshed.llm.frames import DOCUMENT, Shared
 from airshed.llm.piece_table import PieceTable
+from airshed.llm.units import hash_spans
 from airshed.operators.skew import join_groups
 from airshed.session import settings
 from airshed.sources.scratch import scratch_scope
 
-FREQUENT_WORDS = 300_000
+FREQUENT_WORDS = 1_000_000
 
 # The fold's time grows with the square of a word's length, so longer words are merged directly.
 LONGEST_LATTICE_WORD = 64
 
-_WORDS_PER_TASK = 20_000
+_WORDS_PER_FAMILY = 32
+_WORDS_PER_TASK = 40_000
 _CHUNK_BYTES = 4 * 2**20
 _GROUPS_BEFORE_SORTING = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 
@@ -43,6 +46,21 @@ _ID_FLAG = 1 << 62
 _RANK_SHIFT, _POSITION_SHIFT, _BYTE_SHIFT = 40, 26, 24
 
 
+class _Dictionary:
+    """The ``ids`` of some words, which are found by hash and confirmed by comparison."""
+
+    def __init__(self, entries: pa.Table) -> None:
+        self._hashes, rows = np.unique(_hashes(arrays.whole(entries["word"])), return_index=True)
+        self._words = arrays.whole(entries["word"].take(rows))
+        self.ids = arrays.lists(*arrays.flat_lists(entries["ids"].take(rows)))
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The row of each word, or -1."""
+        rows = np.searchsorted(self._hashes, _hashes(words))
+        listed = self._words.take(pa.array(rows, mask=rows == len(self._hashes)))
+        return np.where(pc.equal(listed, words).fill_null(False), rows, -1)
+
+
 def encode(docs: DataFrame, table: PieceTable, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """Replace each row's ``text`` by its ``ids``, the same that SentencePiece itself gives.
 
@@ -57,7 +75,7 @@ def encode(docs: DataFrame, table: PieceTable, frequent_words: int = FREQUENT_WO
     with scratch_scope() as scope:
         lexicon = _lexicon(docs, table, pieces)
         frequent = frames.most_frequent(lexicon, [], frequent_words).select("word", "ids")
-        frequent = Shared(spark, frequent.toArrow().combine_chunks())
+        frequent = Shared(spark, _Dictionary(frequent.toArrow()))
         with scope.outside():
             rare = frames.settle(_rare_ids(docs, lexicon, pieces, frequent))
 
@@ -72,7 +90,8 @@ def encode(docs: DataFrame, table: PieceTable, frequent_words: int = FREQUENT_WO
     others = [name for name in docs.columns if name.lower() != "text"]
     packed = F.arrow_udf(_compress, "binary")(frames.text().cast("binary")).alias("packed")
     rows = docs.select(frames.boxed(others), *frames.document_key(), packed)
-    ids = assemble("packed", "rare_ids")
+    # Unless told this, the optimizer runs the function again for each use of its result.
+    ids = assemble.asNondeterministic()("packed", "rare_ids")
     return frames.unboxed(join_groups(rows, rare, DOCUMENT, "left"), {"ids": ids})
 
 
@@ -95,12 +114,15 @@ def decode(rows: DataFrame, table: PieceTable) -> DataFrame:
 
 
 def best_paths(words: DataFrame, table: PieceTable) -> DataFrame:
-    """Add the ``ids`` of its best path to each of some distinct rows with a ``word``."""
+    """Add the ``ids`` of its best path to each row of distinct ``word`` and any ``family``."""
+    previous = F.lag("word", 1, "").over(Window.partitionBy("family").orderBy("word"))
     longest = max(map(len, table.ids))
     first_start = F.greatest(F.col("stop") - longest, F.lit(0))
     length = F.col("stop") - F.col("start")
     edges = (
-        words.withColumn("stop", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        words.withColumn("previous", previous)
+        .withColumn("stop", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        .where(~F.startswith("previous", F.left("word", F.col("stop"))))
         .withColumn("start", F.explode(F.sequence(first_start, F.col("stop") - 1)))
         .withColumn("piece", F.substr("word", F.col("start") + 1, length))
         .join(F.broadcast(_piece_steps(words.sparkSession, table)), "piece", "left")
@@ -122,8 +144,23 @@ def best_paths(words: DataFrame, table: PieceTable) -> DataFrame:
         steps = F.filter(F.element_at(paths, -1), lambda step: step >= _ID_FLAG)
         return F.transform(steps, lambda step: (step % (1 << _BYTE_SHIFT)).cast("int"))
 
-    empty_path = F.array(F.array().cast("array<long>"))
-    return lattices.withColumn("ids", F.aggregate("edges", empty_path, relax, ids_of)).drop("edges")
+    def fold_word(state: Column, lattice: Column) -> Column:
+        def finish(paths: Column) -> Column:
+            row = lattice.withField("ids", ids_of(paths)).dropFields("edges")
+            return F.struct(paths.alias("paths"), F.array_append(state["rows"], row).alias("rows"))
+
+        shared = F.slice(state["paths"], 1, lattice["edges"][0]["stop"])
+        return F.aggregate(lattice["edges"], shared, relax, finish)
+
+    columns = words.select("word", *words.drop("word").columns).schema
+    row_type = f"struct<{', '.join(field.simpleString() for field in columns)}, ids: array<int>>"
+    start = F.struct(
+        F.array(F.array()).cast("array<array<long>>").alias("paths"),
+        F.array().cast(f"array<{row_type}>").alias("rows"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct(*columns.names, "edges"))).alias("lattices")
+    families = lattices.groupBy("family").agg(in_order)
+    return families.select(F.inline_outer(F.aggregate("lattices", start, fold_word)["rows"]))
 
 
 def _piece_steps(spark: SparkSession, table: PieceTable) -> DataFrame:
@@ -158,15 +195,17 @@ def _lexicon(docs: DataFrame, table: PieceTable, pieces: Shared[PieceTable]) ->
             yield pa.record_batch(counted).filter(pa.array(~_are_long(words.dictionary)))
 
     counts = docs.select(frames.text()).mapInArrow(count_words, "word string, count long")
-    words = frames.settle(counts.groupBy("word").agg(F.sum("count").alias("count")))
+    alphabetical = counts.groupBy("word").agg(F.sum("count").alias("count")).orderBy("word")
+    family = F.expr(f"monotonically_increasing_id() div {_WORDS_PER_FAMILY}")
+    words = frames.settle(alphabetical.withColumn("family", family))
     tasks = frames.task_count(docs.sparkSession, words.count(), _WORDS_PER_TASK)
     # The words are dealt out before they are exploded, so their edges are never shuffled.
     with settings(docs.sparkSession, {_GROUPS_BEFORE_SORTING: str(2 * _WORDS_PER_TASK)}):
-        return frames.settle(best_paths(words.repartition(tasks, "word"), table))
+        return frames.settle(best_paths(words.repartition(tasks, "family"), table).drop("family"))
 
 
 def _rare_ids(
-    docs: DataFrame, lexicon: DataFrame, pieces: Shared[PieceTable], frequent: Shared[pa.Table]
+    docs: DataFrame, lexicon: DataFrame, pieces: Shared[PieceTable], frequent: Shared[_Dictionary]
 ) -> DataFrame:
     """For each document, the ids of each occurrence of a rare word, in order."""
 
@@ -175,7 +214,7 @@ def _rare_ids(
         found = []
         for part in arrays.text_portions(texts, _CHUNK_BYTES):
             words, offsets = pieces.value.split(texts[part])
-            known = pc.is_in(words.dictionary, frequent.value["word"]).to_numpy(False)
+            known = frequent.value.find(words.dictionary) >= 0
             rare = np.flatnonzero(~(known | _are_long(words.dictionary))[words.indices.to_numpy()])
             spelled = words.take(rare).dictionary_decode()
             found.append(arrays.lists(spelled, np.searchsorted(rare, offsets)))
@@ -187,22 +226,26 @@ def _rare_ids(
     return wanted.groupBy(*DOCUMENT).agg(in_order.alias("rare_ids"))
 
 
-def _assemble(texts: pa.Array, table: PieceTable, frequent: pa.Table, rare: pa.Array) -> pa.Array:
+def _assemble(texts: pa.Array, table: PieceTable, known: _Dictionary, rare: pa.Array) -> pa.Array:
     """String together the ids of the texts' words; ``rare`` has those of each rare occurrence."""
     words, offsets = table.split(texts)
     long = np.flatnonzero(_are_long(words.dictionary))
     merged = [table.encode_word(word) for word in words.dictionary.take(long).to_pylist()]
-    known = arrays.lists(*arrays.flat_lists(frequent["ids"]))
-    encodings = pa.concat_arrays([known, pa.array(merged, known.type), rare])
+    encodings = pa.concat_arrays([known.ids, pa.array(merged, known.ids.type), rare])
 
-    rows = pc.index_in(words.dictionary, frequent["word"]).fill_null(-1).to_numpy().copy()
-    rows[long] = len(known) + np.arange(len(long))
+    rows = known.find(words.dictionary)
+    rows[long] = len(known.ids) + np.arange(len(long))
     rows = rows[words.indices.to_numpy()]
-    rows[rows < 0] = len(known) + len(long) + np.arange(len(rare))
+    rows[rows < 0] = len(known.ids) + len(long) + np.arange(len(rare))
     ids, word_offsets = arrays.flat_lists(encodings.take(rows))
     return arrays.lists(ids, word_offsets[offsets])
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    data, offsets = arrays.flat_bytes(words)
+    return hash_spans(data, offsets[:-1], offsets[1:])
+
+
 def _are_long(words: pa.Array) -> np.ndarray:
     return pc.utf8_length(words).to_numpy() > LONGEST_LATTICE_WORD
 

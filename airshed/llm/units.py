@@ -24,6 +24,19 @@ def leading(lanes: np.ndarray, count: np.ndarray | int) -> np.ndarray:
     return lanes & _LOW_BYTES[np.clip(count, 0, LANE)]
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of all bytes of each span."""
+    lanes, lengths = lanes_of(data), stops - starts
+    hashes = arrays.mix(leading(lanes[starts], lengths)) + lengths.view(np.uint64)
+    long = np.flatnonzero(lengths > LANE)
+    counts = (lengths[long] - 1) // LANE
+    span, done = np.repeat(long, counts), LANE * arrays.ranges(1, counts)
+    rest = leading(lanes[starts[span] + done], lengths[span] - done)
+    rest = arrays.mix(rest + arrays.GOLDEN * done.view(np.uint64))
+    hashes[long] += arrays.sums_of(rest, arrays.offsets_of(counts))
+    return hashes
+
+
 class Bytes:
     """The bytes of some texts. Text ``i`` holds the units ``offsets[i]`` to ``offsets[i + 1]``."""
 
@@ -69,15 +82,7 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all bytes of each word."""
-        lanes, lengths = lanes_of(self.data), self.stops - self.starts
-        hashes = arrays.mix(leading(lanes[self.starts], lengths)) + lengths.view(np.uint64)
-        long = np.flatnonzero(lengths > LANE)
-        counts = (lengths[long] - 1) // LANE
-        word, done = np.repeat(long, counts), LANE * arrays.ranges(1, counts)
-        rest = leading(lanes[self.starts[word] + done], lengths[word] - done)
-        rest = arrays.mix(rest + arrays.GOLDEN * done.view(np.uint64))
-        hashes[long] += arrays.sums_of(rest, arrays.offsets_of(counts))
-        return hashes
+        return hash_spans(self.data, self.starts, self.stops)
 
     def strings(self) -> pa.Array:
         """All words, in order."""
