@@ -9,9 +9,8 @@ from airshed.functions.aqi import MODERATE_LIMIT
 from airshed.functions.values import is_finite
 from airshed.operators.ordered import first_rows
 from airshed.operators.readings import SENSOR_AT_STATION, Network, finite_pm25, reading_month
-from airshed.operators.skew import materialize_if_large, salted_join
+from airshed.operators.skew import join_groups, lookup_join, materialize_if_large
 from airshed.schemas import READING_KEY
-from airshed.sources.scratch import materialize
 
 # HyperLogLog sketches of 2^14 registers: at most 16 KB each, with a standard error of 0.8 percent.
 SKETCH_BITS = 14
@@ -46,11 +45,14 @@ def state_percentiles(measurements: DataFrame, network: Network) -> DataFrame:
 
 def activity_sketches(measurements: DataFrame, locations: DataFrame) -> DataFrame:
     """Per state and month: the finite readings, and mergeable sketches of sensors and stations."""
-    return (
+    sensor_months = (
         measurements.where(is_finite(F.col("value")))
         .groupBy(*SENSOR_AT_STATION, reading_month())
         .agg(F.count("*").alias("readings"))
-        .join(locations.select("location_id", "state"), "location_id", "left")
+    )
+    states = locations.select("location_id", "state")
+    return (
+        lookup_join(materialize_if_large(sensor_months), states, ["location_id"], "left")
         .groupBy("state", "month_start")
         .agg(
             F.sum("readings").alias("reading_count"),
@@ -102,23 +104,15 @@ def exceedance_hotspots(
 def sample_per_state(readings: DataFrame, network: Network, size: int, seed: int = 0) -> DataFrame:
     """A repeatable simple random sample of ``size`` readings per state, with ``state_rows``.
 
-    Each reading draws a lot from a hash of its key, and the lowest lots win. Lots far too high to
-    win in a state of that size are left out before sorting; the chance that one of them was needed
-    is below 1e-40.
+    Each reading draws a lot from a hash of its key, and the lowest lots win. Every task passes on
+    only its own lowest, so a large state is no hot key.
     """
-    totals = materialize(
+    totals = (
         network.station_sums(readings, "state")
         .groupBy("state")
         .agg(F.sum("sample_count").alias("state_rows"))
     )
-    states = network.locations.select("location_id", "state")
-    stations = salted_join(states, totals, ["state"], nulls_match=True)
-    needed = readings.select(*READING_KEY, "location_id", "value")
+    placed = network.place(readings.select(*READING_KEY, "location_id", "value"), "state")
     lot = F.xxhash64(F.lit(seed), *READING_KEY)
-    contenders = (
-        Network(network.sensors, stations)
-        .place(needed, "state", "state_rows")
-        .where((lot / 2.0**64 + 0.5) * F.col("state_rows") <= 4 * size + 100)
-    )
-    drawn = first_rows(contenders, ["state"], [lot, *READING_KEY], size)
-    return drawn.select(*READING_KEY, "value", "state", "state_rows")
+    drawn = first_rows(placed, ["state"], [lot, *READING_KEY], size)
+    return join_groups(drawn.select(*READING_KEY, "value", "state"), totals, ["state"], "inner")

@@ -1,7 +1,8 @@
 """Ranking sensors for field maintenance, without any labelled faults.
 
-Each sensor is compared with what the other sensors around it saw on the same days. Three symptoms
-come out of that comparison, and the fleet itself shows how much of each is normal.
+Each sensor is compared with what the other sensors around it saw on the same days. Two symptoms
+come out of that comparison and two from its raw values. The fleet itself shows how much of each is
+normal.
 """
 
 from __future__ import annotations
@@ -9,57 +10,92 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.functions.values import finite_or_null, is_plausible
 from airshed.learning.series import Weather, daily_levels, with_areas
 from airshed.operators.ordered import with_rank
-from airshed.operators.readings import Network
+from airshed.operators.readings import Network, of_pollutant, reading_day
 from airshed.sources.scratch import materialize, scratch_scope
 from airshed.sources.tables import Layer
 
-MIN_DAYS = 14
+# With fewer days than this, only repeats can be judged, and those need three.
+TREND_DAYS = 14
+REPEAT_DAYS = 3
 
 # Scores above this many robust standard deviations name a likely fault.
 SUSPICIOUS = 4.0
 
 # The symptom behind each fault, and the least spread assumed for it in a healthy fleet.
-SYMPTOMS = {"drift": ("drift", 0.05), "stuck": ("repeat_share", 0.02), "noisy": ("noise", 0.02)}
+SYMPTOMS = {
+    "drift": ("drift", 0.05),
+    "stuck": ("repeat_share", 0.02),
+    "noisy": ("noise", 0.02),
+    "error_codes": ("error_share", 0.05),
+}
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
 
-def symptoms(measurements: DataFrame, locations: DataFrame) -> DataFrame:
-    """Per sensor with enough days, the signs of the three faults.
+def symptoms(measurements: DataFrame, network: Network) -> DataFrame:
+    """The signs of faults for every sensor that is stored as, or has reported, PM2.5."""
+    stored = of_pollutant(network.sensors).select("sensor_id")
+    return (
+        _raw_symptoms(measurements)
+        .join(stored, "sensor_id", "full")
+        .fillna(0, ["day_count"])
+        .join(_weather_symptoms(measurements, network.locations), "sensor_id", "left")
+    )
+
+
+def _raw_symptoms(measurements: DataFrame) -> DataFrame:
+    """Figures over a sensor's ``day_count`` days with any value, error codes included.
+
+    ``repeat_share`` is the share of days that repeat both values before them, and ``error_share``
+    the share whose value cannot be a concentration.
+    """
+    by_day, value = Window.partitionBy("sensor_id").orderBy("day"), F.col("value")
+    repeats = (value == F.lag(value).over(by_day)) & (value == F.lag(value, 2).over(by_day))
+    days, errors = F.count(value), F.count_if(~is_plausible(value))
+    return (
+        of_pollutant(measurements)
+        .groupBy("sensor_id", reading_day())
+        .agg(F.max(finite_or_null(value)).alias("value"))
+        .withColumn("repeat", repeats)
+        .groupBy("sensor_id")
+        .agg(
+            days.alias("day_count"),
+            F.when(days >= REPEAT_DAYS, F.count_if("repeat") / days).alias("repeat_share"),
+            F.when(days >= TREND_DAYS, errors / days).alias("error_share"),
+        )
+    )
+
+
+def _weather_symptoms(measurements: DataFrame, locations: DataFrame) -> DataFrame:
+    """Figures from a sensor's plausible values, where there are enough of them.
 
     ``drift`` is how far its level moved against the weather over its life, less twice the standard
-    error of that trend. ``repeat_share`` is the share of days that repeat both values before them.
-    ``noise`` is the median day-to-day change that the weather doesn't explain.
+    error of that trend. ``noise`` is the median day-to-day change that the weather doesn't explain.
     """
     by_day = Window.partitionBy("sensor_id").orderBy("day")
     usual = F.avg("level").over(Window.partitionBy("sensor_id"))
     series = daily_levels(measurements).withColumn("anomaly", F.col("level") - usual)
     series = materialize(with_areas(series.drop("level"), locations))
 
-    deviation, value, time = F.col("deviation"), F.col("value"), F.unix_date("day")
-    repeats = (value == F.lag(value).over(by_day)) & (value == F.lag(value, 2).over(by_day))
+    deviation, time = F.col("deviation"), F.unix_date("day")
     days = (
         Weather.of(series)
         .around(series)
         .withColumn("deviation", F.col("anomaly") - F.col("city_anomaly"))
-        .withColumns({"jump": F.abs(deviation - F.lag(deviation).over(by_day)), "repeat": repeats})
+        .withColumn("jump", F.abs(deviation - F.lag(deviation).over(by_day)))
     )
     slope_error = F.sqrt(F.try_divide(F.var_pop(deviation), F.regr_sxx(deviation, time)))
     sure_slope = F.greatest(F.abs(F.regr_slope(deviation, time)) - 2 * slope_error, F.lit(0.0))
     # Without witnesses, a sensor's trend and jumps cannot be told from the weather.
     witnessed = F.avg((F.col("witnesses") > 0).cast("int")) >= 0.5
-    return (
-        days.groupBy("sensor_id")
-        .agg(
-            F.count("*").alias("day_count"),
-            F.when(witnessed, sure_slope * (F.max(time) - F.min(time))).alias("drift"),
-            (F.count_if("repeat") / F.count("*")).alias("repeat_share"),
-            F.when(witnessed, F.median("jump")).alias("noise"),
-        )
-        .where(F.col("day_count") >= MIN_DAYS)
+    judged = witnessed & (F.count("*") >= TREND_DAYS)
+    return days.groupBy("sensor_id").agg(
+        F.when(judged, sure_slope * (F.max(time) - F.min(time))).alias("drift"),
+        F.when(judged, F.median("jump")).alias("noise"),
     )
 
 
@@ -67,16 +103,19 @@ def score_faults(measurements: DataFrame, network: Network, target: Layer) -> Da
     """Rank sensors by their most unusual symptom, and store the list as ``sensor_faults``.
 
     ``fault_score`` is in robust standard deviations above the fleet's median. ``likely_fault`` is
-    ``drift``, ``stuck`` or ``noisy``, or null for a sensor that looks normal. ``location_id`` is
-    where the sensor is stored, so a crew knows where to go.
+    one of :data:`SYMPTOMS`, or null for a sensor that looks normal. A sensor without a score comes
+    last, with the ``unscored_reason`` ``no_values`` or ``too_few_days``. ``location_id`` is where
+    the sensor is stored, so a crew knows where to go.
     """
     with scratch_scope():
-        found = materialize(symptoms(measurements, network.locations))
+        found = materialize(symptoms(measurements, network))
         worst = F.array_max(F.array(*_fault_scores(found)))
+        reason = F.when(F.col("day_count") == 0, "no_values").otherwise("too_few_days")
         scored = found.withColumns(
             {
                 "fault_score": worst["score"],
                 "likely_fault": F.when(worst["score"] > SUSPICIOUS, worst["fault"]),
+                "unscored_reason": F.when(worst["score"].isNull(), reason),
             }
         ).join(network.sensors.select("sensor_id", "location_id"), "sensor_id", "left")
         ranked = with_rank(scored, "fault_rank", F.col("fault_score"), nulls_first=False)

@@ -105,8 +105,7 @@ def predict_exceedance(
         training, scored = _split(cases, split)
         probability = baseline
         if _has_both_outcomes(training):
-            classifier = LogisticRegression(regParam=1e-4, maxIter=40, tol=1e-4)
-            classifier.fit(training.select("features", label.alias("label"))).save(model_path)
+            fit_classifier(training.select("features", label.alias("label"))).save(model_path)
             scored = LogisticRegressionModel.load(model_path).transform(scored)
             probability = vector_to_array("probability")[1]
         warnings = target.table("exceedance").overwrite(
@@ -122,6 +121,14 @@ def predict_exceedance(
     return warnings
 
 
+def fit_classifier(training: DataFrame, max_steps: int = 1_000) -> LogisticRegressionModel:
+    """Fit a logistic regression until it converges, and fail rather than return half a fit."""
+    model = LogisticRegression(regParam=1e-4, maxIter=max_steps, tol=1e-4).fit(training)
+    if model.summary.totalIterations >= max_steps:
+        raise RuntimeError(f"the classifier did not converge in {max_steps} steps")
+    return model
+
+
 def _split(cases: DataFrame, split: date) -> tuple[DataFrame, DataFrame]:
     """The cases before and from a date, with their ``features``.
 

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import math
+import json
 from datetime import date
-from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.concurrency import run_together
 from airshed.functions import exact
 from airshed.operators.readings import plausible_pm25, reading_month, sum_readings
-from airshed.operators.skew import rows_per_task
 from airshed.sources.scratch import materialize
 from airshed.sources.tables import Table
 
@@ -23,6 +20,9 @@ SEEDS = (1, 2, 3, 4)
 
 _CITY = ["state", "city"]
 
+# Decimal sums don't depend on the order of the rows.
+_EXACT = "decimal(26,14)"
+
 Centres = list[list[float]]
 
 
@@ -30,7 +30,9 @@ def seasonal_profiles(
     measurements: DataFrame, locations: DataFrame, first_month: date, months: int
 ) -> DataFrame:
     """Each city's monthly means divided by their average, for cities that have every month."""
-    stations = sum_readings(plausible_pm25(measurements), ["location_id", reading_month()])
+    wanted = reading_month().between(first_month, F.add_months(F.lit(first_month), months - 1))
+    readings = plausible_pm25(measurements).where(wanted)
+    stations = sum_readings(readings, ["location_id", reading_month()])
     index = F.months_between("month_start", F.lit(first_month))
     mean = exact.mean().cast("double")
     means = [F.max(F.when(F.col("month") == month, F.col("mean"))) for month in range(months)]
@@ -53,12 +55,12 @@ def cluster_profiles(
 ) -> DataFrame:
     """Add each city's ``cluster`` and its ``distance`` from that cluster's mean profile.
 
-    The means are stored in ``means_table``. A rerun gives the same grouping, because the profiles
-    are always presented to k-means in the same partitions and order.
+    The means are stored in ``means_table``. The grouping is that of k-means run to convergence, and
+    does not depend on how the profiles are partitioned or ordered.
     """
     profiles = materialize(profiles)
     centres = _fit_centres(profiles, clusters) or [[0.0] * months]
-    assigned = profiles.withColumn("cluster", _nearest(centres)["cluster"])
+    assigned = profiles.withColumn("cluster", _nearest(F.lit(centres))["cluster"])
     mean_profile = F.array(*[F.avg(F.col("profile")[month]) for month in range(months)])
     means = means_table.overwrite(
         assigned.groupBy("cluster").agg(
@@ -72,32 +74,62 @@ def cluster_profiles(
 
 
 def _fit_centres(profiles: DataFrame, clusters: int) -> Centres:
-    size = profiles.count()
-    if size == 0:
+    """Lloyd's method from several starts at once, until no start's cost falls any more."""
+    fits = _first_centres(profiles, clusters)
+    if not fits:
         return []
-    spark = profiles.sparkSession
-    training = (
-        profiles.repartition(math.ceil(size / rows_per_task(spark)), *_CITY)
-        .sortWithinPartitions(*_CITY)
-        .select(array_to_vector("profile").alias("features"))
+    costs, moving = {}, set(fits)
+    while moving:
+        dimensions = range(len(fits[SEEDS[0]][0]))
+        cells = (
+            _with_nearest(profiles, {seed: fits[seed] for seed in moving})
+            .groupBy("seed", "cluster")
+            .agg(
+                F.array(*[F.avg(F.col("profile")[n].cast(_EXACT)) for n in dimensions]),
+                F.sum(F.col("gap").cast(_EXACT)),
+            )
+            .collect()
+        )
+        for seed, own in groupby(sorted(cells), itemgetter(0)):
+            _, _, means, gaps = zip(*own, strict=True)
+            fits[seed] = [[float(value) for value in mean] for mean in means]
+            if seed in costs and sum(gaps) >= costs[seed]:
+                moving.remove(seed)
+            costs[seed] = sum(gaps)
+    return _fill_empty_clusters(profiles, fits[min(SEEDS, key=costs.get)], clusters)
+
+
+def _first_centres(profiles: DataFrame, clusters: int) -> dict[int, Centres]:
+    """k-means++ for each seed. Cities draw lots from their names, weighted by squared distance."""
+    fits: dict[int, Centres] = {}
+    uniform = (F.shiftrightunsigned(F.xxhash64(*_CITY, "seed", "turn"), 12) + 0.5) / 2.0**52
+    weighted = profiles.withColumns({"seed": F.explode(F.lit(list(SEEDS))), "gap": F.lit(1.0)})
+    for turn in range(clusters):
+        lots = weighted.where(F.col("gap") > 0).withColumn("turn", F.lit(turn))
+        winner = F.min(F.struct(-F.log(uniform) / F.col("gap"), "profile"))["profile"]
+        for seed, profile in lots.groupBy("seed").agg(winner).collect():
+            fits.setdefault(seed, []).append(profile)
+        if not fits:
+            break
+        weighted = _with_nearest(profiles, fits)
+    return fits
+
+
+def _with_nearest(profiles: DataFrame, fits: dict[int, Centres]) -> DataFrame:
+    """Each profile once per ``seed``, with its ``cluster`` and squared ``gap`` in that fit."""
+    listed = F.from_json(F.lit(json.dumps(fits)), "map<string, array<array<double>>>")
+    paired = profiles.select("*", F.explode(listed).alias("seed", "centres"))
+    nearest = _nearest(F.col("centres")).alias("nearest")
+    return paired.select(*profiles.columns, F.col("seed").cast("int"), nearest).select(
+        "*", "nearest.*"
     )
 
-    def fit(seed: int) -> tuple[float, Centres]:
-        model = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3).fit(training)
-        centres = [centre.tolist() for centre in model.clusterCenters()]
-        # The last digits of the cost depend on the order in which tasks finish.
-        return float(f"{model.summary.trainingCost:.9g}"), centres
-
-    fits = run_together(spark, [partial(fit, seed) for seed in SEEDS])
-    _, centres = min(fits, key=lambda result: result[0])
-    return _fill_empty_clusters(profiles, centres, clusters)
-
 
 def _fill_empty_clusters(profiles: DataFrame, centres: Centres, clusters: int) -> Centres:
     """Give each cluster that k-means left unused to the profile that is served worst."""
     while True:
         worst_members = (
-            profiles.withColumn("nearest", _nearest(centres))
+            profiles.withColumn("nearest", _nearest(F.lit(centres)))
             .groupBy("nearest.cluster")
             .agg(F.max(F.struct("nearest.gap", "profile")).alias("worst"))
             .collect()
@@ -109,12 +141,11 @@ def _fill_empty_clusters(profiles: DataFrame, centres: Centres, clusters: int) -
         centres.append(profile)
 
 
-def _nearest(centres: Centres) -> Column:
-    options = [
-        F.struct(_squared_distance(F.lit(centre)).alias("gap"), F.lit(number).alias("cluster"))
-        for number, centre in enumerate(centres)
-    ]
-    return F.array_min(F.array(*options))
+def _nearest(centres: Column) -> Column:
+    def option(centre: Column, number: Column) -> Column:
+        return F.struct(_squared_distance(centre).alias("gap"), number.alias("cluster"))
+
+    return F.array_min(F.transform(centres, option))
 
 
 def _squared_distance(centre: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators.readings import daily_values
-from airshed.operators.skew import materialize_if_large, salted_join
+from airshed.operators.skew import lookup_join, materialize_if_large, salted_join
 from airshed.sources.tables import Layer
 
 log = logging.getLogger(__name__)
@@ -34,13 +34,14 @@ def with_areas(rows: DataFrame, locations: DataFrame) -> DataFrame:
     """Replace ``location_id`` by compact codes for its ``state`` and ``city``.
 
     A station without a city is an area by itself, and those without a state share one, as do all
-    unknown stations. Both sides come straight from a shuffle, so Spark splits a hot station itself.
+    unknown stations.
     """
     city = F.coalesce("city", F.col("location_id").cast("string"))
     areas = locations.select(
         "location_id", F.xxhash64("state").alias("state"), F.xxhash64("state", city).alias("city")
     )
-    return rows.join(areas, "location_id", "left").drop("location_id").fillna(0, ["state", "city"])
+    placed = lookup_join(rows, areas, ["location_id"], "left")
+    return placed.drop("location_id").fillna(0, ["state", "city"])
 
 
 @dataclass(frozen=True)

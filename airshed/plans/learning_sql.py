@@ -62,5 +62,8 @@ GROUP BY ALL HAVING count(DISTINCT month(day)) = 6 AND sum(value) > 0
 """
 
 SCORE_SENSOR_FAULTS_CASES = f"""
-SELECT sensor_id, count(*) AS day_count FROM {sql.DAILY_VALUES} GROUP BY ALL HAVING count(*) >= 14
+SELECT sensor_id, count(DISTINCT {sql.DAY}) FILTER (isfinite(value)) AS day_count
+FROM (FROM measurements WHERE parameter_name = 'pm25')
+FULL JOIN (SELECT sensor_id FROM sensors WHERE parameter_name = 'pm25') USING (sensor_id)
+GROUP BY ALL
 """

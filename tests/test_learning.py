@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from airshed.learning import effects, faults, forecasting, imputation, profiles
@@ -172,15 +174,37 @@ def test_each_of_a_few_distinct_profiles_gets_its_own_cluster(make, layer, shape
     assert layer.read("means").count() == len(shapes)
 
 
-def test_planted_faults_rank_first_and_are_named(make, layer):
+def test_clusters_converge_and_do_not_depend_on_partitioning(make, layer):
+    curves = np.random.default_rng(3).normal(1, 0.2, (150, 2))
+    given = [("S", f"City {n:03}", curve) for n, curve in enumerate(curves.tolist())]
+    frame = make.frame("state string, city string, profile array<double>", given)
+    fits = (profiles.cluster_profiles(frame.repartition(n), 2, layer.table("m")) for n in (1, 5))
+    first, second = (rows(fit, "city", "cluster") for fit in fits)
+    assert first == second
+    clusters = np.array([cluster for _, cluster in first])
+    means = np.array([curves[clusters == cluster].mean(axis=0) for cluster in range(4)])
+    assert (np.linalg.norm(curves[:, None] - means, axis=2).argmin(axis=1) == clusters).all()
+
+
+def test_a_classifier_that_has_not_converged_is_refused(spark):
+    cases = spark.range(50).selectExpr("array(sin(id), id) AS x", "double(id % 7 > 4) AS label")
+    with pytest.raises(RuntimeError, match="did not converge"):
+        forecasting.fit_classifier(cases.withColumn("features", array_to_vector("x")), max_steps=1)
+
+
+def test_planted_faults_rank_first_and_no_sensor_is_left_out(make, layer):
     values = made_up_values(sensors=40, days=90)
     values[5] *= np.linspace(1, 2.5, 90)
     values[11, 30:60] = values[11, 30]
     values[23] *= np.random.default_rng(9).lognormal(0, 0.5, 90)
+    values[30, 10:], values[31, :30], values[32, ::2] = 9999, -999, -999
     readings, _ = as_tables(make, values)
-    network = make.network({n: (f"City {n % 2}", "State") for n in range(40)})
+    network = make.network({n: (f"City {n % 2}", "State") for n in range(41)})
+    network = replace(network, sensors=network.sensors.withColumn("parameter_name", F.lit("pm25")))
     found = faults.score_faults(readings, network, layer)
-    assert found.count() == 40
-    planted = [(5, "drift"), (11, "stuck"), (23, "noisy")]
-    assert rows(found.where("fault_rank <= 3"), "sensor_id", "likely_fault") == planted
-    assert found.where("likely_fault IS NOT NULL").count() == 3
+    planted = {5: "drift", 11: "stuck", 23: "noisy", 30: "stuck", 31: "stuck", 32: "error_codes"}
+    assert dict(rows(found.where("fault_rank <= 6"), "sensor_id", "likely_fault")) == planted
+    assert found.where("likely_fault IS NOT NULL").count() == 6
+    assert found.where("fault_score IS NOT NULL AND unscored_reason IS NULL").count() == 40
+    unscored = rows(found.where("fault_score IS NULL"), "sensor_id", "unscored_reason")
+    assert unscored == [(40, "no_values"), (98, "too_few_days"), (99, "too_few_days")]
