@@ -10,18 +10,21 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from airshed.schemas import TableSpec
 from airshed.sources.http import OK, RATE_LIMITED
-from airshed.sources.tables import Layer
+from airshed.sources.scratch import materialize
+from airshed.sources.tables import Layer, Table
 from airshed.streaming.running import first_arrivals, for_each_batch
 
 SESSIONS = TableSpec(
     "sensor_id bigint, session_start timestamp, session_end timestamp, record_count bigint",
-    key=("sensor_id", "session_start"),
+    key=("sensor_id", "session_end"),
+    month_column="session_end",
 )
 
 REQUEST_HEALTH = TableSpec(
     """source string, window_start timestamp, response_count bigint, ok_count bigint,
     limited_count bigint, failed_count bigint""",
     key=("source", "window_start"),
+    month_column="window_start",
 )
 
 
@@ -31,14 +34,15 @@ def sensor_sessions(
     """Keep ``sensor_sessions``: spells in which a sensor's records came at most ``gap`` apart.
 
     Spark's session windows either drop late rows or emit all sessions with every batch. Here the
-    stream only removes repeats, and each batch is merged into the stored sessions.
+    stream only removes repeats, and each batch is merged with the stored sessions near it. Those are
+    kept by their end, so the months that ended before the batch are not read.
     """
     table = target.table("sensor_sessions", SESSIONS)
     table.create()
     gap_micros = gap // timedelta(microseconds=1)
 
     def extend(arrivals: DataFrame, batch_id: int) -> None:
-        if table.version().progress == batch_id:
+        if table.progress() == batch_id:
             return
         # Records in one slot of the gap's length surely share a session. Merging them first
         # leaves a sensor with few rows, however many records it sends.
@@ -49,8 +53,9 @@ def sensor_sessions(
             F.max("fetched_at").alias("session_end"),
             F.count("*").alias("record_count"),
         )
-        merged = _merge_spells(table.read().unionByName(spells.drop("slot")), gap_micros)
-        table.rewrite(merged, progress=batch_id)
+        spells = materialize(spells.drop("slot"))
+        near = _sessions_near(table, spells, gap_micros)
+        table.swap(near, _merge_spells(near.unionByName(spells), gap_micros), progress=batch_id)
 
     arrivals = first_arrivals(records.select("record_id", "sensor_id", "fetched_at"))
     return for_each_batch(arrivals, extend, "update")
@@ -71,21 +76,35 @@ def request_health(
     }
 
     def add(arrivals: DataFrame, batch_id: int) -> None:
-        if table.version().progress == batch_id:
+        if table.progress() == batch_id:
             return
         additions = arrivals.select(
             "source",
             F.window("fetched_at", length, slide)["start"].alias("window_start"),
             *[applies.cast("long").alias(name) for name, applies in counted.items()],
         )
-        windows = table.read().unionByName(additions).groupBy(*REQUEST_HEALTH.key)
-        totals = windows.agg(*[F.sum(name).alias(name) for name in counted])
-        table.rewrite(totals, progress=batch_id)
+        sums = [F.sum(name).alias(name) for name in counted]
+        additions = materialize(additions.groupBy(*REQUEST_HEALTH.key).agg(*sums))
+        windows = table.matching(additions).unionByName(additions).groupBy(*REQUEST_HEALTH.key)
+        table.load(windows.agg(*sums), check_key=False, progress=batch_id)
 
     arrivals = first_arrivals(responses.select("source", "response_id", "fetched_at", "status"))
     return for_each_batch(arrivals, add, "update")
 
 
+def _sessions_near(table: Table, spells: DataFrame, gap_micros: int) -> DataFrame:
+    """The stored sessions that come within the gap of the time that their sensor's spells span."""
+    start, end = F.unix_micros("session_start"), F.unix_micros("session_end")
+    reach = spells.groupBy(F.col("sensor_id").alias("sender")).agg(
+        (F.min(start) - gap_micros).alias("earliest"), (F.max(end) + gap_micros).alias("latest")
+    )
+    earliest = reach.agg(F.timestamp_micros(F.min("earliest")).alias("session_end"))
+    (first_month,) = table.months_of(earliest)
+    stored = table.read([month for month in table.months() if month >= first_month])
+    overlaps = (end >= F.col("earliest")) & (start <= F.col("latest"))
+    return stored.join(reach, (F.col("sensor_id") == F.col("sender")) & overlaps, "left_semi")
+
+
 def _merge_spells(spells: DataFrame, gap_micros: int) -> DataFrame:
     in_order = Window.partitionBy("sensor_id").orderBy("session_start", "session_end")
     reached = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -93,7 +93,7 @@ def distinct_readings(records: DataFrame, target: Layer) -> DataStreamWriter:
     table.create()
 
     def append(versions: DataFrame, batch_id: int) -> None:
-        if table.version().progress != batch_id:
+        if table.progress() != batch_id:
             table.load(versions, LoadMethod.INSERT, progress=batch_id)
 
     # Adding zero turns a negative zero into a positive one.

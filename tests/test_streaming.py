@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
+from urllib.parse import urlparse
 
 from airshed.jobs.merges import UNKEYED_READINGS
 from airshed.schemas import MEASUREMENTS, TABLES
@@ -151,6 +152,35 @@ def test_alerts_are_issued_amended_and_withdrawn(make, layer):
     ]
 
 
+def spoil_files(table, months: set[int]) -> None:
+    """Overwrite some months' files with made-up junk, so that any read of them fails."""
+    files = table.read(months).inputFiles()
+    assert files
+    for file in files:
+        Path(urlparse(file).path).write_bytes(b"junk")
+
+
+def test_an_alert_batch_reads_old_months_only_for_a_silent_sensor(make, layer):
+    stream = Stream(make, partial(conditions.band_alerts, target=layer))
+    history = [record(n, 1, number, 50.0 + n) for n, number in enumerate([0, 40, 70, 100])]
+    stream.deliver(*history, record(5, 2, 1, 90.0))
+    stream.deliver(record(6, 2, 101, 1.0))
+    spoil_files(layer.table("alert_readings"), {202403, 202404})
+    spoil_files(layer.table("alerts"), {202403})
+    stream.deliver(record(7, 1, 99, 2.0))
+    june = rows(layer.table("alerts").read({202406}), "value", "previous_value")
+    assert june == [(1.0, 90.0), (2.0, 52.0), (53.0, 2.0)]
+
+
+def test_a_session_batch_neither_reads_nor_rewrites_old_months(make, layer):
+    stream = Stream(make, partial(delivery.sensor_sessions, target=layer))
+    stream.deliver(record(1, 1, 0, None, hour=-24 * 60), record(2, 1, 0, None, hour=24 * 16))
+    spoil_files(layer.table("sensor_sessions"), {202405})
+    stream.deliver(record(3, 1, 0, None, hour=24 * 17))
+    assert layer.table("sensor_sessions").months() == [202405, 202408]
+    assert rows(layer.table("sensor_sessions").read({202408}), "record_count") == [(2,)]
+
+
 def test_a_late_record_merges_two_sessions(make, layer):
     stream = Stream(make, partial(delivery.sensor_sessions, target=layer))
     early = [record(n, 1, 0, None, hour) for n, hour in enumerate([0, 72, 108.001])]
