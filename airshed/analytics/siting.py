@@ -16,7 +16,7 @@ from airshed.operators.components import with_component
 from airshed.operators.geocoding import COORDINATE
 from airshed.operators.hops import hops_to_anchors
 from airshed.operators.proximity import labels_in_reach, nearest_neighbours, with_point
-from airshed.operators.skew import HotKeys, materialize_if_large, salted_join
+from airshed.operators.skew import lookup_join, materialize_if_large, salted_join
 from airshed.sources.scratch import materialize
 
 # A station that measures all of these is taken to be of regulatory grade.
@@ -86,8 +86,6 @@ def core_stations(positions: DataFrame, locations: DataFrame, count: int = 10) -
     """
     states = locations.where(F.col("state").isNotNull()).select("location_id", "state")
     candidates = materialize(positions.join(states, "location_id"))
-    hot = HotKeys.of(candidates, ["state"], row_weight=count)
-    candidates = hot.salt(candidates)
 
     def pick(gap: Column) -> Column:
         return F.min(F.struct((-gap).alias("closeness"), "location_id", *COORDINATE))
@@ -103,7 +101,7 @@ def core_stations(positions: DataFrame, locations: DataFrame, count: int = 10) -
     chosen = candidates.groupBy("state").agg(F.array(pick(F.lit(None).cast("long"))).alias("picks"))
     for _ in range(1, count):
         chosen = (
-            candidates.join(hot.replicate(chosen).hint("shuffle_hash"), hot.salted_keys)
+            lookup_join(candidates, materialize(chosen), ["state"])
             .withColumn("gap", gap)
             .groupBy("state")
             .agg(F.any_value("picks").alias("picks"), pick(F.col("gap")).alias("next"))

@@ -2,11 +2,14 @@
 
 The links are never listed: in a dense city they would be all pairs. Blocks of nearby points are
 searched to the end in memory, and one spatial join then carries improvements across block borders.
-The number of Spark passes thus follows the blocks that a path crosses, not its hops.
+The number of Spark passes thus follows the blocks that a path crosses, not its hops. A pass
+searches only the blocks that improved, probes only around what changed, and writes only that.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -14,12 +17,22 @@ from pyspark.sql import functions as F
 
 from airshed.functions.geo import chord_limit
 from airshed.operators.geocoding import COORDINATE
-from airshed.operators.proximity import BLOCK_SIZE, in_blocks, labels_in_reach, with_point
+from airshed.operators.proximity import (
+    BLOCK_SIZE,
+    around,
+    block_of,
+    in_blocks,
+    labels_in_reach,
+    with_point,
+)
 from airshed.sources.scratch import materialize
 
 # Stands for null while the search runs, because pandas would turn nullable ids into floats.
 _UNREACHED = 2**31 - 1
 
+# The tables of logged labels are merged into one when there are more than this many.
+_LONGEST_LOG = 12
+
 
 def hops_to_anchors(spots: DataFrame, reach_m: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Each spot's ``hops`` to an anchor, if it reaches one, and the lowest ``anchor_id`` that far.
@@ -27,42 +40,54 @@ def hops_to_anchors(spots: DataFrame, reach_m: int, block_size: int = BLOCK_SIZE
     ``spots`` has coordinates and an ``anchor_id``, which is null unless the spot is an anchor.
     The anchors themselves are not returned.
     """
-    is_anchor = F.col("anchor_id").isNotNull()
-    state = in_blocks(with_point(spots), block_size).select(
-        *COORDINATE,
-        "sequence",
-        "block",
-        "point.*",
-        F.when(is_anchor, 0).otherwise(_UNREACHED).alias("hops"),
-        F.coalesce("anchor_id", F.lit(0)).alias("anchor_id"),
-        is_anchor.alias("changed"),
-    )
+    placed = in_blocks(with_point(spots), block_size)
+    points = placed.select("sequence", "block", "point")
 
     def search(block: pd.DataFrame) -> pd.DataFrame:
         return _search_block(block, chord_limit(reach_m))
 
-    point = F.struct("x", "y", "z").alias("point")
-    own_label = F.struct("hops", "anchor_id")
-    passed_on = F.struct((F.col("hops") + 1).alias("hops"), "anchor_id")
-    while True:
-        state = materialize(state.groupBy("block").applyInPandas(search, state.schema))
-        seekers = state.select(F.col("sequence").alias("seeker"), point, own_label.alias("ceiling"))
-        offers = state.where("changed").select(point, passed_on.alias("label"))
-        better = materialize(labels_in_reach(seekers, offers, reach_m, lowest_only=True))
-        if better.isEmpty():
-            reached = state.where(F.col("hops").between(1, _UNREACHED - 1))
-            return reached.select(*COORDINATE, "hops", "anchor_id")
-        label = F.coalesce("label", own_label)
-        state = (
-            state.join(better.withColumnRenamed("seeker", "sequence"), "sequence", "left")
-            .withColumns({"hops": label["hops"], "anchor_id": label["anchor_id"]})
-            .withColumn("changed", F.col("label").isNotNull())
-            .drop("label")
-        )
+    # Labels only fall, so a point's label is the lowest that any pass has logged for it.
+    at_anchor = F.struct(F.lit(0).alias("hops"), "anchor_id").alias("label")
+    better = placed.where(F.col("anchor_id").isNotNull()).select("sequence", at_anchor)
+    log = [better]
+    while not better.isEmpty():
+        marked = better.select("sequence", F.lit(True).alias("changed"))
+        blocks = better.select(block_of(block_size)).distinct()
+        active = _labelled(points.join(blocks, "block", "left_semi"), log)
+        state = active.join(marked, "sequence", "left").fillna({"changed": False})
+        state = state.select("sequence", "block", "point.*", "label.*", "changed")
+        frontier = materialize(state.groupBy("block").applyInPandas(search, state.schema))
+        log.append(frontier.select("sequence", F.struct("hops", "anchor_id").alias("label")))
+
+        passed_on = F.struct((F.col("hops") + 1).alias("hops"), "anchor_id").alias("label")
+        offers = frontier.select(F.struct("x", "y", "z").alias("point"), passed_on)
+        near = materialize(_labelled(around(points, offers, reach_m), log))
+        seekers = near.selectExpr("sequence AS seeker", "point", "label AS ceiling")
+        found = labels_in_reach(seekers, offers, reach_m, lowest_only=True)
+        better = materialize(found.withColumnRenamed("seeker", "sequence"))
+        log.append(better)
+        if len(log) > _LONGEST_LOG:
+            log = [materialize(_lowest(reduce(DataFrame.union, log)))]
+    reached = placed.select("sequence", *COORDINATE).join(
+        _lowest(reduce(DataFrame.union, log)), "sequence"
+    )
+    return reached.select(*COORDINATE, "label.*").where(F.col("hops") > 0)
+
+
+def _lowest(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("sequence").agg(F.min("label").alias("label"))
+
+
+def _labelled(points: DataFrame, log: list[DataFrame]) -> DataFrame:
+    """Add the current ``label`` to some of the points."""
+    theirs = reduce(DataFrame.union, log).join(points, "sequence", "left_semi")
+    unreached = F.struct(F.lit(_UNREACHED).alias("hops"), F.lit(0).cast("long").alias("anchor_id"))
+    labelled = points.join(_lowest(theirs), "sequence", "left")
+    return labelled.withColumn("label", F.coalesce("label", unreached))
 
 
 def _search_block(block: pd.DataFrame, limit: float) -> pd.DataFrame:
-    """Spread the changed labels breadth first through one block."""
+    """Spread the changed labels breadth first through one block, and return all changed rows."""
     points = block[["x", "y", "z"]].to_numpy()
     hops, anchor, changed = (block[c].to_numpy(copy=True) for c in ("hops", "anchor_id", "changed"))
     waiting = changed.copy()
@@ -79,4 +104,4 @@ def _search_block(block: pd.DataFrame, limit: float) -> pd.DataFrame:
         improved = further[improves]
         hops[improved], anchor[improved] = level + 1, offered[improves]
         waiting[improved] = changed[improved] = True
-    return block.assign(hops=hops, anchor_id=anchor, changed=changed)
+    return block.assign(hops=hops, anchor_id=anchor, changed=changed)[changed]

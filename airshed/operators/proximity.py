@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from airshed.functions.geo import cartesian, chord_limit, distance_m, z_order
 from airshed.operators.geocoding import COORDINATE
 from airshed.operators.ordered import first_rows
-from airshed.operators.skew import materialize_if_large, salted_join
+from airshed.operators.skew import SALT, HotKeys, lookup_join, materialize_if_large, salted_join
 from airshed.sources.scratch import materialize
 
 # Points per block. Work within a block may compare any two of its points.
@@ -43,11 +43,25 @@ def in_blocks(points: DataFrame, size: int = BLOCK_SIZE) -> DataFrame:
         points.withColumn("_curve", curve)
         .orderBy("_curve", *COORDINATE)
         .withColumn("sequence", F.monotonically_increasing_id())
-        .withColumn("block", F.expr(f"sequence div {size:d}"))
+        .withColumn("block", block_of(size))
         .drop("_curve")
     )
 
 
+def block_of(size: int) -> Column:
+    """The ``block`` that a ``sequence`` number from :func:`in_blocks` lies in."""
+    return F.expr(f"sequence div {size:d}").alias("block")
+
+
+def around(points: DataFrame, others: DataFrame, reach_m: int) -> DataFrame:
+    """The points in the cells near any of the others, which include all those within reach."""
+    limit = chord_limit(reach_m)
+    side = F.lit(2 * limit)
+    cells = others.select(F.explode(_cells_around(F.lit(limit), side)).alias("cell")).distinct()
+    located = points.withColumn("cell", _cell(side))
+    return lookup_join(located, materialize(cells), ["cell"], "left_semi").drop("cell")
+
+
 def nearest_neighbours(points: DataFrame, count: int, reach_m: int) -> DataFrame:
     """For each ``id``, its ``count`` nearest others within reach; ties go to the lower id.
 
@@ -133,7 +147,7 @@ def _huddle_candidates(spots: DataFrame, targets: DataFrame, count: int) -> Data
     short_lists = _join_cells(probes.distinct().join(ceilings, "cube"), indexed).where(
         F.col("ceiling").isNull() | (F.col("target.id") <= F.col("ceiling"))
     )
-    return members.join(short_lists, "cube").select(*spots.columns, "target")
+    return salted_join(members, short_lists, ["cube"]).select(*spots.columns, "target")
 
 
 def labels_in_reach(
@@ -218,8 +232,9 @@ def _describe_parts(offers: DataFrame) -> DataFrame:
 
 
 def _join_cells(probes: DataFrame, contents: DataFrame, *more_keys: str) -> DataFrame:
+    hot = HotKeys.of(probes, [*more_keys, "cell"])
     # Size estimates ignore that rows were exploded, so an automatic broadcast would not be safe.
-    return probes.join(contents.hint("merge"), [*more_keys, "cell"])
+    return hot.salt(probes).join(hot.replicate(contents).hint("merge"), hot.salted_keys).drop(SALT)
 
 
 def _squared_gap(low: Column, high: Column) -> Column:

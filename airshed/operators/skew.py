@@ -20,9 +20,9 @@ ROWS_PER_TASK_SETTING = "spark.airshed.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
 
 # Bounds the list of hot keys, which is broadcast. A key that doesn't make the list holds under a
-# thousandth of the rows, and the plain route treats it exactly.
-MAX_HOT_KEYS = 1_000
-MAX_SLICES = 20_000
+# hundred-thousandth of the rows, and the plain route treats it exactly.
+MAX_HOT_KEYS = 100_000
+MAX_SLICES = 200_000
 
 SALT = "_salt"
 _SLICES = "_slices"
