@@ -11,10 +11,11 @@ from airshed.functions.times import clock_of, parse_timestamp
 from airshed.functions.values import finite_or_null
 from airshed.operators.flatten import flatten_reading_log
 from airshed.operators.geocoding import COORDINATE, with_coordinate_key
+from airshed.operators.ordered import Running, scan
 from airshed.operators.readings import has_period
 from airshed.operators.responses import follow_pages, is_answer, paging_summary, parse_responses
 from airshed.operators.skew import salted_join
-from airshed.schemas import READING_KEY
+from airshed.schemas import READING_KEY, RECORD_VERSION
 from airshed.sources.http import DEFAULT_WAIT_SECONDS, OK, RATE_LIMITED, WAIT_PATTERN
 from airshed.sources.scratch import materialize
 
@@ -111,20 +112,21 @@ def geocode_stats(location_records: DataFrame) -> DataFrame:
 def arrival_delays(reading_records: DataFrame) -> DataFrame:
     """How many readings first arrived, and how many settled, so many whole days after they began.
 
-    A reading has settled when the last of its distinct values has first been seen. The settled
-    counts show how far back a run must ask in order not to miss corrections.
+    A reading has settled with the last record whose value or station differs from the record before
+    it. The settled counts show how far back a run must ask in order not to miss corrections.
     """
+    content = F.struct(finite_or_null(F.col("value")), "location_id").alias("content")
     logged = flatten_reading_log(reading_records).where(has_period())
-    versions = logged.groupBy(*READING_KEY, finite_or_null(F.col("value"))).agg(
-        F.min("fetched_at").alias("seen")
-    )
+    logged = logged.select(*READING_KEY, *RECORD_VERSION, content)
+    in_order = scan(logged, READING_KEY, RECORD_VERSION, Running(last_before={"before": "content"}))
+    versions = in_order.where(~F.col("content").eqNullSafe(F.col("before")))
 
     def delay(moment: Column) -> Column:
         start = parse_timestamp(F.col("period_datetime_from"))
         return F.floor((F.unix_seconds(moment) - F.unix_seconds(start)) / _SECONDS_PER_DAY)
 
     readings = versions.groupBy(*READING_KEY).agg(
-        delay(F.min("seen")).alias("arrived"), delay(F.max("seen")).alias("settled")
+        delay(F.min("fetched_at")).alias("arrived"), delay(F.max("fetched_at")).alias("settled")
     )
     events = ["arrived", "settled"]
     return (

@@ -73,7 +73,8 @@ def screened_city_rank(readings: DataFrame, network: Network) -> DataFrame:
     """The city ranking without error codes and other implausible values, beside the published one.
 
     A single -999 or 9999 can carry a small city across the whole ranking. ``screened_count`` is the
-    number of values left out, and a city that has no others comes last.
+    number of values left out, and a city that has no others comes last. Both rankings round each
+    reading first, so they agree where nothing is left out.
     """
     plausible = F.col("plausible")
     judged = readings.withColumn("plausible", is_plausible(F.col("value")))
@@ -82,7 +83,7 @@ def screened_city_rank(readings: DataFrame, network: Network) -> DataFrame:
     cities = stations.groupBy("city").agg(*exact.merge_sums(), *kept)
     means = cities.select(
         "city",
-        exact.mean(lambda name: F.col(f"kept_{name}")).alias("screened"),
+        exact.mean_of_rounded(lambda name: F.col(f"kept_{name}")).alias("screened"),
         exact.mean_of_rounded().alias("published"),
         (F.col("value_count") - F.coalesce("kept_value_count", F.lit(0))).alias("screened_count"),
     )

@@ -163,19 +163,27 @@ FROM measurements m ASOF LEFT JOIN positions p
     ON m.location_id = p.location_id AND CAST(period_datetime_from AS TIMESTAMP) >= known_at
 """
 
+
+def _entries(raw: str) -> str:
+    return f"list_transform({sql.list_entries(raw)}, lambda e: [e ->> '$.id', e ->> '$.name'])"
+
+
 STATION_LISTING_CHANGES = f"""
 WITH listed AS {LOCATION_BATCH}
 SELECT location_id, 'new' AS change, NULL AS changed_columns
 FROM listed ANTI JOIN locations USING (location_id)
 UNION ALL
 SELECT location_id, 'gone', NULL FROM locations ANTI JOIN listed USING (location_id)
-WHERE country_code IN (SELECT country_code FROM listed)
+WHERE country_code = 'XA'
 UNION ALL
 SELECT location_id, 'changed', concat_ws(',',
            if(a.name IS DISTINCT FROM b.name, 'name', NULL),
            if(a.locality IS DISTINCT FROM b.locality, 'locality', NULL),
            if(a.city IS DISTINCT FROM b.city, 'city', NULL),
            if(a.state IS DISTINCT FROM b.state, 'state', NULL),
+           if(a.country_code IS DISTINCT FROM b.country_code, 'country_code', NULL),
+           if(a.country_name IS DISTINCT FROM b.country_name, 'country_name', NULL),
+           if({_entries("a.sensors")} IS DISTINCT FROM {_entries("b.sensors")}, 'sensors', NULL),
            if(a.timezone IS DISTINCT FROM b.timezone, 'timezone', NULL),
            if(a.is_mobile IS DISTINCT FROM b.is_mobile, 'is_mobile', NULL)) AS differing
 FROM listed a JOIN locations b USING (location_id) WHERE differing <> ''
@@ -191,17 +199,19 @@ QUALIFY count(*) OVER same_name > 1
 
 READING_ARRIVAL_DELAYS = f"""
 WITH versions AS (
-    SELECT sensor_id, period_datetime_from, {sql.FINITE_VALUE} AS version,
-           CAST(floor(epoch(min({sql.FETCHED} - CAST(period_datetime_from AS TIMESTAMP))) / 86400)
+    SELECT sensor_id, period_datetime_from, ({sql.FINITE_VALUE}, location_id) AS version,
+           CAST(floor(epoch({sql.FETCHED} - CAST(period_datetime_from AS TIMESTAMP)) / 86400)
                 AS BIGINT) AS delay
-    FROM {sql.LOGGED} WHERE period_datetime_from IS NOT NULL GROUP BY ALL)
+    FROM {sql.LOGGED} WHERE period_datetime_from IS NOT NULL
+    QUALIFY version IS DISTINCT FROM lag(version) OVER (
+        PARTITION BY sensor_id, period_datetime_from ORDER BY fetched_at, record_id))
 SELECT delay_days, count(*) FILTER (is_first) AS arrived, count(*) FILTER (NOT is_first) AS settled
 FROM (SELECT unnest([min(delay), max(delay)]) AS delay_days, unnest([true, false]) AS is_first
       FROM versions GROUP BY sensor_id, period_datetime_from)
 GROUP BY delay_days
 """
 
-_SCREENED_MEAN = sql.mean("CASE WHEN value BETWEEN 0 AND 1000 THEN amount END")
+_SCREENED_MEAN = sql.mean("CASE WHEN value BETWEEN 0 AND 1000 THEN round(amount, 2) END")
 
 SCREENED_CITY_RANK = f"""
 SELECT city, {sql.published(_SCREENED_MEAN)} AS screened_pm25,

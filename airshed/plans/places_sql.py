@@ -24,6 +24,16 @@ FROM {_city_days(_ALL_TIME)}
 WINDOW span AS (PARTITION BY city ORDER BY day RANGE INTERVAL 6 DAYS PRECEDING)
 """
 
+CITY_PM25_TRENDS = f"""
+WITH days AS {_city_days(_ALL_TIME)}, slopes AS (
+    SELECT a.city, a.day, CAST(b.avg_pm25 - a.avg_pm25 AS DOUBLE) / (b.day - a.day) AS slope
+    FROM days a LEFT JOIN days b ON a.city IS NOT DISTINCT FROM b.city AND a.day < b.day)
+SELECT city, count(DISTINCT day) AS day_count, min(day) AS first_day, max(day) AS last_day,
+       if(abs(median(slope)) < 1e-9, 0, median(slope)) AS slope_per_day,
+       count(*) FILTER (slope > 0) AS rising_pairs, count(*) FILTER (slope < 0) AS falling_pairs
+FROM slopes GROUP BY city
+"""
+
 CITY_AQI_DAY_COUNTS = f"""
 SELECT city, count(*) AS day_count, count(*) FILTER (band = 1) AS good_days,
        count(*) FILTER (band = 2) AS moderate_days, count(*) FILTER (band = 3) AS sensitive_days,

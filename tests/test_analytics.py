@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from airshed.analytics import consistency, extraction, history, places, pollutants, sensors
+from airshed.analytics import consistency, extraction, history, places, pollutants, sensors, trends
 from airshed.operators.readings import Network
 from airshed.schemas import SERVICE_RESPONSES
 from tests.building import FIRST_DAY, NAN, body, day, reading, record, response
@@ -172,7 +172,33 @@ def test_only_stations_of_the_listed_country_can_be_gone(make):
     stored = stations(same, (2, "US", "Hill", "A"), (3, "US", "Park", "A"), (4, "SE", "Torg", "B"))
     listed = stations(same, (2, "US", "Top", None), (5, "US", "Dock", "A"))
     expected = [(2, "changed", "name,city"), (3, "gone", None), (5, "new", None)]
-    assert rows(consistency.listing_changes(listed, stored)) == expected
+    assert rows(consistency.listing_changes(listed, stored, "US")) == expected
+    all_gone = [(n, "gone", None) for n in (1, 2, 3)]
+    assert rows(consistency.listing_changes(stations(), stored, "US")) == all_gone
+
+
+def test_a_changed_sensor_list_is_reported_but_not_its_spelling(make):
+    def stations(*lists):
+        given = [{"location_id": n, "sensors": text} for n, text in enumerate(lists)]
+        return make.table("locations", given)
+
+    stored = stations('[{"id":1}]', '[{"id": 2, "name": "\\u00b5"}]', None)
+    listed = stations('[{"id":1},{"id":5}]', '[{"id":2,"name":"µ"}]', "[]")
+    assert rows(consistency.listing_changes(listed, stored, "US")) == [(0, "changed", "sensors")]
+
+
+def test_a_value_that_comes_back_and_a_new_station_are_corrections(make):
+    log = [record(n, 1, 136, value, hour=24 * n) for n, value in [(0, 5.0), (1, 9.0), (10, 5.0)]]
+    log += [record(20, 2, 136, 5.0), record(21, 2, 136, 5.0, hour=72, location_id=9)]
+    found = extraction.arrival_delays(make.table("reading_records", log + log))
+    assert rows(found) == [(0, 2, 0), (3, 0, 1), (10, 0, 1)]
+
+
+def test_a_trend_is_the_median_slope_and_withstands_a_spike(make):
+    readings = series(make, [1.0, 2.0, 9999.0, ..., 5.0, 6.0]).union(series(make, [3.0], sensor=2))
+    sums = places.city_day_sums(readings, make.network({1: ("A", "S"), 2: (None, "S")}))
+    expected = [("A", 5, march(1), march(6), 1.0, 8, 2), (None, 1, march(1), march(1), None, 0, 0)]
+    assert rows(trends.city_trends(sums)) == expected
 
 
 def test_an_unchanged_refetch_does_not_delay_settling(make):

@@ -70,7 +70,7 @@ def test_stations_are_flattened_cleaned_and_geocoded(ingest, layer):
         (11, "Wrenmouth", "[]"),
     ]
     assert rows(loaded.where("location_id = 4").drop("location_id", "city", "sensors")) == [
-        (" Pier ", "Docks", "Isles", "US", "United States", full["timezone"], "false", day(0), day(1))
+        (" Pier ", "Docks", "Isles", "XA", "Exampland", full["timezone"], "false", day(0), day(1))
     ]
     ((reason, position, kept),) = rows(
         layer.sublayer(REJECTED).read("locations"), "reason", "position", "record"

@@ -93,3 +93,10 @@ def test_screening_shows_what_error_codes_do_to_the_ranking(make):
     readings += [reading(2, 0, 10.0), reading(3, 0, 9999.0)]
     found = reports.screened_city_rank(make.table("measurements", readings), network)
     assert rows(found) == [("A", 50, 1, 1, 3), ("B", 10, 0, 2, 2), ("C", None, 1, 3, 1)]
+
+
+def test_without_anything_to_screen_both_rankings_agree(make):
+    network = make.network({1: ("A", "S"), 2: ("B", "S")})
+    readings = make.table("measurements", [reading(1, 0, 1.004), reading(2, 0, 1.001)])
+    found = reports.screened_city_rank(readings, network)
+    assert rows(found) == [("A", 1, 0, 1, 1), ("B", 1, 0, 1, 1)]
