@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from airshed.operators.flatten import READING_PATHS, flatten_readings
 from airshed.operators.responses import is_record, unnest_results, unreadable_responses
+from airshed.operators.skew import lookup_join
 from airshed.schemas import READING_RECORD, UNREADABLE_RESPONSES
 from airshed.sources.http import OK
 from airshed.sources.scratch import materialize, scratch_scope
@@ -24,9 +25,16 @@ def land_responses(measurement_pages: DataFrame, folder: str, compression: str =
 
 
 def read_landed_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """The responses in a landing folder, each once. A damaged file fails the read."""
+    """The responses in a landing folder, each once. A damaged file fails the read.
+
+    Few responses land twice, so the bodies of the others are spared a shuffle where possible.
+    """
     lines = spark.read.json(folder, schema=LANDED_RESPONSE, mode="FAILFAST")
-    return lines.dropDuplicates(["response_id"]).withColumn("status", F.lit(OK))
+    counts = lines.groupBy("response_id").count()
+    repeated = materialize(counts.where(F.col("count") > 1).select("response_id"))
+    single = lookup_join(lines, repeated, ["response_id"], "left_anti")
+    copies = lookup_join(lines, repeated, ["response_id"], "left_semi").distinct()
+    return single.union(copies).withColumn("status", F.lit(OK))
 
 
 def replay_landed_responses(folder: str, target: Layer) -> DataFrame:

@@ -15,6 +15,7 @@ from airshed.operators.ordered import newest
 from airshed.operators.readings import PM25
 from airshed.operators.skew import lookup_join
 from airshed.schemas import ORDERED_STATISTICS
+from airshed.sources.scratch import materialize, scratch_scope
 from airshed.sources.tables import Layer
 
 # A local day lasts 23 to 25 hours, because of summer time.
@@ -40,19 +41,16 @@ def validate_readings(reading_records: DataFrame, sensors: DataFrame, target: La
 
     Returns one row per quarantined record and rule that it breaks.
     """
-    checked = with_broken_rules(reading_records, sensors)
     clean = F.col("broken_rules") == ""
-
-    def store(name: str, records: DataFrame) -> DataFrame:
-        return target.table(name).overwrite(newest(records, ["record_id"], ["fetched_at"]))
-
-    _, quarantined = run_together(
-        target.spark,
-        [
-            partial(store, "accepted_readings", checked.where(clean).drop("broken_rules")),
-            partial(store, "quarantined_readings", checked.where(~clean)),
-        ],
-    )
+    with scratch_scope():
+        once = newest(reading_records, ["record_id"], ["fetched_at"])
+        checked = materialize(with_broken_rules(once, sensors))
+        tables = {
+            "accepted_readings": checked.where(clean).drop("broken_rules"),
+            "quarantined_readings": checked.where(~clean),
+        }
+        loads = [partial(target.table(name).overwrite, rows) for name, rows in tables.items()]
+        _, quarantined = run_together(target.spark, loads)
     rule = F.explode(F.split("broken_rules", ",")).alias("rule")
     return quarantined.select("record_id", rule, "sensor_id")
 
