@@ -11,9 +11,9 @@ from airshed.analytics.consistency import describe_tables
 from airshed.jobs.gold import run_report_model, stage_table
 from airshed.jobs.models import ReportInputs, ReportMode, ReportModel, StagingModel, run_sql
 from airshed.operators.flatten import flatten_reading_log
-from airshed.operators.readings import PM25, newest_readings
+from airshed.operators.readings import PM25, has_period, of_pollutant
 from airshed.plans.setting import RUN_TIME, bronze_copy, new_layer
-from airshed.schemas import MEASUREMENTS, SENSORS
+from airshed.schemas import MEASUREMENTS, READING_KEY, RECORD_VERSION
 from airshed.sources.dataset import Dataset
 from airshed.sources.loading import LoadMethod
 
@@ -38,27 +38,34 @@ def scan_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start a reading table by inserting the newest logged readings of all pollutants."""
-    return _load_logged_readings(Dataset(spark, data_dir), LoadMethod.INSERT)
+    """Append the newest logged readings of all pollutants whose days are not stored yet."""
+    data = Dataset(spark, data_dir)
+    unseen = _logged_readings(data).join(data.read("measurements"), list(READING_KEY), "left_anti")
+    return _load_readings(data, unseen, LoadMethod.INSERT)
 
 
 def load_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the stored readings by the newest logged readings of all pollutants."""
-    return _load_logged_readings(Dataset(spark, data_dir), LoadMethod.OVERWRITE, "measurements")
+    data = Dataset(spark, data_dir)
+    return _load_readings(data, _logged_readings(data), LoadMethod.OVERWRITE)
 
 
 def load_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest logged readings of all pollutants into the stored readings."""
-    return _load_logged_readings(Dataset(spark, data_dir), LoadMethod.UPSERT, "measurements")
+    data = Dataset(spark, data_dir)
+    return _load_readings(data, _logged_readings(data), LoadMethod.UPSERT)
 
 
 def load_by_method(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the sensor table in three loads, whose methods are named as in a configuration."""
-    sensors, is_pm25 = Dataset(spark, data_dir).read("sensors"), F.col("parameter_name") == PM25
-    table = new_layer(spark, "bronze").table("sensors", SENSORS)
-    table.load(sensors.where(is_pm25), "overwrite")
-    table.load(sensors.where(~is_pm25), "insert")
-    table.load(sensors, "upsert")
+    """Rebuild the stored readings in three loads, whose methods are named as in a configuration.
+
+    The PM2.5 readings replace the table, the PM10 ones are added, and the PM2.5 log is merged in.
+    """
+    data = Dataset(spark, data_dir)
+    table = bronze_copy(data, "measurements").table("measurements")
+    table.load(of_pollutant(data.read("measurements")), "overwrite")
+    table.load(of_pollutant(data.read("measurements"), "pm10"), "Insert")
+    table.load(of_pollutant(_logged_readings(data)), "UPSERT", order_by=RECORD_VERSION)
     return table.read()
 
 
@@ -95,9 +102,13 @@ def materialize_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return _publish_twice(Dataset(spark, data_dir), ReportMode.INSERT)
 
 
-def _load_logged_readings(data: Dataset, method: LoadMethod, *stored: str) -> DataFrame:
-    table = bronze_copy(data, *stored).table("measurements", MEASUREMENTS)
-    table.load(newest_readings(flatten_reading_log(data.read("reading_records"))), method)
+def _logged_readings(data: Dataset) -> DataFrame:
+    return flatten_reading_log(data.read("reading_records")).where(has_period())
+
+
+def _load_readings(data: Dataset, logged: DataFrame, method: LoadMethod) -> DataFrame:
+    table = bronze_copy(data, "measurements").table("measurements", MEASUREMENTS)
+    table.load(logged, method, order_by=RECORD_VERSION)
     return table.read()
 
 

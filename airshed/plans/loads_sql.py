@@ -7,13 +7,17 @@ from airshed.plans.bronze_sql import READING_KEY
 from airshed.plans.gold_sql import description
 
 _SENSOR_COUNTS = "SELECT parameter_name, location_id, count(*) AS sensor_count FROM sensors"
+_PARTICLES = "(FROM measurements WHERE parameter_name IN ('pm25', 'pm10'))"
 
 SCAN_TABLE = "SELECT * FROM sensors"
 SCAN_QUERY = "SELECT location_id, sensors FROM locations WHERE sensors <> '[]'"
-LOAD_INSERT = f"SELECT * FROM {sql.newest_logged('true')}"
-LOAD_OVERWRITE = LOAD_INSERT
+LOAD_INSERT = f"""
+FROM measurements UNION ALL BY NAME
+FROM {sql.newest_logged("true")} ANTI JOIN measurements USING ({READING_KEY})
+"""
+LOAD_OVERWRITE = f"SELECT * FROM {sql.newest_logged('true')}"
 LOAD_UPSERT = f"FROM {sql.upserted('measurements', sql.newest_logged('true'), READING_KEY)}"
-LOAD_BY_METHOD = "SELECT * FROM sensors"
+LOAD_BY_METHOD = f"FROM {sql.upserted(_PARTICLES, sql.newest_logged(), READING_KEY)}"
 CREATE_TABLE_LIKE = description("sensors", "sensor_copy", "sensor_id")
 STAGE_LOCATIONS = "SELECT * FROM locations"
 STAGE_SENSORS = "SELECT * FROM sensors"

@@ -31,9 +31,11 @@ _ORIGIN = ["response_id", "position"]
 
 
 def unnest_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The station id at each position of each listing response."""
-    records = _records(spark, data_dir, "location_pages", "struct<id: bigint>")
-    return records.select(*_ORIGIN, "result_count", F.col("record.id").alias("location_id"))
+    """The whole record at each position of each listing response, as compact JSON."""
+    records = _records(spark, data_dir, "location_pages", "variant")
+    location_id = F.try_variant_get("record", "$.id", "bigint").alias("location_id")
+    record = F.coalesce(F.to_json("record"), F.lit("null")).alias("record")
+    return records.select(*_ORIGIN, "result_count", location_id, record)
 
 
 def flatten_locations(spark: SparkSession, data_dir: str) -> DataFrame:

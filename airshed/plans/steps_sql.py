@@ -10,7 +10,8 @@ from airshed.plans.gold_sql import REPORTED
 _READING = f"{READING_KEY}, location_id, value"
 _FINITE_PM25 = "FROM measurements WHERE parameter_name = 'pm25' AND isfinite(value)"
 
-UNNEST_RESULTS = f"""
+# The records themselves are left out, since the two engines spell JSON differently.
+UNNEST_RESULTS_CASES = f"""
 SELECT response_id, position, result_count, CAST(r ->> '$.id' AS BIGINT) AS location_id
 FROM {sql.records("location_pages")}
 """
