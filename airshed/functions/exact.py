@@ -81,9 +81,9 @@ def mean(sum_of: Callable[[str], Column] = F.col) -> Column:
     return _divide(_in_units(sum_of("cents")) + rest, sum_of("value_count"))
 
 
-def mean_of_rounded() -> Column:
+def mean_of_rounded(sum_of: Callable[[str], Column] = F.col) -> Column:
     """Like :func:`mean`, but with each value rounded to two places first."""
-    return _divide(_in_units(F.col("cents")), F.col("value_count"))
+    return _divide(_in_units(sum_of("cents")), sum_of("value_count"))
 
 
 def deviation_of_rounded() -> Column:
