@@ -20,6 +20,7 @@ DOCUMENT = ["doc_id", "version"]
 
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Splitters are long here and their sample is gathered in one place, so it is kept thin.
     "spark.sql.execution.rangeExchange.sampleSizePerPartition": "20",
 }
@@ -100,9 +101,10 @@ def most_frequent(counted: DataFrame, keys: Sequence[str], limit: int) -> DataFr
 
     The cut is found on the histogram of the counts, so no task sorts a key's rows.
     """
-    counted = counted.withColumn("_kind", F.struct(F.lit(0), *keys))
-    histogram = counted.groupBy("_kind", "count").agg(F.count("*").alias("rows"))
-    so_far = F.sum("rows").over(Window.partitionBy("_kind").orderBy(F.desc("count")))
+    histogram = counted.groupBy(*keys, "count").agg(F.count("*").alias("rows"))
+    so_far = F.sum("rows").over(Window.partitionBy(*keys).orderBy(F.desc("count")))
     fitting = histogram.withColumn("rows", so_far).where(F.col("rows") <= limit)
-    cuts = fitting.groupBy("_kind").agg(F.min("count").alias("_least"))
-    return counted.join(F.broadcast(cuts), "_kind").where("count >= _least").drop("_kind", "_least")
+    cuts = fitting.groupBy(*keys).agg(F.min("count").alias("_least"))
+    if not keys:
+        return counted.where(F.col("count") >= cuts.scalar())
+    return counted.join(F.broadcast(cuts), list(keys)).where("count >= _least").drop("_least")

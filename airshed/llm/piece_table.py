@@ -114,13 +114,21 @@ class PieceTable:
         """The bytes that lists of ids stand for, less the space that :meth:`split` puts first."""
         ids = lists.flatten().fill_null(-1).to_numpy()
         rows = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, len(self.surfaces))
-        data, ends = arrays.flat_bytes(pa.array([*self.surfaces, b""]).take(rows))
+        data, ends = arrays.flat_bytes(self._surfaces.take(rows))
         offsets = ends[arrays.offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())]
         first = np.append(ids, -1)[np.searchsorted(ends, offsets[:-1], "right") - 1]
-        spaced = np.isin(first, [n for piece, n in self.ids.items() if piece.startswith(" ")])
+        spaced = np.isin(first, self._spaced_ids)
         texts = arrays.binaries(data, offsets)
         return pc.if_else(spaced, pc.binary_replace_slice(texts, 0, 1, b""), texts)
 
+    @cached_property
+    def _surfaces(self) -> pa.Array:
+        return pa.array([*self.surfaces, b""])
+
+    @cached_property
+    def _spaced_ids(self) -> np.ndarray:
+        return np.array([number for piece, number in self.ids.items() if piece.startswith(" ")])
+
     @cached_property
     def _separable(self) -> np.ndarray:
         """For each pair of bytes, whether a word ends between them."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm import frames, packing, sentence_pieces
+from airshed.llm import packing, sentence_pieces
 from airshed.llm.exact_dedup import copy_groups
 from airshed.llm.jaccard_join import Similarity, near_copy_groups
 from airshed.llm.language_id import fit_languages, identify_languages
@@ -89,13 +89,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     table = PieceTable.load(tokenizer_file(SENTENCE_PIECE_FILE))
-    docs = _texts(spark, data_dir).withColumn("text_sha256", F.sha2(frames.text(), 256))
-    return sentence_pieces.decode(sentence_pieces.encode(docs, table), table).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (F.sha2("text", 256) == F.col("text_sha256")).alias("round_trips"),
-    )
+    encoded = sentence_pieces.encode(_texts(spark, data_dir), table, verify=True)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from airshed.llm import arrays, frames
 from airshed.llm.frames import DOCUMENT, Shared
@@ -36,8 +37,7 @@ FREQUENT_WORDS = 1_000_000
 LONGEST_LATTICE_WORD = 64
 
 _WORDS_PER_FAMILY = 32
-_WORDS_PER_TASK = 40_000
-_CHUNK_BYTES = 4 * 2**20
+_WORDS_PER_TASK = 10_000
 _GROUPS_BEFORE_SORTING = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 
 # A path is a sorted array of steps: first its merges, as rank and position, and then its ids, as
@@ -61,11 +61,18 @@ class _Dictionary:
         return np.where(pc.equal(listed, words).fill_null(False), rows, -1)
 
 
-def encode(docs: DataFrame, table: PieceTable, frequent_words: int = FREQUENT_WORDS) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    table: PieceTable,
+    frequent_words: int = FREQUENT_WORDS,
+    *,
+    verify: bool = False,
+) -> DataFrame:
     """Replace each row's ``text`` by its ``ids``, the same that SentencePiece itself gives.
 
     A null or empty text has no ids. Texts of any length are encoded whole. Every row is returned,
-    even if it is repeated or its ``doc_id`` is null, and an empty table gives no rows.
+    even if it is repeated or its ``doc_id`` is null, and an empty table gives no rows. With
+    ``verify``, the ids are decoded on the spot, and ``round_trips`` tells if that gave the text.
 
     The encodings of at most ``frequent_words`` words are broadcast. All others reach their
     documents through a join, in which no word is then a hot key. The result is the same either way.
@@ -79,20 +86,26 @@ def encode(docs: DataFrame, table: PieceTable, frequent_words: int = FREQUENT_WO
         with scope.outside():
             rare = frames.settle(_rare_ids(docs, lexicon, pieces, frequent))
 
-    @F.arrow_udf("array<int>")
-    def assemble(packed: pa.Array, rare_ids: pa.Array) -> pa.Array:
-        texts, encoded = _decompress(packed), []
-        for part in arrays.text_portions(texts, _CHUNK_BYTES):
-            joined = arrays.lists(*arrays.flat_lists(rare_ids[part].flatten()))
-            encoded.append(_assemble(texts[part], pieces.value, frequent.value, joined))
-        return pa.concat_arrays(encoded)
-
-    others = [name for name in docs.columns if name.lower() != "text"]
-    packed = F.arrow_udf(_compress, "binary")(frames.text().cast("binary")).alias("packed")
-    rows = docs.select(frames.boxed(others), *frames.document_key(), packed)
-    # Unless told this, the optimizer runs the function again for each use of its result.
-    ids = assemble.asNondeterministic()("packed", "rare_ids")
-    return frames.unboxed(join_groups(rows, rare, DOCUMENT, "left"), {"ids": ids})
+    def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in arrays.portions(batch["size"].to_numpy(), arrays.CHUNK_BYTES):
+                texts = _decompress(batch["packed"][part])
+                joined = arrays.lists(*arrays.flat_lists(batch["rare_ids"][part].flatten()))
+                made = {"ids": _assemble(texts, pieces.value, frequent.value, joined)}
+                if verify:
+                    made["round_trips"] = pc.equal(pieces.value.spell(made["ids"]), texts)
+                yield pa.record_batch({"row": batch["row"][part]} | made)
+
+    rows = docs.select(
+        frames.boxed([name for name in docs.columns if name.lower() != "text"]),
+        *frames.document_key(),
+        F.octet_length(frames.text()).alias("size"),
+        F.arrow_udf(_compress, "binary")(frames.text().cast("binary")).alias("packed"),
+    )
+    added = StructType.fromDDL("ids array<int>" + ", round_trips boolean" * verify)
+    schema = StructType([rows.schema["row"], *added])
+    encoded = join_groups(rows, rare, DOCUMENT, "left").mapInArrow(assemble, schema)
+    return frames.unboxed(encoded, {name: F.col(name) for name in added.names})
 
 
 def decode(rows: DataFrame, table: PieceTable) -> DataFrame:
@@ -106,7 +119,8 @@ def decode(rows: DataFrame, table: PieceTable) -> DataFrame:
 
     @F.arrow_udf("binary")
     def spell(lists: pa.Array) -> pa.Array:
-        parts = arrays.portions(pc.list_value_length(lists).fill_null(0).to_numpy(), _CHUNK_BYTES)
+        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+        parts = arrays.portions(lengths, arrays.CHUNK_BYTES // 4)
         return pa.concat_arrays([pieces.value.spell(lists[part]) for part in parts])
 
     text = F.make_valid_utf8(spell(F.col("row.ids").cast("array<int>")).cast("string"))
@@ -189,7 +203,7 @@ def _lexicon(docs: DataFrame, table: PieceTable, pieces: Shared[PieceTable]) ->
     """The ``count`` and ``ids`` of every distinct ``word`` that is short enough for a lattice."""
 
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in arrays.chunks(batches, "text", _CHUNK_BYTES):
+        for chunk in arrays.chunks(batches, "text", 2 * arrays.CHUNK_BYTES):
             words, _ = pieces.value.split(chunk["text"])
             counted = {"word": words.dictionary, "count": np.bincount(words.indices.to_numpy())}
             yield pa.record_batch(counted).filter(pa.array(~_are_long(words.dictionary)))
@@ -212,7 +226,7 @@ def _rare_ids(
     @F.arrow_udf("array<string>")
     def rare_words(texts: pa.Array) -> pa.Array:
         found = []
-        for part in arrays.text_portions(texts, _CHUNK_BYTES):
+        for part in arrays.text_portions(texts):
             words, offsets = pieces.value.split(texts[part])
             known = frequent.value.find(words.dictionary) >= 0
             rare = np.flatnonzero(~(known | _are_long(words.dictionary))[words.indices.to_numpy()])
@@ -229,14 +243,14 @@ def _rare_ids(
 def _assemble(texts: pa.Array, table: PieceTable, known: _Dictionary, rare: pa.Array) -> pa.Array:
     """String together the ids of the texts' words; ``rare`` has those of each rare occurrence."""
     words, offsets = table.split(texts)
-    long = np.flatnonzero(_are_long(words.dictionary))
-    merged = [table.encode_word(word) for word in words.dictionary.take(long).to_pylist()]
-    encodings = pa.concat_arrays([known.ids, pa.array(merged, known.ids.type), rare])
-
-    rows = known.find(words.dictionary)
-    rows[long] = len(known.ids) + np.arange(len(long))
-    rows = rows[words.indices.to_numpy()]
-    rows[rows < 0] = len(known.ids) + len(long) + np.arange(len(rare))
+    found = known.find(words.dictionary)
+    listed, long = np.flatnonzero(found >= 0), np.flatnonzero(_are_long(words.dictionary))
+    merged = pa.array(map(table.encode_word, words.dictionary.take(long).to_pylist()), rare.type)
+    encodings = pa.concat_arrays([rare, known.ids.take(found[listed]), merged])
+
+    found[np.append(listed, long)] = np.arange(len(rare), len(encodings))
+    rows = found[words.indices.to_numpy()]
+    rows[rows < 0] = np.arange(len(rare))
     ids, word_offsets = arrays.flat_lists(encodings.take(rows))
     return arrays.lists(ids, word_offsets[offsets])
 
