@@ -55,7 +55,7 @@ class Shard:
 
 def shard_of(node: str, shards: int) -> Column:
     """The shard that a node belongs to."""
-    return F.pmod(F.xxhash64(node), F.lit(shards)).alias("shard")
+    return F.pmod(F.xxhash64(node), F.lit(shards)).cast("int").alias("shard")
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -108,8 +108,8 @@ def build_graph(points: DataFrame, degree: int = 32, tolerance: float = 0.3) ->
 
 
 def by_shard(rows: DataFrame, shards: int) -> GroupedData:
-    """Group rows by shard, in tasks that Spark does not merge for being few bytes."""
-    return rows.repartition(4 * shards, "shard").groupBy("shard")
+    """Group rows by shard, one to a task, which Spark does not merge for being few bytes."""
+    return rows.repartitionById(shards, "shard").groupBy("shard")
 
 
 def _first_offers(points: DataFrame, size: int, degree: int) -> DataFrame:
