@@ -8,10 +8,12 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
 from typing import Generic, TypeVar
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airshed.llm import arrays
 from airshed.session import settings
 from airshed.sources.scratch import materialize, scratch_scope
 
@@ -73,6 +75,24 @@ def unboxed(rows: DataFrame, added: Mapping[str, Column] | None = None) -> DataF
     return rows.select(*[column.alias(name) for name, column in columns.items()])
 
 
+def chunked_udf(
+    function: Callable[..., pa.Array], return_type: str, limit: int = arrays.CHUNK_BYTES
+) -> Callable[..., Column]:
+    """A column function that gives ``function`` about ``limit`` bytes of whole texts at a time.
+
+    The texts are its first argument, and must not be null.
+    """
+
+    def apply(batches):
+        for columns in batches:
+            columns = columns if isinstance(columns, tuple) else (columns,)
+            for part in arrays.text_portions(columns[0], limit):
+                yield function(*[column[part] for column in columns])
+
+    # Unless told this, the optimizer runs the function again for each filter on its result.
+    return F.arrow_udf(apply, return_type, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Write rows to a scratch table on shared storage, and free the shuffles that made them.
 

@@ -16,7 +16,6 @@ compared, so a large group of near copies costs about as much as its size, and n
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -109,7 +108,7 @@ def _group_texts(docs: DataFrame, similarity: Similarity, tile_shingles: int) ->
     """The ``digest``, ``n_shingles`` and the group's ``keeper`` of each text that has words."""
     distinct = docs.groupBy(frames.text()).agg(F.min(frames.doc_id()).alias("doc_id"))
     sets = frames.settle(
-        distinct.withColumn("n_shingles", _set_size(similarity)("text")).select(
+        distinct.withColumn("n_shingles", _set_size(similarity)).select(
             "*", _digest(F.col("text")), F.monotonically_increasing_id().alias("node")
         )
     ).where(F.col("n_shingles") > 0)
@@ -137,7 +136,7 @@ def _without_loners(sets: DataFrame, similarity: Similarity) -> DataFrame:
     simply stay.
     """
     share = min(1.0, 2 * (100 - similarity.percent) / 100 + 0.02)
-    tokens = sets.select("node", F.explode(_tokens(similarity, share)("text")).alias("token"))
+    tokens = sets.select("node", _each_token(similarity, share))
     holders = tokens.groupBy("token").agg(F.count("*").alias("sets"), F.min("node").alias("node"))
     own = frames.settle(holders.where(F.col("sets") == 1).groupBy("node").count())
     within_slack = F.coalesce("count", F.lit(0)) <= similarity.slack(F.col("n_shingles"))
@@ -146,8 +145,7 @@ def _without_loners(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _blocks(sets: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     """The ``node`` and ``weight`` of each member of a ``block``, with the block's ``slices``."""
-    token = F.explode(_tokens(similarity, 1.0)("text")).alias("token")
-    tokens = frames.settle(sets.select("node", "n_shingles", token))
+    tokens = frames.settle(sets.select("node", "n_shingles", _each_token(similarity)))
     holders = tokens.groupBy("token").agg(F.count("*").alias("sets"), F.min("node").alias("block"))
     shared = lookup_join(tokens, holders.where(F.col("sets") > 1), ["token"])
 
@@ -280,26 +278,19 @@ def _distinct_within(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarra
     return values[kept], np.searchsorted(kept, offsets)
 
 
-def _set_size(similarity: Similarity) -> Callable[[str], Column]:
-    @F.arrow_udf("long")
-    def set_size(texts: pa.Array) -> pa.Array:
-        parts = (texts[portion] for portion in arrays.text_portions(texts))
-        sizes = [np.diff(_hashed_sets(part, similarity.shingle_words)[1]) for part in parts]
-        return pa.array(np.concatenate(sizes))
+def _set_size(similarity: Similarity) -> Column:
+    def sizes(texts: pa.Array) -> pa.Array:
+        return pa.array(np.diff(_hashed_sets(texts, similarity.shingle_words)[1]))
 
-    return set_size
+    return frames.chunked_udf(sizes, "long")("text")
 
 
-def _tokens(similarity: Similarity, share: float) -> Callable[[str], Column]:
-    """A function for those of a text's shingle hashes that lie in a share of the hash range."""
+def _each_token(similarity: Similarity, share: float = 1.0) -> Column:
+    """A row for each of the text's shingle hashes that lies in a share of the hash range."""
 
-    @F.arrow_udf("array<long>")
     def tokens(texts: pa.Array) -> pa.Array:
-        found = []
-        for portion in arrays.text_portions(texts):
-            hashes, offsets = _hashed_sets(texts[portion], similarity.shingle_words)
-            kept = np.flatnonzero(hashes >> 32 < share * 2**32)
-            found.append(arrays.lists(hashes[kept].view(np.int64), np.searchsorted(kept, offsets)))
-        return pa.concat_arrays(found)
-
-    return tokens
+        hashes, offsets = _hashed_sets(texts, similarity.shingle_words)
+        kept = np.flatnonzero(hashes >> 32 < share * 2**32)
+        return arrays.lists(hashes[kept].view(np.int64), np.searchsorted(kept, offsets))
+
+    return F.explode(frames.chunked_udf(tokens, "array<long>")("text")).alias("token")

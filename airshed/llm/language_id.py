@@ -28,6 +28,7 @@ UNDETERMINED = "und"
 
 # Features of this order are whole words; the others are n-grams of so many characters.
 _WORD = 0
+_PREDICTION = "lang_pred string, score double"
 _NOT_IN_WORDS = r"(^|[^\pL\pM])\PL*"
 
 
@@ -51,10 +52,10 @@ class LanguageModel:
     language: np.ndarray
     gain: np.ndarray
 
-    def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    def predict(self, texts: pa.Array) -> pa.StructArray:
         """The language of each text, and the mean probability that its words give to it."""
         if not self.languages:
-            return pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts))
+            return _predictions(pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts)))
         words, codes, offsets = _words(texts)
         scores = self._score(words)
         odds = np.exp(scores - scores.max(axis=0))
@@ -62,7 +63,7 @@ class LanguageModel:
         best, counts = totals.argmax(axis=0), np.diff(offsets)
         support = (odds / odds.sum(axis=0))[np.repeat(best, counts), codes]
         labels = pa.array([UNDETERMINED, *self.languages]).take((best + 1) * (counts > 0))
-        return labels, np.minimum(arrays.sums_of(support, offsets) / np.maximum(counts, 1), 1)
+        return _predictions(labels, arrays.sums_of(support, offsets) / np.maximum(counts, 1))
 
     def _score(self, words: pa.Array) -> np.ndarray:
         """A row for each language with a column for each word."""
@@ -118,17 +119,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     even share as the score.
     """
     shared = frames.Shared(docs.sparkSession, model)
-
-    @F.arrow_udf("lang_pred string, score double")
-    def predict(texts: pa.Array) -> pa.Array:
-        parts = (shared.value.predict(texts[part]) for part in arrays.text_portions(texts))
-        names = ["lang_pred", "score"]
-        return pa.concat_arrays([pa.StructArray.from_arrays(part, names) for part in parts])
-
+    predict = frames.chunked_udf(lambda texts: shared.value.predict(texts), _PREDICTION)
     rows = docs.select(frames.boxed(docs.columns), predict(frames.text()).alias("found"))
     return frames.unboxed(rows, {name: F.col("found")[name] for name in ("lang_pred", "score")})
 
 
+def _predictions(labels: pa.Array, scores: np.ndarray) -> pa.StructArray:
+    return pa.StructArray.from_arrays([labels, np.minimum(scores, 1)], ["lang_pred", "score"])
+
+
 def _model(entries: pa.Table, longest_ngram: int) -> LanguageModel:
     languages = sorted(entries["lang"].unique().to_pylist())
     features, orders = entries["feature"].to_numpy(), entries["n"].to_numpy()

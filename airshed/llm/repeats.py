@@ -161,12 +161,9 @@ def remove_spans(
     docs: DataFrame, spans: DataFrame, remove: Callable[[pa.Array, pa.Array], dict], fields: str
 ) -> DataFrame:
     """Add the ``fields`` that ``remove`` makes of each text and its collected spans."""
-
-    @F.arrow_udf(fields)
-    def remove_from(texts: pa.Array, packed: pa.Array) -> pa.Array:
-        parts = [remove(texts[part], packed[part]) for part in arrays.text_portions(texts)]
-        return pa.concat_arrays([pa.record_batch(part).to_struct_array() for part in parts])
-
+    remove_from = frames.chunked_udf(
+        lambda texts, packed: pa.record_batch(remove(texts, packed)).to_struct_array(), fields
+    )
     keyed = docs.select(frames.boxed(docs.columns), *frames.document_key())
     made = remove_from(frames.text("row.text").cast("binary"), "spans")
     result = join_groups(keyed, spans, DOCUMENT, "left").select("row", made.alias("made"))

@@ -223,18 +223,14 @@ def _rare_ids(
 ) -> DataFrame:
     """For each document, the ids of each occurrence of a rare word, in order."""
 
-    @F.arrow_udf("array<string>")
     def rare_words(texts: pa.Array) -> pa.Array:
-        found = []
-        for part in arrays.text_portions(texts):
-            words, offsets = pieces.value.split(texts[part])
-            known = frequent.value.find(words.dictionary) >= 0
-            rare = np.flatnonzero(~(known | _are_long(words.dictionary))[words.indices.to_numpy()])
-            spelled = words.take(rare).dictionary_decode()
-            found.append(arrays.lists(spelled, np.searchsorted(rare, offsets)))
-        return pa.concat_arrays(found)
-
-    places = F.posexplode(rare_words(frames.text())).alias("place", "word")
+        words, offsets = pieces.value.split(texts)
+        settled = (frequent.value.find(words.dictionary) >= 0) | _are_long(words.dictionary)
+        rare = np.flatnonzero(~settled[words.indices.to_numpy()])
+        return arrays.lists(words.take(rare).dictionary_decode(), np.searchsorted(rare, offsets))
+
+    listed = frames.chunked_udf(rare_words, "array<string>")(frames.text())
+    places = F.posexplode(listed).alias("place", "word")
     wanted = docs.select(*frames.document_key(), places).join(lexicon, "word")
     in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"]
     return wanted.groupBy(*DOCUMENT).agg(in_order.alias("rare_ids"))

@@ -10,12 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm import arrays, frames
+from airshed.llm import frames
 from airshed.llm.tokenizing import CHUNK_BYTES, Encoder
 from airshed.operators.ordered import Running, scan
 
@@ -32,13 +30,8 @@ def length_histogram(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     encoded whole. Other columns are ignored, and an empty table gives no rows.
     """
     encoder = Encoder(docs.sparkSession, tokenizer_path)
-
-    @F.arrow_udf("long")
-    def encoded_length(texts: pa.Array) -> pa.Array:
-        portions = arrays.text_portions(texts, CHUNK_BYTES)
-        return pa.array(np.concatenate([encoder.lengths(texts[part]) for part in portions]))
-
-    lengths = docs.select(encoded_length(frames.text()).alias("n_tokens"))
+    measure = frames.chunked_udf(encoder.lengths, "long", CHUNK_BYTES)
+    lengths = docs.select(measure(frames.text()).alias("n_tokens"))
     counted = frames.settle(
         lengths.groupBy("n_tokens").agg(
             F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")

@@ -62,10 +62,11 @@ class Encoder:
         ids, word_offsets = arrays.flat_lists(encoded.take(codes))
         return ids, word_offsets[offsets]
 
-    def lengths(self, texts: pa.Array) -> np.ndarray:
+    def lengths(self, texts: pa.Array) -> pa.Array:
         """The number of ids of each text."""
         encoded, codes, offsets = self._encode_words(texts)
-        return arrays.sums_of(encoded.value_lengths().to_numpy().astype(np.int64)[codes], offsets)
+        lengths = encoded.value_lengths().to_numpy().astype(np.int64)
+        return pa.array(arrays.sums_of(lengths[codes], offsets))
 
     def _encode_words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """Lists of ids, which of them make up the texts, and the offsets of each text's."""
