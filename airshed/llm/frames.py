@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cached_property
 from typing import Generic, TypeVar
 
@@ -83,14 +83,14 @@ def chunked_udf(
     The texts are its first argument, and must not be null.
     """
 
-    def apply(batches):
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for columns in batches:
             columns = columns if isinstance(columns, tuple) else (columns,)
             for part in arrays.text_portions(columns[0], limit):
                 yield function(*[column[part] for column in columns])
 
     # Unless told this, the optimizer runs the function again for each filter on its result.
-    return F.arrow_udf(apply, return_type, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    return F.arrow_udf(apply, return_type).asNondeterministic()
 
 
 def settle(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Approximate nearest neighbours by inner product, through greedy search of a neighbour graph.
 
-Each query keeps a *beam*, the best nodes that it has seen. In every round, the shards score the
+Each query keeps a *beam*, the best nodes that it has seen. At every step, the shards score the
 circles of the beam's unvisited nodes, and the query takes in what beats its worst. All queries move
-together, so a round is one join. A query rests once it has visited the front of its beam.
+together, so a step is one join. A query rests once it has visited the front of its beam.
 
 Recall is measured on every run, against brute force for a bounded sample of the queries. While it
 is below the target, the search goes on with a beam twice as wide.
@@ -10,9 +10,10 @@ is below the target, the search goes on with a beam twice as wide.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -33,6 +34,7 @@ from airshed.llm.neighbour_graph import (
 )
 from airshed.operators.ordered import first_rows
 from airshed.operators.skew import lookup_join
+from airshed.sources.scratch import scratch_scope
 
 AUDITED_QUERIES = 200
 
@@ -41,6 +43,8 @@ _BEAMS = f"{_FOUND}, unvisited array<long>, resting boolean"
 _BEAM_PER_ENTRY = 16
 _BEAM_ENTRIES_PER_TASK = 30_000
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Neighbours:
@@ -88,7 +92,16 @@ class VectorIndex:
         ``queries`` has the columns ``vec_id, embedding``. The search fails if it misses the target
         even with the ``widest`` beam. Without queries or candidates there are no rows.
         """
-        queries = frames.settle(self._one_per_id(queries).withColumnRenamed("vec_id", "query_id"))
+        with scratch_scope() as scope:
+            usable = self._one_per_id(queries).withColumnRenamed("vec_id", "query_id")
+            found = self._widening_search(frames.settle(usable), beam, target_recall, widest)
+            log.info("a beam of %d gave a recall of %.3f", found.beam, found.recall)
+            with scope.outside():
+                return replace(found, rows=frames.settle(found.rows))
+
+    def _widening_search(
+        self, queries: DataFrame, beam: int, target_recall: float, widest: int
+    ) -> Neighbours:
         audited = frames.settle(queries.orderBy(F.xxhash64("query_id")).limit(AUDITED_QUERIES))
         truth = frames.settle(self._ranked(self._scan(audited), audited))
 

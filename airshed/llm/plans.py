@@ -99,7 +99,10 @@ def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's language, by a model from which a fifth of the documents is held out."""
+    """Each document's language, by a model from which a fifth of the documents is held out.
+
+    A document without an id is not learned from either, and its ``held_out`` is null.
+    """
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out")
     docs = read_table(spark, data_dir, "documents").select("doc_id", held_out, "text", "lang")
     model = fit_languages(docs.where(~F.col("held_out")))

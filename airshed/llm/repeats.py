@@ -35,7 +35,7 @@ Keys = Callable[[Units, np.ndarray, np.ndarray, np.ndarray], pa.Array]
 
 PIECES = "doc_id long, version long, start long, piece binary"
 PASSAGES = f"{PIECES}, anchor long, stop long, copied_to long"
-# A round's findings are repeated spans, without a piece, and pieces left for the next round.
+# The findings of a pass are repeated spans, without a piece, and pieces left for the next pass.
 FINDINGS = f"{PIECES}, stop long"
 
 SPANS = "array<struct<start: long, stop: long>>"
@@ -100,7 +100,8 @@ def suspect_pieces(docs: DataFrame, winnowing: Winnowing) -> DataFrame:
     find that out, and a collision merely leaves a clean passage among the suspects.
     """
     keyed = docs.select(*frames.document_key(), frames.text())
-    seeds = keyed.mapInArrow(
+    # A task that runs again must see the same chunks, to send its rows to the same places.
+    seeds = keyed.sortWithinPartitions(*DOCUMENT).mapInArrow(
         partial(_seeds, winnowing),
         "doc_id long, version long, start int, stop int, seed long, shared boolean",
     )
