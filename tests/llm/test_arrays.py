@@ -53,7 +53,7 @@ def test_multikey_quicksort_orders_strings_and_finds_common_prefixes(values):
 
 @unhurried
 @given(texts, st.sampled_from([Bytes, Words]), st.integers(1, 4), st.integers(0, 6))
-def test_every_window_lies_in_one_passage_and_equal_ones_share_their_anchor(values, kind, lead, more):
+def test_each_window_lies_in_one_passage_and_equal_ones_share_an_anchor(values, kind, lead, more):
     units, window = kind(strings(values)), lead + more
     sequences = [words_of(text) if kind is Words else text.encode() for text in values]
     flat = [unit for sequence in sequences for unit in sequence]

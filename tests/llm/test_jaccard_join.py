@@ -38,7 +38,8 @@ def families(seed: int) -> list[Doc]:
         texts.append(edited(chance, texts[-1], 3))
     texts += [" ".join(chance.choices("ab", k=chance.randrange(14))) for _ in range(80)]
     texts += [long, edited(chance, long, 50), base.upper(), "ONE", "école école tab feed"]
-    return [*zip(chance.sample(range(800), len(texts)), texts, strict=True), (None, base), *ODD_DOCS]
+    ids = chance.sample(range(800), len(texts))
+    return [*zip(ids, texts, strict=True), (None, base), *ODD_DOCS]
 
 
 @pytest.mark.parametrize(

@@ -49,7 +49,8 @@ def test_scores_back_off_from_words_to_ever_shorter_ngrams(make):
                 return [np.mean([table.get(f, unseen) for f in known]) for table in tables]
         return [0.0] * len(LETTERS)
 
-    texts = [text for _, text in samples(1, 5)] + ["qbq, qXYq!3Fé", "12 ?", "日本", "\u0301", "e\u0301"]
+    texts = [text for _, text in samples(1, 5)]
+    texts += ["qbq, qXYq!3Fé", "12 ?", "日本", "\u0301", "e\u0301"]
     docs, expected = [*enumerate([*texts, "abba " * 30_000]), *ODD_DOCS], []
     for doc_id, text in docs:
         scores = np.array([score(word) for word in features(text and text[:500])])
@@ -60,7 +61,8 @@ def test_scores_back_off_from_words_to_ever_shorter_ngrams(make):
         support = np.mean(odds[:, best] / odds.sum(axis=1))
         expected.append((doc_id, text, [*LETTERS][best], support))
 
-    model = fit_languages(make.frame(COLUMNS, [*training, (None, "abc"), ("dd", None), ("ee", "1")]))
+    useless = [(None, "abc"), ("dd", None), ("ee", "1")]
+    model = fit_languages(make.frame(COLUMNS, training + useless))
     found = identify_languages(documents(make, docs), model)
     wanted = [(*row, pytest.approx(support)) for *row, support in ordered(expected)]
     assert rows(found, "doc_id", "text", "lang_pred", "score") == wanted

@@ -19,8 +19,8 @@ def test_the_beam_widens_until_recall_is_reached(make):
     vectors[1200:] = vectors[10]
     vectors = vectors.astype(np.float32).astype(np.float64)
     table = make.frame(COLUMNS, enumerate(vectors.tolist()))
-    found = VectorIndex(table, count=5, degree=6).search(table.where("vec_id % 10 = 0"), beam=12)
-    assert found.beam > 12 and found.recall >= 0.95
+    found = VectorIndex(table, count=5, degree=8).search(table.where("vec_id % 10 = 0"), beam=16)
+    assert found.beam > 16 and found.recall >= 0.95
 
     scores = vectors @ vectors.T
     np.fill_diagonal(scores, -INF)

@@ -32,7 +32,7 @@ def encoded(path) -> list[tuple]:
     chance, tokenizer = random.Random(1), Tokenizer.from_file(path)
     docs = [(n, prose(chance, chance.randrange(30))) for n in range(300)]
     docs += [(300, prose(chance, 9_000)), (301, " a" * 63), (302, " a" * 64), *ODD_DOCS]
-    return [(n, text, tokenizer.encode(text or "", add_special_tokens=False).ids) for n, text in docs]
+    return [(n, t, tokenizer.encode(t or "", add_special_tokens=False).ids) for n, t in docs]
 
 
 @pytest.fixture

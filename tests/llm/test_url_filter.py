@@ -41,7 +41,7 @@ def test_the_longest_fitting_rule_decides(spark, make):
 
 def test_rows_with_null_or_repeated_ids_are_each_judged(spark, make):
     given = [(1, "http://net/es/")] * 2 + [(1, "http://net/"), (None, "http://net/fr/")]
-    found = judge_urls(make.frame("page_id bigint, url string", given), rule_table(spark, URL_RULES))
+    found = judge_urls(make.frame("page_id long, url string", given), rule_table(spark, URL_RULES))
     assert rows(found, "page_id", "verdict") == [(1, ALLOW), (1, BLOCK), (1, BLOCK), (None, BLOCK)]
 
 
