@@ -142,7 +142,7 @@ class Ingest:
     def has_loaded(
         self, name: str, country_id: int = DEFAULT_COUNTRY_ID, load_method: str = LoadMethod.UPSERT
     ) -> bool:
-        """Whether a table and its rejects were last loaded for this run time, country and method."""
+        """Whether a table and its rejects were last loaded for this run, country and method."""
         mark = self._mark(LoadMethod.parse(load_method), f"country {country_id}")
         return all(table.progress() == mark for table in self._tables(name))
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airshed.analytics.consistency import describe_tables
 from airshed.jobs.gold import run_report_model, stage_table

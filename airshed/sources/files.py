@@ -39,12 +39,6 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among the folder's entries that match a glob pattern."""
-        system, path = (self / pattern)._resolve()
-        matches = system.globStatus(path)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
     def size(self) -> int:
         """Bytes in the file, or in all files under the folder."""
         system, path = self._resolve()

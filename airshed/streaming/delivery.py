@@ -34,8 +34,8 @@ def sensor_sessions(
     """Keep ``sensor_sessions``: spells in which a sensor's records came at most ``gap`` apart.
 
     Spark's session windows either drop late rows or emit all sessions with every batch. Here the
-    stream only removes repeats, and each batch is merged with the stored sessions near it. Those are
-    kept by their end, so the months that ended before the batch are not read.
+    stream only removes repeats, and each batch is merged with the stored sessions near it. Those
+    are kept by their end, so the months that ended before the batch are not read.
     """
     table = target.table("sensor_sessions", SESSIONS)
     table.create()
