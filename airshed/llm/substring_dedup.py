@@ -7,8 +7,8 @@ all that precedes it there. A greedy parse misses matches that straddle the end
 parse resumes with the first window that crosses it. Long factors are the duplicate spans.
 
 A frequent lead fills several blocks, divided by the words that follow it. Literals that may match
-across such a division are parsed again, in blocks divided by the words before the lead. The few that
-remain are parsed window by window, and those at the last boundaries are compared directly.
+across such a division are parsed again, in blocks divided by the words before the lead. The few
+that remain are parsed window by window, and those at the last boundaries are compared directly.
 """
 
 from __future__ import annotations
