@@ -29,6 +29,7 @@ from airshed.llm.piece_table import PieceTable
 from airshed.llm.units import hash_spans
 from airshed.operators.skew import join_groups
 from airshed.session import settings
+from airshed.sources.files import input_bytes
 from airshed.sources.scratch import scratch_scope
 
 FREQUENT_WORDS = 1_000_000
@@ -86,10 +87,13 @@ def encode(
         with scope.outside():
             rare = frames.settle(_rare_ids(docs, lexicon, pieces, frequent))
 
+    # Unless the rare words are few enough to broadcast, the texts are shuffled, and so compressed.
+    shuffled = input_bytes(rare) > spark._jconf.autoBroadcastJoinThreshold()
+
     def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in arrays.portions(batch["size"].to_numpy(), arrays.CHUNK_BYTES):
-                texts = _decompress(batch["packed"][part])
+                texts = _decompress(batch["text"][part]) if shuffled else batch["text"][part]
                 joined = arrays.lists(*arrays.flat_lists(batch["rare_ids"][part].flatten()))
                 made = {"ids": _assemble(texts, pieces.value, frequent.value, joined)}
                 if verify:
@@ -100,8 +104,12 @@ def encode(
         frames.boxed([name for name in docs.columns if name.lower() != "text"]),
         *frames.document_key(),
         F.octet_length(frames.text()).alias("size"),
-        F.arrow_udf(_compress, "binary")(frames.text().cast("binary")).alias("packed"),
+        frames.text(),
     )
+    if shuffled:
+        rows = rows.withColumn("text", frames.chunked_udf(_compress, "binary")("text"))
+    else:
+        rare = F.broadcast(rare)
     added = StructType.fromDDL("ids array<int>" + ", round_trips boolean" * verify)
     schema = StructType([rows.schema["row"], *added])
     encoded = join_groups(rows, rare, DOCUMENT, "left").mapInArrow(assemble, schema)
@@ -262,7 +270,8 @@ def _are_long(words: pa.Array) -> np.ndarray:
 
 def _compress(texts: pa.Array) -> pa.Array:
     """Texts in little more than half the room that the shuffle's own compression would leave."""
-    return pa.array(map(zstandard.ZstdCompressor(1).compress, texts.to_pylist()), pa.binary())
+    encoded = texts.cast(pa.binary()).to_pylist()
+    return pa.array(map(zstandard.ZstdCompressor(1).compress, encoded), pa.binary())
 
 
 def _decompress(packed: pa.Array) -> pa.Array:

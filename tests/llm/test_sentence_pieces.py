@@ -11,6 +11,7 @@ from airshed.llm.piece_table import SPACE_MARK, PieceTable
 from airshed.llm.plans import SENTENCE_PIECE_FILE
 from airshed.llm.sentence_pieces import decode, encode
 from airshed.llm.tokenizing import tokenizer_file
+from airshed.session import settings
 from tests.comparing import rows
 from tests.llm.corpora import ODD_DOCS, documents, ordered, prose
 
@@ -27,15 +28,16 @@ def model() -> SentencePieceProcessor:
     return SentencePieceProcessor(model_file=tokenizer_file(SENTENCE_PIECE_FILE))
 
 
-@pytest.mark.parametrize("frequent_words", [0, 500, 10**6])
-def test_ids_are_the_models_own_and_decode_to_the_text(make, table, model, frequent_words):
+@pytest.mark.parametrize(("frequent_words", "limit"), [(0, "10m"), (500, "-1")])
+def test_ids_are_the_models_own_and_decode_to_the_text(make, table, model, frequent_words, limit):
     chance, pieces = random.Random(frequent_words), list(table.ids)
     texts = ["".join(chance.choices(SNIPPETS, k=chance.randrange(25))) for _ in range(300)]
     texts += ["".join(chance.choices(pieces, k=12)) for _ in range(300)]
     texts += [f"a{unit * n}{end}" for n in range(1, 70) for unit in " -e" for end in ("", "b")]
     texts += ["a" * 30_001, "ab" * 5_000, prose(chance, 8_000)]
     docs = [*enumerate(texts, 1000), *ODD_DOCS]
-    found = decode(encode(documents(make, docs), table, frequent_words), table)
+    with settings(make.spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        found = decode(encode(documents(make, docs), table, frequent_words), table)
     expected = [
         (n, model.encode(text or ""), (text or "").replace(SPACE_MARK, " "), "theirs")
         for n, text in docs
