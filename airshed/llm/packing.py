@@ -13,7 +13,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 from typing import Literal
 
@@ -28,6 +27,7 @@ from airshed.llm.tokenizing import CHUNK_BYTES, Encoder
 DOCUMENTS_PER_SHARD = 32_768
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
+_PLACE = ["sequence_id", "offset"]
 _ID_TYPE = np.dtype("<u4")
 
 
@@ -169,9 +169,14 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity, shards: int) -> DataFrame
         .repartitionById(shards, F.col("shard").cast("int"))
         .sortWithinPartitions("shard", F.desc("length"), "hash")
     )
-    schema = rows.schema[:1].add("sequence_id", "long").add("offset", "long")
-    packed = dealt.mapInArrow(partial(_pack_shards, capacity), schema)
-    return frames.unboxed(packed, {name: F.col(name) for name in ("sequence_id", "offset")})
+
+    # Only the lengths go to Python. The function keeps state, so Spark must not move or repeat it.
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        return _pack_shards(capacity, batches)
+
+    packed = dealt.select("row", place.asNondeterministic()("shard", "length").alias("place"))
+    return frames.unboxed(packed, {name: F.col("place")[name] for name in _PLACE})
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -190,14 +195,15 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _pack_shards(capacity: Capacity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_shards(
+    capacity: Capacity, batches: Iterable[tuple[pa.Array, pa.Array]]
+) -> Iterator[pa.Array]:
     current, sequences = None, None
-    for batch in filter(len, batches):
-        shards, lengths = batch["shard"].to_numpy(), batch["length"].to_numpy()
+    for columns in batches:
+        shards, lengths = (column.to_numpy() for column in columns)
         placed = []
         for low, high in pairwise(arrays.run_offsets(arrays.run_heads(shards, lengths))):
             if shards[low] != current:
                 current, sequences = shards[low], OpenSequences(capacity, shards[low] << 32)
             placed.append(sequences.place(lengths[low], high - low))
-        ids, offsets = np.concatenate(placed, axis=1)
-        yield pa.record_batch({"row": batch["row"], "sequence_id": ids, "offset": offsets})
+        yield pa.StructArray.from_arrays(list(np.concatenate(placed, axis=1)), _PLACE)
