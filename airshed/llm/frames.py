@@ -14,12 +14,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airshed.llm import arrays
+from airshed.operators.skew import SALT, HotKeys, join_groups
 from airshed.session import settings
 from airshed.sources.scratch import materialize, scratch_scope
 
 # The hash of the text tells documents apart whose ids are equal or null.
 DOCUMENT = ["doc_id", "version"]
 
+# About how many narrow rows cost a task as much as one document.
+_DOCUMENT_WEIGHT = 100
+
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
@@ -57,6 +61,26 @@ def document_key() -> list[Column]:
     return [doc_id(), F.xxhash64(text()).alias("version")]
 
 
+def much_repeated(keyed: DataFrame) -> HotKeys:
+    """The documents that occur, equal in id and text, more often than one task should take."""
+    return HotKeys.of(keyed, DOCUMENT, _DOCUMENT_WEIGHT)
+
+
+def join_documents(
+    rows: DataFrame, facts: DataFrame, how: str, repeated: HotKeys, *, null_ids: bool = True
+) -> DataFrame:
+    """Join rows to at most one row of ``facts`` per document, splitting the ``repeated`` ones.
+
+    No column tells equal rows apart, so they are dealt out by the partition that they come from,
+    which a retried task does in the same way. Without ``null_ids``, facts that were just grouped by
+    document need no further shuffle.
+    """
+    if repeated:
+        rows = repeated.salt(rows.withColumn("_from", F.spark_partition_id()), ["_from"])
+    join = join_groups if null_ids else DataFrame.join
+    return join(rows, repeated.replicate(facts), repeated.salted_keys, how).drop(SALT, "_from")
+
+
 def boxed(names: Sequence[str]) -> Column:
     """The caller's columns as the one struct ``row``, where they cannot clash with any other."""
     return F.struct(*[F.col("`" + name.replace("`", "``") + "`") for name in names]).alias("row")

@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from airshed.llm import arrays, frames
 from airshed.llm.frames import DOCUMENT
 from airshed.llm.units import Bytes, Words
-from airshed.operators.skew import join_groups
 
 Units = Bytes | Words
 
@@ -107,7 +106,7 @@ def suspect_pieces(docs: DataFrame, winnowing: Winnowing) -> DataFrame:
     )
     shared = F.col("shared") | (F.count("*").over(Window.partitionBy("seed")) > 1)
     suspects = frames.settle(_spans_by_document(seeds.withColumn("shared", shared).where("shared")))
-    joined = join_groups(keyed, suspects, DOCUMENT, "inner")
+    joined = frames.join_documents(keyed, suspects, "inner", frames.much_repeated(keyed))
     return joined.mapInArrow(partial(_cut_pieces, winnowing), PIECES)
 
 
@@ -167,7 +166,8 @@ def remove_spans(
     )
     keyed = docs.select(frames.boxed(docs.columns), *frames.document_key())
     made = remove_from(frames.text("row.text").cast("binary"), "spans")
-    result = join_groups(keyed, spans, DOCUMENT, "left").select("row", made.alias("made"))
+    joined = frames.join_documents(keyed, spans, "left", frames.much_repeated(keyed))
+    result = joined.select("row", made.alias("made"))
     names = result.schema["made"].dataType.names
     return frames.unboxed(result, {name: F.col("made")[name] for name in names})
 
