@@ -138,6 +138,35 @@ def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def pack_numbers(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Lists of non-negative integers in LEB128: seven bits a byte, so small ones are short."""
+    widths = np.ones(len(numbers), np.int8)
+    for bits in range(7, int(numbers.max(initial=0)).bit_length(), 7):
+        widths += numbers >= 1 << bits
+    borders = offsets_of(widths)
+    data, at = np.empty(borders[-1], np.uint8), borders[:-1]
+    while len(numbers):
+        going_on = numbers >= 0x80
+        data[at] = numbers.astype(np.uint8) | going_on.view(np.uint8) << 7
+        rest = np.flatnonzero(going_on)
+        numbers, at = numbers[rest] >> 7, at[rest] + 1
+    return binaries(data, borders[offsets])
+
+
+def unpack_numbers(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of :func:`pack_numbers`."""
+    data, offsets = flat_bytes(packed)
+    borders = np.flatnonzero(np.append(True, data < 0x80))
+    at = borders[:-1]
+    numbers = (data[at] & 0x7F).astype(np.int64)
+    rest, place = np.flatnonzero(data[at] >= 0x80), 1
+    while len(rest):
+        digits = data[at[rest] + place]
+        numbers[rest] |= (digits & 0x7F).astype(np.int64) << 7 * place
+        rest, place = rest[digits >= 0x80], place + 1
+    return numbers, np.searchsorted(borders, offsets)
+
+
 def portions(sizes: np.ndarray, limit: int) -> list[slice]:
     """Consecutive items in groups whose sizes, without the last one's, stay below ``limit``."""
     borders = run_offsets(run_heads(offsets_of(sizes)[:-1] // limit))

@@ -9,16 +9,19 @@ Summed scores would not give a BPE model's own segmentation. So the cost of an e
 merges that build its piece, each as a rank and a position, and of two paths the better one holds
 the earliest merge that the other lacks. BPE always makes the earliest possible merge, hence the
 best path is exactly its result.
+
+Texts are never shuffled. A document travels as a *draft*: its words' ranks in a broadcast
+dictionary of frequent words, with a gap for each rare word, whose ids a join supplies.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -27,9 +30,7 @@ from airshed.llm import arrays, frames
 from airshed.llm.frames import DOCUMENT, Shared
 from airshed.llm.piece_table import PieceTable
 from airshed.llm.units import hash_spans
-from airshed.operators.skew import join_groups
 from airshed.session import settings
-from airshed.sources.files import input_bytes
 from airshed.sources.scratch import scratch_scope
 
 FREQUENT_WORDS = 1_000_000
@@ -46,20 +47,26 @@ _GROUPS_BEFORE_SORTING = "spark.sql.objectHashAggregate.sortBased.fallbackThresh
 _ID_FLAG = 1 << 62
 _RANK_SHIFT, _POSITION_SHIFT, _BYTE_SHIFT = 40, 26, 24
 
+# A draft's numbers: one for every rare word, one for every long word, then the dictionary's.
+_RARE, _LONG, _FIRST_LISTED = range(3)
+
 
 class _Dictionary:
-    """The ``ids`` of some words, which are found by hash and confirmed by comparison."""
+    """Numbers some words in their order. They are found by hash and confirmed by comparison."""
 
-    def __init__(self, entries: pa.Table) -> None:
-        self._hashes, rows = np.unique(_hashes(arrays.whole(entries["word"])), return_index=True)
-        self._words = arrays.whole(entries["word"].take(rows))
-        self.ids = arrays.lists(*arrays.flat_lists(entries["ids"].take(rows)))
+    def __init__(self, words: pa.Array) -> None:
+        self._hashes, rows = np.unique(_hashes(words), return_index=True)
+        self._words = words.take(rows)
+        self._numbers = (rows + _FIRST_LISTED).astype(np.int32)
 
-    def find(self, words: pa.Array) -> np.ndarray:
-        """The row of each word, or -1."""
+    def numbers(self, words: pa.Array) -> np.ndarray:
+        """The number that stands for each word in a draft."""
         rows = np.searchsorted(self._hashes, _hashes(words))
         listed = self._words.take(pa.array(rows, mask=rows == len(self._hashes)))
-        return np.where(pc.equal(listed, words).fill_null(False), rows, -1)
+        found = np.flatnonzero(pc.equal(listed, words).fill_null(False))
+        numbers = np.where(_are_long(words), _LONG, _RARE)
+        numbers[found] = self._numbers[rows[found]]
+        return numbers
 
 
 def encode(
@@ -73,46 +80,38 @@ def encode(
 
     A null or empty text has no ids. Texts of any length are encoded whole. Every row is returned,
     even if it is repeated or its ``doc_id`` is null, and an empty table gives no rows. With
-    ``verify``, the ids are decoded on the spot, and ``round_trips`` tells if that gave the text.
+    ``verify``, the ids are decoded on the spot, and ``round_trips`` tells if the outcome has the
+    text's SHA-256 digest.
 
     The encodings of at most ``frequent_words`` words are broadcast. All others reach their
     documents through a join, in which no word is then a hot key. The result is the same either way.
     """
     spark = docs.sparkSession
     pieces = Shared(spark, table)
-    with scratch_scope() as scope:
-        lexicon = _lexicon(docs, table, pieces)
-        frequent = frames.most_frequent(lexicon, [], frequent_words).select("word", "ids")
-        frequent = Shared(spark, _Dictionary(frequent.toArrow()))
-        with scope.outside():
-            rare = frames.settle(_rare_ids(docs, lexicon, pieces, frequent))
-
-    # Unless the rare words are few enough to broadcast, the texts are shuffled, and so compressed.
-    shuffled = input_bytes(rare) > spark._jconf.autoBroadcastJoinThreshold()
+    lexicon = _lexicon(docs, table, pieces)
+    frequent = frames.most_frequent(lexicon, [], frequent_words).toArrow()
+    frequent = frequent.sort_by([("count", "descending")])
+    dictionary = Shared(spark, _Dictionary(arrays.whole(frequent["word"])))
+    listed_ids = Shared(spark, arrays.lists(*arrays.flat_lists(frequent["ids"])))
 
     def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in arrays.portions(batch["size"].to_numpy(), arrays.CHUNK_BYTES):
-                texts = _decompress(batch["text"][part]) if shuffled else batch["text"][part]
-                joined = arrays.lists(*arrays.flat_lists(batch["rare_ids"][part].flatten()))
-                made = {"ids": _assemble(texts, pieces.value, frequent.value, joined)}
+                made = {"ids": _assemble(batch[part], pieces.value, listed_ids.value)}
                 if verify:
-                    made["round_trips"] = pc.equal(pieces.value.spell(made["ids"]), texts)
+                    decoded = _digests(pieces.value.spell(made["ids"]))
+                    made["round_trips"] = pc.equal(decoded, batch["digest"][part])
                 yield pa.record_batch({"row": batch["row"][part]} | made)
 
-    rows = docs.select(
-        frames.boxed([name for name in docs.columns if name.lower() != "text"]),
-        *frames.document_key(),
-        F.octet_length(frames.text()).alias("size"),
-        frames.text(),
-    )
-    if shuffled:
-        rows = rows.withColumn("text", frames.chunked_udf(_compress, "binary")("text"))
-    else:
-        rare = F.broadcast(rare)
+    others = frames.boxed([name for name in docs.columns if name.lower() != "text"])
+    rows = docs.select(others, *frames.document_key(), frames.text())
+    # The key only has to tell texts apart, so any number can stand in for a null id.
+    rows = rows.fillna({"doc_id": 0})
+    drafts = _drafts(rows, pieces, dictionary, verify)
+    rare = _rare_ids(rows, lexicon, pieces, dictionary)
+    filled = frames.join_documents(drafts, rare, "left", frames.much_repeated(rows), null_ids=False)
     added = StructType.fromDDL("ids array<int>" + ", round_trips boolean" * verify)
-    schema = StructType([rows.schema["row"], *added])
-    encoded = join_groups(rows, rare, DOCUMENT, "left").mapInArrow(assemble, schema)
+    encoded = filled.mapInArrow(assemble, StructType([rows.schema["row"], *added]))
     return frames.unboxed(encoded, {name: F.col(name) for name in added.names})
 
 
@@ -219,43 +218,75 @@ def _lexicon(docs: DataFrame, table: PieceTable, pieces: Shared[PieceTable]) ->
     counts = docs.select(frames.text()).mapInArrow(count_words, "word string, count long")
     alphabetical = counts.groupBy("word").agg(F.sum("count").alias("count")).orderBy("word")
     family = F.expr(f"monotonically_increasing_id() div {_WORDS_PER_FAMILY}")
-    words = frames.settle(alphabetical.withColumn("family", family))
-    tasks = frames.task_count(docs.sparkSession, words.count(), _WORDS_PER_TASK)
-    # The words are dealt out before they are exploded, so their edges are never shuffled.
-    with settings(docs.sparkSession, {_GROUPS_BEFORE_SORTING: str(2 * _WORDS_PER_TASK)}):
-        return frames.settle(best_paths(words.repartition(tasks, "family"), table).drop("family"))
+    spark = docs.sparkSession
+    with scratch_scope() as scope:
+        words = frames.settle(alphabetical.withColumn("family", family))
+        tasks = frames.task_count(spark, words.count(), _WORDS_PER_TASK)
+        # The words are dealt out before they are exploded, so their edges are never shuffled.
+        with scope.outside(), settings(spark, {_GROUPS_BEFORE_SORTING: str(2 * _WORDS_PER_TASK)}):
+            paths = best_paths(words.repartition(tasks, "family"), table)
+            return frames.settle(paths.drop("family"))
+
+
+def _drafts(
+    rows: DataFrame, pieces: Shared[PieceTable], dictionary: Shared[_Dictionary], digest: bool
+) -> DataFrame:
+    """Replace each text by its ``size``, its words' ``numbers`` and its ``long_words``."""
+
+    def draft(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in arrays.chunks(batches, "text"):
+            words, offsets = pieces.value.split(chunk["text"])
+            numbers = dictionary.value.numbers(words.dictionary)[words.indices.to_numpy()]
+            long = np.flatnonzero(numbers == _LONG)
+            long_words = words.take(long).dictionary_decode()
+            made = {name: chunk[name] for name in ("row", *DOCUMENT)} | {
+                "size": pc.binary_length(chunk["text"]),
+                "numbers": arrays.pack_numbers(numbers, offsets),
+                "long_words": arrays.lists(long_words, np.searchsorted(long, offsets)),
+            }
+            if digest:
+                made["digest"] = _digests(chunk["text"])
+            yield pa.record_batch(made)
+
+    added = "size int, numbers binary, long_words array<string>" + ", digest binary" * digest
+    schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(added)])
+    return rows.mapInArrow(draft, schema)
 
 
 def _rare_ids(
-    docs: DataFrame, lexicon: DataFrame, pieces: Shared[PieceTable], frequent: Shared[_Dictionary]
+    rows: DataFrame, lexicon: DataFrame, pieces: Shared[PieceTable], dictionary: Shared[_Dictionary]
 ) -> DataFrame:
     """For each document, the ids of each occurrence of a rare word, in order."""
 
-    def rare_words(texts: pa.Array) -> pa.Array:
-        words, offsets = pieces.value.split(texts)
-        settled = (frequent.value.find(words.dictionary) >= 0) | _are_long(words.dictionary)
-        rare = np.flatnonzero(~settled[words.indices.to_numpy()])
-        return arrays.lists(words.take(rare).dictionary_decode(), np.searchsorted(rare, offsets))
-
-    listed = frames.chunked_udf(rare_words, "array<string>")(frames.text())
-    places = F.posexplode(listed).alias("place", "word")
-    wanted = docs.select(*frames.document_key(), places).join(lexicon, "word")
+    def rare_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in arrays.chunks(batches, "text"):
+            words, offsets = pieces.value.split(chunk["text"])
+            is_rare = dictionary.value.numbers(words.dictionary) == _RARE
+            rare = np.flatnonzero(is_rare[words.indices.to_numpy()])
+            owners = np.searchsorted(offsets, rare, "right") - 1
+            found = {"place": rare - offsets[owners], "word": words.take(rare).dictionary_decode()}
+            yield pa.record_batch({name: chunk[name].take(owners) for name in DOCUMENT} | found)
+
+    schema = "doc_id long, version long, place long, word string"
+    wanted = rows.drop("row").mapInArrow(rare_words, schema).join(lexicon, "word")
     in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"]
     return wanted.groupBy(*DOCUMENT).agg(in_order.alias("rare_ids"))
 
 
-def _assemble(texts: pa.Array, table: PieceTable, known: _Dictionary, rare: pa.Array) -> pa.Array:
-    """String together the ids of the texts' words; ``rare`` has those of each rare occurrence."""
-    words, offsets = table.split(texts)
-    found = known.find(words.dictionary)
-    listed, long = np.flatnonzero(found >= 0), np.flatnonzero(_are_long(words.dictionary))
-    merged = pa.array(map(table.encode_word, words.dictionary.take(long).to_pylist()), rare.type)
-    encodings = pa.concat_arrays([rare, known.ids.take(found[listed]), merged])
-
-    found[np.append(listed, long)] = np.arange(len(rare), len(encodings))
-    rows = found[words.indices.to_numpy()]
-    rows[rows < 0] = np.arange(len(rare))
-    ids, word_offsets = arrays.flat_lists(encodings.take(rows))
+def _assemble(drafts: pa.RecordBatch, table: PieceTable, listed_ids: pa.Array) -> pa.Array:
+    """String together the ids of the words of some drafts, which have their ``rare_ids``."""
+    numbers, offsets = arrays.unpack_numbers(drafts["numbers"])
+    rare = arrays.lists(*arrays.flat_lists(drafts["rare_ids"].flatten()))
+    long = drafts["long_words"].flatten().dictionary_encode()
+    merged = pa.array(map(table.encode_word, long.dictionary.to_pylist()), rare.type)
+    used = np.bincount(numbers) > 0
+    used[:_FIRST_LISTED] = False
+    listed = listed_ids.take(np.flatnonzero(used) - _FIRST_LISTED)
+
+    rows = (np.cumsum(used) - 1)[numbers]
+    rows[numbers == _RARE] = len(listed) + np.arange(len(rare))
+    rows[numbers == _LONG] = len(listed) + len(rare) + long.indices.to_numpy()
+    ids, word_offsets = arrays.flat_lists(pa.concat_arrays([listed, rare, merged]).take(rows))
     return arrays.lists(ids, word_offsets[offsets])
 
 
@@ -268,11 +299,6 @@ def _are_long(words: pa.Array) -> np.ndarray:
     return pc.utf8_length(words).to_numpy() > LONGEST_LATTICE_WORD
 
 
-def _compress(texts: pa.Array) -> pa.Array:
-    """Texts in little more than half the room that the shuffle's own compression would leave."""
+def _digests(texts: pa.Array) -> pa.Array:
     encoded = texts.cast(pa.binary()).to_pylist()
-    return pa.array(map(zstandard.ZstdCompressor(1).compress, encoded), pa.binary())
-
-
-def _decompress(packed: pa.Array) -> pa.Array:
-    return pa.array(map(zstandard.ZstdDecompressor().decompress, packed.to_pylist()), pa.string())
+    return pa.array([sha256(text).digest() for text in encoded], pa.binary())

@@ -84,3 +84,13 @@ def test_the_count_tree_returns_exactly_the_points_whose_bound_passes():
         assert found == set(np.flatnonzero(wanted & enough(bounds, len(own), points.sum(axis=1))))
         similar = {n for n, s in enumerate(sets) if enough(len({*own} & {*s}), len(own), len(s))}
         assert similar & set(np.flatnonzero(wanted)) <= found
+
+
+@unhurried
+@given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 2**63 - 1))))
+def test_packed_numbers_come_back_and_take_a_byte_for_seven_bits(lists):
+    numbers, offsets = arrays.flat_lists(pa.array([[5], *lists], pa.list_(pa.int64())))
+    packed = arrays.pack_numbers(numbers, offsets)[1:]
+    assert arrays.lists(*arrays.unpack_numbers(packed)).to_pylist() == lists
+    sizes = [sum((max(n.bit_length(), 1) + 6) // 7 for n in listed) for listed in lists]
+    assert list(map(len, packed.to_pylist())) == sizes

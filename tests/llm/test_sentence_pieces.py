@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -45,6 +46,17 @@ def test_ids_are_the_models_own_and_decode_to_the_text(make, table, model, frequ
     assert rows(found, "doc_id", "ids", "text", "version") == ordered(expected)
 
 
+def test_verifying_names_the_texts_that_do_not_come_back_and_shuffles_none(make, table, capsys):
+    docs = [(1, f"a {SPACE_MARK} comes back as a space"), (2, "x" * 100 + " twice" * 2), *ODD_DOCS]
+    with settings(make.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = encode(documents(make, docs), table, frequent_words=10, verify=True)
+        assert rows(found, "doc_id", "round_trips") == ordered((n, n != 1) for n, _ in docs)
+        found.explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    shuffles = [step for step in steps if re.match(r"\s*\(\d+\) Exchange", step)]
+    assert len(shuffles) == 4 and not any("text#" in step for step in shuffles)
+
+
 def test_odd_ids_decode_to_defined_text(make, table):
     word, lead_byte = table.ids[" the"], table.byte_ids[0xE6]
     given = [None, [], [1, word, None, word, 2], [-5, 10**6], [lead_byte], [0]]
