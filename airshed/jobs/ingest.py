@@ -178,10 +178,13 @@ class Ingest:
             raise IncompleteExtractError(f"{name} is incomplete, for example {reject.asDict()}")
         (table, rejects), mark = self._tables(name), self._mark(method, origin)
         published: Future[None] = Future()
+        # An extract has one row per declared key, so only another key is worth a second shuffle.
+        other_key = table.exists() and self.bronze.spec(name).key != BRONZE_TABLES[name].key
+        audit = self.audits.get(name)
 
         def load_rows() -> None:
             try:
-                table.load(extract.rows, method, audit=self.audits.get(name), progress=mark)
+                table.load(extract.rows, method, check_key=other_key, audit=audit, progress=mark)
                 published.set_result(None)
             finally:
                 published.cancel()

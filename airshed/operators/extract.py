@@ -96,8 +96,9 @@ def extract_measurements(
     """The readings of the ``requested`` sensors. Of a day sent twice, the later record wins."""
     parsed = materialize(parse_readings(measurement_pages, pollutant))
     pages = materialize_if_large(follow_pages(parsed.where(is_first_row()), "sensor_id"))
-    read = pages.where("reached").join(requested, "sensor_id").select("response_id", "location_id")
-    records = lookup_join(of_pollutant(parsed, pollutant), read, ["response_id"])
+    answer = ["response_id", "sensor_id"]
+    read = pages.where("reached").join(requested, "sensor_id").select(*answer, "location_id")
+    records = lookup_join(of_pollutant(parsed, pollutant), read, answer)
     return Extract(
         newest(records.where(has_period()), READING_KEY, ["page", "position"]),
         _rejects(

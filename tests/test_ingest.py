@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import logging
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
@@ -11,6 +12,7 @@ import pytest
 from airshed.jobs.feeds import RecordedFeed
 from airshed.jobs.ingest import REJECTED, IncompleteExtractError, Ingest
 from airshed.schemas import MEASUREMENTS
+from airshed.sources.loading import KeyConflictError
 from tests.building import FIRST_DAY, RUN_TIME, body, day, listing_of, response, sent_reading
 from tests.comparing import rows
 
@@ -144,6 +146,13 @@ def test_a_backfill_merges_the_periods_that_start_within_its_span(ingest, statio
         backfill(3.0, 2, 1)
 
 
+def test_a_table_stored_with_another_key_still_refuses_its_repeats(ingest, layer, stations):
+    layer.table("measurements", replace(MEASUREMENTS, key=("period_datetime_from",))).create()
+    pages = [page(1, 1, sent_reading(0, 1.0)), page(2, 1, sent_reading(0, 2.0), sensor=0)]
+    with pytest.raises(KeyConflictError, match="key repeated"):
+        ingest(measurement_pages=pages).measurements(stations=stations)
+
+
 def test_no_records_give_an_empty_table_with_its_columns(ingest, stations):
     loaded = ingest().measurements("overwrite", stations)
     assert loaded.schema == MEASUREMENTS.schema
