@@ -12,6 +12,7 @@ from airshed.llm.piece_table import SPACE_MARK, PieceTable
 from airshed.llm.plans import SENTENCE_PIECE_FILE
 from airshed.llm.sentence_pieces import decode, encode
 from airshed.llm.tokenizing import tokenizer_file
+from airshed.operators.skew import ROWS_PER_TASK_SETTING
 from airshed.session import settings
 from tests.comparing import rows
 from tests.llm.corpora import ODD_DOCS, documents, ordered, prose
@@ -57,6 +58,14 @@ def test_verifying_names_the_texts_that_do_not_come_back_and_shuffles_none(make,
     assert len(shuffles) == 4 and not any("text#" in step for step in shuffles)
 
 
+def test_a_much_repeated_row_gets_its_rare_words_in_every_task(spark, table, model):
+    docs = [(None, "the same row again")] * 200 + [(0, "the same row again"), (0, "another")]
+    given = spark.createDataFrame(docs, "doc_id long, text string")
+    with settings(spark, {ROWS_PER_TASK_SETTING: "1000"}):
+        found = rows(encode(given, table, frequent_words=0))
+    assert found == ordered((n, model.encode(text)) for n, text in docs)
+
+
 def test_odd_ids_decode_to_defined_text(make, table):
     word, lead_byte = table.ids[" the"], table.byte_ids[0xE6]
     given = [None, [], [1, word, None, word, 2], [-5, 10**6], [lead_byte], [0]]
