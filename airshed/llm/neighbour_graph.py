@@ -5,8 +5,8 @@ the best within random groups, each pass joins every node's *circle*, its neighb
 directions, to their vectors. The members of a circle are proposed to each other, and every node
 keeps the best that it has been offered.
 
-Circles are grouped into shards of bounded size, and a vector is sent once to each shard that needs
-it.
+Nodes are dealt to shards of bounded size and linked within their shard. A pass therefore shuffles
+each vector once, rather than once for every circle that it is in.
 """
 
 from __future__ import annotations
@@ -21,12 +21,15 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from airshed.llm import arrays, frames
-from airshed.operators.ordered import first_rows
 
-_NEIGHBOURS = "node long, neighbours array<long>, scores array<double>"
-_COMPONENTS_PER_SHARD = 16_000_000
+_LINKS = "shard int, node long, neighbours array<int>, replaced long"
+_COMPONENTS_PER_SHARD = 2**22
+# Row numbers within a shard fit 16 bits, so an offer and its score sort as one integer.
+_MOST_NODES_PER_SHARD = 60_000
+_FEWEST_NODES_PER_SHARD = 4_000
 _START_GROUP_DEGREES = 16
-_CIRCLES_AT_ONCE = 128
+_CIRCLES_AT_ONCE = 32
+_OFFERS_AT_ONCE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -34,25 +37,15 @@ class NeighbourGraph:
     """The graph in the form in which tasks use it.
 
     Attributes:
-        circles: ``shard, node, members``, where the members are the node and its circle.
-        vectors: ``shard, node, vector`` for every member of a shard's circles.
-        shards: The number of shards. :func:`shard_of` tells which one has a node's circle.
+        nodes: ``shard, node, vector, neighbours``. A neighbour is given by its row number among
+            the shard's nodes in ascending order.
+        shards: The number of shards. :func:`shard_of` tells which one has a node.
     """
 
-    circles: DataFrame
-    vectors: DataFrame
+    nodes: DataFrame
     shards: int
 
 
-class Shard:
-    """One shard in memory. Circles list their members as row numbers of ``matrix``."""
-
-    def __init__(self, circles: pa.Table, vectors: pa.Table) -> None:
-        self.nodes, self.matrix = vectors["node"].to_numpy(), as_matrix(vectors["vector"])
-        members, self.offsets = arrays.flat_lists(circles["members"])
-        self.members = pd.Index(self.nodes).get_indexer(members)
-
-
 def shard_of(node: str, shards: int) -> Column:
     """The shard that a node belongs to."""
     return F.pmod(F.xxhash64(node), F.lit(shards)).cast("int").alias("shard")
@@ -85,26 +78,18 @@ def build_graph(points: DataFrame, degree: int = 32, tolerance: float = 0.3) ->
     only has to guide a search, so it needs no more than that.
     """
     size, dimension = points.agg(F.count("*"), F.max(F.size("vector"))).first()
-    components = size * 2 * degree * (dimension or 0)
-    shards = frames.task_count(points.sparkSession, components, _COMPONENTS_PER_SHARD)
-    points = points.select("node", "vector")
-
-    def keep_best(offers: DataFrame) -> DataFrame:
-        merged = by_shard(offers.select("*", shard_of("node", shards)), shards).applyInArrow(
-            lambda rows: _merge_offers(rows, degree), f"{_NEIGHBOURS}, replaced long"
-        )
-        return frames.settle(merged)
+    most = min(_MOST_NODES_PER_SHARD, _COMPONENTS_PER_SHARD / (dimension or 1))
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    shards = max(math.ceil(size / most), min(cores, size // _FEWEST_NODES_PER_SHARD), 1)
+    points = points.select(shard_of("node", shards), "node", "vector")
 
-    links = keep_best(_first_offers(points, size, degree).withColumn("new", F.lit(True)))
+    first = by_shard(points, shards).applyInArrow(lambda rows: _first_links(rows, degree), _LINKS)
+    links = frames.settle(first)
     while (links.agg(F.sum("replaced")).first()[0] or 0) > tolerance * size * degree:
-        floor = F.coalesce(F.get("scores", degree - 1), F.lit(-math.inf)).alias("floor")
-        graph = _sharded(links, points.join(links.select("node", floor), "node"), degree, shards)
-        offers = by_shard(graph.circles, shards).cogroup(by_shard(graph.vectors, shards))
-        offers = offers.applyInArrow(lambda a, b: _join_circles(a, b, degree), _NEIGHBOURS)
-        held = links.drop("replaced").withColumn("new", F.lit(False))
-        links = keep_best(held.union(offers.withColumn("new", F.lit(True))))
-    graph = _sharded(links, points, degree, shards)
-    return NeighbourGraph(graph.circles, frames.settle(graph.vectors), shards)
+        joined = by_shard(links, shards).cogroup(by_shard(points, shards))
+        links = frames.settle(joined.applyInArrow(_join_circles, _LINKS))
+    nodes = points.join(links.select("node", "neighbours"), "node")
+    return NeighbourGraph(frames.settle(nodes), shards)
 
 
 def by_shard(rows: DataFrame, shards: int) -> GroupedData:
@@ -112,80 +97,113 @@ def by_shard(rows: DataFrame, shards: int) -> GroupedData:
     return rows.repartitionById(shards, "shard").groupBy("shard")
 
 
-def _first_offers(points: DataFrame, size: int, degree: int) -> DataFrame:
-    """Each node's best within its group, under two random divisions into groups."""
+def neighbours_of(links: pa.Table) -> np.ndarray:
+    """The neighbours of a whole shard's nodes, as the rows of a matrix."""
+    return arrays.flat_lists(links["neighbours"])[0].reshape(len(links), -1)
 
-    def within_group(rows: pa.Table) -> pa.Table:
-        nodes, matrix = rows["node"].to_numpy(), as_matrix(rows["vector"])
-        scores = matrix @ matrix.T
-        np.fill_diagonal(scores, np.nan)
-        best = np.argsort(-scores, axis=1)[:, : min(degree, len(nodes) - 1)]
-        offsets = np.arange(len(nodes) + 1) * best.shape[1]
-        best_scores = np.take_along_axis(scores, best, axis=1)
-        return _lists(nodes, nodes[best].ravel(), best_scores.ravel(), offsets)
 
-    groups = max(size // (_START_GROUP_DEGREES * degree), 1)
-    dealt = points.withColumn("division", F.explode(F.lit([0, 1]))).withColumn(
-        "group", F.pmod(F.xxhash64("node", "division"), F.lit(groups))
-    )
-    return dealt.groupBy("division", "group").applyInArrow(within_group, _NEIGHBOURS)
+def circles_of(neighbours: np.ndarray) -> np.ndarray:
+    """Each node's circle in ascending order, filled up to one length by repeating the node."""
+    size, degree = neighbours.shape
+    circles = np.repeat(np.arange(size, dtype=np.int32)[:, None], 2 * degree + 1, axis=1)
+    circles[:, :degree] = neighbours
+    # A hub is the neighbour of very many nodes, of which its circle takes a random few.
+    sources = np.random.default_rng(0).permutation(size)
+    edges = np.sort(neighbours[sources].astype(np.int64) << 16 | np.arange(size)[:, None], None)
+    places = arrays.ranges(0, np.bincount(edges >> 16))
+    edges, places = edges[places < degree], places[places < degree]
+    circles[edges >> 16, degree + places] = sources[edges & 0xFFFF]
+    return np.sort(circles, axis=1)
 
 
-def _sharded(links: DataFrame, points: DataFrame, degree: int, shards: int) -> NeighbourGraph:
-    # A hub is the neighbour of very many nodes, of which its circle takes a random few.
-    edges = links.select(F.col("node").alias("source"), F.explode("neighbours").alias("node"))
-    reverse = first_rows(edges, ["node"], [F.xxhash64("node", "source")], degree)
-    sources = reverse.groupBy("node").agg(F.collect_list("source").alias("sources"))
-    members = F.concat(F.array("node"), "neighbours", F.coalesce("sources", F.array("node")))
-    circles = frames.settle(
-        links.join(sources, "node", "left").select(
-            shard_of("node", shards), "node", F.array_distinct(members).alias("members")
-        )
-    )
-    needed = circles.select(shard_of("node", shards), F.explode("members").alias("member"))
-    vectors = needed.distinct().withColumnRenamed("member", "node").join(points, "node")
-    return NeighbourGraph(circles, vectors, shards)
-
-
-def _join_circles(circles: pa.Table, vectors: pa.Table, degree: int) -> pa.Table:
-    """Offer each member of a circle those others that beat its worst neighbour so far."""
-    shard, floors = Shard(circles, vectors), vectors["floor"].to_numpy()
-    sizes = np.diff(shard.offsets)
-    filled = np.arange(sizes.max()) < sizes[:, None]
-    padded = np.zeros(filled.shape, np.int32)
-    padded[filled] = shard.members
-    others = ~np.eye(filled.shape[1], dtype=bool)
+def entries_of(circles: np.ndarray, count: int) -> np.ndarray:
+    """Some random nodes, and as many more as leave no node over three steps away from one.
 
+    No link may lead into a tight cluster, so it needs an entry of its own.
+    """
+    drawn = np.random.default_rng(0).permutation(len(circles))
+    earliest = np.argsort(drawn).astype(np.int32)
+    for _ in range(3):
+        earliest = earliest[circles].min(axis=1)
+    return np.union1d(drawn[:count], drawn[earliest])
+
+
+def _coarse(vectors: pa.ChunkedArray) -> np.ndarray:
+    """Single precision is enough to choose links, once scaled so that no product overflows."""
+    matrix = as_matrix(vectors)
+    matrix /= max(matrix.max(), -matrix.min())
+    return matrix.astype(np.float32)
+
+
+def _first_links(points: pa.Table, degree: int) -> pa.Table:
+    """Each node's best within its group, under two random divisions into groups."""
+    points = points.sort_by("node")
+    matrix, size = _coarse(points["vector"]), len(points)
+    groups, degree = max(size // (_START_GROUP_DEGREES * degree), 1), min(degree, size - 1)
     offers = []
-    for low in range(0, len(padded), _CIRCLES_AT_ONCE):
-        members, real = padded[low : low + _CIRCLES_AT_ONCE], filled[low : low + _CIRCLES_AT_ONCE]
-        gathered = shard.matrix[members]
-        scores = gathered @ gathered.transpose(0, 2, 1)
-        to_beat = np.where(real, floors[members], np.inf)[:, :, None]
-        circle, to, offered = np.nonzero((scores > to_beat) & real[:, None, :] & others)
-        offers.append((members[circle, to], members[circle, offered], scores[circle, to, offered]))
-    to, offered, scores = map(np.concatenate, zip(*offers, strict=True))
-    offers.clear()
-    rows, offsets = best_per_owner(to, offered, scores, degree)
-    nodes = shard.nodes
-    return _lists(nodes[to[rows[offsets[:-1]]]], nodes[offered[rows]], scores[rows], offsets)
-
-
-def _merge_offers(offers: pa.Table, degree: int) -> pa.Table:
-    offers = offers.sort_by([("node", "ascending"), ("new", "ascending")])
-    neighbours, offsets = arrays.flat_lists(offers["neighbours"])
-    scores, offer = arrays.flat_lists(offers["scores"])[0], arrays.owners_of(offsets)
-    owners = offers["node"].to_numpy()
-    rows, _ = best_per_owner(owners[offer], neighbours, scores, degree)
-    nodes = owners[arrays.run_heads(owners)]
-    offsets = np.append(np.searchsorted(owners[offer[rows]], nodes), len(rows))
-    replaced = arrays.sums_of(offers["new"].to_numpy().astype(np.int64)[offer[rows]], offsets)
-    merged = _lists(nodes, neighbours[rows], scores[rows], offsets)
-    return merged.append_column("replaced", [replaced])
-
-
-def _lists(
-    nodes: np.ndarray, neighbours: np.ndarray, scores: np.ndarray, offsets: np.ndarray
-) -> pa.Table:
-    columns = [nodes, arrays.lists(neighbours, offsets), arrays.lists(scores, offsets)]
-    return pa.table(columns, ["node", "neighbours", "scores"])
+    for division in range(2):
+        for group in np.array_split(np.random.default_rng(division).permutation(size), groups):
+            scores = matrix[group] @ matrix[group].T
+            np.fill_diagonal(scores, -np.inf)
+            best = np.argpartition(-scores, degree, axis=1)[:, :degree]
+            best_scores = np.take_along_axis(scores, best, axis=1)
+            offers.append(_packed(group[:, None], group[best], best_scores).ravel())
+    neighbours, _ = _best_offers(np.concatenate(offers), size, degree)
+    return _links(points, neighbours, np.full(size, degree))
+
+
+def _join_circles(links: pa.Table, points: pa.Table) -> pa.Table:
+    """Offer each member of a circle those others that beat its worst neighbour so far."""
+    links, matrix = links.sort_by("node"), _coarse(points.sort_by("node")["vector"])
+    before = neighbours_of(links)
+    size, degree = before.shape
+    if not degree:
+        return links
+    scores = np.stack([np.einsum("ij,ij->i", matrix, matrix[nth]) for nth in before.T], axis=1)
+    neighbours, floors, owners = before, scores.min(axis=1), np.arange(size)[:, None]
+    circles, offers, waiting = circles_of(before), [], 0
+    length = circles.shape[1]
+    for low in range(0, size, _CIRCLES_AT_ONCE):
+        members = circles[low : low + _CIRCLES_AT_ONCE]
+        gathered = matrix[members]
+        products = gathered @ gathered.transpose(0, 2, 1).copy()
+        better = np.flatnonzero(products > floors[members][:, :, None])
+        to = members.ravel()[better // length]
+        offered = members[better // length**2, better % length]
+        offers.append(_packed(to, offered, products.ravel()[better])[to != offered])
+        waiting += len(offers[-1])
+        if waiting >= _OFFERS_AT_ONCE or low + _CIRCLES_AT_ONCE >= size:
+            held = _packed(owners, neighbours, scores).ravel()
+            neighbours, scores = _best_offers(np.concatenate([held, *offers]), size, degree)
+            floors, offers, waiting = scores.min(axis=1), [], 0
+    kept = (np.diff(np.sort(np.hstack([before, neighbours]), axis=1)) == 0).sum(axis=1)
+    return _links(links, neighbours, degree - kept)
+
+
+def _packed(to: np.ndarray, offered: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """Offers as integers that sort by receiver, then by offered node, then by falling score."""
+    falling = _falling(scores.view(np.uint32))
+    return to.astype(np.uint64) << 48 | offered.astype(np.uint64) << 32 | falling
+
+
+def _falling(bits: np.ndarray) -> np.ndarray:
+    """Turn the bits of floats into integers that sort in the opposite order, or back."""
+    return np.where(bits >> 31, bits, bits ^ 0x7FFFFFFF)
+
+
+def _best_offers(offers: np.ndarray, size: int, degree: int) -> tuple[np.ndarray, np.ndarray]:
+    """The best distinct nodes that each node is offered, and their scores."""
+    offers.sort()
+    offers = offers[arrays.run_heads(offers >> 32)]
+    offers = offers >> 48 << 48 | (offers & 0xFFFFFFFF) << 16 | offers >> 32 & 0xFFFF
+    offers.sort()
+    starts = np.searchsorted(offers, np.arange(size, dtype=np.uint64) << 48)
+    best = offers[starts[:, None] + np.arange(degree)]
+    scores = _falling((best >> 16).astype(np.uint32)).view(np.float32)
+    return (best & 0xFFFF).astype(np.int32), scores
+
+
+def _links(nodes: pa.Table, neighbours: np.ndarray, replaced: np.ndarray) -> pa.Table:
+    lists = arrays.lists(neighbours.ravel(), np.arange(len(nodes) + 1) * neighbours.shape[1])
+    columns = [nodes["shard"], nodes["node"], lists, replaced]
+    return pa.table(columns, ["shard", "node", "neighbours", "replaced"])

@@ -1,11 +1,11 @@
 """Approximate nearest neighbours by inner product, through greedy search of a neighbour graph.
 
-Each query keeps a *beam*, the best nodes that it has seen. At every step, the shards score the
-circles of the beam's unvisited nodes, and the query takes in what beats its worst. All queries move
-together, so a step is one join. A query rests once it has visited the front of its beam.
+Queries are joined to every shard of the graph, in blocks of bounded size. In a shard, a query keeps
+a *beam*, the best nodes that it has seen, and scores the circles of the beam's unvisited nodes until
+there are none. The shards' answers are then merged, so a search is one join however long the walks.
 
-Recall is measured on every run, against brute force for a bounded sample of the queries. While it
-is below the target, the search goes on with a beam twice as wide.
+Recall is measured on every run, against brute force for a bounded sample of the queries. The beam
+doubles until that sample reaches the target, and then all queries are searched with it.
 """
 
 from __future__ import annotations
@@ -14,10 +14,8 @@ import logging
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,11 +23,13 @@ from pyspark.sql import functions as F
 from airshed.llm import arrays, frames
 from airshed.llm.neighbour_graph import (
     NeighbourGraph,
-    Shard,
     as_matrix,
     best_per_owner,
     build_graph,
     by_shard,
+    circles_of,
+    entries_of,
+    neighbours_of,
     shard_of,
 )
 from airshed.operators.ordered import first_rows
@@ -39,9 +39,9 @@ from airshed.sources.scratch import scratch_scope
 AUDITED_QUERIES = 200
 
 _FOUND = "query_id long, nodes array<long>, scores array<double>"
-_BEAMS = f"{_FOUND}, unvisited array<long>, resting boolean"
 _BEAM_PER_ENTRY = 16
-_BEAM_ENTRIES_PER_TASK = 30_000
+_PLACES_PER_VISIT = 4
+_QUERY_COMPONENTS_PER_TASK = 2**21
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +53,7 @@ class Neighbours:
     Attributes:
         rows: ``query_id, rank, vec_id, score``; nearest first, and ties to the smaller id.
         recall: The share of the audited queries' true neighbours that were found.
-        beam: The width that it took.
+        beam: The width that it took, in all shards together.
     """
 
     rows: DataFrame
@@ -89,8 +89,9 @@ class VectorIndex:
     ) -> Neighbours:
         """Each query's nearest rows other than the one with its id; all, if there are fewer.
 
-        ``queries`` has the columns ``vec_id, embedding``. The search fails if it misses the target
-        even with the ``widest`` beam. Without queries or candidates there are no rows.
+        ``queries`` has the columns ``vec_id, embedding``. The starting ``beam`` is divided among
+        the shards. The search fails if it misses the target even with the ``widest`` beam in each
+        of them. Without queries or candidates there are no rows.
         """
         with scratch_scope() as scope:
             usable = self._one_per_id(queries).withColumnRenamed("vec_id", "query_id")
@@ -105,44 +106,34 @@ class VectorIndex:
         audited = frames.settle(queries.orderBy(F.xxhash64("query_id")).limit(AUDITED_QUERIES))
         truth = frames.settle(self._ranked(self._scan(audited), audited))
 
-        own_nodes = self._points.select("vector", F.array("node").alias("unvisited"))
-        beams = lookup_join(queries, own_nodes, ["vector"], "left").select(
-            "query_id",
-            F.array().cast("array<long>").alias("nodes"),
-            F.array().cast("array<double>").alias("scores"),
-            F.coalesce("unvisited", F.array()).alias("unvisited"),
-        )
-        beam = max(beam, 2 * (self._count + 1))
+        shards = self._graph.shards
+        width = max(math.ceil(beam / shards), 2 * (self._count + 1))
         while True:
-            beams = self._walk(self._with_entries(beams, beam), queries, beam)
-            rows = frames.settle(self._ranked(beams, queries))
-            recall = _recall(rows, truth)
+            recall = _recall(self._ranked(self._walk(audited, width), audited), truth)
             if recall >= target_recall:
-                return Neighbours(rows, recall, beam)
-            if 2 * beam > widest:
-                raise RuntimeError(f"recall is only {recall:.3f} with a beam of {beam}")
-            beam *= 2
+                rows = self._ranked(self._walk(queries, width), queries)
+                return Neighbours(rows, recall, width * shards)
+            if 2 * width > widest:
+                raise RuntimeError(f"recall is only {recall:.3f} with a beam of {width * shards}")
+            width *= 2
 
     def _one_per_id(self, embeddings: DataFrame) -> DataFrame:
         usable = _usable(embeddings).where(F.size("vector") == self._dimension)
         return usable.groupBy("vec_id").agg(F.min("vector").alias("vector"))
 
-    def _with_entries(self, beams: DataFrame, beam: int) -> DataFrame:
-        """Have every query visit its whole beam again, and a few random nodes."""
-        entries = self._points.orderBy(F.xxhash64("node", F.lit(beam))).select("node")
-        entries = [row["node"] for row in entries.take(math.ceil(beam / _BEAM_PER_ENTRY))]
-        starts = F.array_union(F.concat("unvisited", "nodes"), F.lit(entries).cast("array<long>"))
-        return beams.withColumns({"unvisited": starts, "resting": F.lit(False)})
-
-    def _walk(self, beams: DataFrame, queries: DataFrame, beam: int) -> DataFrame:
-        beams, front = frames.settle(beams), 2 * (self._count + 1)
-        tasks = frames.task_count(beams.sparkSession, beams.count() * beam, _BEAM_ENTRIES_PER_TASK)
-        while not (moving := beams.where(~F.col("resting"))).isEmpty():
-            found = _visit(moving.join(queries, "query_id"), self._graph, beam)
-            both = beams.unionByName(found, allowMissingColumns=True)
-            grouped = by_shard(both.select("*", shard_of("query_id", tasks)), tasks)
-            beams = frames.settle(grouped.applyInArrow(lambda t: _take_in(t, beam, front), _BEAMS))
-        return beams
+    def _walk(self, queries: DataFrame, width: int) -> DataFrame:
+        """Each query's leading nodes over all shards, which don't depend on the other queries."""
+        size, shards, front = queries.count(), self._graph.shards, 2 * (self._count + 1)
+        blocks = max(math.ceil(size * (self._dimension + front) / _QUERY_COMPONENTS_PER_TASK), 1)
+        tiles = blocks * shards
+        first = shard_of("query_id", blocks) * shards
+        asked = queries.withColumn("shard", F.explode(F.sequence(first, first + shards - 1)))
+        copies = F.sequence("shard", F.lit(tiles - 1), F.lit(shards))
+        stored = self._graph.nodes.withColumn("shard", F.explode(copies))
+        joined = by_shard(asked, tiles).cogroup(by_shard(stored, tiles))
+        answers = joined.applyInArrow(lambda a, b: _answer(a, b, width, front), _FOUND)
+        grouped = by_shard(answers.select("*", shard_of("query_id", tiles)), tiles)
+        return frames.settle(grouped.applyInArrow(lambda rows: _merge(rows, front), _FOUND))
 
     def _scan(self, queries: DataFrame) -> DataFrame:
         """The best nodes of every batch of points for a few queries, by brute force."""
@@ -195,65 +186,54 @@ def _recall(rows: DataFrame, truth: DataFrame) -> float:
     return hits / total if total else 1.0
 
 
-def _visit(beams: DataFrame, graph: NeighbourGraph, beam: int) -> DataFrame:
-    """Rows of :data:`_FOUND`: what each shard has for each query that asks it."""
-    floor = F.coalesce(F.get("scores", beam - 1), F.lit(-math.inf)).alias("floor")
-    visits = beams.select("query_id", "vector", floor, F.explode("unvisited").alias("node"))
-    requests = visits.groupBy("query_id", shard_of("node", graph.shards), "floor").agg(
-        F.first("vector").alias("vector"), F.collect_list("node").alias("visits")
-    )
-    asked = by_shard(requests, graph.shards)
-    stored = graph.circles.unionByName(graph.vectors, allowMissingColumns=True)
-    return asked.cogroup(by_shard(stored, graph.shards)).applyInArrow(
-        lambda requests, stored: _answer(requests, stored, beam), _FOUND
-    )
-
-
-def _answer(requests: pa.Table, stored: pa.Table, beam: int) -> pa.Table:
+def _answer(queries: pa.Table, shard: pa.Table, width: int, front: int) -> pa.Table:
+    """Rows of :data:`_FOUND`: what one shard has for each query."""
     nodes, scores = [np.empty(0, np.int64)], [np.empty(0)]
-    if requests:
-        circles = stored.filter(stored["members"].is_valid())
-        shard = Shard(circles, stored.filter(stored["vector"].is_valid()))
-        visits, offsets = arrays.flat_lists(requests["visits"])
-        visits = pd.Index(circles["node"].to_numpy()).get_indexer(visits)
-        starts, sizes = shard.offsets[visits], np.diff(shard.offsets)[visits]
-        asked = as_matrix(requests["vector"]), requests["floor"].to_numpy(), pairwise(offsets)
-        for vector, floor, (low, high) in zip(*asked, strict=True):
-            members = np.sort(shard.members[arrays.ranges(starts[low:high], sizes[low:high])])
-            members = members[arrays.run_heads(members)]
-            found = shard.matrix[members] @ vector
-            if len(found) > beam:
-                floor = max(floor, np.partition(found, -beam)[-beam])
-            nodes.append(shard.nodes[members[found >= floor]])
-            scores.append(found[found >= floor])
+    if queries and shard:
+        shard = shard.sort_by("node")
+        ids, matrix = shard["node"].to_numpy(), as_matrix(shard["vector"])
+        circles = circles_of(neighbours_of(shard))
+        entries = entries_of(circles, math.ceil(width / _BEAM_PER_ENTRY))
+        for vector in as_matrix(queries["vector"]):
+            rows, found = _climb(matrix, circles, entries, vector, width)
+            nodes.append(ids[rows[:front]])
+            scores.append(found[:front].copy())
     offsets = np.cumsum([len(part) for part in nodes])
-    return pa.table(
-        {
-            "query_id": requests["query_id"],
-            "nodes": arrays.lists(np.concatenate(nodes), offsets),
-            "scores": arrays.lists(np.concatenate(scores), offsets),
-        }
-    )
-
-
-def _take_in(rows: pa.Table, beam: int, front: int) -> pa.Table:
-    """Merge the queries' beams with the shards' answers, which have no ``resting``."""
-    rows = rows.sort_by([("query_id", "ascending"), ("resting", "ascending")])
-    nodes, offsets = arrays.flat_lists(rows["nodes"])
-    scores, row = arrays.flat_lists(rows["scores"])[0], arrays.owners_of(offsets)
-    owners = rows["query_id"].to_numpy()
-    best, _ = best_per_owner(owners[row], nodes, scores, beam)
-    queries = owners[arrays.run_heads(owners)]
-    offsets = np.append(np.searchsorted(owners[row[best]], queries), len(best))
-    new = np.flatnonzero(rows["resting"].is_null().to_numpy()[row[best]])
-    new_offsets = np.searchsorted(new, offsets)
-    front_ends = np.minimum(offsets[:-1] + front, offsets[1:])
-    return pa.table(
-        {
-            "query_id": queries,
-            "nodes": arrays.lists(nodes[best], offsets),
-            "scores": arrays.lists(scores[best], offsets),
-            "unvisited": arrays.lists(nodes[best[new]], new_offsets),
-            "resting": np.searchsorted(new, front_ends) == new_offsets[:-1],
-        }
-    )
+    answered = queries["query_id"].to_numpy()[: len(offsets) - 1]
+    return _found(answered, np.concatenate(nodes), np.concatenate(scores), offsets)
+
+
+def _climb(
+    matrix: np.ndarray, circles: np.ndarray, entries: np.ndarray, vector: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """One query's final beam, best first, as rows of ``matrix`` and their scores."""
+    unscored, unvisited = np.ones((2, len(matrix)), bool)
+    beam, scores, new = entries[:0], np.empty(0), entries
+    while True:
+        unscored[new] = False
+        found = matrix.take(new, axis=0) @ vector
+        good = found >= (scores[-1] if len(beam) == width else -np.inf)
+        beam, scores = np.concatenate([beam, new[good]]), np.concatenate([scores, found[good]])
+        best = np.lexsort((beam, -scores))[:width]
+        beam, scores = beam[best], scores[best]
+        visits = beam[unvisited[beam]][: math.ceil(width / _PLACES_PER_VISIT)]
+        if not len(visits):
+            return beam, scores
+        unvisited[visits] = False
+        members = circles[visits].ravel()
+        members = np.sort(members[unscored.take(members)])
+        new = members[arrays.run_heads(members)]
+
+
+def _merge(answers: pa.Table, front: int) -> pa.Table:
+    """Each query's best nodes among the answers of all shards."""
+    nodes, offsets = arrays.flat_lists(answers["nodes"])
+    scores = arrays.flat_lists(answers["scores"])[0]
+    owners = answers["query_id"].to_numpy()[arrays.owners_of(offsets)]
+    best, offsets = best_per_owner(owners, nodes, scores, front)
+    return _found(owners[best[offsets[:-1]]], nodes[best], scores[best], offsets)
+
+
+def _found(ids: np.ndarray, nodes: np.ndarray, scores: np.ndarray, offsets: np.ndarray) -> pa.Table:
+    columns = [ids, arrays.lists(nodes, offsets), arrays.lists(scores, offsets)]
+    return pa.table(columns, ["query_id", "nodes", "scores"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from airshed.llm import neighbour_graph, neighbour_search
 from airshed.llm.neighbour_search import VectorIndex
 from tests.building import INF, NAN
 from tests.comparing import rows
@@ -32,6 +33,27 @@ def test_the_beam_widens_until_recall_is_reached(make):
     assert np.mean([score >= fifth_best[q] - 1e-9 for q, _, _, score in result]) == found.recall
 
 
+def test_many_shards_hold_each_vector_once_and_answer_every_block_of_queries(make, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "_COMPONENTS_PER_SHARD", 300 * 8)
+    monkeypatch.setattr(neighbour_search, "_QUERY_COMPONENTS_PER_TASK", 1000)
+    vectors = np.random.default_rng(1).normal(size=(900, 8)).astype(np.float32).astype(np.float64)
+    table = make.frame(COLUMNS, enumerate(vectors.tolist()))
+    index = VectorIndex(table, count=5)
+    assert (index._graph.shards, index._graph.nodes.count()) == (3, 900)
+
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -INF)
+    truth = {(q, v) for q in range(0, 900, 10) for v in np.argsort(-scores[q])[:5]}
+    found = rows(index.search(table.where("vec_id % 10 = 0")).rows, "query_id", "vec_id")
+    assert len(found) == len(truth) and set(found) == truth
+
+
+def test_every_closed_cluster_gets_an_entry():
+    nodes = np.arange(400)[:, None]
+    circles = neighbour_graph.circles_of(nodes // 4 * 4 + (nodes + [1, 2]) % 4)
+    assert set(neighbour_graph.entries_of(circles, 1) // 4) == set(range(100))
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(make):
     usable = [(1, [1, 0]), (7, [1, 0]), (7, [1, 0]), (3, [1, 0]), (2, [1, 5]), (4, [-2, 0])]
     odd = [None, [], [0, 0], [1, None], [NAN, 1], [INF, 1], [1, 1, 1]]
