@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from urllib.parse import urlparse
 
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from airshed.jobs import gold
 from airshed.schemas import MEASUREMENTS
 from airshed.session import settings
-from airshed.sources import files
+from airshed.sources import files, matches
 from airshed.sources.dataset import Dataset
-from tests.building import RUN_TIME, day
+from tests.building import RUN_TIME, day, reading
+from tests.comparing import rows
 
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 READINGS = 40_000
@@ -48,6 +49,18 @@ def assert_sorted_in_pieces(stored: DataFrame) -> None:
     assert sum(sizes) == READINGS and max(sizes) < READINGS / 2
 
 
+def bytes_shuffled(spark, action: Callable[[], object]) -> int:
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
 def test_overlapping_writes_give_the_session_its_split_size_back(spark):
     with settings(spark, {SPLIT_SETTING: "1g"}):
         with ExitStack() as first:
@@ -63,3 +76,15 @@ def test_overlapping_writes_give_the_session_its_split_size_back(spark):
 def test_the_gold_job_sorts_the_readings_in_pieces(exported, layer, one_core):
     gold.build_gold(exported, layer, RUN_TIME)
     assert_sorted_in_pieces(layer.read("measurements"))
+
+
+def test_an_upsert_does_not_shuffle_the_stored_rows(exported, layer, make, tiny_tasks, monkeypatch):
+    monkeypatch.setattr(matches, "MAX_WORDS", 20)
+    table = layer.table("measurements", MEASUREMENTS)
+    table.load(exported.read("measurements"))
+    changed = {63, 64, 127, *range(0, READINGS + 1, 1000)}
+    batch = make.table("measurements", [reading(n, 0, 1.0) for n in changed])
+    assert 0 < bytes_shuffled(table.spark, lambda: table.load(batch)) < 50 * READINGS
+    expected = {n: 1.0 if n in changed else None for n in range(READINGS + 1)}
+    stored = rows(table.read(), "sensor_id", "value")
+    assert len(stored) == len(expected) and dict(stored) == expected
