@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.jobs import gold
+from airshed.jobs.incremental import IncrementalCityRanking
+from airshed.operators.readings import ReportWindow
 from airshed.schemas import MEASUREMENTS
 from airshed.session import settings
 from airshed.sources import files, matches
 from airshed.sources.dataset import Dataset
-from tests.building import RUN_TIME, day, reading
+from tests.building import RUN_TIME, day, reading, record
 from tests.comparing import rows
 
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
@@ -88,3 +90,15 @@ def test_an_upsert_does_not_shuffle_the_stored_rows(exported, layer, make, tiny_
     expected = {n: 1.0 if n in changed else None for n in range(READINGS + 1)}
     stored = rows(table.read(), "sensor_id", "value")
     assert len(stored) == len(expected) and dict(stored) == expected
+
+
+def test_a_ranking_update_does_not_shuffle_the_history(spark, layer, make, tiny_tasks):
+    size = 200_000
+    days = make.table("measurements", [reading(1, 0, 10.0), reading(1, 1, 20.0)])
+    sensors = spark.range(size // 2).toDF("sensor_id")
+    history = sensors.crossJoin(F.broadcast(days.drop("sensor_id")))
+    ranking = IncrementalCityRanking(layer, make.network({1: ("A", "S")}), ReportWindow(RUN_TIME))
+    ranking.start(history)
+    changes = make.table("reading_records", [record(1, 1, 0, 50.0)])
+    assert 0 < bytes_shuffled(spark, lambda: ranking.update(changes)) < size
+    assert rows(layer.read("city_pollution_rank")) == [("A", 35, 2, 1, 1)]
