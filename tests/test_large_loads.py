@@ -102,3 +102,9 @@ def test_a_ranking_update_does_not_shuffle_the_history(spark, layer, make, tiny_
     changes = make.table("reading_records", [record(1, 1, 0, 50.0)])
     assert 0 < bytes_shuffled(spark, lambda: ranking.update(changes)) < size
     assert rows(layer.read("city_pollution_rank")) == [("A", 35, 2, 1, 1)]
+
+
+def test_promotion_sorts_the_readings_in_pieces(exported, layer, one_core):
+    gold.promote(exported, layer)
+    assert_sorted_in_pieces(layer.read("measurements"))
+    assert layer.spark.conf.get(SPLIT_SETTING, None) is None
