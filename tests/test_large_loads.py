@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from airshed.jobs import gold
 from airshed.jobs.incremental import IncrementalCityRanking
+from airshed.jobs.models import StagingModel
 from airshed.operators.readings import ReportWindow
 from airshed.schemas import MEASUREMENTS
 from airshed.session import settings
@@ -108,3 +109,11 @@ def test_promotion_sorts_the_readings_in_pieces(exported, layer, one_core):
     gold.promote(exported, layer)
     assert_sorted_in_pieces(layer.read("measurements"))
     assert layer.spark.conf.get(SPLIT_SETTING, None) is None
+
+
+def test_staging_sorts_the_readings_in_pieces(exported, layer, one_core):
+    staged = gold.stage_table(exported, layer, StagingModel("measurements", "overwrite"))
+    assert_sorted_in_pieces(staged)
+    for file in staged.inputFiles():
+        ids = pq.read_table(urlparse(file).path, columns=["sensor_id"])["sensor_id"].to_pylist()
+        assert ids == sorted(ids)
