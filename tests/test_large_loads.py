@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.jobs import gold
+from airshed.jobs.feeds import RecordedFeed
 from airshed.jobs.incremental import IncrementalCityRanking
+from airshed.jobs.ingest import Ingest
 from airshed.jobs.models import StagingModel
 from airshed.operators.readings import ReportWindow
+from airshed.plans.setting import BACKFILL_SPAN, bronze_copy
 from airshed.schemas import MEASUREMENTS
 from airshed.session import settings
 from airshed.sources import files, matches
@@ -117,3 +120,8 @@ def test_staging_sorts_the_readings_in_pieces(exported, layer, one_core):
     for file in staged.inputFiles():
         ids = pq.read_table(urlparse(file).path, columns=["sensor_id"])["sensor_id"].to_pylist()
         assert ids == sorted(ids)
+
+
+def test_a_backfill_sorts_the_history_in_pieces(exported, one_core):
+    ingest = Ingest(RecordedFeed(exported), bronze_copy(exported, "measurements"), RUN_TIME)
+    assert_sorted_in_pieces(ingest.backfill(*BACKFILL_SPAN, stations=exported.read("locations")))
