@@ -17,6 +17,7 @@ from airshed.jobs.incremental import IncrementalCityRanking
 from airshed.jobs.ingest import Ingest
 from airshed.jobs.models import StagingModel
 from airshed.operators.readings import ReportWindow
+from airshed.plans.bronze import insert_measurements
 from airshed.plans.setting import BACKFILL_SPAN, bronze_copy
 from airshed.schemas import MEASUREMENTS
 from airshed.session import settings
@@ -125,3 +126,7 @@ def test_staging_sorts_the_readings_in_pieces(exported, layer, one_core):
 def test_a_backfill_sorts_the_history_in_pieces(exported, one_core):
     ingest = Ingest(RecordedFeed(exported), bronze_copy(exported, "measurements"), RUN_TIME)
     assert_sorted_in_pieces(ingest.backfill(*BACKFILL_SPAN, stations=exported.read("locations")))
+
+
+def test_an_insert_sorts_the_history_in_pieces(spark, exported, one_core):
+    assert_sorted_in_pieces(insert_measurements(spark, exported.folder))
