@@ -19,7 +19,7 @@ from airshed.jobs.models import StagingModel
 from airshed.operators.readings import ReportWindow
 from airshed.plans.bronze import insert_measurements
 from airshed.plans.setting import BACKFILL_SPAN, bronze_copy
-from airshed.schemas import MEASUREMENTS
+from airshed.schemas import MEASUREMENTS, TableSpec
 from airshed.session import settings
 from airshed.sources import files, matches
 from airshed.sources.dataset import Dataset
@@ -28,6 +28,7 @@ from tests.comparing import rows
 
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 READINGS = 40_000
+ROW_GROUP = 1_600_000
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +45,23 @@ def exported(spark, tmp_path_factory) -> Dataset:
     return data
 
 
+@pytest.fixture(scope="module")
+def one_row_group(spark, tmp_path_factory) -> Dataset:
+    """Readings of one day in a file that can't be split; most are of one station, some of none."""
+    data = Dataset(spark, str(tmp_path_factory.mktemp("one_row_group")))
+    columns = {
+        "sensor_id": ROW_GROUP - F.col("id"),
+        "period_datetime_from": F.lit(day(0)),
+        "location_id": F.when(F.col("id") % 10 > 0, 1),
+    }
+    readings = spark.range(ROW_GROUP, numPartitions=1).withColumns(columns)
+    readings.to(MEASUREMENTS.schema).write.parquet(f"{data.folder}/measurements.parquet")
+    for name in ("locations", "sensors"):
+        empty = spark.range(0).select().to(data.spec(name).schema)
+        empty.write.parquet(f"{data.folder}/{name}.parquet")
+    return data
+
+
 @pytest.fixture
 def one_core(spark) -> Iterator[None]:
     """Split files as if there were far more of them than cores."""
@@ -56,6 +74,10 @@ def assert_sorted_in_pieces(stored: DataFrame) -> None:
     assert sum(sizes) == READINGS and max(sizes) < READINGS / 2
 
 
+def rows_per_file(stored: DataFrame) -> list[int]:
+    return [pq.read_metadata(urlparse(file).path).num_rows for file in stored.inputFiles()]
+
+
 def bytes_shuffled(spark, action: Callable[[], object]) -> int:
     context = spark.sparkContext._jsc.sc()
 
@@ -130,3 +152,35 @@ def test_a_backfill_sorts_the_history_in_pieces(exported, one_core):
 
 def test_an_insert_sorts_the_history_in_pieces(spark, exported, one_core):
     assert_sorted_in_pieces(insert_measurements(spark, exported.folder))
+
+
+def test_promotion_sorts_a_large_row_group_in_pieces(one_row_group, layer):
+    gold.promote(one_row_group, layer)
+    staged = layer.read("measurements")
+    assert max(rows_per_file(staged)) < ROW_GROUP / 2
+    ids = []
+    for file in staged.inputFiles():
+        found = pq.read_table(urlparse(file).path, columns=["location_id", "sensor_id"])
+        assert found == found.sort_by([(name, "ascending") for name in found.column_names])
+        ids += found["sensor_id"].to_pylist()
+    assert sorted(ids) == list(range(1, ROW_GROUP + 1))
+
+
+def test_equal_rows_of_a_large_row_group_are_spread_over_the_pieces(one_row_group, layer):
+    spec = TableSpec("period_datetime_from string", month_column="period_datetime_from")
+    sizes = rows_per_file(layer.table("days", spec).overwrite(one_row_group.read("measurements")))
+    assert sum(sizes) == ROW_GROUP and max(sizes) < ROW_GROUP / 2
+
+
+def test_sizing_up_a_batch_does_not_compute_it_twice(spark, one_row_group, layer):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    spec = TableSpec("sensor_id bigint", key=("sensor_id",))
+    ids = one_row_group.read("measurements").select("sensor_id")
+    layer.table("ids", spec).load(ids.mapInArrow(counted, spec.columns), check_key=False)
+    assert computed.value == ROW_GROUP
