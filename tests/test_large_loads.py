@@ -27,6 +27,7 @@ from tests.building import RUN_TIME, day, reading, record
 from tests.comparing import rows
 
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+SHUFFLE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 READINGS = 40_000
 ROW_GROUP = 1_600_000
 
@@ -184,3 +185,10 @@ def test_sizing_up_a_batch_does_not_compute_it_twice(spark, one_row_group, layer
     ids = one_row_group.read("measurements").select("sensor_id")
     layer.table("ids", spec).load(ids.mapInArrow(counted, spec.columns), check_key=False)
     assert computed.value == ROW_GROUP
+
+
+def test_staging_over_stored_rows_sorts_a_regrouped_month_in_pieces(exported, layer, make):
+    stored = make.table("measurements", [reading(0, 0, 1.0)])
+    layer.table("measurements", MEASUREMENTS).load(stored)
+    assert_sorted_in_pieces(gold.stage_table(exported, layer, StagingModel("measurements")))
+    assert layer.spark.conf.get(SHUFFLE_SETTING) == f"{64 * 2**20}b"
