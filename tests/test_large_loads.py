@@ -18,6 +18,7 @@ from airshed.jobs.ingest import Ingest
 from airshed.jobs.models import StagingModel
 from airshed.operators.readings import ReportWindow
 from airshed.plans.bronze import insert_measurements
+from airshed.plans.loads import stage_measurements
 from airshed.plans.setting import BACKFILL_SPAN, bronze_copy
 from airshed.schemas import MEASUREMENTS, TableSpec
 from airshed.session import settings
@@ -192,3 +193,10 @@ def test_staging_over_stored_rows_sorts_a_regrouped_month_in_pieces(exported, la
     layer.table("measurements", MEASUREMENTS).load(stored)
     assert_sorted_in_pieces(gold.stage_table(exported, layer, StagingModel("measurements")))
     assert layer.spark.conf.get(SHUFFLE_SETTING) == f"{64 * 2**20}b"
+
+
+def test_staging_sorts_a_large_row_group_in_pieces(spark, one_row_group):
+    staged = stage_measurements(spark, one_row_group.folder)
+    assert max(rows_per_file(staged)) < ROW_GROUP / 2
+    per_station = dict(staged.groupBy("location_id").count().collect())
+    assert per_station == {None: ROW_GROUP // 10, 1: ROW_GROUP * 9 // 10}
