@@ -25,6 +25,7 @@ from airshed.operators.responses import (
 )
 from airshed.operators.skew import lookup_join, materialize_if_large
 from airshed.schemas import LOCATION_RECORD, READING_KEY, READING_RECORD, SENSOR_RECORD, TableSpec
+from airshed.sources.files import ROWS_PER_PIECE, sortable_splits
 from airshed.sources.scratch import materialize
 
 # target_id is the listing or sensor that was asked; record holds a rejected record as JSON.
@@ -94,11 +95,12 @@ def extract_measurements(
     requested: DataFrame, measurement_pages: DataFrame, pollutant: str = PM25
 ) -> Extract:
     """The readings of the ``requested`` sensors. Of a day sent twice, the later record wins."""
-    parsed = materialize(parse_readings(measurement_pages, pollutant))
-    pages = materialize_if_large(follow_pages(parsed.where(is_first_row()), "sensor_id"))
+    parsed = materialize(parse_readings(measurement_pages, pollutant), rows_per_file=ROWS_PER_PIECE)
     answer = ["response_id", "sensor_id"]
-    read = pages.where("reached").join(requested, "sensor_id").select(*answer, "location_id")
-    records = lookup_join(of_pollutant(parsed, pollutant), read, answer)
+    with sortable_splits(parsed.sparkSession):
+        pages = materialize_if_large(follow_pages(parsed.where(is_first_row()), "sensor_id"))
+        read = pages.where("reached").join(requested, "sensor_id").select(*answer, "location_id")
+        records = lookup_join(of_pollutant(parsed, pollutant), read, answer)
     return Extract(
         newest(records.where(has_period()), READING_KEY, ["page", "position"]),
         _rejects(

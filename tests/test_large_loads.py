@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from urllib.parse import urlparse
@@ -16,6 +17,7 @@ from airshed.jobs.feeds import RecordedFeed
 from airshed.jobs.incremental import IncrementalCityRanking
 from airshed.jobs.ingest import Ingest
 from airshed.jobs.models import StagingModel
+from airshed.operators.extract import extract_measurements
 from airshed.operators.readings import ReportWindow
 from airshed.plans.bronze import insert_measurements
 from airshed.plans.loads import stage_measurements
@@ -200,3 +202,24 @@ def test_staging_sorts_a_large_row_group_in_pieces(spark, one_row_group):
     assert max(rows_per_file(staged)) < ROW_GROUP / 2
     per_station = dict(staged.groupBy("location_id").count().collect())
     assert per_station == {None: ROW_GROUP // 10, 1: ROW_GROUP * 9 // 10}
+
+
+def test_the_readings_of_one_large_split_of_pages_can_be_sorted_in_pieces(spark):
+    sensors, days = 600, 1000
+    results = [
+        {"parameter": {"name": "pm25"}, "period": {"datetimeFrom": {"utc": day(n)}}}
+        for n in range(days)
+    ]
+    ids = spark.range(sensors, numPartitions=1)
+    requested = ids.select(F.col("id").alias("sensor_id"), F.col("id").alias("location_id"))
+    body = f'{{"meta": {{"sensor": %d}}, "results": {json.dumps(results)}}}'
+    answer = {
+        "response_id": F.col("sensor_id"),
+        "page": F.lit(1),
+        "status": F.lit(200),
+        "body": F.format_string(body, "sensor_id"),
+    }
+    batch = extract_measurements(requested, requested.withColumns(answer)).rows
+    assert max(rows_per_file(batch)) <= 500_000
+    per_station = dict(batch.groupBy("location_id").count().collect())
+    assert per_station == dict.fromkeys(range(sensors), days)
