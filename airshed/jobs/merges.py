@@ -13,6 +13,7 @@ from airshed.operators.geocoding import enrich_city_state, known_places
 from airshed.operators.ordered import newest
 from airshed.operators.readings import ReportWindow, has_period, logged_pm25, newest_readings
 from airshed.schemas import MEASUREMENTS, READING_KEY, RECORD_VERSION, TableSpec
+from airshed.sources.files import sortable_splits
 from airshed.sources.loading import LoadMethod, require_valid_key
 from airshed.sources.scratch import materialize, scratch_scope
 from airshed.sources.tables import Table
@@ -58,7 +59,7 @@ def insert_readings(reading_records: DataFrame, measurements: Table) -> DataFram
 
 def insert_unseen_readings(reading_records: DataFrame, measurements: Table) -> DataFrame:
     """Append the newest PM2.5 record of each day that isn't stored; stored rows never change."""
-    with scratch_scope():
+    with scratch_scope(), sortable_splits(measurements.spark):
         latest = materialize(newest_readings(logged_pm25(reading_records)))
         unseen = latest.join(measurements.matching(latest), list(READING_KEY), "left_anti")
         measurements.load(unseen, LoadMethod.INSERT)

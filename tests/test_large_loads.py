@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.jobs import gold
+from airshed.jobs import gold, merges
 from airshed.jobs.feeds import RecordedFeed
 from airshed.jobs.incremental import IncrementalCityRanking
 from airshed.jobs.ingest import Ingest
@@ -26,6 +26,7 @@ from airshed.schemas import MEASUREMENTS, TableSpec
 from airshed.session import settings
 from airshed.sources import files, matches
 from airshed.sources.dataset import Dataset
+from airshed.sources.loading import KeyConflictError
 from tests.building import RUN_TIME, day, reading, record
 from tests.comparing import rows
 
@@ -223,3 +224,33 @@ def test_the_readings_of_one_large_split_of_pages_can_be_sorted_in_pieces(spark)
     assert max(rows_per_file(batch)) <= 500_000
     per_station = dict(batch.groupBy("location_id").count().collect())
     assert per_station == dict.fromkeys(range(sensors), days)
+
+
+def test_an_insert_does_not_shuffle_the_stored_keys(exported, layer, make, tiny_tasks):
+    table = layer.table("measurements", MEASUREMENTS)
+    table.load(exported.read("measurements"))
+    new = reading(READINGS, 0, 1.0)
+    with pytest.raises(KeyConflictError, match="key already stored.*'sensor_id': 77,"):
+        table.load(make.table("measurements", [new, reading(77, 0, 1.0)]), "insert")
+    batch = make.table("measurements", [new])
+    assert 0 < bytes_shuffled(table.spark, lambda: table.load(batch, "insert")) < READINGS
+    assert table.read().count() == READINGS + 1
+
+
+@pytest.mark.parametrize("insert", [merges.insert_readings, merges.insert_unseen_readings])
+def test_an_insert_takes_a_large_log_in_pieces(spark, exported, layer, make, one_core, insert):
+    oversized = spark.sparkContext.accumulator(0)
+    limit = READINGS / 2
+
+    def counted(batches):
+        seen = 0
+        for batch in batches:
+            seen += batch.num_rows
+            yield batch
+        oversized.add(int(seen >= limit))
+
+    logged = make.table("reading_records", [record(1, 1, 0, 5.0)]).drop("sensor_id")
+    log = exported.read("measurements").select("sensor_id").crossJoin(F.broadcast(logged))
+    stored = insert(log.mapInArrow(counted, log.schema), layer.table("measurements", MEASUREMENTS))
+    assert oversized.value == 0
+    assert sorted(rows(stored, "sensor_id", "value")) == [(n, 5.0) for n in range(READINGS)]
